@@ -1,0 +1,81 @@
+"""A warehouse snapshot: a folder of Parquet tables, taken between two loads."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger import schemas
+from skyledger.operators.scratch import scratch_folder
+from skyledger.plans.facts import FactInputs
+from skyledger.sources import archive
+from skyledger.sources.landing import LandingZone
+from skyledger.sources.lookup_files import clean_zone_rows
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The tables that earlier loads left, and the archived lines of the files that still wait."""
+
+    spark: SparkSession
+    folder: str
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+
+    @property
+    def flights(self) -> DataFrame:
+        """Staged flights, one row per delivered record."""
+        return self._read("flights_raw", schemas.STAGED_FLIGHTS)
+
+    @property
+    def airports(self) -> DataFrame:
+        """The staged airport directory."""
+        return self._read("airports", schemas.AIRPORTS)
+
+    @property
+    def ledger(self) -> DataFrame:
+        """Load attempts of all flows."""
+        return self._read("etl_load_log", schemas.LEDGER)
+
+    @property
+    def zone_rows(self) -> DataFrame:
+        """The records of the zone file, as written there."""
+        return self._read("timezone_rows", schemas.ZONES)
+
+    @property
+    def zones(self) -> DataFrame:
+        """The zone lookup: ``zone_rows`` with missing values as nulls."""
+        return clean_zone_rows(self.zone_rows)
+
+    @property
+    def fact_inputs(self) -> FactInputs:
+        """The staged flights with both lookups."""
+        return FactInputs(self.flights, self.airports, self.zones)
+
+    @property
+    def delivered_lines(self) -> DataFrame:
+        """The lines of every file delivered to the landing zone."""
+        return self._read("landing_lines", schemas.DELIVERED_LINES)
+
+    @property
+    def airport_lines(self) -> DataFrame:
+        """The lines of the newest edition of the airport directory file."""
+        return self._read("airport_lines", schemas.FILE_LINES)
+
+    def land_flight_files(self) -> LandingZone:
+        """Restore the delivered files into a new landing zone in the shared folder."""
+        root = scratch_folder(self.spark, "landing")
+        archive.restore_files(self.delivered_lines, root)
+        return LandingZone(self.spark, root.location)
+
+    def land_airport_file(self) -> str:
+        """Restore the airport directory file into the shared folder, and return its path."""
+        root = scratch_folder(self.spark, "landing")
+        return archive.restore_file(self.airport_lines, root, "airports.csv")
+
+    def land_zone_file(self) -> str:
+        """Restore the zone file into the shared folder, and return its path."""
+        root = scratch_folder(self.spark, "landing")
+        return archive.restore_csv(self.zone_rows, root, "timezones.csv")
