@@ -65,7 +65,7 @@ def build_fact(
 
 def high_water_mark(table: DatedTable) -> date | None:
     """The greatest date in a table, for which its newest partition is enough."""
-    newest = table.read(table.periods()[-1:])
+    newest = table.read(sorted(table.periods() - {None})[-1:])
     return newest.selectExpr(f"max({table.spec.dated_by})").collect()[0][0]
 
 

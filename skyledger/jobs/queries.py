@@ -214,20 +214,13 @@ def rebuild_delay_mart_from_files(spark: SparkSession, data_dir: str) -> DataFra
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and table sizes after each daily run, through all folders from an empty start."""
     warehouse, delivery = _deliver(spark, data_dir)
-    columns = {
-        layout.STAGED_FLIGHTS.title: "staged_rows",
-        layout.PERFORMED.title: "performed_rows",
-        layout.CANCELLED.title: "cancelled_rows",
-        layout.DELAYS.title: "delay_mart_rows",
-        layout.CANCELLATIONS.title: "cancellation_mart_rows",
-    }
-    days = []
-    for folder_date in delivery.landing.folder_dates():
-        status = refresh.run_day(warehouse, delivery, folder_date)
-        counts = {columns[name]: n for name, n in refresh.stored_row_counts(warehouse).collect()}
-        days.append({"folder_date": folder_date, "status": status, **counts})
-    sizes = ", ".join(f"{column} bigint" for column in columns.values())
-    return local_frame(spark, days, f"folder_date date, status string, {sizes}")
+    runs = refresh.refresh(warehouse, delivery, *delivery.landing.folder_dates())
+    return local_frame(
+        spark,
+        map(vars, runs),
+        "folder_date date, status string, staged_rows bigint, performed_rows bigint, "
+        "cancelled_rows bigint, delay_mart_rows bigint, cancellation_mart_rows bigint",
+    )
 
 
 def catch_up_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,6 +247,6 @@ def serve_marts_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and date range of both marts, read back from the database that serves them."""
     warehouse, inputs = _open(spark, data_dir)
     marts.run_mart_layer(warehouse, {fact: fact.model(*inputs) for fact in FACTS})
-    database = Database.of_session(spark)
+    database = Database.of_session(spark, allow_embedded=True)
     marts.serve(warehouse, database)
     return stack(marts.summarize(mart, database.read(mart.spec.name)) for mart in marts.MARTS)

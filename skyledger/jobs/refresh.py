@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from skyledger.errors import KeyTestsFailed
@@ -16,7 +18,7 @@ from skyledger.plans.facts import FactInputs
 from skyledger.sources.landing import LandingZone
 from skyledger.staging.airports import load_airports
 from skyledger.staging.flights import load_files
-from skyledger.staging.runs import run_staging
+from skyledger.staging.runs import StagingRun, run_staging
 from skyledger.warehouse import layout, staged
 from skyledger.warehouse.layout import Warehouse
 
@@ -32,18 +34,22 @@ class Delivery:
     zone_file: str
 
 
-def run_day(warehouse: Warehouse, delivery: Delivery, folder_date: date | str) -> str:
-    """Take one folder through staging, checks, facts, key tests and published marts.
+@dataclass(frozen=True)
+class DailyRun:
+    """A run's ``status`` (``success``, ``staging_failed`` or ``detail_failed``) and table sizes."""
 
-    Returns ``success``, ``staging_failed`` or ``detail_failed``. A failed layer keeps what it
-    wrote and stops the layers above it, so readers go on seeing the last good marts.
-    """
-    staging = run_staging(warehouse, delivery.landing, delivery.airport_file, folder_date)
-    if staging.status != "passed":
-        return "staging_failed"
-    flights, airports = staged.committed_flights(warehouse), warehouse.read(layout.AIRPORTS)
+    folder_date: date
+    status: str
+    staged_rows: int
+    performed_rows: int
+    cancelled_rows: int
+    delay_mart_rows: int
+    cancellation_mart_rows: int
+
+
+def _build_upper_layers(warehouse: Warehouse, flights: DataFrame, zone_file: str) -> str:
     try:
-        detail.run_detail_layer(warehouse, flights, airports, delivery.zone_file)
+        detail.run_detail_layer(warehouse, flights, warehouse.read(layout.AIRPORTS), zone_file)
     except KeyTestsFailed as failure:
         log.error("%s", failure)
         return "detail_failed"
@@ -51,6 +57,42 @@ def run_day(warehouse: Warehouse, delivery: Delivery, folder_date: date | str) -
     return "success"
 
 
+def _finish_run(warehouse: Warehouse, zone_file: str, staging: StagingRun, load_no: int) -> DailyRun:
+    flights = staged.flights_through(warehouse, load_no)
+    status = "staging_failed"
+    if staging.status == "passed":
+        status = _build_upper_layers(warehouse, flights, zone_file)
+    sizes = row_counts(
+        {
+            "staged_rows": flights,
+            "performed_rows": warehouse.read(layout.PERFORMED),
+            "cancelled_rows": warehouse.read(layout.CANCELLED),
+            "delay_mart_rows": warehouse.read(layout.DELAYS),
+            "cancellation_mart_rows": warehouse.read(layout.CANCELLATIONS),
+        }
+    )
+    return DailyRun(staging.folder_date, status, **dict(sizes.collect()))
+
+
+def refresh(warehouse: Warehouse, delivery: Delivery, *folder_dates: date | str) -> list[DailyRun]:
+    """Take a folder through staging, checks, facts, key tests and published marts.
+
+    A failed layer keeps what it wrote and ends that run, so readers go on seeing the last good
+    marts. Several dates are run in the given order. The upper layers see staging only up to their
+    own load, so the next folder is staged while they work.
+    """
+    finish = inheritable_thread_target(warehouse.spark)(_finish_run)
+    runs, unfinished = [], None
+    with ThreadPoolExecutor(max_workers=1) as upper_layers:
+        for folder_date in folder_dates:
+            staging = run_staging(warehouse, delivery.landing, delivery.airport_file, folder_date)
+            load_no = staged.last_load_no(warehouse)
+            if unfinished:
+                runs.append(unfinished.result())
+            unfinished = upper_layers.submit(finish, warehouse, delivery.zone_file, staging, load_no)
+    return [*runs, unfinished.result()] if unfinished else []
+
+
 def rebuild_delay_mart(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Stage all that was delivered and rebuild the delay mart, setting bad input aside.
 
@@ -69,12 +111,3 @@ def rebuild_delay_mart(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
         warehouse.table(layout.REJECTED_PERFORMED).replace(judged.where("NOT key_is_sound"))
         warehouse.table(layout.PERFORMED).replace(judged.where("key_is_sound"))
     return marts.rebuild_mart(warehouse, marts.DELAYS, warehouse.read(layout.PERFORMED))
-
-
-def stored_row_counts(warehouse: Warehouse) -> DataFrame:
-    """The rows in flight staging, in both facts and in both marts."""
-    derived = (layout.PERFORMED, layout.CANCELLED, layout.DELAYS, layout.CANCELLATIONS)
-    return row_counts(
-        {layout.STAGED_FLIGHTS.title: staged.committed_flights(warehouse)}
-        | {spec.title: warehouse.read(spec) for spec in derived}
-    )

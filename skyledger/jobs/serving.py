@@ -6,6 +6,7 @@ moves the view in one transaction, so a dashboard never sees a half-written mart
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -14,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.errors import JobFailed
-from skyledger.operators.scratch import runs_locally, scratch_folder
+from skyledger.operators.scratch import runs_locally
 
 URL_SETTING = "spark.skyledger.serving.url"
 _RELEASES = "served_releases"
@@ -31,17 +32,20 @@ class Database:
     writers: int = 8
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
+    def of_session(cls, spark: SparkSession, allow_embedded: bool = False) -> Database:
         """The database named in ``spark.skyledger.serving.url``.
 
-        A local session without one gets an in-memory Derby database that only its own process sees.
+        For a rehearsal, ``allow_embedded`` gives a local session without that setting an in-memory
+        Derby database. It opens no port, and only the session's own process sees it.
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if not runs_locally(spark):
+        if not (allow_embedded and runs_locally(spark)):
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
-        name = scratch_folder(spark, "serving").name
-        return cls(spark, f"jdbc:derby:memory:{name};create=true", writers=1)
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(
+            "derby.stream.error.method", "java.io.Writer.nullWriter"
+        )
+        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", writers=1)
 
     def read(self, table: str) -> DataFrame:
         """A table, view or aliased subquery of the database."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import reduce
+from functools import cache, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -15,12 +15,18 @@ from pyspark.sql.types import StructType
 from skyledger.functions.expressions import literal
 
 
+@cache
+def parse_schema(schema: str) -> StructType:
+    """The type that a list of column definitions declares."""
+    return StructType.fromDDL(schema)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of listings or run summaries; keys outside the schema are ignored.
 
     Going through Arrow gives a relation of known size that needs no Python worker to be read.
     """
-    struct = StructType.fromDDL(schema)
+    struct = parse_schema(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 

@@ -55,14 +55,10 @@ def with_key_verdict(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def replace_by_key(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], nulls_match: bool = False
+def without_keys_of(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
-    """Drop the stored rows whose key occurs in the batch, then add the whole batch.
-
-    Repeats within the batch stay. A key with a null matches nothing, unless ``nulls_match``.
-    """
-    batch_keys = batch.select(*keys) if nulls_match else batch.select(*keys).dropna()
-    replaced = _with_key(batch_keys.distinct(), keys).select("_key")
-    kept = _with_key(stored, keys).join(replaced, "_key", "left_anti").drop("_key")
-    return kept.unionByName(batch)
+    """The rows whose key is not among the others'. A null matches nothing, unless ``nulls_match``."""
+    candidates = others if nulls_match else others.where(f"NOT {any_null(keys)}")
+    taken = _with_key(candidates.selectExpr(*keys).distinct(), keys)
+    return _with_key(rows, keys).join(taken, "_key", "left_anti").drop("_key")

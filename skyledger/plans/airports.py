@@ -39,22 +39,22 @@ def first_per_code(airports: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def used_codes(flights: DataFrame, *per: str) -> DataFrame:
+def used_codes(flights: DataFrame) -> DataFrame:
     """The number of ``flights`` per ``role`` and non-null ``airport_code``, in one scan."""
     by_role = ", ".join(f"'{role}', {role}_code" for role in ROLES)
     return (
-        flights.selectExpr(*per, f"stack({len(ROLES)}, {by_role}) AS (role, airport_code)")
+        flights.selectExpr(f"stack({len(ROLES)}, {by_role}) AS (role, airport_code)")
         .where("airport_code IS NOT NULL")
-        .groupBy(*per, "role", "airport_code")
+        .groupBy("role", "airport_code")
         .agg(*named(flights="count(*)"))
     )
 
 
-def orphan_codes(flights: DataFrame, airports: DataFrame, *per: str) -> DataFrame:
+def orphan_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """The ``used_codes`` that no airport has."""
     listed = airports.where("iata_code IS NOT NULL").selectExpr("iata_code AS airport_code")
-    orphans = join_lookup(used_codes(flights, *per), listed, "airport_code", "left_anti")
-    return orphans.select(*per, "role", "airport_code", "flights")
+    orphans = join_lookup(used_codes(flights), listed, "airport_code", "left_anti")
+    return orphans.select("role", "airport_code", "flights")
 
 
 def merge_directory(staged: DataFrame, edition: DataFrame) -> DataFrame:

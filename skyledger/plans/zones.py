@@ -7,7 +7,7 @@ from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.expressions import is_one_of, named
+from skyledger.functions.expressions import named
 from skyledger.operators.lookups import join_lookup
 
 # IANA names that Java does not list, but Spark resolves all the same.
@@ -24,7 +24,7 @@ def known_zone_names(spark: SparkSession) -> frozenset[str]:
 
 def is_known_zone(spark: SparkSession, name: str = "timezone") -> str:
     """SQL that tests for an exact IANA zone name."""
-    return is_one_of(name, known_zone_names(spark))
+    return f"array_contains(split('{' '.join(sorted(known_zone_names(spark)))}', ' '), {name})"
 
 
 def single_zones(zones: DataFrame) -> DataFrame:

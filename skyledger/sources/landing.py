@@ -45,13 +45,14 @@ def parse_folder_date(value: date | str) -> date:
     return date.fromisoformat(value)
 
 
-def _leading_part(prefix: str) -> str:
+def leading_part(prefix: str) -> str:
+    """What comes before the folder in a flight file's path. Outer slashes don't matter."""
     return f"{prefix.strip('/')}/".lstrip("/")
 
 
 def folder_date_of(path: str, prefix: str = DEFAULT_PREFIX) -> str:
     """SQL for the folder date in a flight file's path; null for any other path."""
-    start, end = re.escape(_leading_part(prefix)), re.escape(FLIGHT_FILE_SUFFIX)
+    start, end = re.escape(leading_part(prefix)), re.escape(FLIGHT_FILE_SUFFIX)
     pattern = literal(rf"(?s)\A{start}(?!0000)({_FOLDER_NAME})/.*{end}\z")
     return f"try_cast({cleaning.text(f'regexp_extract({path}, {pattern})')} AS date)"
 
@@ -82,7 +83,7 @@ class LandingZone:
     def _files_in(self, folder_date: date) -> list[FlightFile]:
         return sorted(
             FlightFile(entry.name, folder_date, entry.size)
-            for entry in self.root.walk(f"{_leading_part(self.prefix)}{folder_date}")
+            for entry in self.root.walk(f"{leading_part(self.prefix)}{folder_date}")
             if entry.name.endswith(FLIGHT_FILE_SUFFIX)
         )
 

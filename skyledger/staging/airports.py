@@ -37,6 +37,13 @@ class AirportProfile:
     bad_records: int
     loadable: bool
 
+    def require_loadable(self) -> None:
+        """Raise ``AirportFileRejected`` with the reason, unless the file can be loaded."""
+        if self.missing_columns:
+            raise AirportFileRejected(f"the airport file lacks {self.missing_columns}", self)
+        if self.bad_records:
+            raise AirportFileRejected(f"{self.bad_records} airport records are malformed", self)
+
 
 @dataclass(frozen=True)
 class AirportLoad:
@@ -83,15 +90,6 @@ def profile_airports(file: AirportFile) -> AirportProfile:
     )
 
 
-def _require_loadable(file: AirportFile) -> AirportProfile:
-    profile = profile_airports(file)
-    if profile.missing_columns:
-        raise AirportFileRejected(f"the airport file lacks {profile.missing_columns}", profile)
-    if profile.bad_records:
-        raise AirportFileRejected(f"{profile.bad_records} airport records are malformed", profile)
-    return profile
-
-
 def load_airports(
     spark: SparkSession, path: str, *, into: Warehouse | None = None, dry_run: bool = False
 ) -> AirportLoad:
@@ -109,7 +107,8 @@ def load_airports(
         log.info("airports are staged already; skipped %s", path)
         return AirportLoad("skipped")
     file = read_airport_file(spark, path)
-    profile = _require_loadable(file)
+    profile = profile_airports(file)
+    profile.require_loadable()
     table.replace(airport_rows(file))
     log.info("loaded %d airports from %s", profile.records, path)
     return AirportLoad("loaded", profile)
@@ -118,7 +117,7 @@ def load_airports(
 def merge_airports(warehouse: Warehouse, path: str) -> DataFrame:
     """Merge a new edition into the staged directory; return it with each row's ``change_kind``."""
     file = read_airport_file(warehouse.spark, path)
-    _require_loadable(file)
+    profile_airports(file).require_loadable()
     table = warehouse.table(layout.AIRPORTS)
     edition = materialize(airport_rows(file), "airport_edition")
     merged = materialize(merge_directory(table.read(), edition), "airport_merge")

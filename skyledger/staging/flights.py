@@ -1,13 +1,15 @@
 """Loading flight files into staging, each exactly once.
 
 However many files a load has, it is one scan to validate them all, one write of the sound files'
-rows, and one append to the ledger that commits them.
+rows, and one append to the ledger that commits them. Records stay on the executors, unshuffled; the
+application sees one verdict for each file that it listed.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date, datetime
@@ -15,75 +17,91 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from skyledger.errors import FlightFileRejected
-from skyledger.functions.expressions import first_match, literal
+from skyledger.functions.expressions import literal
 from skyledger.operators.frames import cached, distinct_values, local_frame
 from skyledger.operators.lookups import join_lookup
-from skyledger.operators.scratch import materialize_measuring
 from skyledger.sources.landing import FlightFile, LandingZone
-from skyledger.staging.validation import judge_files, typed_records
+from skyledger.staging.validation import Verdict, judge_files, typed_records
 from skyledger.warehouse import layout, ledger, staged
 from skyledger.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
-OUTCOMES = ("checked", "loaded", "skipped", "failed", "not_reached")
+
+@dataclass(frozen=True)
+class FileResult:
+    """What became of a file: ``loaded``, ``checked``, ``skipped``, ``failed`` or ``not_reached``.
+
+    ``reached`` is false after a failure in its folder. Only files that were judged have a verdict.
+    """
+
+    source_file: str
+    folder_date: date
+    outcome: str
+    reached: bool
+    verdict: Verdict = Verdict()
+
+    @property
+    def rows_loaded(self) -> int:
+        """The records that went into staging."""
+        return self.verdict.records if self.outcome == "loaded" else 0
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """``outcomes`` has a row per file, and ``files`` counts them by outcome."""
-
-    outcomes: DataFrame
-    files: dict[str, int]
-    rows_loaded: int
-    longest_file: int
-    first_failure: str | None
-
-
-def _follows_failure(failed: str) -> str:
-    first_failed = f"min(if({failed}, file_no, NULL)) OVER (PARTITION BY folder_date)"
-    return f"coalesce(file_no > {first_failed}, false)"
-
-
-def _report(outcomes: DataFrame) -> LoadReport:
-    outcomes, totals = materialize_measuring(
-        outcomes,
-        "load_outcomes",
-        rows_loaded="coalesce(sum(if(outcome = 'loaded', records, 0)), 0)",
-        longest_file="coalesce(max(records), 0)",
-        first_failure="min_by(source_file || ': ' || message, if(outcome = 'failed', file_no, NULL))",
-        drifting="count_if(drifts)",
-        **{outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES},
-    )
-    if totals["drifting"]:
-        log.warning("%d files start with dates other than their folder's", totals["drifting"])
-    files = {outcome: totals[outcome] for outcome in OUTCOMES}
-    return LoadReport(
-        outcomes, files, totals["rows_loaded"], totals["longest_file"], totals["first_failure"]
-    )
+    """The results of a load's files, in path order."""
 
+    results: Sequence[FileResult]
 
-def check_files(landing: LandingZone, files: Sequence[FlightFile]) -> LoadReport:
-    """Validate every file, store nothing, and tell which ones a real load would have ``reached``."""
-    verdicts = judge_files(landing.listing(files), typed_records(landing.read(files)))
-    return _report(
-        verdicts.selectExpr(
-            "*",
-            "if(fault IS NULL, 'checked', 'failed') AS outcome",
-            f"NOT {_follows_failure('fault IS NOT NULL')} AS reached",
-        )
-    )
+    @property
+    def files(self) -> Counter[str]:
+        """The number of files per outcome."""
+        return Counter(result.outcome for result in self.results)
+
+    @property
+    def rows_loaded(self) -> int:
+        """The records that went into staging."""
+        return sum(result.rows_loaded for result in self.results)
+
+    @property
+    def first_failure(self) -> FileResult | None:
+        """The first file that failed, if any did."""
+        return next((result for result in self.results if result.outcome == "failed"), None)
 
 
-def without_entry(
-    landing: LandingZone, files: Sequence[FlightFile], entries: DataFrame
-) -> list[FlightFile]:
+def without_entry(files: Sequence[FlightFile], entries: DataFrame) -> list[FlightFile]:
     """The files that none of these ledger rows is about. The path decides, not the content."""
-    listing = landing.listing(files).select("source_file")
-    logged = distinct_values(join_lookup(entries, listing, "source_file", "left_semi"), "source_file")
+    if not files:
+        return []
+    first, last = literal(min(files).source_file), literal(max(files).source_file)
+    logged = distinct_values(entries.where(f"source_file BETWEEN {first} AND {last}"), "source_file")
     return [file for file in files if file.source_file not in logged]
 
 
+def _results(
+    files: Sequence[FlightFile], verdicts: Mapping[str, Verdict], if_sound: str, stop_folder: bool
+) -> LoadReport:
+    """Go through the files in path order. Those without a verdict were loaded before."""
+    results, failed_folders = [], set()
+    for source_file, folder_date, _ in sorted(files):
+        reached = folder_date not in failed_folders
+        result = FileResult(source_file, folder_date, "skipped", reached)
+        if stop_folder and not reached:
+            result = replace(result, outcome="not_reached")
+        elif verdict := verdicts.get(source_file):
+            result = replace(result, outcome="failed" if verdict.fault else if_sound, verdict=verdict)
+            if verdict.fault:
+                failed_folders.add(folder_date)
+        results.append(result)
+    return LoadReport(results)
+
+
+def check_files(landing: LandingZone, files: Sequence[FlightFile]) -> LoadReport:
+    """Validate every file, also those that a load would not reach, and store nothing."""
+    verdicts = judge_files(files, typed_records(landing.read(files)))
+    return _results(files, verdicts, if_sound="checked", stop_folder=False)
+
+
 @dataclass(frozen=True)
 class Load:
     """Files that have been judged, but not yet stored."""
@@ -99,20 +117,37 @@ class Load:
         """The number under which this load is written and committed."""
         return (self.after.last_load_no or staged.ADOPTED_LOAD_NO) + 1
 
-    @property
-    def _id_before_file(self) -> str:
-        # Every file gets an id range of the same length, so no running total is needed.
-        return f"{self.after.last_raw_id}L + (file_no - 1) * {self.report.longest_file}L"
-
     def through(self, folder_date: date) -> Load:
         """The same load without the folders after this one."""
-        outcomes = self.report.outcomes.where(f"folder_date <= {literal(folder_date)}")
-        return replace(self, report=_report(outcomes))
+        results = [result for result in self.report.results if result.folder_date <= folder_date]
+        return replace(self, report=LoadReport(results))
+
+    def ledger_rows(self) -> DataFrame:
+        """A success for every loaded file, with the last row id it takes; an error for a failed one."""
+        entries, last_raw_id = [], self.after.last_raw_id
+        for result in self.report.results:
+            entry = {
+                "id": self.after.last_id + len(entries) + 1,
+                "flow_name": ledger.FLIGHT_FLOW,
+                "source_file": result.source_file,
+                "flight_dt": result.verdict.flight_dt,
+                "rows_loaded": result.rows_loaded,
+                "loaded_at": self.loaded_at,
+                "updated_at": self.loaded_at,
+            }
+            last_raw_id += result.rows_loaded
+            if result.outcome == "loaded":
+                commit = {"load_no": self.load_no, "last_raw_id": last_raw_id}
+                entries.append(entry | {"status": "success"} | commit)
+            elif result.outcome == "failed":
+                message = result.verdict.message[: ledger.MESSAGE_LENGTH]
+                entries.append(entry | {"status": "error", "error_message": message})
+        return local_frame(self.warehouse.spark, entries, layout.LEDGER.schema)
 
     def staged_rows(self) -> DataFrame:
         """The records of the loaded files, with ids that rise by path and then by position."""
-        loaded = self.report.outcomes.where("outcome = 'loaded'").selectExpr(
-            "source_file", f"{self._id_before_file} AS id_before"
+        loaded = ledger.successes(self.ledger_rows()).selectExpr(
+            "source_file", "last_raw_id - rows_loaded AS id_before", "loaded_at"
         )
         records = join_lookup(self.typed.where("record_no > 0"), loaded, "source_file", "inner")
         return records.selectExpr(
@@ -120,23 +155,6 @@ class Load:
             "id_before + record_no AS flight_raw_id",
             "year(flight_dt) AS flight_year",
             "month(flight_dt) AS flight_month",
-            f"{literal(self.loaded_at)} AS loaded_at",
-        )
-
-    def ledger_rows(self) -> DataFrame:
-        """A success for every loaded file, and an error for every failed one."""
-        return self.report.outcomes.where("outcome IN ('loaded', 'failed')").selectExpr(
-            f"{self.after.last_id}L + file_no AS id",
-            f"{literal(ledger.FLIGHT_FLOW)} AS flow_name",
-            "source_file",
-            "flight_dt",
-            "rows_loaded",
-            "if(fault IS NULL, 'success', 'error') AS status",
-            f"left(message, {ledger.MESSAGE_LENGTH}) AS error_message",
-            f"{literal(self.loaded_at)} AS loaded_at",
-            f"{literal(self.loaded_at)} AS updated_at",
-            f"if(fault IS NULL, {self.load_no}L, NULL) AS load_no",
-            f"if(fault IS NULL, {self._id_before_file} + rows_loaded, NULL) AS last_raw_id",
         )
 
     def write_rows(self) -> None:
@@ -162,34 +180,10 @@ def prepare_load(
     after = ledger.position(warehouse)
     if after.last_raw_id is None:
         after = after._replace(last_raw_id=staged.highest_adopted_id(warehouse))
-    pending = without_entry(landing, files, ledger.successes(warehouse.read(layout.LEDGER)))
-    skipped = local_frame(
-        warehouse.spark,
-        ({"source_file": file.source_file, "skipped": True} for file in {*files} - {*pending}),
-        "source_file string, skipped boolean",
-    )
-    stopped = _follows_failure("skipped IS NULL AND fault IS NOT NULL")
-    outcome = first_match(
-        {
-            "not_reached": stopped if stop_folder_on_failure else "false",
-            "skipped": "skipped",
-            "failed": "fault IS NOT NULL",
-        },
-        otherwise="'loaded'",
-    )
+    pending = without_entry(files, ledger.successes(warehouse.read(layout.LEDGER)))
     with cached(typed_records(landing.read(pending))) as typed:
-        outcomes = (
-            judge_files(landing.listing(files).join(skipped, "source_file", "left"), typed)
-            .selectExpr("*", f"{outcome} AS outcome")
-            .selectExpr(
-                "* EXCEPT (skipped, fault, message, flight_dt)",
-                "if(outcome = 'failed', fault, NULL) AS fault",
-                "if(outcome = 'failed', message, NULL) AS message",
-                "if(outcome = 'loaded', records, 0) AS rows_loaded",
-                "if(outcome = 'loaded', flight_dt, NULL) AS flight_dt",
-            )
-        )
-        yield Load(warehouse, _report(outcomes), typed, after, layout.now())
+        report = _results(files, judge_files(pending, typed), "loaded", stop_folder_on_failure)
+        yield Load(warehouse, report, typed, after, layout.now())
 
 
 def load_files(
@@ -220,7 +214,7 @@ def load_flights(
         raise ValueError("choose exactly one mode: a warehouse to load into, or a dry run")
     files = landing.files(*folder_dates)
     report = check_files(landing, files) if dry_run else load_files(into, landing, files)
-    log.info("flight files by outcome: %s", report.files)
-    if report.first_failure:
-        raise FlightFileRejected(report.first_failure, report)
+    log.info("flight files by outcome: %s", dict(report.files))
+    if failure := report.first_failure:
+        raise FlightFileRejected(f"{failure.source_file}: {failure.verdict.message}", report)
     return report

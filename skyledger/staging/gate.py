@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
 
 from skyledger.errors import GateFailed
-from skyledger.functions.expressions import first_match, literal, named
-from skyledger.operators.frames import local_frame, stack
-from skyledger.plans.airports import orphan_codes
-from skyledger.sources.landing import DEFAULT_PREFIX, folder_date_of, parse_folder_date
+from skyledger.functions.expressions import first_match, is_one_of, literal, named
+from skyledger.operators.frames import stack
+from skyledger.operators.lookups import join_lookup
+from skyledger.sources.landing import (
+    DEFAULT_PREFIX,
+    folder_date_of,
+    leading_part,
+    parse_folder_date,
+)
 from skyledger.warehouse import layout, ledger, staged
 from skyledger.warehouse.layout import Warehouse
 
@@ -22,101 +28,121 @@ LEDGER_FAULTS = {
     "no_success": "coalesce(success_rows, 0) = 0",
     "many_successes": "success_rows > 1",
     "count_mismatch": "rows_loaded <> staged_rows",
-    "error_message": "error_message IS NOT NULL",
+    "error_message": "has_message",
 }
+_DIRECTORY_FAULTS = {"no_airports": "count(*) = 0", "no_iata_codes": "count(iata_code) = 0"}
+_ROW_FAULTS = {"no_rows": "staged_rows = 0", "null_flight_dt": "null_dates > 0"}
 
 
-def _checked_files(flights: DataFrame, attempts: DataFrame) -> DataFrame:
-    files = flights.groupBy("folder_date", "source_file").agg(
-        *named(
-            staged_rows="count(*)",
-            null_dates="count_if(flight_dt IS NULL)",
-            min_flight_dt="min(flight_dt)",
-            max_flight_dt="max(flight_dt)",
-        )
+def _subjects(flights: DataFrame, attempts: DataFrame, prefix: str) -> DataFrame:
+    """What staging and the ledger say about each file, origin and destination of a folder.
+
+    All three kinds of subject are gathered in the same scan and shuffle.
+    """
+    in_staging = flights.selectExpr(
+        "folder_date",
+        "stack(3, 'file', source_file, 'origin', origin_code, 'dest', dest_code) AS (kind, subject)",
+        "flight_dt",
+        "true AS is_staged",
     )
-    return files.join(ledger.latest_successes(attempts), "source_file", "left").selectExpr(
-        *files.columns, f"{first_match(LEDGER_FAULTS)} AS ledger_fault"
+    in_ledger = ledger.attempts(attempts).selectExpr(
+        f"{folder_date_of('source_file', prefix)} AS folder_date",
+        "'file' AS kind",
+        "source_file AS subject",
+        "if(status = 'success', rows_loaded, NULL) AS claimed",
+        "status = 'success' AND error_message IS NOT NULL AS has_message",
+    )
+    return (
+        stack([in_staging, in_ledger])
+        .groupBy("folder_date", "kind", "subject")
+        .agg(
+            *named(
+                staged_rows="count(is_staged)",
+                null_dates="count(is_staged) - count(flight_dt)",
+                min_flight_dt="min(flight_dt)",
+                max_flight_dt="max(flight_dt)",
+                success_rows="count(claimed)",
+                rows_loaded="max(claimed)",
+                has_message="any(has_message)",
+            )
+        )
     )
 
 
 def gate_report(
-    flights: DataFrame, airports: DataFrame, attempts: DataFrame, expected: DataFrame
+    flights: DataFrame, airports: DataFrame, attempts: DataFrame, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
-    """One ``verdict`` per ``folder_date`` of ``flights`` or of ``expected``, with its evidence.
+    """A ``verdict``, with its evidence, for each folder that staging or the ledger knows.
 
     The verdict is the first check to fail: airports are staged and have codes, the folder has rows,
     all are dated, and the ledger agrees with every file. Unknown airport codes are only counted.
     """
-    directory_fault = airports.selectExpr(
-        first_match({"no_airports": "count(*) = 0", "no_iata_codes": "count(iata_code) = 0"})
-    )
-    evidence = stack(
-        [
-            _checked_files(flights, attempts),
-            orphan_codes(flights, airports, "folder_date").select("folder_date", "role"),
-            expected.select("folder_date"),
-        ]
+    if "folder_date" not in flights.columns:
+        flights = flights.selectExpr("*", f"{folder_date_of('source_file', prefix)} AS folder_date")
+    codes = airports.selectExpr("explode(array('origin', 'dest')) AS kind", "iata_code AS subject")
+    subjects = join_lookup(
+        _subjects(flights, attempts, prefix), codes, ["kind", "subject"], "left_anti"
     )
     totals = {
-        "files": "count(source_file)",
-        "staged_rows": "coalesce(sum(staged_rows), 0)",
-        "null_dates": "coalesce(sum(null_dates), 0)",
+        "files": "count_if(is_file)",
+        "staged_rows": "sum(if(is_file, staged_rows, 0))",
+        "null_dates": "sum(if(is_file, null_dates, 0))",
         "min_flight_dt": "min(min_flight_dt)",
         "max_flight_dt": "max(max_flight_dt)",
-        "missing_origins": "count_if(role = 'origin')",
-        "missing_dests": "count_if(role = 'dest')",
+        "missing_origins": "count_if(kind = 'origin' AND subject IS NOT NULL)",
+        "missing_dests": "count_if(kind = 'dest' AND subject IS NOT NULL)",
     }
-    first_faulty = "min(if(ledger_fault IS NULL, NULL, struct(source_file, ledger_fault)))"
-    row_fault = first_match({"no_rows": "staged_rows = 0", "null_flight_dt": "null_dates > 0"})
+    first_faulty = "min(if(is_file AND fault IS NOT NULL, struct(subject, fault), NULL))"
+    earlier_fault = f"coalesce(directory_fault, {first_match(_ROW_FAULTS)})"
     return (
-        evidence.groupBy("folder_date")
-        .agg(*named(**totals, faulty=first_faulty))
-        .withColumn("directory_fault", directory_fault.scalar())
-        .selectExpr("*", f"coalesce(directory_fault, {row_fault}) AS earlier_fault")
+        subjects.selectExpr(
+            "*",
+            "kind = 'file' AND staged_rows > 0 AS is_file",
+            f"{first_match(LEDGER_FAULTS)} AS fault",
+        )
+        .groupBy("folder_date")
+        .agg(*named(**totals, faulty=first_faulty, is_folder="count(folder_date) > 0"))
+        .where("is_folder")
+        .withColumn("directory_fault", airports.selectExpr(first_match(_DIRECTORY_FAULTS)).scalar())
         .selectExpr(
             "folder_date",
             *totals,
-            "coalesce(earlier_fault, faulty.ledger_fault, 'passed') AS verdict",
-            "if(earlier_fault IS NULL, faulty.source_file, NULL) AS failed_file",
+            f"coalesce({earlier_fault}, faulty.fault, 'passed') AS verdict",
+            f"if({earlier_fault} IS NULL, faulty.subject, NULL) AS failed_file",
         )
     )
 
 
-def gate_all_folders(
-    flights: DataFrame, airports: DataFrame, attempts: DataFrame, prefix: str = DEFAULT_PREFIX
-) -> DataFrame:
-    """The ``gate_report`` of every folder that staging or the ledger knows under a path prefix."""
-    folder_date = f"{folder_date_of('source_file', prefix)} AS folder_date"
-    expected = ledger.attempts(attempts).selectExpr(folder_date)
-    report = gate_report(
-        flights.drop("folder_date").selectExpr("*", folder_date), airports, attempts, expected
-    )
-    return report.where("folder_date IS NOT NULL")
+def rows_of_folders(flights: DataFrame, days: Sequence[date], prefix: str) -> DataFrame:
+    """The stored rows from some folders under a prefix. No other partition is read."""
+    under_prefix = f"startswith(source_file, {literal(leading_part(prefix))} || folder_date || '/')"
+    return flights.where(f"{is_one_of('folder_date', days)} AND {under_prefix}")
 
 
-def warn_about_codes(verdict: Row) -> None:
-    """Log the folder's unknown airport codes, which never fail it."""
-    if verdict.missing_origins or verdict.missing_dests:
+def require_passed(checked: Row) -> None:
+    """Raise ``GateFailed`` for a row of the report that did not pass, and warn of unknown codes."""
+    if checked.verdict != "passed":
+        raise GateFailed(f"{checked.failed_file or checked.folder_date}: {checked.verdict}", checked)
+    if checked.missing_origins or checked.missing_dests:
         log.warning(
             "folder %s uses %d origins and %d destinations that the directory lacks",
-            verdict.folder_date,
-            verdict.missing_origins,
-            verdict.missing_dests,
+            checked.folder_date,
+            checked.missing_origins,
+            checked.missing_dests,
         )
 
 
 def check_folder(warehouse: Warehouse, folder_date: date | str, prefix: str = DEFAULT_PREFIX) -> Row:
     """Check one folder of the stored tables, and raise ``GateFailed`` unless it passes."""
     day = parse_folder_date(folder_date)
-    in_folder = f"{folder_date_of('source_file', prefix)} = {literal(day)}"
-    (verdict,) = gate_report(
-        staged.committed_flights(warehouse).where(f"folder_date = {literal(day)} AND {in_folder}"),
+    in_folder = f"startswith(source_file, {literal(f'{leading_part(prefix)}{day}/')})"
+    report = gate_report(
+        rows_of_folders(staged.committed_flights(warehouse), [day], prefix),
         warehouse.read(layout.AIRPORTS),
         warehouse.read(layout.LEDGER).where(in_folder),
-        local_frame(warehouse.spark, [{"folder_date": day}], "folder_date date"),
+        prefix,
     ).collect()
-    if verdict.verdict != "passed":
-        raise GateFailed(f"{verdict.failed_file or day}: {verdict.verdict}", verdict)
-    warn_about_codes(verdict)
-    return verdict
+    if not report:
+        raise GateFailed(f"{day}: no_rows")
+    require_passed(report[0])
+    return report[0]

@@ -23,16 +23,20 @@ from skyledger.warehouse.layout import Warehouse
 log = logging.getLogger(__name__)
 
 
-def _file_outcomes(
-    landing: LandingZone, into: Warehouse | None = None, dry_run: bool = False
+def _file_results(
+    landing: LandingZone, schema: str, into: Warehouse | None = None, dry_run: bool = False
 ) -> DataFrame:
     """Load or check all folders, and report failed files instead of raising."""
-    days = landing.folder_dates()
     try:
-        return flights.load_flights(landing, *days, into=into, dry_run=dry_run).outcomes
+        report = flights.load_flights(landing, *landing.folder_dates(), into=into, dry_run=dry_run)
     except FlightFileRejected as failure:
         log.error("%s", failure)
-        return failure.report.outcomes
+        report = failure.report
+    rows = (
+        vars(result) | vars(result.verdict) | {"rows_loaded": result.rows_loaded}
+        for result in report.results
+    )
+    return local_frame(landing.spark, rows, f"source_file string, folder_date date, {schema}")
 
 
 def _rows_per_folder(warehouse: Warehouse) -> dict[date, int]:
@@ -76,17 +80,15 @@ def load_flight_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     ledger.adopt(warehouse, snapshot.ledger)
-    return _file_outcomes(snapshot.land_flight_files(), into=warehouse).select(
-        "source_file", "folder_date", "outcome", "fault", "rows_loaded", "flight_dt"
-    )
+    columns = "outcome string, fault string, rows_loaded bigint, flight_dt date"
+    return _file_results(snapshot.land_flight_files(), columns, into=warehouse)
 
 
 def dry_run_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which flight files would fail and why, and which a real load would not reach."""
     landing = Snapshot(spark, data_dir).land_flight_files()
-    return _file_outcomes(landing, dry_run=True).select(
-        "source_file", "folder_date", "records", "outcome", "fault", "reached"
-    )
+    columns = "records bigint, outcome string, fault string, reached boolean"
+    return _file_results(landing, columns, dry_run=True)
 
 
 def stage_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +108,9 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, data_dir)
     landing = snapshot.land_flight_files()
-    waiting = flights.without_entry(landing, landing.all_files(), ledger.successes(snapshot.ledger))
-    failed = flights.check_files(landing, waiting).outcomes.where("outcome = 'failed'")
-    unsound = {path for (path,) in failed.select("source_file").collect()}
-    files = [file for file in waiting if file.source_file not in unsound]
+    waiting = flights.without_entry(landing.all_files(), ledger.successes(snapshot.ledger))
+    checked = flights.check_files(landing, waiting).results
+    files = [file for file, result in zip(waiting, checked) if result.outcome == "checked"]
     half = len(files) // 2
 
     warehouse = Warehouse.scratch(spark)
@@ -146,7 +147,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the staging checks for every folder that has been loaded."""
     snapshot = Snapshot(spark, data_dir)
-    return gate.gate_all_folders(snapshot.flights, snapshot.airports, snapshot.ledger)
+    return gate.gate_report(snapshot.flights, snapshot.airports, snapshot.ledger)
 
 
 def staging_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,17 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Row
 
 from skyledger.errors import AirportFileRejected, FlightFileRejected, GateFailed
-from skyledger.functions.expressions import first_match, is_one_of, named
 from skyledger.operators.frames import stack
-from skyledger.sources.landing import LandingZone, folder_date_of, parse_folder_date
+from skyledger.sources.landing import LandingZone, parse_folder_date
 from skyledger.staging import gate
 from skyledger.staging.airports import load_airports
-from skyledger.staging.flights import Load, load_flights, prepare_load
+from skyledger.staging.flights import Load, LoadReport, load_flights, prepare_load
 from skyledger.warehouse import layout, staged
 from skyledger.warehouse.layout import Warehouse
 
@@ -79,33 +80,30 @@ def run_staging(
     return replace(run, missing_origins=verdict.missing_origins, missing_dests=verdict.missing_dests)
 
 
-def _rehearse(load: Load, days: Sequence[date], prefix: str) -> list[Row]:
-    """Per folder, what the load would do and how the gate would judge its old and new rows."""
+def _rehearse_gate(load: Load, days: Sequence[date], prefix: str) -> dict[date, Row]:
+    """How the gate would judge each folder's old and new rows after the load."""
     warehouse = load.warehouse
-    stored = staged.committed_flights(warehouse).where(
-        f"{is_one_of('folder_date', days)} AND {folder_date_of('source_file', prefix)} IS NOT NULL"
-    )
-    verdicts = gate.gate_report(
+    stored = gate.rows_of_folders(staged.flights_through(warehouse, load.load_no - 1), days, prefix)
+    report = gate.gate_report(
         stack([stored, load.staged_rows()]),
         warehouse.read(layout.AIRPORTS),
         stack([warehouse.read(layout.LEDGER), load.ledger_rows()]),
-        expected=load.report.outcomes,
-    )
-    folders = load.report.outcomes.groupBy("folder_date").agg(
-        *named(
-            files_loaded="count_if(outcome = 'loaded')",
-            files_skipped="count_if(outcome = 'skipped')",
-            rows_loaded="sum(rows_loaded)",
-            failed_file="min(if(outcome = 'failed', source_file, NULL))",
-        )
-    )
-    status = first_match(
-        {"load_failed": "failed_file IS NOT NULL", "gate_failed": "verdict <> 'passed'"}, "'done'"
-    )
-    steps = folders.join(verdicts.drop("failed_file"), "folder_date").selectExpr(
-        "*", f"struct({status} AS status, {', '.join(folders.columns)}) AS step"
+        prefix,
     )
-    return sorted(steps.collect(), key=lambda folder: folder.folder_date)
+    return {folder.folder_date: folder for folder in report.collect()}
+
+
+def _backfill_step(day: date, folder: LoadReport, checked: Row) -> BackfillStep:
+    step = BackfillStep(day, "done", folder.files["loaded"], folder.files["skipped"], folder.rows_loaded)
+    if failure := folder.first_failure:
+        log.error("%s: %s", failure.source_file, failure.verdict.message)
+        return replace(step, status="load_failed", failed_file=failure.source_file)
+    try:
+        gate.require_passed(checked)
+    except GateFailed as failed_gate:
+        log.error("%s", failed_gate)
+        return replace(step, status="gate_failed")
+    return step
 
 
 def backfill(
@@ -121,12 +119,11 @@ def backfill(
         return []
     steps = []
     with prepare_load(warehouse, landing, landing.files(*days)) as load:
-        for folder in _rehearse(load, days, landing.prefix):
-            steps.append(BackfillStep(**folder.step.asDict()))
-            if folder.step.status != "done":
-                log.error("backfill stopped: %s", folder.failed_file or folder.verdict)
+        checked = _rehearse_gate(load, days, landing.prefix)
+        for day, results in groupby(load.report.results, key=attrgetter("folder_date")):
+            steps.append(_backfill_step(day, LoadReport(list(results)), checked[day]))
+            if steps[-1].status != "done":
                 break
-            gate.warn_about_codes(folder)
         reached = load.through(steps[-1].folder_date)
         reached.write_rows()
         reached.commit()

@@ -1,12 +1,8 @@
 -- uses: flight_file_records, dry_run_flight_files
-WITH files AS (
-    SELECT *, (row_number() OVER (ORDER BY source_file) - 1) * max(records) OVER () AS id_before
-    FROM dry_run_flight_files
-)
 SELECT
     source_file,
     record_no,
-    id_before + record_no AS flight_raw_id,
+    row_number() OVER (ORDER BY source_file, record_no) AS flight_raw_id,
     year(try_cast(field['flightdate'] AS DATE))::INT AS flight_year,
     month(try_cast(field['flightdate'] AS DATE))::INT AS flight_month,
     try_cast(field['flightdate'] AS DATE) AS flight_dt,
@@ -33,5 +29,5 @@ SELECT
     try_cast(field['lateaircraftdelay'] AS DECIMAL(12, 2)) AS late_aircraft_min,
     try_cast(field['cancelled'] AS DOUBLE) = 1 AS cancelled,
     field['cancellationcode'] AS cancellation_code
-FROM flight_file_records JOIN files USING (source_file)
+FROM flight_file_records JOIN dry_run_flight_files USING (source_file)
 WHERE fault IS NULL

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, Row
 
 from skyledger.functions import cleaning
-from skyledger.functions.expressions import any_of, first_match, literal, named
-from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_FIELDS, FLIGHT_HEADERS, Field
+from skyledger.functions.expressions import any_of, named
+from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_FIELDS, Field
+from skyledger.sources.landing import FlightFile
+
+log = logging.getLogger(__name__)
 
 # How many leading records stand for a file in previews and in the folder-date warning.
 SAMPLE_RECORDS = 5
@@ -16,6 +24,16 @@ SAMPLE_DRIFTS = "coalesce(every(sample_date <> string(folder_date)), false)"
 CHECKED_FIELDS = tuple(field for field in FLIGHT_FIELDS if field.type != "string")
 
 
+@dataclass(frozen=True)
+class Verdict:
+    """A file's first ``fault`` with a ``message`` for its sender, or its first record's date."""
+
+    records: int = 0
+    fault: str | None = None
+    message: str | None = None
+    flight_dt: date | None = None
+
+
 def fault_of(field: Field) -> str:
     """The fault that a malformed value in this field is."""
     return "bad_date" if field.type == "date" else "bad_number"
@@ -49,40 +67,44 @@ def typed_records(records: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(listing: DataFrame, typed: DataFrame) -> DataFrame:
-    """Add to each listed file its ``records``, first ``fault`` and a ``message`` for the sender.
+def _verdict(found: Row) -> Verdict:
+    explanations = {
+        "extra_fields": "record {} has more fields than the header",
+        "missing_columns": "the header lacks {}",
+        "bad_date": "record {} has no valid flightdate",
+        "bad_number": "record {} has a malformed number",
+        "no_records": "the file has only a header",
+    }
+    for fault, explanation in explanations.items():
+        if found[fault]:
+            return Verdict(found.records, fault, f"{fault}: {explanation.format(found[fault])}")
+    return Verdict(found.records, flight_dt=found.flight_dt)
+
 
-    Also adds the ``flight_dt`` of its first record, and whether its first dates all differ from
-    the folder's (``drifts``). A file without so much as a header lacks every column.
-    """
+def judge_files(files: Sequence[FlightFile], typed: DataFrame) -> dict[str, Verdict]:
+    """The verdict on each file, by path, from one aggregation of their ``typed_records``."""
 
     def first_record(condition: str) -> str:
         return f"min(if(record_no > 0 AND {condition}, record_no, NULL))"
 
-    findings = typed.groupBy("source_file", "missing_columns").agg(
-        *named(
-            records="max(record_no)",
-            extra_fields=first_record("has_extra_fields"),
-            bad_date=first_record("flight_dt IS NULL"),
-            bad_number=first_record("has_bad_number"),
-            flight_dt="max(if(record_no = 1, flight_dt, NULL))",
-            drifts=SAMPLE_DRIFTS,
+    findings = (
+        typed.groupBy("source_file", "missing_columns")
+        .agg(
+            *named(
+                records="max(record_no)",
+                extra_fields=first_record("has_extra_fields"),
+                bad_date=first_record("flight_dt IS NULL"),
+                bad_number=first_record("has_bad_number"),
+                no_records="max(record_no) = 0",
+                flight_dt="max(if(record_no = 1, flight_dt, NULL))",
+                drifts=SAMPLE_DRIFTS,
+            )
         )
+        .collect()
     )
-    all_columns = literal(",".join(sorted(FLIGHT_HEADERS)))
-    details = {
-        "extra_fields": "'record ' || extra_fields || ' has more fields than the header'",
-        "missing_columns": f"if(records IS NULL, {all_columns}, missing_columns)",
-        "bad_date": "'record ' || bad_date || ' has no valid flightdate'",
-        "bad_number": "'record ' || bad_number || ' has a malformed number'",
-        "no_records": "if(records = 0, 'the file has only a header', NULL)",
+    if drifting := sum(found.drifts for found in findings):
+        log.warning("%d files start with dates other than their folder's", drifting)
+    empty = Verdict(fault="missing_columns", message="missing_columns: the file has no header")
+    return {file.source_file: empty for file in files} | {
+        found.source_file: _verdict(found) for found in findings
     }
-    fault = first_match({name: f"({detail}) IS NOT NULL" for name, detail in details.items()})
-    return listing.join(findings, "source_file", "left").selectExpr(
-        *listing.columns,
-        "coalesce(records, 0) AS records",
-        f"{fault} AS fault",
-        f"fault || ': ' || coalesce({', '.join(details.values())}) AS message",
-        "flight_dt",
-        "coalesce(drifts, false) AS drifts",
-    )

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.clocks import utc_date
 from skyledger.functions.expressions import named
-from skyledger.operators.frames import cached, distinct_values
 from skyledger.plans.timelines import with_departures
 from skyledger.plans.versions import LONE_REPORT_ID
 from skyledger.schemas import FLIGHT_IDENTITY
@@ -55,9 +54,7 @@ def maintain_standing_cancellations(warehouse: Warehouse, flights: DataFrame) ->
         totals = batch.groupBy(*FLIGHT_IDENTITY, *named(lone_report_id=LONE_REPORT_ID)).agg(
             *named(reports="count(*)", latest=f"max({report})")
         )
-        with cached(totals):
-            periods = distinct_values(totals, standing.period())
-            accumulate(latest_reports, totals, batch_id, folds)
+        periods = accumulate(latest_reports, totals, batch_id, folds)
         cancelled = latest_reports.read(periods).where("latest.cancelled")
         standing.rewrite(cancelled.select(*FLIGHT_IDENTITY, "reports", "latest.*"), periods)
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.functions.clocks import plus_minutes, time_slot, utc_date
+from skyledger.functions.clocks import time_slot, utc_date
 from skyledger.functions.expressions import first_match, is_one_of, named
-from skyledger.operators.frames import cached, stack
+from skyledger.operators.frames import stack
 from skyledger.operators.ordered import over
 from skyledger.streaming.sinks import BATCH_ID, accumulate, for_each_batch
 from skyledger.warehouse.layout import Warehouse
@@ -97,17 +97,12 @@ def confirm_loads(warehouse: Warehouse, flights: DataFrame, ledger: DataFrame) -
             ),
         ]
     )
-    earliest_load = plus_minutes("loaded_at", str(-GRACE_MINUTES))
-    affected_days = f"explode(array({utc_date(earliest_load)}, {utc_date('loaded_at')})) AS day"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*moment).agg(*named(**_FOLDS))) as totals:
-            days = totals.selectExpr(affected_days).distinct()
-            affected = days.selectExpr("day", moments.period("day"), moments.period("day + 1"))
-            affected = affected.collect()
-            accumulate(moments, totals, batch_id, _FOLDS)
-        nearby = moments.read(period for _, *periods in affected for period in periods)
-        on_affected_day = is_one_of(utc_date("loaded_at"), (row.day for row in affected))
-        verdicts.upsert(judge_loads(nearby).where(on_affected_day), keys=moment)
+        touched = accumulate(moments, batch.groupBy(*moment).agg(*named(**_FOLDS)), batch_id, _FOLDS)
+        # A success just after the start of a period can confirm a load from the period before.
+        affected = touched | {moments.neighbour(period, -1) for period in touched}
+        nearby = moments.read(affected | {moments.neighbour(period, 1) for period in touched})
+        verdicts.rewrite(judge_loads(nearby).where(is_one_of(verdicts.period(), affected)), affected)
 
     return for_each_batch(warehouse, LOAD_VERDICTS.name, events, write)

@@ -39,7 +39,7 @@ def stage_arrivals(warehouse: Warehouse, landing: LandingZone) -> DataStreamWrit
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         files = landing.files(*distinct_values(batch, "folder_date"))
-        new = without_entry(landing, files, ledger.attempts(warehouse.read(layout.LEDGER)))
+        new = without_entry(files, ledger.attempts(warehouse.read(layout.LEDGER)))
         load_files(warehouse, landing, new, stop_folder_on_failure=False)
 
     return for_each_batch(warehouse, "flight_files", arriving_files(landing), write)

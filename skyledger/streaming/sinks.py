@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.expressions import named
+from skyledger.operators.frames import cached, distinct_values
 from skyledger.warehouse.layout import Warehouse
-from skyledger.warehouse.tables import DatedTable
+from skyledger.warehouse.tables import DatedTable, Period
 
 # The column in which a table keeps the last batch that has been folded into a row.
 BATCH_ID = "batch_id bigint"
@@ -42,23 +43,18 @@ def accumulate(
     batch_id: int,
     folds: Mapping[str, str],
     derived: Sequence[str] = (),
-) -> None:
-    """Fold a batch's totals into the stored ones, exactly once.
+) -> set[Period]:
+    """Fold a batch's totals into the stored ones, exactly once; return the periods they are in.
 
     ``folds`` gives the aggregate that combines each total, and the other columns of ``totals`` are
     the key. ``derived`` expressions recompute any further stored columns from the results.
     """
     keys = [column for column in totals.columns if column not in folds]
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        if has_batch(stored, batch_id):
-            return stored
-        return (
-            stored.selectExpr(*new.columns)
-            .union(new)
-            .groupBy(*keys)
-            .agg(*named(**folds))
-            .selectExpr("*", *derived, f"{batch_id}L AS batch_id")
-        )
-
-    table.merge(totals, combine)
+    with cached(totals):
+        periods = distinct_values(totals, table.period())
+        stored = table.read(periods)
+        if not has_batch(stored, batch_id):
+            combined = stored.selectExpr(*totals.columns).union(totals)
+            folded = combined.groupBy(*keys).agg(*named(**folds))
+            table.rewrite(folded.selectExpr("*", *derived, f"{batch_id}L AS batch_id"), periods)
+    return periods

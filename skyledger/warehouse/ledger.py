@@ -45,7 +45,9 @@ def latest_successes(ledger: DataFrame, flow: str = FLIGHT_FLOW) -> DataFrame:
         successes(ledger, flow)
         .groupBy("source_file")
         .agg(*named(success_rows="count(*)", newest=newest))
-        .select("source_file", "success_rows", "newest.*")
+        .selectExpr(
+            "source_file", "success_rows", "newest.*", "newest.error_message IS NOT NULL AS has_message"
+        )
     )
 
 

@@ -10,17 +10,17 @@ up for that, given one writer per table at a time:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from skyledger.functions.expressions import is_one_of, literal
-from skyledger.operators.frames import cached, distinct_values
-from skyledger.operators.keys import replace_by_key
+from skyledger.operators.frames import parse_schema
+from skyledger.operators.keys import without_keys_of
 from skyledger.operators.scratch import save_measuring
 from skyledger.sources.filesystem import Folder, WorkFolder
 
@@ -60,7 +60,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.name = f"{database}.{spec.name}"
-        self.columns = StructType.fromDDL(spec.schema).names
+        self.columns = parse_schema(spec.schema).names
         self.folder = Folder(spark, location)
         self._register()
 
@@ -178,12 +178,17 @@ class DatedTable(Table):
         day = day or self.spec.dated_by
         return day if self.grain == "day" else f"trunc({day}, 'month')"
 
-    def periods(self) -> list[date]:
-        """The dated periods that have been written, ascending, from the catalog alone."""
+    def neighbour(self, period: date, step: Literal[-1, 1]) -> date:
+        """The period before or after this one."""
+        if self.grain == "day":
+            return period + timedelta(step)
+        return (period + timedelta(31 if step > 0 else -1)).replace(day=1)
+
+    def periods(self) -> set[Period]:
+        """The periods that have been written, from the catalog alone."""
         self._finish_rewrites()
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        periods = (_parse_period(partition.partition("=")[2]) for (partition,) in partitions)
-        return sorted(period for period in periods if period)
+        return {_parse_period(partition.partition("=")[2]) for (partition,) in partitions}
 
     def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
         """The stored rows, or only those of some periods."""
@@ -200,36 +205,49 @@ class DatedTable(Table):
         if not self.is_built:
             self.replace(rows)
         elif periods:
-            self._finish_rewrites()
-            side = WorkFolder(self.spark, self.folder / _SIDE_FOLDERS, "rewrite")
-            saved = save_measuring(
-                self._laid_out(rows), side / "rows", periods=f"collect_set(struct({PERIOD}))"
-            )
-            for period in set(periods) - {period for (period,) in saved["periods"]}:
-                side.touch(f"{_EMPTIED}{period}")
-            side.touch(_READY)
-            self._apply(side)
-            side.discard(_READY)
-            side.discard()
-
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the periods that a batch touches with ``combine(their stored rows, batch)``."""
-        if not self.is_built:
-            self.replace(combine(self.read(periods=()), batch))
-            return
-        with cached(batch):
-            periods = distinct_values(batch, self.period())
-            self.rewrite(combine(self.read(periods), batch), periods)
+            written = self.periods().intersection(periods)
+            with self._rewriting() as side:
+                for period in written - self._save(rows, side / "rows"):
+                    side.touch(f"{_EMPTIED}{period}")
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> None:
         """Remove the stored rows whose key is in the batch, and add the whole batch.
 
-        The key must determine a row's date, because only the batch's own periods are looked at.
+        A key with a null matches nothing, unless ``nulls_match``. The key must determine a row's
+        date, because only the batch's own periods are looked at.
         """
-        self.merge(batch, lambda stored, new: replace_by_key(stored, new, keys, nulls_match))
+        if not self.is_built:
+            self.replace(batch)
+            return
+        with self._rewriting() as side:
+            stored = self.read(self._save(batch, side / "batch"))
+            saved = self._read_saved(side / "batch")
+            self._save(without_keys_of(stored, saved, keys, nulls_match), side / "kept")
+
+    @contextmanager
+    def _rewriting(self) -> Iterator[WorkFolder]:
+        """A side folder to save the new content of some periods in, and then apply it from."""
+        self._finish_rewrites()
+        side = WorkFolder(self.spark, self.folder / _SIDE_FOLDERS, "rewrite")
+        try:
+            yield side
+        except BaseException:
+            side.discard()
+            raise
+        side.touch(_READY)
+        self._apply(side)
+        side.discard(_READY)
+        side.discard()
+
+    def _save(self, rows: DataFrame, path: str) -> set[Period]:
+        saved = save_measuring(self._laid_out(rows), path, periods=f"collect_set(struct({PERIOD}))")
+        return {period for (period,) in saved["periods"]}
+
+    def _read_saved(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(path, recursiveFileLookup=True)
 
     def _apply(self, side: Folder) -> None:
-        rows = self.spark.read.schema(self._stored_schema).parquet(side / "rows")
+        rows = self._read_saved(side.location)
         self._insert(rows, f"INSERT OVERWRITE {self.name}")
         for entry in side.entries():
             if entry.name.startswith(_EMPTIED):
