@@ -67,14 +67,17 @@ def frequent_delayed_routes(flights: DataFrame, min_share: float = 0.00175) -> D
     With the default, every route with a true share of 0.2% appears and none below 0.15%. The tasks'
     frequent-items summaries are merged in two steps, so that no task has to merge them all.
     """
-    route = "to_json(array(origin_code, dest_code))"
+    summarized = f"approx_top_k_accumulate(to_json(array(origin_code, dest_code)), {_ROUTES_TRACKED})"
+    combined = f"approx_top_k_combine(summary, {_ROUTES_TRACKED})"
     most_routes = int(1 / min_share) + 1
     return (
         flights.where(f"NOT cancelled AND {IS_DELAYED}")
         .dropna(subset=["origin_code", "dest_code"])
         .groupBy(*named(summary_no=f"spark_partition_id() % {_ROUTE_SUMMARIES}"))
-        .agg(*named(total="count(*)", summary=f"approx_top_k_accumulate({route}, {_ROUTES_TRACKED})"))
-        .agg(*named(total="sum(total)", summary=f"approx_top_k_combine(summary, {_ROUTES_TRACKED})"))
+        .agg(*named(total="count(*)", summary=summarized))
+        # A global aggregate would try to combine the summaries even if there are none, and fail.
+        .groupBy(*named(has_flights="total > 0"))
+        .agg(*named(total="sum(total)", summary=combined))
         .selectExpr("total", f"inline(approx_top_k_estimate(summary, {most_routes}))")
         .where(f"count >= total * {min_share}")
         .selectExpr("*", "from_json(item, 'array<string>') AS route")

@@ -41,9 +41,9 @@ def peer_groups(flights: DataFrame, groups: int = 5) -> DataFrame:
         for trait in _TRAITS
     )
     profiles, measured = materialize_measuring(
-        origin_profiles(flights), "origin_profiles", origins="count(*)", scales=f"array({scales})"
+        origin_profiles(flights), "origin_profiles", scales=f"array({scales})"
     )
-    if not measured["origins"]:
+    if not any(scale for _, scale in measured["scales"]):
         return profiles.selectExpr("*", "0 AS cluster_id")
     point = ", ".join(
         f"({trait} - {literal(mean)}) * {literal(scale)}"

@@ -39,7 +39,7 @@ def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     return WorkFolder(spark, shared_folder(spark), label)
 
 
-def save_measuring(rows: DataFrame, path: str, **metrics: str) -> dict[str, Any]:
+def save_measuring(rows: DataFrame, path: str, /, **metrics: str) -> dict[str, Any]:
     """Write Parquet to a new path, and return aggregates that were taken during the write."""
     if not metrics:
         rows.write.parquet(path)
@@ -50,7 +50,7 @@ def save_measuring(rows: DataFrame, path: str, **metrics: str) -> dict[str, Any]
 
 
 def materialize_measuring(
-    rows: DataFrame, label: str, **metrics: str
+    rows: DataFrame, label: str, /, **metrics: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, but also return aggregates over the rows, at no further pass."""
     spark = rows.sparkSession

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.operators.scratch import scratch_folder
 
 WAVES = 3
+ARRIVAL_ORDER = "unix_seconds(loaded_at)"
 
 
 class Feed:
@@ -18,9 +19,8 @@ class Feed:
     def __init__(self, rows: DataFrame, waves: int = WAVES) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._folder = scratch_folder(self._spark, "feed")
-        second = "unix_seconds(loaded_at)"
-        first, last = rows.selectExpr(f"min({second})", f"max({second})").first()
-        wave = f"width_bucket({second}, {first or 0}, {(last or 0) + 1}, {waves}) - 1 AS wave"
+        first, last = rows.selectExpr(f"min({ARRIVAL_ORDER})", f"max({ARRIVAL_ORDER})").first()
+        wave = f"width_bucket({ARRIVAL_ORDER}, {first or 0}, {(last or 0) + 1}, {waves}) - 1 AS wave"
         rows.selectExpr("*", wave).write.partitionBy("wave").parquet(self._folder / "held")
         self._folder.make("arrived")
 

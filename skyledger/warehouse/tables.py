@@ -56,6 +56,8 @@ class TableSpec:
 class Table:
     """A table in ``database``, stored under ``location``. It is created if absent."""
 
+    _OVERWRITE_MODE = "static"
+
     def __init__(self, spark: SparkSession, spec: TableSpec, database: str, location: str) -> None:
         self.spark = spark
         self.spec = spec
@@ -102,7 +104,7 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE {self.name} ({self._stored_schema}) USING parquet "
             + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-            + ("OPTIONS (partitionOverwriteMode 'dynamic') " if self.spec.dated_by else "")
+            + f"OPTIONS (partitionOverwriteMode '{self._OVERWRITE_MODE}') "
             + f"LOCATION {literal(self.folder / data_folder)}"
         )
         if partitions and self.folder.entries(data_folder):
@@ -146,14 +148,15 @@ class Table:
         partition = ", ".join([f"{column} = {literal(value)}", *below])
         self._insert(
             rows.selectExpr(*(name for name in self.columns if name != column)),
-            f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = 'static') "
-            f"PARTITION ({partition})",
+            f"INSERT OVERWRITE {self.name} PARTITION ({partition})",
         )
 
 
 class DatedTable(Table):
     """A table partitioned by day or month, so that a change costs only the periods it touches."""
 
+    _OVERWRITE_MODE = "dynamic"
+
     def __init__(
         self, spark: SparkSession, spec: TableSpec, database: str, location: str, grain: Grain
     ) -> None:

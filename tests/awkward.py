@@ -119,7 +119,7 @@ def _delivered_files() -> dict[str, list[str]]:
     shuffled = ["Remarks", *(f" {name.upper()} " for name in reversed(FLIGHT_HEADERS))]
     header, line = flight_lines(record())
     return {
-        "flights/2026-04-01/a.csv.gz": ["﻿" + header, "", *flight_lines(*sound(1, 7))[1:], ""],
+        "flights/2026-04-01/a.csv.gz": ["\ufeff" + header, "", *flight_lines(*sound(1, 7))[1:], ""],
         "flights/2026-04-01/b.csv.gz": csv_lines(shuffled, sound(1, 2, remarks='a,"b"\n\nc\\')),
         "flights/2026-04-02/a.csv.gz": flight_lines(*sound(3, 3, cancelled="1.00", distance=" 1e2 ")),
         "flights/2026-04-02/_late/.b [1]%20+é.csv.gz": flight_lines(*sound(3, 1, distance="1.005")),
@@ -149,7 +149,7 @@ def _airport_file() -> list[str]:
         {"name": "no id"},
     ]
     lines = csv_lines(["timezone", *reversed(AIRPORT_HEADERS)], records)
-    return ["﻿" + lines[0], *lines[1:], "", "UTC,short", lines[-1] + ",surplus"]
+    return ["\ufeff" + lines[0], *lines[1:], "", "UTC,short", lines[-1] + ",surplus"]
 
 
 def _numbered(lines: list[str], **more) -> list[dict]:
