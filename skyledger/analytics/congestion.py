@@ -27,10 +27,10 @@ def daily_taxi_queues(flights: DataFrame, zones: DataFrame) -> DataFrame:
         .where("scheduled_departure IS NOT NULL")
         .selectExpr("origin_code", f"stack(2, departure, 1, {take_off}, -1) AS (moment, step)")
         .groupBy("origin_code", "moment")
-        .agg(*named(change="sum(step)", joining="count_if(step > 0)"))
+        .agg(*named(joining="count_if(step > 0)", leaving="count_if(step < 0)"))
     )
     queues = with_running_total(
-        moments, ["origin_code"], ["moment"], utc_date("moment"), amount="change", name="queue"
+        moments, ["origin_code"], ["moment"], utc_date("moment"), "joining - leaving", name="queue"
     )
     return (
         queues.where("joining > 0")

@@ -41,13 +41,13 @@ def flights_with_cities_and_groups(spark: SparkSession, data_dir: str) -> DataFr
 def flight_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each performed flight's instants from gate to gate."""
     snapshot = Snapshot(spark, data_dir)
-    return timelines.gate_to_gate(snapshot.flights, snapshot.zones)
+    return timelines.gate_to_gate(snapshot.spread_flights, snapshot.zones)
 
 
 def flight_delays_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays by the origin's local date and hour, which the UTC delay mart hides."""
     snapshot = Snapshot(spark, data_dir)
-    return punctuality.delays_by_local_hour(snapshot.flights, snapshot.zones)
+    return punctuality.delays_by_local_hour(snapshot.spread_flights, snapshot.zones)
 
 
 def delay_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:

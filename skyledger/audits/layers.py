@@ -42,16 +42,14 @@ def key_violations(inputs: FactInputs) -> DataFrame:
     )
 
 
-def staging_balance(inputs: FactInputs) -> DataFrame:
+def staging_balance(flights: DataFrame, airports: DataFrame, zones: DataFrame) -> DataFrame:
     """Per flight date: staged rows, less those without a flag, plus those that lookups multiply."""
     matches = named(matches="count(*)")
-    flights = with_airports(
-        inputs.flights, inputs.airports.groupBy("iata_code").agg(*matches), matches="matches"
-    )
-    zones = inputs.zones.groupBy(*named(origin_code="iata_code")).agg(*matches)
+    matched = with_airports(flights, airports.groupBy("iata_code").agg(*matches), matches="matches")
+    zone_matches = zones.groupBy(*named(origin_code="iata_code")).agg(*matches)
     fact_rows = "coalesce(origin_matches, 1) * coalesce(dest_matches, 1) * coalesce(matches, 1)"
     return (
-        join_lookup(flights, zones, "origin_code")
+        join_lookup(matched, zone_matches, "origin_code")
         .groupBy("flight_dt")
         .agg(
             *named(

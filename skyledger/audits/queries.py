@@ -38,7 +38,7 @@ def staging_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every source column per load month, to spot changes in what is delivered."""
-    return flights.column_profile(Snapshot(spark, data_dir).flights)
+    return flights.column_profile(Snapshot(spark, data_dir).spread_flights)
 
 
 def flight_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ def orphan_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes in use whose directory or zone entries are absent, repeated or unusable."""
-    return lookups.troubled_codes(*Snapshot(spark, data_dir).fact_inputs)
+    snapshot = Snapshot(spark, data_dir)
+    return lookups.troubled_codes(snapshot.flights, snapshot.airports, snapshot.zones)
 
 
 def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def fact_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_to_fact_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the facts hold more or fewer rows than staging, per flight date."""
-    return layers.staging_balance(Snapshot(spark, data_dir).fact_inputs)
+    snapshot = Snapshot(spark, data_dir)
+    return layers.staging_balance(snapshot.flights, snapshot.airports, snapshot.zones)
 
 
 def high_water_losses(spark: SparkSession, data_dir: str) -> DataFrame:

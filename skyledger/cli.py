@@ -15,6 +15,7 @@ from skyledger.jobs import catch_up, detail, marts, refresh
 from skyledger.jobs.serving import Database
 from skyledger.session import build_session
 from skyledger.sources.landing import DEFAULT_PREFIX, LandingZone, parse_folder_date
+from skyledger.sources.lookup_files import read_airport_file
 from skyledger.staging import airports, flights, gate, runs
 from skyledger.warehouse import layout, staged
 from skyledger.warehouse.layout import Warehouse
@@ -79,7 +80,8 @@ class Commands:
         mode = {"into": self._warehouse, "dry_run": self.args.dry_run}
         load = airports.load_airports(self.spark, self.args.airports, **mode)
         print(load)
-        if load.profile:
+        if self.args.dry_run:
+            airports.airport_rows(read_airport_file(self.spark, self.args.airports)).show(5)
             load.profile.require_loadable()
 
     def merge_airports(self) -> None:

@@ -18,8 +18,9 @@ def clock_minutes(clock: str) -> str:
     ``2400`` is the next midnight.
     """
     hhmm = f"lpad({clock}, 4, '0')"
-    minutes = f"try_cast(left({hhmm}, 2) AS int) * 60 + try_cast(substr({hhmm}, 3) AS int)"
-    return f"if({hhmm} RLIKE '^(?:(?:[01][0-9]|2[0-3])[0-5][0-9]|2400)', {minutes}, NULL)"
+    is_valid = f"{hhmm} RLIKE '^(?:(?:[01][0-9]|2[0-3])[0-5][0-9]|2400)'"
+    number = f"int(if({is_valid}, {hhmm}, NULL))"
+    return f"({number} div 100 * 60 + {number} % 100)"
 
 
 def wall_time(day: str, minutes: str) -> str:

@@ -11,12 +11,23 @@ from skyledger.learning.training import DEPARTURE_HOUR, Classifier, record_quali
 from skyledger.operators.lookups import join_lookup
 from skyledger.operators.ordered import with_previous
 from skyledger.operators.scratch import materialize
-from skyledger.schemas import CAUSES, FLIGHT_IDENTITY
+from skyledger.plans.versions import current_reports
+from skyledger.schemas import CAUSES
 from skyledger.warehouse.layout import Warehouse
 
+_REPORTED = (
+    "tail_num",
+    "dest_code",
+    "scheduled_dep_tm",
+    "dep_delay_min",
+    "arr_delay_min",
+    "taxi_out_min",
+    *CAUSES.values(),
+    "cancelled",
+)
 _REASONS = f"array({', '.join(literal(cause) for cause in CAUSES)})"
-# About a fifth of the flights, with all their reports, is kept out of training to test on.
-_IS_HELD_OUT = f"hash({', '.join(FLIGHT_IDENTITY)}) > {int(0.6 * 2**31)}"
+# About a fifth of the flights is kept out of training to test on.
+_IS_HELD_OUT = f"hash(flight_raw_id) > {int(0.6 * 2**31)}"
 
 # Causes are mostly recorded for long delays, so the clues avoid the length of the delay itself.
 _CLUES = {
@@ -35,7 +46,8 @@ def _delays_with_clues(flights: DataFrame) -> DataFrame:
         *named(disrupted_pct=f"100 * count_if({labels.IS_DISRUPTED}) / (count(*) + 10)")
     )
     local_minute = f"unix_date(flight_dt) * {MINUTES_PER_DAY}L + {clock_minutes('scheduled_dep_tm')}"
-    legs = flights.where("NOT cancelled").selectExpr(
+    current = current_reports(flights, *_REPORTED)
+    legs = current.where("NOT cancelled").selectExpr(
         "*",
         f"coalesce({local_minute}, 0) AS minute",
         f"if(tail_num IS NULL OR {local_minute} IS NULL, flight_raw_id, NULL) AS untraceable",
@@ -62,7 +74,7 @@ def _delays_with_clues(flights: DataFrame) -> DataFrame:
 
 
 def propose_reasons(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
-    """The likeliest cause, and its chance, for each delay whose reason is ``UNKNOWN``.
+    """The likeliest cause, and its chance, for each current report with an ``UNKNOWN`` reason.
 
     The model learns from the delays with a recorded cause. Its accuracy on held-out flights is
     recorded against always naming their commonest cause.

@@ -7,23 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024**2
-SALTS = 32
-
+from skyledger.operators.sizing import fits_broadcast
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, from file sizes and without running a job.
-
-    It errs on the large side for filters, aggregates and joins.
-    """
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is small enough to send to every executor."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(rows) <= int(limit)
+SALTS = 32
 
 
 def join_lookup(

@@ -67,7 +67,7 @@ def with_running_total(
         .agg(*named(_total=f"sum({amount})"))
         .selectExpr(*slice_keys, f"sum(_total) {over(keys, ['_slice'])} - _total AS _opening")
     )
-    return sliced.join(openings, slice_keys).selectExpr(
+    return sliced.join(openings.hint("shuffle_hash"), slice_keys, "left").selectExpr(
         *rows.columns, f"_opening + sum({amount}) {over(slice_keys, order)} AS {name}"
     )
 

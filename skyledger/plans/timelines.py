@@ -21,31 +21,32 @@ DEPARTURE = plus_minutes("scheduled_departure", "coalesce(dep_delay_min, 0)")
 ARRIVAL = plus_minutes("scheduled_arrival", "coalesce(arr_delay_min, 0)")
 
 
-def _shifted(instant: str, seconds: int) -> str:
-    return f"timestamp_seconds(unix_seconds({instant}) + {seconds})"
+def _shifted(instant: str, seconds: int | str) -> str:
+    return f"timestamp_micros(unix_micros({instant}) + {seconds} * 1000000L)"
 
 
-def with_instant(rows: DataFrame, name: str, wall: str, zone: str) -> DataFrame:
-    """Add the instant at which a zone's clocks show a wall time.
+def with_instant(rows: DataFrame, name: str, wall: str, role: str) -> DataFrame:
+    """Add the instant at which the clocks of the origin or destination show a wall time.
 
-    A repeated hour means its later pass, where Spark would take the earlier. So the offset in force
-    a day later is tried first, and kept if it leads back to the same wall time. A skipped hour
-    keeps the offset from before the change.
+    A repeated hour means its later pass, where Spark would take the earlier. So near a clock change
+    the offset of a day later is tried first, and kept if it leads back to the same wall time. A
+    skipped hour keeps the offset from before the change.
     """
+    zone, offset = f"{role}_zone", f"{role}_offset"
     a_day_later = f"to_utc_timestamp({_shifted('_wall', SECONDS_PER_DAY)}, {zone})"
-    return rows.selectExpr(
-        "*", f"{wall} AS _wall", f"{_shifted(a_day_later, -SECONDS_PER_DAY)} AS _later"
-    ).selectExpr(
+    later = f"if({offset} IS NULL, {_shifted(a_day_later, -SECONDS_PER_DAY)}, NULL)"
+    return rows.selectExpr("*", f"{wall} AS _wall", f"{later} AS _later").selectExpr(
         "* EXCEPT (_wall, _later)",
-        f"if(from_utc_timestamp(_later, {zone}) = _wall, _later, to_utc_timestamp(_wall, {zone})) "
-        f"AS {name}",
+        f"CASE WHEN {offset} IS NOT NULL THEN {_shifted('_wall', f'-{offset}')} "
+        f"WHEN from_utc_timestamp(_later, {zone}) = _wall THEN _later "
+        f"ELSE to_utc_timestamp(_wall, {zone}) END AS {name}",
     )
 
 
 def with_scheduled_departure(flights: DataFrame, name: str = "scheduled_departure") -> DataFrame:
     """Add the departure clock's instant in ``origin_zone``; null without a date, clock or zone."""
     wall = wall_time("flight_dt", clock_minutes("scheduled_dep_tm"))
-    return with_instant(flights, name, wall, "origin_zone")
+    return with_instant(flights, name, wall, "origin")
 
 
 def _with_departures(zoned: DataFrame) -> DataFrame:
@@ -62,7 +63,10 @@ def _with_arrivals(departures: DataFrame) -> DataFrame:
     Only two days can qualify: the last on which the clock is not after the departure as the
     destination's clocks show it (a clock change may yet make it later), and the next.
     """
-    leaves = "unix_seconds(from_utc_timestamp(scheduled_departure, dest_zone))"
+    leaves = (
+        "coalesce(unix_seconds(scheduled_departure) + dest_offset, "
+        "unix_seconds(from_utc_timestamp(scheduled_departure, dest_zone)))"
+    )
     same_day = f"unix_seconds({wall_time('flight_dt', '_clock')})"
     day = f"floor(({leaves} - {same_day}) / {SECONDS_PER_DAY})"
     rows = departures.selectExpr(
@@ -72,7 +76,7 @@ def _with_arrivals(departures: DataFrame) -> DataFrame:
     )
     for name, days in (("_first", "_day"), ("_second", "(_day + 1)")):
         wall = wall_time("flight_dt", f"{days} * {MINUTES_PER_DAY} + _clock")
-        rows = with_instant(rows, name, wall, "dest_zone")
+        rows = with_instant(rows, name, wall, "dest")
     arrival = (
         "CASE WHEN _first > scheduled_departure THEN _first "
         "WHEN _second > scheduled_departure THEN _second END"

@@ -6,13 +6,19 @@ from functools import cache
 from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.clocks import SECONDS_PER_DAY
 from skyledger.functions.expressions import named
 from skyledger.operators.lookups import join_lookup
 
 # IANA names that Java does not list, but Spark resolves all the same.
 _FIXED_OFFSET_ZONES = frozenset({"EST", "HST", "MST", "GMT+0", "GMT-0"})
 
+# Offsets are sampled every six days from 2000 to 2040. No clock change in those years is undone
+# that quickly, so equal samples mean a steady offset. Other years are merely slower.
+_FIRST_SAMPLED_DAY, _DAYS_PER_SAMPLE, _SAMPLES = 10_957, 6, 2435
+
 
 @cache
 def known_zone_names(spark: SparkSession) -> frozenset[str]:
@@ -36,31 +42,55 @@ def single_zones(zones: DataFrame) -> DataFrame:
     )
 
 
+def _offset_samples(zones: DataFrame) -> DataFrame:
+    """The sampled ``offsets`` of each listed zone: at most some 600 IANA names, of 10 kB each."""
+    instant = f"({_FIRST_SAMPLED_DAY} + sample * {_DAYS_PER_SAMPLE}) * {SECONDS_PER_DAY}L"
+    offset = f"unix_seconds(from_utc_timestamp(timestamp_seconds({instant}), timezone)) - {instant}"
+    return (
+        zones.where(is_known_zone(zones.sparkSession))
+        .selectExpr("timezone")
+        .distinct()
+        .selectExpr("*", f"transform(sequence(0, {_SAMPLES}), sample -> int({offset})) AS offsets")
+    )
+
+
+def _with_zone(matched: DataFrame, samples: DataFrame, role: str, zone: str) -> DataFrame:
+    """Turn the matched ``timezone`` into ``<role>_zone``, and add ``<role>_offset``.
+
+    That is the zone's UTC offset in seconds if it is steady from two days before the flight date to
+    four days after, else null. Spark parses a zone name anew for each conversion, which would be
+    most of the cost of a flight; with a steady offset a subtraction does instead.
+    """
+    first = f"int(floor((unix_date(flight_dt) - 2 - {_FIRST_SAMPLED_DAY}) / {_DAYS_PER_SAMPLE}))"
+    before, during, after = (f"get(offsets, {first} + {step})" for step in range(3))
+    return matched.join(F.broadcast(samples), "timezone", "left").selectExpr(
+        "* EXCEPT (timezone, offsets)",
+        f"{zone} AS {role}_zone",
+        f"if({before} = {during} AND {during} = {after}, {before}, NULL) AS {role}_offset",
+    )
+
+
 def with_single_zones(flights: DataFrame, zones: DataFrame, *roles: str) -> DataFrame:
-    """Add ``<role>_zone`` for the roles ``origin`` and ``dest``: the single zone, else UTC.
+    """Add the zone and offset for the roles ``origin`` and ``dest``: the single zone, else UTC.
 
     No flight is multiplied.
     """
-    lookup = single_zones(zones)
+    lookup, samples = single_zones(zones), _offset_samples(zones)
     for role in roles:
-        matched = join_lookup(
-            flights, lookup.selectExpr(f"iata_code AS {role}_code", "timezone"), f"{role}_code"
-        )
-        flights = matched.selectExpr(
-            "* EXCEPT (timezone)", f"coalesce(timezone, 'UTC') AS {role}_zone"
-        )
+        code = f"{role}_code"
+        matched = join_lookup(flights, lookup.withColumnRenamed("iata_code", code), code)
+        flights = _with_zone(matched, samples, role, "coalesce(timezone, 'UTC')")
     return flights
 
 
 def with_listed_origin_zones(flights: DataFrame, zones: DataFrame) -> DataFrame:
-    """Repeat each flight for every zone row of its origin, and add that row's ``origin_zone``.
+    """Repeat each flight for every zone row of its origin, and add that row's zone and offset.
 
-    It is UTC for an unlisted origin or a missing zone, and null for a name that is not known.
+    The zone is UTC for an unlisted origin or a missing name, and null for one that is not known.
     """
     lookup = zones.where("iata_code IS NOT NULL").selectExpr(
         "iata_code AS origin_code", "timezone", f"{is_known_zone(zones.sparkSession)} AS is_known"
     )
-    return join_lookup(flights, lookup, "origin_code").selectExpr(
-        "* EXCEPT (timezone, is_known)",
-        "CASE WHEN timezone IS NULL THEN 'UTC' WHEN is_known THEN timezone END AS origin_zone",
-    )
+    zone = "CASE WHEN timezone IS NULL THEN 'UTC' WHEN is_known THEN timezone END"
+    matched = join_lookup(flights, lookup, "origin_code")
+    return _with_zone(matched, _offset_samples(zones), "origin", zone).drop("is_known")

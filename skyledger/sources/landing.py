@@ -22,8 +22,9 @@ from skyledger.sources.filesystem import Folder
 DEFAULT_PREFIX = "flights"
 FLIGHT_FILE_SUFFIX = ".csv.gz"
 
-# Only one task can unpack a gzip file. Beyond this size its records are parsed by many.
-LARGE_FILE_BYTES = 32 * 1024**2
+# Only one task can unpack a gzip file. A file beyond this size that also exceeds two cores' share
+# of the load would hold everything up, so the records are then spread before they are parsed.
+LARGE_FILE_BYTES = 1024**2
 _RECORDS_PER_BLOCK = 10_000
 _FOLDER_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -149,7 +150,9 @@ class LandingZone:
             .selectExpr("_metadata.file_path AS uri", "value AS line")
             .mapInArrow(number_records, file_tasks.RECORD_SCHEMA)
         )
-        if max(file.size for file in files) <= LARGE_FILE_BYTES:
+        sizes = [file.size for file in files]
+        fair_share = sum(sizes) / self.spark.sparkContext.defaultParallelism
+        if max(sizes) <= max(LARGE_FILE_BYTES, 2 * fair_share):
             return lines
         blocks = lines.selectExpr("*", f"record_no div {_RECORDS_PER_BLOCK} AS block")
         return blocks.repartition("source_file", "block").drop("block")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.operators.scratch import scratch_folder
+from skyledger.operators.sizing import on_all_cores
 from skyledger.plans.facts import FactInputs
 from skyledger.sources import archive
 from skyledger.sources.landing import LandingZone
@@ -29,6 +30,11 @@ class Snapshot:
         """Staged flights, one row per delivered record."""
         return self._read("flights_raw", schemas.STAGED_FLIGHTS)
 
+    @property
+    def spread_flights(self) -> DataFrame:
+        """The same rows, for jobs that do much work on each before their first shuffle."""
+        return on_all_cores(self.flights, "flight_raw_id")
+
     @property
     def airports(self) -> DataFrame:
         """The staged airport directory."""
@@ -52,7 +58,7 @@ class Snapshot:
     @property
     def fact_inputs(self) -> FactInputs:
         """The staged flights with both lookups."""
-        return FactInputs(self.flights, self.airports, self.zones)
+        return FactInputs(self.spread_flights, self.airports, self.zones)
 
     @property
     def delivered_lines(self) -> DataFrame:

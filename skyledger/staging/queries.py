@@ -17,6 +17,7 @@ from skyledger.schemas import FLIGHT_COLUMNS
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.snapshot import Snapshot
 from skyledger.staging import airports, flights, gate, inspection, runs
+from skyledger.staging.redelivery import compare_with_staging
 from skyledger.warehouse import layout, ledger, staged
 from skyledger.warehouse.layout import Warehouse
 
@@ -233,3 +234,10 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed value in the delivered flight files, read back from the quarantine table."""
     landing = Snapshot(spark, data_dir).land_flight_files()
     return inspection.quarantine_records(Warehouse.scratch(spark), landing, landing.all_files())
+
+
+def redelivered_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the delivered files that count as loaded still hold what was staged from them."""
+    snapshot = Snapshot(spark, data_dir)
+    landing = snapshot.land_flight_files()
+    return compare_with_staging(landing, landing.all_files(), snapshot.flights, snapshot.ledger)

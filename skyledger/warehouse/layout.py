@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.functions.clocks import utc_date
 from skyledger.functions.expressions import literal
-from skyledger.operators.lookups import estimated_bytes
 from skyledger.operators.scratch import scratch_folder
+from skyledger.operators.sizing import estimated_bytes
 from skyledger.sources.filesystem import Folder
 from skyledger.warehouse.tables import DatedTable, Grain, Table, TableSpec
 
@@ -67,7 +67,7 @@ CANCELLATIONS = TableSpec(
 )
 
 # With less staged data than this, daily partitions would be a crowd of tiny files.
-DAILY_PARTITIONS_FROM_BYTES = 1024**3
+DAILY_PARTITIONS_FROM_BYTES = 32 * 1024**2
 _GRAIN_MARKER = "_partitioned_by_"
 
 

@@ -36,8 +36,7 @@ def adopt_flights(warehouse: Warehouse, flights: DataFrame, prefix: str = DEFAUL
     rows = flights.selectExpr(
         "*", "bigint(NULL) AS record_no", f"{folder_date_of('source_file', prefix)} AS folder_date"
     )
-    table = warehouse.table(layout.STAGED_FLIGHTS)
-    table.overwrite_partition(rows.hint("rebalance", "folder_date"), ADOPTED_LOAD_NO)
+    warehouse.table(layout.STAGED_FLIGHTS).overwrite_partition(rows, ADOPTED_LOAD_NO)
 
 
 def highest_adopted_id(warehouse: Warehouse) -> int:

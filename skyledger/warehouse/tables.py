@@ -172,9 +172,11 @@ class DatedTable(Table):
         return (PERIOD,)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives each period few files, and splits a large period over many tasks.
-        dated = rows.selectExpr(*self.columns, f"{self.period()} AS {PERIOD}")
-        return dated.hint("rebalance", PERIOD)
+        # Rebalancing gives each day few files, and splits a large day over many tasks.
+        dated = rows.selectExpr(*self.columns, f"{self.spec.dated_by} AS _day")
+        return dated.hint("rebalance", "_day").selectExpr(
+            *self.columns, f"{self.period('_day')} AS {PERIOD}"
+        )
 
     def period(self, day: str | None = None) -> str:
         """SQL for the period of a date, by default the rows' own. Null is a period too."""

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from skyledger.operators.lookups import BROADCAST_LIMIT_SETTING
+from skyledger.operators.sizing import BROADCAST_LIMIT_SETTING
 from skyledger.warehouse.layout import Warehouse
 from tests.builders import Sender
 

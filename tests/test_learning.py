@@ -11,6 +11,7 @@ import pytest
 from skyledger.learning import peers, reasons, regression, risks, volumes
 from skyledger.learning.queries import SCORE_FROM
 from skyledger.learning.training import MODEL_QUALITY
+from skyledger.plans.versions import current_versions
 from skyledger.schemas import CAUSES
 from skyledger.sources.snapshot import Snapshot
 from tests.builders import flight, staged_frame
@@ -65,7 +66,8 @@ def test_a_risk_ignores_the_outcomes_of_its_own_and_later_days(spark, warehouse)
 def test_proposed_reasons_beat_naming_the_commonest_cause(warehouse, flights):
     proposals = reasons.propose_reasons(warehouse, flights).toPandas()
     without_cause = " AND ".join(f"coalesce({column}, 0) = 0" for column in CAUSES.values())
-    unknown = flights.where(f"NOT cancelled AND dep_delay_min > 0 AND {without_cause}")
+    current = current_versions(flights)
+    unknown = current.where(f"NOT cancelled AND dep_delay_min > 0 AND {without_cause}")
     assert sorted(proposals.flight_raw_id) == sorted(unknown.toArrow()["flight_raw_id"].to_pylist())
     assert proposals.proposed_reason.isin(list(CAUSES)).all()
     recorded = warehouse.read(MODEL_QUALITY).first()

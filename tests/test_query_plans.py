@@ -27,14 +27,15 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffles(plan: str) -> int:
-    return len(re.findall(r"(?<!Broadcast)Exchange ", plan))
+def shuffle_keys(plan: str) -> list[str]:
+    """The first key of each shuffle. One by ``timezone`` only lists the lookup's zones."""
+    return re.findall(r"(?<!Broadcast)Exchange \w+\(?(\w*)", plan)
 
 
-def test_a_fact_needs_no_shuffle_and_its_mart_one(snapshot):
+def test_flights_are_not_shuffled_for_a_fact_and_once_for_its_mart(snapshot):
     fact = performed_fact(*snapshot.fact_inputs)
-    assert (plan_of(fact).count("BroadcastHashJoin"), shuffles(plan_of(fact))) == (3, 0)
-    assert shuffles(plan_of(delay_mart(fact))) == 1
+    assert shuffle_keys(plan_of(fact)) == ["timezone"]
+    assert shuffle_keys(plan_of(delay_mart(fact))) == ["flight_date", "timezone"]
 
 
 def test_the_high_water_filter_and_column_choice_reach_the_scan(snapshot):
@@ -49,7 +50,7 @@ def test_flight_files_are_read_in_one_scan_without_a_shuffle(sender):
     sender.flights("2026-03-01/a", record())
     sender.send("flights/2026-03-02/a.csv.gz", ["another,header"])
     plan = plan_of(sender.landing.read(sender.landing.all_files()))
-    assert (plan.count("FileScan"), shuffles(plan)) == (1, 0)
+    assert (plan.count("FileScan"), shuffle_keys(plan)) == (1, [])
 
 
 def test_committed_rows_of_a_folder_are_found_by_partition_pruning(warehouse):
