@@ -40,7 +40,7 @@ def daily_taxi_queues(flights: DataFrame, zones: DataFrame) -> DataFrame:
                 departures="sum(joining)",
                 peak_queue="max(queue)",
                 peak_at="min(struct(-queue, moment)).moment",
-                avg_queue=quotient("sum(queue * joining) * 100", "sum(joining)"),
+                avg_queue=quotient("sum(queue * joining) * 100BD", "sum(joining)"),
             )
         )
     )

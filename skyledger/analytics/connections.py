@@ -9,12 +9,14 @@ among those with the same ``far_end``, whose count is subtracted.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame
 
 from skyledger.functions.clocks import MINUTES_PER_DAY, time_slot
 from skyledger.functions.expressions import named
 from skyledger.operators.ordered import over
-from skyledger.plans.timelines import with_departures_and_arrivals
+from skyledger.plans.timelines import TIMING_COLUMNS, with_departures_and_arrivals
 from skyledger.plans.versions import current_reports
 
 MIN_CONNECTION_MINUTES, MAX_CONNECTION_MINUTES = 30, 180
@@ -23,6 +25,7 @@ _REACH = MAX_CONNECTION_MINUTES - MIN_CONNECTION_MINUTES
 _LINE = ("airport_code", "carrier_code", "arrival_day", "far_end")
 # Lengths, in minutes, of the aligned blocks from which any range of minutes is pieced together.
 _BLOCK_SIZES = (1, 4, 16, 64)
+_UP_TO = "RANGE BETWEEN UNBOUNDED PRECEDING AND"
 
 
 def _stops(flights: DataFrame) -> DataFrame:
@@ -62,10 +65,8 @@ def _with_offers(stops: DataFrame) -> DataFrame:
 
     def within_reach(condition: str) -> str:
         total = f"sum(if(NOT is_inbound AND {condition}, flights, 0))"
-        up_to_end, before_start = (
-            over(_LINE, ["minute"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}")
-            for bound in (f"{_REACH} FOLLOWING", "1 PRECEDING")
-        )
+        up_to_end = over(_LINE, ["minute"], f"{_UP_TO} {_REACH} FOLLOWING")
+        before_start = over(_LINE, ["minute"], f"{_UP_TO} 1 PRECEDING")
         return f"{total} {up_to_end} - coalesce({total} {before_start}, 0)"
 
     last_ready = f"max(if(is_inbound, actual, NULL)) {over(_LINE, ['minute'])}"
@@ -78,27 +79,30 @@ def _with_offers(stops: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(length: int | None) -> str:
-    """SQL for the ids of the blocks that tile ``length`` minutes from a stop's own.
+def _block_id(start: int, size: int) -> int:
+    return start * len(_BLOCK_SIZES) + _BLOCK_SIZES.index(size)
 
-    Without a length, it is for the blocks of every size that hold that minute. The pattern repeats
-    with the largest block, so it is looked up by the minute's place in that block.
-    """
-    largest, levels = _BLOCK_SIZES[-1], len(_BLOCK_SIZES)
 
-    def ids(start: int) -> list[int]:
-        if length is None:
-            return [(start - start % size) * levels + i for i, size in enumerate(_BLOCK_SIZES)]
-        found, end = [], start + length
-        while start < end:
-            size = max(size for size in _BLOCK_SIZES if start % size == 0 and start + size <= end)
-            found.append(start * levels + _BLOCK_SIZES.index(size))
-            start += size
-        return found
+def _blocks_holding(minute: int) -> Iterator[int]:
+    """The block of each size in which a minute lies."""
+    return (_block_id(minute - minute % size, size) for size in _BLOCK_SIZES)
+
 
-    patterns = ", ".join(f"array({', '.join(map(str, ids(start)))})" for start in range(largest))
-    place = f"int(pmod(minute, {largest}))"
-    return f"transform(array({patterns})[{place}], id -> id + (minute - {place}) * {levels})"
+def _blocks_in_reach(minute: int) -> Iterator[int]:
+    """The fewest blocks that cover exactly the minutes within reach of this one."""
+    end = minute + _REACH + 1
+    while minute < end:
+        size = max(size for size in _BLOCK_SIZES if minute % size == 0 and minute + size <= end)
+        yield _block_id(minute, size)
+        minute += size
+
+
+def _as_sql(blocks: Callable[[int], Iterator[int]]) -> str:
+    """The block ids for a stop's ``minute``, from a table: they repeat with the largest block."""
+    cycle = _BLOCK_SIZES[-1]
+    table = ", ".join(f"array({', '.join(map(str, blocks(minute)))})" for minute in range(cycle))
+    shift = f"floor(minute / {cycle}) * {_block_id(cycle, 1)}"
+    return f"transform(array({table})[int(pmod(minute, {cycle}))], id -> id + {shift})"
 
 
 def _with_departed(offers: DataFrame) -> DataFrame:
@@ -107,8 +111,9 @@ def _with_departed(offers: DataFrame) -> DataFrame:
     That is a count over two ranges, of scheduled and of actual time. The blocks settle the first,
     which leaves a running total along the second. An inbound stop keeps at least its ``piece`` 0.
     """
-    blocks = f"if(at_risk, if(is_inbound, {_blocks(_REACH + 1)}, {_blocks(None)}), array(NULL))"
-    earlier = over([*_LINE, "block"], ["actual"], "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    own_blocks = f"if(is_inbound, {_as_sql(_blocks_in_reach)}, {_as_sql(_blocks_holding)})"
+    blocks = f"if(at_risk, {own_blocks}, array(NULL))"
+    earlier = over([*_LINE, "block"], ["actual"], f"{_UP_TO} 1 PRECEDING")
     return (
         offers.where("is_inbound OR at_risk")
         .selectExpr("*", f"posexplode({blocks}) AS (piece, block)")
@@ -118,23 +123,16 @@ def _with_departed(offers: DataFrame) -> DataFrame:
 
 def connection_losses(flights: DataFrame, zones: DataFrame) -> DataFrame:
     """Same-carrier connections per airport and arrival date, and how many were lost and why."""
-    current = current_reports(
-        flights,
-        "dest_code",
-        "scheduled_dep_tm",
-        "scheduled_arr_tm",
-        "dep_delay_min",
-        "arr_delay_min",
-        "cancelled",
-    ).dropna(subset=["cancelled", "carrier_code", "origin_code", "dest_code"])
+    current = current_reports(flights, *TIMING_COLUMNS, "cancelled").dropna(
+        subset=["cancelled", "carrier_code", "origin_code", "dest_code"]
+    )
     timed = with_departures_and_arrivals(current, zones).where("scheduled_arrival IS NOT NULL")
     inbound = _with_departed(_with_offers(_stops(timed))).where("is_inbound")
     weight = "if(far_end IS NULL, flights, -flights)"
     cancelled = "if(actual IS NULL, offered, offered - operated)"
     return (
-        inbound.groupBy(
-            "airport_code", "carrier_code", *named(arrival_date="date_from_unix_date(int(arrival_day))")
-        )
+        inbound.selectExpr("*", "date_from_unix_date(int(arrival_day)) AS arrival_date")
+        .groupBy("airport_code", "carrier_code", "arrival_date")
         .agg(
             *named(
                 connections=f"sum(if(piece = 0, {weight} * offered, 0))",

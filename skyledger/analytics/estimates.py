@@ -50,14 +50,12 @@ def daily_aircraft_sketches(flights: DataFrame) -> DataFrame:
 
 def distinct_aircraft(sketches: DataFrame) -> DataFrame:
     """Different aircraft per origin and month, and over all months where the month is null."""
+    monthly = ["origin_code", "month_start"]
+    aircraft = "hll_sketch_estimate(hll_union_agg(aircraft_sketch))"
     return (
         sketches.selectExpr("*", "trunc(flight_dt, 'month') AS month_start")
-        .groupingSets([["origin_code", "month_start"], ["origin_code"]], "origin_code", "month_start")
-        .agg(
-            *named(
-                flights="sum(flights)", aircraft="hll_sketch_estimate(hll_union_agg(aircraft_sketch))"
-            )
-        )
+        .groupingSets([monthly, ["origin_code"]], *monthly)
+        .agg(*named(flights="sum(flights)", aircraft=aircraft))
     )
 
 
@@ -67,7 +65,8 @@ def frequent_delayed_routes(flights: DataFrame, min_share: float = 0.00175) -> D
     With the default, every route with a true share of 0.2% appears and none below 0.15%. The tasks'
     frequent-items summaries are merged in two steps, so that no task has to merge them all.
     """
-    summarized = f"approx_top_k_accumulate(to_json(array(origin_code, dest_code)), {_ROUTES_TRACKED})"
+    route = "to_json(array(origin_code, dest_code))"
+    summarized = f"approx_top_k_accumulate({route}, {_ROUTES_TRACKED})"
     combined = f"approx_top_k_combine(summary, {_ROUTES_TRACKED})"
     most_routes = int(1 / min_share) + 1
     return (

@@ -11,7 +11,7 @@ from skyledger.operators import graphs
 from skyledger.operators.frames import stack
 from skyledger.operators.lookups import join_lookup
 from skyledger.operators.scratch import materialize, materialize_measuring
-from skyledger.plans.timelines import with_departures_and_arrivals
+from skyledger.plans.timelines import TIMING_COLUMNS, with_departures_and_arrivals
 from skyledger.plans.versions import current_reports
 
 JOURNEY_DAYS = 2
@@ -57,15 +57,9 @@ def fewest_legs(flights: DataFrame) -> DataFrame:
 
 def _legs_as_flown(flights: DataFrame, zones: DataFrame) -> DataFrame:
     """The earliest arrival for each route and departure instant, with the ``flights`` behind it."""
-    current = current_reports(
-        flights,
-        "dest_code",
-        "scheduled_dep_tm",
-        "scheduled_arr_tm",
-        "dep_delay_min",
-        "arr_delay_min",
-        "cancelled",
-    ).where("NOT cancelled AND origin_code IS NOT NULL AND dest_code IS NOT NULL")
+    current = current_reports(flights, *TIMING_COLUMNS, "cancelled").where(
+        "NOT cancelled AND origin_code IS NOT NULL AND dest_code IS NOT NULL"
+    )
     return (
         with_departures_and_arrivals(current, zones)
         .where("arrival > departure")

@@ -121,7 +121,7 @@ def cause_breakdown(flights: DataFrame) -> DataFrame:
             "cause",
             "flights",
             "cast(total * 0.01 AS decimal(22,2)) AS total_minutes",
-            f"{percent('total', 'all_causes')} AS minutes_pct",
+            f"{percent('cast(total AS decimal(20,0))', 'all_causes')} AS minutes_pct",
             "first_cause_flights",
             "largest_cause_flights",
         )
@@ -198,7 +198,9 @@ def bad_day_runs(flights: DataFrame) -> DataFrame:
     )
 
 
-def least_punctual_services(flights: DataFrame, places: int = 10, min_flights: int = 10) -> DataFrame:
+def least_punctual_services(
+    flights: DataFrame, places: int = 10, min_flights: int = 10
+) -> DataFrame:
     """Each carrier's scheduled services with the highest delayed share, by current reports."""
     service = ["carrier_flight_number", "origin_code", "dest_code"]
     ranking = over(["carrier_code"], ["delayed_pct DESC", "flights DESC", *service])

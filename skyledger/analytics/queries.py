@@ -16,48 +16,48 @@ from skyledger.analytics import (
 from skyledger.plans import timelines
 from skyledger.plans.facts import cancelled_fact, performed_fact
 from skyledger.plans.marts import cancellation_mart, delay_mart
-from skyledger.sources.snapshot import Snapshot
+from skyledger.snapshot import open_snapshot
 from skyledger.warehouse.layout import Warehouse
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest routes, with their airports' names."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return traffic.busiest_routes(snapshot.flights, snapshot.airports)
 
 
 def country_pair_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domestic and international traffic and cancellations, per pair of countries."""
-    inputs = Snapshot(spark, data_dir).fact_inputs
+    inputs = open_snapshot(spark, data_dir).fact_inputs
     return traffic.traffic_between_countries(performed_fact(*inputs), cancelled_fact(*inputs))
 
 
 def flights_with_cities_and_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city names and numbered delay and distance groups that the delivered files lack."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return traffic.cities_and_groups(snapshot.flights, snapshot.airports)
 
 
 def flight_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each performed flight's instants from gate to gate."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return timelines.gate_to_gate(snapshot.spread_flights, snapshot.zones)
 
 
 def flight_delays_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays by the origin's local date and hour, which the UTC delay mart hides."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return punctuality.delays_by_local_hour(snapshot.spread_flights, snapshot.zones)
 
 
 def delay_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays by carrier, airport type, distance band and weekday, with all subtotals."""
-    return punctuality.delay_cube(performed_fact(*Snapshot(spark, data_dir).fact_inputs))
+    return punctuality.delay_cube(performed_fact(*open_snapshot(spark, data_dir).fact_inputs))
 
 
 def daily_disruption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cancellation and disruption rates per carrier and origin, from both marts."""
-    inputs = Snapshot(spark, data_dir).fact_inputs
+    inputs = open_snapshot(spark, data_dir).fact_inputs
     return punctuality.disruption_rates(
         delay_mart(performed_fact(*inputs)), cancellation_mart(cancelled_fact(*inputs))
     )
@@ -65,87 +65,87 @@ def daily_disruption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers ranked each month by their share of delayed flights."""
-    return punctuality.carrier_scorecard(Snapshot(spark, data_dir).flights)
+    return punctuality.carrier_scorecard(open_snapshot(spark, data_dir).flights)
 
 
 def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's delay minutes at each origin, split by cause."""
-    return punctuality.cause_breakdown(Snapshot(spark, data_dir).flights)
+    return punctuality.cause_breakdown(open_snapshot(spark, data_dir).flights)
 
 
 def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and tail of arrival delay per route and carrier."""
-    return punctuality.exact_route_percentiles(Snapshot(spark, data_dir).flights)
+    return punctuality.exact_route_percentiles(open_snapshot(spark, data_dir).flights)
 
 
 def rolling_origin_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's delayed share over the trailing 7 and 28 days."""
-    return punctuality.trailing_delays(Snapshot(spark, data_dir).flights)
+    return punctuality.trailing_delays(open_snapshot(spark, data_dir).flights)
 
 
 def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive days on which an airport's departures were badly disrupted."""
-    return punctuality.bad_day_runs(Snapshot(spark, data_dir).flights)
+    return punctuality.bad_day_runs(open_snapshot(spark, data_dir).flights)
 
 
 def chronically_late_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's ten scheduled services that leave late most reliably."""
-    return punctuality.least_punctual_services(Snapshot(spark, data_dir).flights)
+    return punctuality.least_punctual_services(open_snapshot(spark, data_dir).flights)
 
 
 def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ground time between an aircraft's consecutive flights, and breaks in its rotation."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return rotations.turnarounds(snapshot.flights, snapshot.zones)
 
 
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-aircraft delays, traced back to the flight that started them."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return rotations.knock_on_chains(snapshot.flights, snapshot.zones)
 
 
 def taxi_queue_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's daily peak of aircraft taxiing out at the same moment."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return congestion.daily_taxi_queues(snapshot.flights, snapshot.zones)
 
 
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connections that each airport offers, and those that delays and cancellations broke."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return connections.connection_losses(snapshot.flights, snapshot.zones)
 
 
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's importance in the route network."""
-    return network.importance(Snapshot(spark, data_dir).flights)
+    return network.importance(open_snapshot(spark, data_dir).flights)
 
 
 def carrier_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected parts of each carrier's route network."""
-    return network.carrier_components(Snapshot(spark, data_dir).flights)
+    return network.carrier_components(open_snapshot(spark, data_dir).flights)
 
 
 def fewest_legs_between_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest flights needed between any two airports."""
-    return network.fewest_legs(Snapshot(spark, data_dir).flights)
+    return network.fewest_legs(open_snapshot(spark, data_dir).flights)
 
 
 def earliest_arrivals_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early a traveller from the busiest airport could reach each other one, day by day."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return network.earliest_arrivals(snapshot.flights, snapshot.zones)
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of departure delay per origin and month."""
-    return estimates.monthly_delay_percentiles(Snapshot(spark, data_dir).flights)
+    return estimates.monthly_delay_percentiles(open_snapshot(spark, data_dir).flights)
 
 
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of aircraft per origin and month, from stored daily sketches."""
-    flights = Snapshot(spark, data_dir).flights
+    flights = open_snapshot(spark, data_dir).flights
     table = Warehouse.scratch(spark, sized_for=flights).table(estimates.AIRCRAFT_SKETCHES)
     table.replace(estimates.daily_aircraft_sketches(flights))
     return estimates.distinct_aircraft(table.read())
@@ -153,4 +153,4 @@ def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that carry a noticeable share of all delayed flights."""
-    return estimates.frequent_delayed_routes(Snapshot(spark, data_dir).flights)
+    return estimates.frequent_delayed_routes(open_snapshot(spark, data_dir).flights)

@@ -14,7 +14,8 @@ ranked AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY flight_raw_id ORDER BY place) = 1 AS is_first,
-        row_number() OVER (PARTITION BY flight_raw_id ORDER BY minutes DESC, place) = 1 AS is_largest,
+        row_number() OVER (PARTITION BY flight_raw_id ORDER BY minutes DESC, place) = 1
+            AS is_largest,
         sum(minutes) OVER (PARTITION BY carrier_code, origin_code) AS all_minutes
     FROM causes
     WHERE minutes > 0

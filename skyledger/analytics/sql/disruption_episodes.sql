@@ -5,7 +5,8 @@ WITH bad_days AS (
         count(*) AS scheduled,
         count(*) FILTER (cancelled OR dep_delay_min >= 60) AS disrupted,
         count(*) FILTER (cancelled) AS called_off,
-        flight_dt - (row_number() OVER (PARTITION BY origin_code ORDER BY flight_dt))::INT AS episode
+        flight_dt - (row_number() OVER (PARTITION BY origin_code ORDER BY flight_dt))::INT
+            AS episode
     FROM flights_raw
     WHERE origin_code IS NOT NULL AND flight_dt IS NOT NULL AND cancelled IS NOT NULL
     GROUP BY origin_code, flight_dt

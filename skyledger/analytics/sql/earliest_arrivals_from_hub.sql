@@ -8,7 +8,9 @@ WITH RECURSIVE legs AS (
     FROM current_timed_flights
     WHERE NOT cancelled AND origin_code || dest_code IS NOT NULL AND arrival > departure
 ),
-hub AS (SELECT origin_code FROM legs GROUP BY origin_code ORDER BY count(*) DESC, origin_code LIMIT 1),
+hub AS (
+    SELECT origin_code FROM legs GROUP BY origin_code ORDER BY count(*) DESC, origin_code LIMIT 1
+),
 visits(start_date, airport_code, arrival) AS (
     SELECT departure::DATE, dest_code, arrival
     FROM legs SEMI JOIN hub USING (origin_code)

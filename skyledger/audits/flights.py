@@ -74,7 +74,9 @@ def date_coverage(flights: DataFrame) -> DataFrame:
         .groupBy("flight_dt", "source_file", *named(load_date=utc_date("loaded_at")))
         .agg(
             *named(
-                rows_cnt="count(*)", first_loaded_at="min(loaded_at)", last_loaded_at="max(loaded_at)"
+                rows_cnt="count(*)",
+                first_loaded_at="min(loaded_at)",
+                last_loaded_at="max(loaded_at)",
             )
         )
         .selectExpr("*", f"load_date > {utc_date(first_load)} AS is_late")

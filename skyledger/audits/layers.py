@@ -18,6 +18,24 @@ from skyledger.plans.timelines import DEPARTURE, with_scheduled_departure
 from skyledger.plans.zones import with_listed_origin_zones
 from skyledger.warehouse import layout
 
+# From the ordered array ``runs``, each with its ``dates``, to the mark before and after each run.
+_FOLD_MARKS = """
+    aggregate(
+        runs,
+        cast(array() AS array<
+            struct<run_date: date, is_first: boolean, mark_before: date, mark_after: date>
+        >),
+        (marks, run) -> array_prepend(marks, struct(
+            run.run_date AS run_date,
+            size(marks) = 0 AS is_first,
+            get(marks, 0).mark_after AS mark_before,
+            greatest(get(marks, 0).mark_after, array_max(filter(
+                run.dates, day -> size(marks) = 0 OR day.flight_dt > get(marks, 0).mark_after
+            ).reach)) AS mark_after
+        ))
+    )
+"""
+
 
 def table_sizes(inputs: FactInputs) -> DataFrame:
     """The rows of all seven tables after a full build. A mart's pass also counts its fact."""
@@ -79,19 +97,15 @@ def _marks_by_run(arrivals: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("run_date")
         .agg(*named(dates="collect_list(struct(flight_dt, reach))"))
     )
-    mark = "try_element_at(marks, -1).mark_after"
-    taken = f"filter(run.dates, day -> size(marks) = 0 OR day.flight_dt > {mark})"
-    step = f"struct(run.run_date, size(marks) = 0, {mark}, greatest({mark}, array_max({taken}.reach)))"
-    mark_type = "struct<run_date: date, is_first: boolean, mark_before: date, mark_after: date>"
-    return runs.selectExpr("sort_array(collect_list(struct(run_date, dates))) AS runs").selectExpr(
-        f"inline(aggregate(runs, cast(array() AS array<{mark_type}>), "
-        f"(marks, run) -> array_append(marks, cast({step} AS {mark_type}))))"
-    )
+    in_order = runs.selectExpr("sort_array(collect_list(struct(run_date, dates))) AS runs")
+    return in_order.selectExpr(f"inline({_FOLD_MARKS})")
 
 
 def high_water_runs(flights: DataFrame, zones: DataFrame) -> DataFrame:
     """How many performed flights a daily run by high-water mark takes and loses, per load date."""
-    arrivals = flights.where("NOT cancelled").selectExpr("*", f"{utc_date('loaded_at')} AS run_date")
+    arrivals = flights.where("NOT cancelled").selectExpr(
+        "*", f"{utc_date('loaded_at')} AS run_date"
+    )
     is_taken = "is_first OR flight_dt > mark_before"
     return (
         arrivals.groupBy("run_date", "flight_dt")

@@ -40,7 +40,9 @@ def troubled_codes(flights: DataFrame, airports: DataFrame, zones: DataFrame) ->
     )
 
 
-def check_distances(flights: DataFrame, airports: DataFrame, tolerance_miles: int = 10) -> DataFrame:
+def check_distances(
+    flights: DataFrame, airports: DataFrame, tolerance_miles: int = 10
+) -> DataFrame:
     """Each reported distance of a route, beside the one between its airports' coordinates."""
     routes = (
         flights.groupBy("origin_code", "dest_code", "distance")

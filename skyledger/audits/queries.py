@@ -7,96 +7,96 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.audits import flights, layers, loads, lookups
 from skyledger.plans import versions
 from skyledger.plans.airports import orphan_codes
-from skyledger.sources.snapshot import Snapshot
+from skyledger.snapshot import open_snapshot
 
 
 def ledger_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight load attempts per status."""
-    return loads.attempts_by_status(Snapshot(spark, data_dir).ledger)
+    return loads.attempts_by_status(open_snapshot(spark, data_dir).ledger)
 
 
 def duplicate_successes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight files that the ledger shows as loaded more than once."""
-    return loads.repeated_successes(Snapshot(spark, data_dir).ledger)
+    return loads.repeated_successes(open_snapshot(spark, data_dir).ledger)
 
 
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's staged rows agree with the ledger."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return loads.reconcile(snapshot.flights, snapshot.ledger)
 
 
 def load_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose load ever failed, and whether they recovered."""
-    return loads.retry_history(Snapshot(spark, data_dir).ledger)
+    return loads.retry_history(open_snapshot(spark, data_dir).ledger)
 
 
 def staging_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and date range of flight staging."""
-    return flights.volume(Snapshot(spark, data_dir).flights)
+    return flights.volume(open_snapshot(spark, data_dir).flights)
 
 
 def staged_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every source column per load month, to spot changes in what is delivered."""
-    return flights.column_profile(Snapshot(spark, data_dir).spread_flights)
+    return flights.column_profile(open_snapshot(spark, data_dir).spread_flights)
 
 
 def flight_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps and late deliveries, per calendar day."""
-    return flights.date_coverage(Snapshot(spark, data_dir).flights)
+    return flights.date_coverage(open_snapshot(spark, data_dir).flights)
 
 
 def flight_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged flights whose values are invalid or contradict each other."""
-    return flights.broken_rules(Snapshot(spark, data_dir).flights)
+    return flights.broken_rules(open_snapshot(spark, data_dir).flights)
 
 
 def flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed between successive reports of the same flight."""
-    return versions.corrections(Snapshot(spark, data_dir).flights)
+    return versions.corrections(open_snapshot(spark, data_dir).flights)
 
 
 def orphan_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin and destination codes that the airport directory doesn't know."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return orphan_codes(snapshot.flights, snapshot.airports)
 
 
 def lookup_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes in use whose directory or zone entries are absent, repeated or unusable."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return lookups.troubled_codes(snapshot.flights, snapshot.airports, snapshot.zones)
 
 
 def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported distances against those between the airports' coordinates."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return lookups.check_distances(snapshot.flights, snapshot.airports)
 
 
 def fill_missing_timezones(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed zone for every airport that lacks one."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return lookups.propose_zones(snapshot.airports, snapshot.zones)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every table of a warehouse built in full from staging."""
-    return layers.table_sizes(Snapshot(spark, data_dir).fact_inputs)
+    return layers.table_sizes(open_snapshot(spark, data_dir).fact_inputs)
 
 
 def fact_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that make the facts' key tests fail."""
-    return layers.key_violations(Snapshot(spark, data_dir).fact_inputs)
+    return layers.key_violations(open_snapshot(spark, data_dir).fact_inputs)
 
 
 def staging_to_fact_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the facts hold more or fewer rows than staging, per flight date."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return layers.staging_balance(snapshot.flights, snapshot.airports, snapshot.zones)
 
 
 def high_water_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The performed flights that daily runs by high-water mark leave out."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return layers.high_water_runs(snapshot.flights, snapshot.zones)

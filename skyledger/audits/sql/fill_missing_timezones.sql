@@ -2,7 +2,9 @@
 WITH zoned AS (SELECT * FROM airport_positions LEFT JOIN single_zones USING (iata_code)),
 matched AS (
     SELECT airport_dk, iata_code, point, (
-        SELECT arg_min(donor.airport_dk, (round(list_distance(donor.point, a.point), 12), donor.airport_dk))
+        SELECT arg_min(
+            donor.airport_dk, (round(list_distance(donor.point, a.point), 12), donor.airport_dk)
+        )
         FROM zoned AS donor
         WHERE donor.timezone IS NOT NULL AND donor.point IS NOT NULL AND a.point IS NOT NULL
     ) AS donor_airport_dk

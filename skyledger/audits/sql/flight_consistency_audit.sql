@@ -2,7 +2,8 @@
 WITH bad_clocks AS (
     SELECT flight_raw_id
     FROM staged_values
-    WHERE ends_with(column_name, '_tm') AND lpad(value, 4, '0') NOT IN (SELECT hhmm FROM valid_clocks)
+    WHERE ends_with(column_name, '_tm')
+        AND lpad(value, 4, '0') NOT IN (SELECT hhmm FROM valid_clocks)
 ),
 judged AS (
     SELECT

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(flight_dt), max(flight_dt), INTERVAL 1 DAY))::DATE AS flight_dt
+    SELECT unnest(generate_series(min(flight_dt), max(flight_dt), INTERVAL 1 DAY))::DATE
+        AS flight_dt
     FROM flights_raw
 ),
 loads AS (

@@ -16,7 +16,7 @@ from skyledger.jobs.detail import CANCELLED, FACTS, PERFORMED, Fact
 from skyledger.jobs.serving import Database
 from skyledger.operators.frames import local_frame, stack
 from skyledger.plans.facts import FactInputs
-from skyledger.sources.snapshot import Snapshot
+from skyledger.snapshot import open_snapshot
 from skyledger.staging.flights import load_files
 from skyledger.warehouse import layout, ledger, staged
 from skyledger.warehouse.layout import Warehouse
@@ -36,12 +36,12 @@ _FLIGHT_COLUMNS = (
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Warehouse, FactInputs]:
-    inputs = Snapshot(spark, data_dir).fact_inputs
+    inputs = open_snapshot(spark, data_dir).fact_inputs
     return Warehouse.scratch(spark, sized_for=inputs.flights), inputs
 
 
 def _deliver(spark: SparkSession, data_dir: str) -> tuple[Warehouse, refresh.Delivery]:
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     delivery = refresh.Delivery(
         snapshot.land_flight_files(), snapshot.land_airport_file(), snapshot.land_zone_file()
     )
@@ -70,7 +70,7 @@ def _built_mart(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFra
 
 def reload_timezones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored zone lookup after loading the zone file twice."""
-    path = Snapshot(spark, data_dir).land_zone_file()
+    path = open_snapshot(spark, data_dir).land_zone_file()
     warehouse = Warehouse.scratch(spark)
     detail.reload_zones(warehouse, path)
     return detail.reload_zones(warehouse, path)
@@ -154,7 +154,7 @@ def upsert_performed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the eight key tests, after building the whole detail layer."""
     warehouse, inputs = _open(spark, data_dir)
-    zone_file = Snapshot(spark, data_dir).land_zone_file()
+    zone_file = open_snapshot(spark, data_dir).land_zone_file()
     try:
         results = detail.run_detail_layer(warehouse, inputs.flights, inputs.airports, zone_file)
     except KeyTestsFailed as failure:
@@ -190,7 +190,7 @@ def refresh_delay_mart_dates(
     spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_BUILD_CUTOFF
 ) -> DataFrame:
     """The delay mart as built at the cutoff, with the dates of all later loads ``refreshed``."""
-    inputs = Snapshot(spark, data_dir).fact_inputs
+    inputs = open_snapshot(spark, data_dir).fact_inputs
     warehouse = Warehouse.scratch(spark, grain="day")
     earlier = PERFORMED.model(*inputs.where(f"loaded_at < {literal(cutoff)}"))
     later = PERFORMED.model(*inputs.where(f"loaded_at >= {literal(cutoff)}"))
@@ -225,7 +225,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catch_up_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published marts before and after the waiting files are loaded and absorbed in full."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark, sized_for=snapshot.flights)
     warehouse.table(layout.AIRPORTS).replace(snapshot.airports)
     warehouse.table(layout.ZONES).replace(snapshot.zones)

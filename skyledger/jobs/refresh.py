@@ -6,6 +6,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -57,7 +58,9 @@ def _build_upper_layers(warehouse: Warehouse, flights: DataFrame, zone_file: str
     return "success"
 
 
-def _finish_run(warehouse: Warehouse, zone_file: str, staging: StagingRun, load_no: int) -> DailyRun:
+def _finish_run(
+    warehouse: Warehouse, zone_file: str, staging: StagingRun, load_no: int
+) -> DailyRun:
     flights = staged.flights_through(warehouse, load_no)
     status = "staging_failed"
     if staging.status == "passed":
@@ -81,7 +84,8 @@ def refresh(warehouse: Warehouse, delivery: Delivery, *folder_dates: date | str)
     marts. Several dates are run in the given order. The upper layers see staging only up to their
     own load, so the next folder is staged while they work.
     """
-    finish = inheritable_thread_target(warehouse.spark)(_finish_run)
+    in_this_session = inheritable_thread_target(warehouse.spark)
+    finish = partial(in_this_session(_finish_run), warehouse, delivery.zone_file)
     runs, unfinished = [], None
     with ThreadPoolExecutor(max_workers=1) as upper_layers:
         for folder_date in folder_dates:
@@ -89,7 +93,7 @@ def refresh(warehouse: Warehouse, delivery: Delivery, *folder_dates: date | str)
             load_no = staged.last_load_no(warehouse)
             if unfinished:
                 runs.append(unfinished.result())
-            unfinished = upper_layers.submit(finish, warehouse, delivery.zone_file, staging, load_no)
+            unfinished = upper_layers.submit(finish, staging, load_no)
     return [*runs, unfinished.result()] if unfinished else []
 
 

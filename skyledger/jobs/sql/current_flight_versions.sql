@@ -6,6 +6,8 @@ SELECT
 FROM flights_raw
 WINDOW flight AS (
     PARTITION BY flight_dt, carrier_code, carrier_flight_number, origin_code,
-        if(flight_dt || carrier_code || carrier_flight_number || origin_code IS NULL, flight_raw_id, NULL)
+        CASE WHEN flight_dt || carrier_code || carrier_flight_number || origin_code IS NULL
+            THEN flight_raw_id
+        END
 )
 QUALIFY flight_raw_id = max(flight_raw_id) OVER flight

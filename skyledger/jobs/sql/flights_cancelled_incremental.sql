@@ -1,10 +1,14 @@
 -- uses: fact_rows
 WITH RECURSIVE runs AS (
     SELECT run_month, row_number() OVER (ORDER BY run_month) AS run_no
-    FROM (SELECT DISTINCT date_trunc('month', timezone('UTC', loaded_at))::DATE AS run_month FROM flights_raw)
+    FROM (
+        SELECT DISTINCT date_trunc('month', timezone('UTC', loaded_at))::DATE AS run_month
+        FROM flights_raw
+    )
 ),
 seen AS (
-    SELECT * FROM fact_rows JOIN runs ON date_trunc('month', timezone('UTC', loaded_at))::DATE <= run_month
+    SELECT *
+    FROM fact_rows JOIN runs ON date_trunc('month', timezone('UTC', loaded_at))::DATE <= run_month
     WHERE cancelled
 ),
 marks(run_no, mark) AS (

@@ -1,6 +1,8 @@
 -- uses: fact_rows
 WITH first_run AS (
-    SELECT *, 1 AS run_no FROM fact_rows WHERE NOT cancelled AND loaded_at < TIMESTAMPTZ '2026-02-01 00:00:00+00'
+    SELECT *, 1 AS run_no
+    FROM fact_rows
+    WHERE NOT cancelled AND loaded_at < TIMESTAMPTZ '2026-02-01 00:00:00+00'
 ),
 second_run AS (
     SELECT *, 2 AS run_no

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.learning import peers, reasons, regression, risks, volumes
-from skyledger.sources.snapshot import Snapshot
+from skyledger.snapshot import open_snapshot
 from skyledger.warehouse.layout import Warehouse
 
-# Flights before this date are learned from, and the others scored, unless the caller says otherwise.
+# By default, the flights before this date are learned from and the others are scored.
 SCORE_FROM = date(2024, 2, 15)
 
 
@@ -18,7 +18,7 @@ def predict_departure_delay(
     spark: SparkSession, data_dir: str, score_from: date = SCORE_FROM
 ) -> DataFrame:
     """Each later flight's chance of leaving late, from its timetable entry."""
-    flights = Snapshot(spark, data_dir).flights
+    flights = open_snapshot(spark, data_dir).flights
     return risks.departure_delay_chances(Warehouse.scratch(spark), flights, score_from)
 
 
@@ -26,25 +26,27 @@ def predict_cancellation(
     spark: SparkSession, data_dir: str, score_from: date = SCORE_FROM
 ) -> DataFrame:
     """Each later flight's risk of cancellation, as it could be known the day before."""
-    flights = Snapshot(spark, data_dir).flights
+    flights = open_snapshot(spark, data_dir).flights
     return risks.cancellation_risks(Warehouse.scratch(spark), flights, score_from)
 
 
 def infer_unknown_delay_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely reason for each delayed flight that the performed fact labels ``UNKNOWN``."""
-    return reasons.propose_reasons(Warehouse.scratch(spark), Snapshot(spark, data_dir).flights)
+    return reasons.propose_reasons(Warehouse.scratch(spark), open_snapshot(spark, data_dir).flights)
 
 
 def fit_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's arrival delay as a linear function of departure delay and taxi-out time."""
-    return regression.arrival_delay_fits(Snapshot(spark, data_dir).flights)
+    return regression.arrival_delay_fits(open_snapshot(spark, data_dir).flights)
 
 
 def cluster_airport_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origins in five peer groups, by size, delays, cancellations and share of short flights."""
-    return peers.peer_groups(Snapshot(spark, data_dir).flights)
+    return peers.peer_groups(open_snapshot(spark, data_dir).flights)
 
 
 def forecast_origin_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's forecast and actual number of staged flights over the last two weeks."""
-    return volumes.forecast_volumes(Warehouse.scratch(spark), Snapshot(spark, data_dir).flights)
+    return volumes.forecast_volumes(
+        Warehouse.scratch(spark), open_snapshot(spark, data_dir).flights
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions import labels
 from skyledger.functions.clocks import MINUTES_PER_DAY, clock_minutes
 from skyledger.functions.expressions import literal, named
+from skyledger.functions.labels import band_number
 from skyledger.learning.training import DEPARTURE_HOUR, Classifier, record_quality
 from skyledger.operators.lookups import join_lookup
 from skyledger.operators.ordered import with_previous
@@ -33,19 +34,21 @@ _IS_HELD_OUT = f"hash(flight_raw_id) > {int(0.6 * 2**31)}"
 _CLUES = {
     "carrier": "carrier_code",
     "hour": DEPARTURE_HOUR,
-    "taxi_out": f"string({labels.band_number('taxi_out_min', 5, 0, 10)})",
-    "inbound_share": f"string({labels.band_number('inbound_delay * 100 / dep_delay_min', 25, 0, 8)})",
+    "taxi_out": f"string({band_number('taxi_out_min', 5, 0, 10)})",
+    "inbound_share": f"string({band_number('inbound_delay * 100 / dep_delay_min', 25, 0, 8)})",
     "inbound_was_late": "string(inbound_delay > 0)",
-    "airport_day": f"string({labels.band_number('disrupted_pct', 5, 0, 10)})",
+    "airport_day": f"string({band_number('disrupted_pct', 5, 0, 10)})",
 }
 
 
 def _delays_with_clues(flights: DataFrame) -> DataFrame:
     """Delayed flights, with how late their aircraft came in and how the airport's day went."""
-    airport_days = flights.groupBy("origin_code", "flight_dt").agg(
+    airport_day = ["origin_code", "flight_dt"]
+    airport_days = flights.groupBy(*airport_day).agg(
         *named(disrupted_pct=f"100 * count_if({labels.IS_DISRUPTED}) / (count(*) + 10)")
     )
-    local_minute = f"unix_date(flight_dt) * {MINUTES_PER_DAY}L + {clock_minutes('scheduled_dep_tm')}"
+    clock = clock_minutes("scheduled_dep_tm")
+    local_minute = f"unix_date(flight_dt) * {MINUTES_PER_DAY}L + {clock}"
     current = current_reports(flights, *_REPORTED)
     legs = current.where("NOT cancelled").selectExpr(
         "*",
@@ -62,7 +65,7 @@ def _delays_with_clues(flights: DataFrame) -> DataFrame:
     ).where(f"{labels.IS_DELAYED} AND reason IS NOT NULL")
     inbound_delay = "if(previous.dest_code = origin_code, previous.arr_delay_min, NULL)"
     return (
-        join_lookup(delayed, materialize(airport_days, "airport_days"), ["origin_code", "flight_dt"])
+        join_lookup(delayed, materialize(airport_days, "airport_days"), airport_day)
         .selectExpr("*", f"{inbound_delay} AS inbound_delay")
         .select(
             "flight_raw_id",

@@ -43,7 +43,9 @@ def arrival_delay_fits(flights: DataFrame, min_flights: int = 30) -> DataFrame:
     sums = [f"sum({name}) AS {name}" for name in _VARIABLES] + [
         f"sum({x} * {y}) AS {x}{y}" for x, y in combinations_with_replacement(_VARIABLES, 2)
     ]
-    whole = {name: f"cast({hundredths(value)} AS decimal(13,0))" for name, value in _VARIABLES.items()}
+    whole = {
+        name: f"cast({hundredths(value)} AS decimal(13,0))" for name, value in _VARIABLES.items()
+    }
     return (
         flights.where("NOT cancelled")
         .select("carrier_code", *named(**whole))

@@ -29,7 +29,9 @@ _TROUBLE_SIGNS = {
 }
 
 
-def departure_delay_chances(warehouse: Warehouse, flights: DataFrame, score_from: date) -> DataFrame:
+def departure_delay_chances(
+    warehouse: Warehouse, flights: DataFrame, score_from: date
+) -> DataFrame:
     """Learn from the flights before a date, and give each later one its chance of leaving late.
 
     Only the timetable is used. The Brier score is recorded against always predicting the mean.
@@ -56,11 +58,13 @@ def _recent_trouble(flights: DataFrame) -> DataFrame:
     """Per airport and day, the log of each of the ``_TROUBLE_SIGNS`` over its usual rate."""
     signs = {}
     for sign, (counted, days, usual) in _TROUBLE_SIGNS.items():
-        before = over(["iata_code"], ["flight_dt"], f"RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING")
+        earlier_days = f"RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING"
+        before = over(["iata_code"], ["flight_dt"], earlier_days)
         seen = f"coalesce(sum({counted}) {before}, 0) / {usual}D + {_SMOOTHING_FLIGHTS}"
         signs[sign] = f"ln(({seen}) / (coalesce(sum(flights) {before}, 0) + {_SMOOTHING_FLIGHTS}))"
+    both_ends = "stack(2, origin_code, true, dest_code, false) AS (iata_code, departs)"
     return (
-        flights.selectExpr("*", "stack(2, origin_code, true, dest_code, false) AS (iata_code, departs)")
+        flights.selectExpr("*", both_ends)
         .groupBy("iata_code", "flight_dt")
         .agg(
             *named(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -15,49 +16,54 @@ from skyledger.warehouse.layout import Warehouse
 _RECENT_DAYS = 12 * 7
 
 
+def _weekday_medians(daily: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each origin's ``median`` flights per ``weekday`` over these days, 0 on those it lacks."""
+    days_per_weekday = Counter(day.weekday() for day in days)
+    sizes = ", ".join(str(days_per_weekday[weekday]) for weekday in range(7))
+    # With the busiest day first, the days without flights lie beyond the end of the list.
+    middle = (f"coalesce(get(counts, int({place} div 2)), 0)" for place in ("size", "(size - 1)"))
+    return (
+        daily.where(f"flight_dt BETWEEN {literal(days[0])} AND {literal(days[-1])}")
+        .groupBy("origin_code", *named(weekday="weekday(flight_dt)"))
+        .agg(*named(counts="sort_array(collect_list(flights), false)"))
+        .selectExpr("*", f"array({sizes})[weekday] AS size")
+        .selectExpr("origin_code", "weekday", f"({' + '.join(middle)}) / 2 AS median")
+    )
+
+
 def forecast_volumes(warehouse: Warehouse, flights: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Forecast each origin's flights on the last days from the earlier ones, beside the actuals.
 
-    Timetables repeat weekly, so the forecast is the origin's recent median for the weekday. Days on
-    which nothing at all was delivered are left out; on the others, no flights count as 0. The total
-    absolute error is recorded against the origin's plain daily mean.
+    Timetables repeat weekly, so the forecast is the origin's recent median for the weekday, leaving
+    out days on which nothing at all was delivered. The total absolute error is recorded against
+    that of the origin's plain daily mean.
     """
     daily, calendar = materialize_measuring(
         flights.groupBy("origin_code", "flight_dt").agg(*named(flights="count(*)")).dropna(),
         "daily_volumes",
-        days="collect_set(flight_dt)",
+        days="sort_array(collect_set(flight_dt))",
     )
-    last_day = max(calendar["days"], default=None)
-    first_day = last_day and last_day - timedelta(horizon_days - 1)
-    history = sorted(day for day in calendar["days"] if day < first_day)
-    recent = history[-_RECENT_DAYS:]
-    weekdays = Counter(day.weekday() for day in recent)
-
-    origins = daily.groupBy("origin_code").agg(
-        *named(
-            history_flights=f"sum(if(flight_dt < {literal(first_day)}, flights, NULL))",
-            days="collect_list(struct(flight_dt, flights)) "
-            f"FILTER (WHERE flight_dt >= {literal(min(recent, default=None))})",
+    days = calendar["days"]
+    history = [day for day in days if (days[-1] - day).days >= horizon_days]
+    if not history:
+        return daily.limit(0).selectExpr(
+            "origin_code", "flight_dt", "flights AS actual_flights", "0D AS forecast_flights"
         )
-    )
-    is_like = f"day.flight_dt < {literal(first_day)} AND weekday(day.flight_dt) = weekday(flight_dt)"
-    like_days = f"array({', '.join(str(weekdays[day]) for day in range(7))})[weekday(flight_dt)]"
-    middle = " + ".join(f"coalesce(get(busiest_first, int({n} div 2)), 0)" for n in ("n", "(n - 1)"))
-    held_out = f"sequence(date({literal(first_day)}), date({literal(last_day)}))"
+
+    held_out = f"sequence({literal(days[-1] - timedelta(horizon_days - 1))}, {literal(days[-1])})"
     forecasts = (
-        origins.where("history_flights > 0")
+        daily.where(f"flight_dt <= {literal(history[-1])}")
+        .groupBy("origin_code")
+        .agg(*named(daily_mean=f"sum(flights) / {len(history)}"))
         .selectExpr("*", f"explode({held_out}) AS flight_dt")
-        .selectExpr(
-            "*",
-            f"sort_array(filter(days, day -> {is_like}).flights, false) AS busiest_first",
-            f"{like_days} AS n",
-            f"try_divide(history_flights, {len(history)}) AS daily_mean",
-        )
+        .selectExpr("*", "weekday(flight_dt) AS weekday")
+        .join(_weekday_medians(daily, history[-_RECENT_DAYS:]), ["origin_code", "weekday"], "left")
+        .join(daily, ["origin_code", "flight_dt"], "left")
         .selectExpr(
             "origin_code",
             "flight_dt",
-            "coalesce(map_from_entries(days)[flight_dt], 0) AS actual_flights",
-            f"if(n > 0, ({middle}) / 2, daily_mean) AS forecast_flights",
+            "coalesce(flights, 0) AS actual_flights",
+            "coalesce(median, 0) AS forecast_flights",
             "daily_mean",
         )
     )

@@ -82,7 +82,7 @@ def collapse_runs(
     """Reduce each unbroken run of a key's rows to one row, with the aggregates in ``folds``.
 
     ``continues`` tells whether a row extends the run before it. Its window functions are followed
-    by ``{window}``, or by ``{earlier}`` to see only preceding rows: ``day = lag(day) {window} + 1``.
+    by ``{window}``, or by ``{earlier}`` for preceding rows only: ``day = lag(day) {window} + 1``.
     A key's rows share one window, so they must be few, such as one per calendar day.
     """
     window = over(keys, order)

@@ -60,5 +60,5 @@ def materialize_measuring(
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, into the shared folder. This cuts their lineage and fixes their size."""
+    """Compute rows once, into the shared folder, which cuts their lineage and shows their size."""
     return materialize_measuring(rows, label)[0]

@@ -17,6 +17,14 @@ from skyledger.plans.zones import with_single_zones
 # The record has no arrival date. It is sought within these days after the departure date.
 FIRST_ARRIVAL_DAY, LAST_ARRIVAL_DAY = -1, 2
 
+# What a flight's instants are derived from, besides its date and origin.
+TIMING_COLUMNS = (
+    "dest_code",
+    "scheduled_dep_tm",
+    "scheduled_arr_tm",
+    "dep_delay_min",
+    "arr_delay_min",
+)
 DEPARTURE = plus_minutes("scheduled_departure", "coalesce(dep_delay_min, 0)")
 ARRIVAL = plus_minutes("scheduled_arrival", "coalesce(arr_delay_min, 0)")
 

@@ -1,23 +1,27 @@
-"""A warehouse snapshot: a folder of Parquet tables, taken between two loads."""
+"""What the queries read: a warehouse between two loads, as exported tables or in place."""
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.operators.frames import parse_schema
 from skyledger.operators.scratch import scratch_folder
 from skyledger.operators.sizing import on_all_cores
 from skyledger.plans.facts import FactInputs
 from skyledger.sources import archive
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.lookup_files import clean_zone_rows
+from skyledger.warehouse import layout, staged
+from skyledger.warehouse.layout import Warehouse
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables that earlier loads left, and the archived lines of the files that still wait."""
+    """A folder of Parquet tables: what earlier loads left, and the lines of the files that wait."""
 
     spark: SparkSession
     folder: str
@@ -85,3 +89,32 @@ class Snapshot:
         """Restore the zone file into the shared folder, and return its path."""
         root = scratch_folder(self.spark, "landing")
         return archive.restore_csv(self.zone_rows, root, "timezones.csv")
+
+
+@dataclass(frozen=True)
+class LiveSnapshot(Snapshot):
+    """The committed tables of a running warehouse, which keeps no lines of waiting files."""
+
+    warehouse: Warehouse
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        stored = {
+            "airports": layout.AIRPORTS,
+            "etl_load_log": layout.LEDGER,
+            "timezone_rows": layout.ZONES,
+        }
+        if table == "flights_raw":
+            rows = staged.committed_flights(self.warehouse)
+        elif table in stored:
+            rows = self.warehouse.read(stored[table])
+        else:
+            raise ValueError(f"a warehouse has no {table}; run the job on its landing zone instead")
+        return rows.selectExpr(*parse_schema(schema).names)
+
+
+def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
+    """Open a folder of exported tables, or the root folder of a warehouse."""
+    if not Warehouse.exists(spark, folder):
+        return Snapshot(spark, folder)
+    name = f"reader_{zlib.crc32(folder.encode()):08x}"
+    return LiveSnapshot(spark, folder, Warehouse(spark, folder, name))

@@ -1 +1 @@
-"""Reading delivered files and warehouse snapshots, and putting archived lines back as files."""
+"""Reading delivered files, and putting archived lines back as files."""

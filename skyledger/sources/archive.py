@@ -46,8 +46,7 @@ def restore_files(lines: DataFrame, root: Folder) -> None:
 def restore_file(lines: DataFrame, root: Folder, name: str) -> str:
     """Write ``(line_no, line_text)`` as one file, empty if there are no lines; return its path."""
     restore_files(lines.selectExpr(f"{literal(name)} AS source_file", "*"), root)
-    if name not in {entry.name for entry in root.entries()}:
-        root.touch(name)
+    root.touch(name)
     return root / name
 
 

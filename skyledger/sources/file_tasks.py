@@ -123,7 +123,9 @@ def number_records(
             rows = rows.filter(pc.not_equal(rows, ""))
             if len(rows):
                 if binding is None:
-                    binding = _binding(str(rows[0].as_buffer(), errors="replace"), required)
+                    header = str(rows[0].as_buffer(), "utf-8-sig", errors="replace")
+                    rows = pa.concat_arrays([pa.array([header]), rows[1:]])
+                    binding = _binding(header, required)
                 yield _record_batch(file, next_no, rows, binding)
                 next_no += len(rows)
 
@@ -137,7 +139,8 @@ def compress_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             else row["content"]
             for row in batch.to_pylist()
         ]
-        yield batch.drop_columns("content").append_column("content", pa.array(contents, pa.binary()))
+        compressed = pa.array(contents, pa.binary())
+        yield batch.drop_columns("content").append_column("content", compressed)
 
 
 def write_chunks(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:

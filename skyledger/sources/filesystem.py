@@ -23,7 +23,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        path = self._hadoop_path(location)
+        path = self._hadoop_path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = self._fs.makeQualified(path).toString().rstrip("/")
 
@@ -33,6 +33,10 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop_path(self / name)
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._fs.exists(self._path(name))
+
     def entries(self, name: str = "") -> list[Entry]:
         """What lies directly in a subfolder, by name; nothing if it is absent."""
         if not self._fs.isDirectory(self._path(name)):
@@ -56,7 +60,7 @@ class Folder:
         self._fs.mkdirs(self._path(name))
 
     def touch(self, name: str) -> None:
-        """Create an empty marker file."""
+        """Create an empty file, unless the name exists."""
         self._fs.createNewFile(self._path(name))
 
     def rename(self, name: str, new_name: str) -> None:

@@ -94,7 +94,7 @@ class LandingZone:
         for folder_date in sorted({parse_folder_date(value) for value in folder_dates}):
             found = self._files_in(folder_date)
             if not found:
-                raise NoFilesDelivered(f"no flight files in {self.root / self.prefix}/{folder_date}")
+                raise NoFilesDelivered(f"no flight files for {folder_date} in {self.root.location}")
             files += found
         return files
 

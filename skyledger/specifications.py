@@ -33,4 +33,5 @@ def sql_for(query: Callable) -> str | None:
     if query.__name__ not in _statements():
         return None
     relations = _relations(query.__name__, "result")
-    return "WITH " + ",\n".join(f"{n} AS (\n{sql})" for n, sql in relations.items()) + " FROM result"
+    definitions = ",\n".join(f"{name} AS (\n{sql})" for name, sql in relations.items())
+    return f"WITH {definitions}\nSELECT * FROM result"

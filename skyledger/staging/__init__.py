@@ -1 +1 @@
-"""The staging layer: validating delivered files, loading them exactly once, and checking the load."""
+"""The staging layer: validating delivered files, loading each once, and checking the load."""

@@ -74,7 +74,8 @@ def without_entry(files: Sequence[FlightFile], entries: DataFrame) -> list[Fligh
     if not files:
         return []
     first, last = literal(min(files).source_file), literal(max(files).source_file)
-    logged = distinct_values(entries.where(f"source_file BETWEEN {first} AND {last}"), "source_file")
+    nearby = entries.where(f"source_file BETWEEN {first} AND {last}")
+    logged = distinct_values(nearby, "source_file")
     return [file for file in files if file.source_file not in logged]
 
 
@@ -89,7 +90,8 @@ def _results(
         if stop_folder and not reached:
             result = replace(result, outcome="not_reached")
         elif verdict := verdicts.get(source_file):
-            result = replace(result, outcome="failed" if verdict.fault else if_sound, verdict=verdict)
+            outcome = "failed" if verdict.fault else if_sound
+            result = replace(result, outcome=outcome, verdict=verdict)
             if verdict.fault:
                 failed_folders.add(folder_date)
         results.append(result)
@@ -123,7 +125,7 @@ class Load:
         return replace(self, report=LoadReport(results))
 
     def ledger_rows(self) -> DataFrame:
-        """A success for every loaded file, with the last row id it takes; an error for a failed one."""
+        """A success, with its last row id, for each loaded file; an error for each failed one."""
         entries, last_raw_id = [], self.after.last_raw_id
         for result in self.report.results:
             entry = {

@@ -39,11 +39,9 @@ def _subjects(flights: DataFrame, attempts: DataFrame, prefix: str) -> DataFrame
 
     All three kinds of subject are gathered in the same scan and shuffle.
     """
+    subjects = "stack(3, 'file', source_file, 'origin', origin_code, 'dest', dest_code)"
     in_staging = flights.selectExpr(
-        "folder_date",
-        "stack(3, 'file', source_file, 'origin', origin_code, 'dest', dest_code) AS (kind, subject)",
-        "flight_dt",
-        "true AS is_staged",
+        "folder_date", f"{subjects} AS (kind, subject)", "flight_dt", "true AS is_staged"
     )
     in_ledger = ledger.attempts(attempts).selectExpr(
         f"{folder_date_of('source_file', prefix)} AS folder_date",
@@ -122,7 +120,8 @@ def rows_of_folders(flights: DataFrame, days: Sequence[date], prefix: str) -> Da
 def require_passed(checked: Row) -> None:
     """Raise ``GateFailed`` for a row of the report that did not pass, and warn of unknown codes."""
     if checked.verdict != "passed":
-        raise GateFailed(f"{checked.failed_file or checked.folder_date}: {checked.verdict}", checked)
+        culprit = checked.failed_file or checked.folder_date
+        raise GateFailed(f"{culprit}: {checked.verdict}", checked)
     if checked.missing_origins or checked.missing_dests:
         log.warning(
             "folder %s uses %d origins and %d destinations that the directory lacks",
@@ -132,7 +131,9 @@ def require_passed(checked: Row) -> None:
         )
 
 
-def check_folder(warehouse: Warehouse, folder_date: date | str, prefix: str = DEFAULT_PREFIX) -> Row:
+def check_folder(
+    warehouse: Warehouse, folder_date: date | str, prefix: str = DEFAULT_PREFIX
+) -> Row:
     """Check one folder of the stored tables, and raise ``GateFailed`` unless it passes."""
     day = parse_folder_date(folder_date)
     in_folder = f"startswith(source_file, {literal(f'{leading_part(prefix)}{day}/')})"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import any_of, comma_list, literal, named
 from skyledger.operators.lookups import join_lookup
-from skyledger.schemas import FLIGHT_HEADERS
+from skyledger.schemas import FLIGHT_HEADERS, Field
 from skyledger.sources.landing import FlightFile, LandingZone, csv_fields
 from skyledger.staging import validation
 from skyledger.warehouse import layout, ledger
@@ -112,23 +112,25 @@ def preview(
     )
 
 
+def _finding(fault: str, column_name: str, raw_value: str) -> str:
+    return f"struct({column_name} AS column_name, '{fault}' AS fault, {raw_value} AS raw_value)"
+
+
+def _finding_if_malformed(field: Field) -> str:
+    finding = _finding(validation.fault_of(field), literal(field.header), f"raw_{field.header}")
+    return f"if({validation.is_malformed(field)}, {finding}, NULL)"
+
+
 def bad_records(landing: LandingZone, files: Sequence[FlightFile]) -> DataFrame:
     """Each malformed record once, with its whole ``line`` and a list of ``findings``.
 
     Files that lack required columns are passed over, since their sender has to fix the header.
     The fields of an overlong record may have shifted, so they are not judged one by one.
     """
-
-    def finding(column_name: str, fault: str, raw_value: str) -> str:
-        return f"struct({column_name} AS column_name, '{fault}' AS fault, {raw_value} AS raw_value)"
-
-    per_field = ", ".join(
-        f"if({validation.is_malformed(field)}, "
-        f"{finding(literal(field.header), validation.fault_of(field), f'raw_{field.header}')}, NULL)"
-        for field in validation.CHECKED_FIELDS
-    )
-    is_malformed = any_of(validation.is_malformed(field) for field in validation.CHECKED_FIELDS)
-    overlong = finding("string(NULL)", "extra_fields", "string(NULL)")
+    is_malformed = any_of(map(validation.is_malformed, validation.CHECKED_FIELDS))
+    per_field = ", ".join(map(_finding_if_malformed, validation.CHECKED_FIELDS))
+    overlong = _finding("extra_fields", "string(NULL)", "string(NULL)")
+    # Sound records are dropped by exploding null. A filter would parse every field a second time.
     findings = (
         f"CASE WHEN has_extra_fields THEN array(array({overlong})) "
         f"WHEN {is_malformed} THEN array(array_compact(array({per_field}))) END"

@@ -14,8 +14,8 @@ from skyledger.operators.frames import local_frame, stack
 from skyledger.operators.scratch import materialize
 from skyledger.plans.airports import TRACKED_COLUMNS
 from skyledger.schemas import FLIGHT_COLUMNS
+from skyledger.snapshot import open_snapshot
 from skyledger.sources.landing import LandingZone
-from skyledger.sources.snapshot import Snapshot
 from skyledger.staging import airports, flights, gate, inspection, runs
 from skyledger.staging.redelivery import compare_with_staging
 from skyledger.warehouse import layout, ledger, staged
@@ -46,7 +46,7 @@ def _rows_per_folder(warehouse: Warehouse) -> dict[date, int]:
 
 def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged directory after loading the airport file twice; empty if the file is rejected."""
-    path = Snapshot(spark, data_dir).land_airport_file()
+    path = open_snapshot(spark, data_dir).land_airport_file()
     warehouse = Warehouse.scratch(spark)
     try:
         airports.load_airports(spark, path, into=warehouse)
@@ -58,14 +58,14 @@ def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dry_run_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that profiles the airport file and tells whether it would load."""
-    path = Snapshot(spark, data_dir).land_airport_file()
+    path = open_snapshot(spark, data_dir).land_airport_file()
     checked = airports.load_airports(spark, path, dry_run=True)
     return local_frame(spark, [asdict(checked.profile)], airports.PROFILE_SCHEMA)
 
 
 def airport_directory_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged directory merged with the new airport file; empty if the file is rejected."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     warehouse.table(layout.AIRPORTS).replace(snapshot.airports)
     try:
@@ -78,7 +78,7 @@ def airport_directory_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_flight_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every flight file when its folder was loaded against the ledger."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     ledger.adopt(warehouse, snapshot.ledger)
     columns = "outcome string, fault string, rows_loaded bigint, flight_dt date"
@@ -87,14 +87,14 @@ def load_flight_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dry_run_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which flight files would fail and why, and which a real load would not reach."""
-    landing = Snapshot(spark, data_dir).land_flight_files()
+    landing = open_snapshot(spark, data_dir).land_flight_files()
     columns = "records bigint, outcome string, fault string, reached boolean"
     return _file_results(landing, columns, dry_run=True)
 
 
 def stage_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows that staging holds after loading every sound flight file."""
-    landing = Snapshot(spark, data_dir).land_flight_files()
+    landing = open_snapshot(spark, data_dir).land_flight_files()
     warehouse = Warehouse.scratch(spark)
     flights.load_files(warehouse, landing, landing.all_files(), stop_folder_on_failure=False)
     return staged.committed_flights(warehouse).selectExpr(
@@ -105,9 +105,9 @@ def stage_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop halfway, between a file's rows and its ledger row, then restart.
 
-    One row per sound, waiting file shows what readers saw at the stop and what is stored at the end.
+    One row per sound, waiting file shows what readers saw at the stop, and what ends up stored.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     landing = snapshot.land_flight_files()
     waiting = flights.without_entry(landing.all_files(), ledger.successes(snapshot.ledger))
     checked = flights.check_files(landing, waiting).results
@@ -147,13 +147,13 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the staging checks for every folder that has been loaded."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return gate.gate_report(snapshot.flights, snapshot.airports, snapshot.ledger)
 
 
 def staging_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per daily staging run, going through all folders from an empty warehouse."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     landing, airport_file = snapshot.land_flight_files(), snapshot.land_airport_file()
     warehouse = Warehouse.scratch(spark)
     days = landing.folder_dates()
@@ -176,7 +176,7 @@ def backfill_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The backfill is then repeated, and ``staged_rows`` is counted after that.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     landing = snapshot.land_flight_files()
     warehouse = Warehouse.scratch(spark)
     warehouse.table(layout.AIRPORTS).replace(snapshot.airports)
@@ -196,7 +196,7 @@ def backfill_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_ledger_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attempts a ledger that admits one success per flow and file accepts, in two batches."""
-    attempts = Snapshot(spark, data_dir).ledger
+    attempts = open_snapshot(spark, data_dir).ledger
     warehouse = Warehouse.scratch(spark)
     ((middle,),) = attempts.selectExpr("coalesce(min(id) div 2 + max(id) div 2, 0)").collect()
     batches = (attempts.where(f"id <= {middle}"), attempts.where(f"id > {middle}"))
@@ -207,37 +207,37 @@ def append_ledger_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered flight files that still wait to be loaded, with their failed attempts."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     landing = snapshot.land_flight_files()
     return inspection.waiting_files(landing, landing.all_files(), snapshot.ledger)
 
 
 def flight_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, extra and repeated columns in the header of every delivered flight file."""
-    landing = Snapshot(spark, data_dir).land_flight_files()
+    landing = open_snapshot(spark, data_dir).land_flight_files()
     return inspection.audit_headers(landing, landing.all_files())
 
 
 def folder_date_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight files whose first records carry dates other than their folder's."""
-    landing = Snapshot(spark, data_dir).land_flight_files()
+    landing = open_snapshot(spark, data_dir).land_flight_files()
     return inspection.date_drift(landing, landing.all_files())
 
 
 def preview_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records and the record count of every delivered flight file."""
-    landing = Snapshot(spark, data_dir).land_flight_files()
+    landing = open_snapshot(spark, data_dir).land_flight_files()
     return inspection.preview(landing, landing.all_files())
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed value in the delivered flight files, read back from the quarantine table."""
-    landing = Snapshot(spark, data_dir).land_flight_files()
+    landing = open_snapshot(spark, data_dir).land_flight_files()
     return inspection.quarantine_records(Warehouse.scratch(spark), landing, landing.all_files())
 
 
 def redelivered_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the delivered files that count as loaded still hold what was staged from them."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     landing = snapshot.land_flight_files()
     return compare_with_staging(landing, landing.all_files(), snapshot.flights, snapshot.ledger)

@@ -77,7 +77,9 @@ def run_staging(
     except GateFailed as failure:
         log.error("%s", failure)
         return replace(run, status="gate_failed")
-    return replace(run, missing_origins=verdict.missing_origins, missing_dests=verdict.missing_dests)
+    return replace(
+        run, missing_origins=verdict.missing_origins, missing_dests=verdict.missing_dests
+    )
 
 
 def _rehearse_gate(load: Load, days: Sequence[date], prefix: str) -> dict[date, Row]:
@@ -94,7 +96,9 @@ def _rehearse_gate(load: Load, days: Sequence[date], prefix: str) -> dict[date,
 
 
 def _backfill_step(day: date, folder: LoadReport, checked: Row) -> BackfillStep:
-    step = BackfillStep(day, "done", folder.files["loaded"], folder.files["skipped"], folder.rows_loaded)
+    step = BackfillStep(
+        day, "done", folder.files["loaded"], folder.files["skipped"], folder.rows_loaded
+    )
     if failure := folder.first_failure:
         log.error("%s: %s", failure.source_file, failure.verdict.message)
         return replace(step, status="load_failed", failed_file=failure.source_file)

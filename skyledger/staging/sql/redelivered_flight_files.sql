@@ -10,7 +10,7 @@ stored AS (
 added AS (FROM delivered EXCEPT ALL FROM stored),
 dropped AS (FROM stored EXCEPT ALL FROM delivered)
 SELECT
-    source_file,
+    f.source_file,
     fault,
     (SELECT count(*) FROM stored WHERE source_file = f.source_file) AS staged_rows,
     (SELECT count(*) FROM added WHERE source_file = f.source_file) AS only_in_file,

@@ -27,7 +27,8 @@ LATEST_REPORTS = TableSpec(
 STANDING_CANCELLATIONS = TableSpec(
     "dds",
     "standing_cancellations",
-    f"flight_raw_id bigint, {_IDENTITY}, dest_code string, cancellation_code string, reports bigint",
+    f"flight_raw_id bigint, {_IDENTITY}, dest_code string, cancellation_code string, "
+    "reports bigint",
     dated_by="flight_dt",
 )
 CANCELLATION_PERIODS = TableSpec(
@@ -42,8 +43,8 @@ CANCELLATION_PERIODS = TableSpec(
 def maintain_standing_cancellations(warehouse: Warehouse, flights: DataFrame) -> DataStreamWriter:
     """Keep the flights whose highest-numbered report says cancelled.
 
-    Reports come in any order, so every flight's latest is remembered, cancelled or not. The standing
-    cancellations of the touched periods are derived from those, which adds, replaces and removes rows.
+    Reports come in any order, so every flight's latest is remembered, cancelled or not. The
+    touched periods are then derived from those again, which adds, replaces and removes rows.
     """
     latest_reports = warehouse.table(LATEST_REPORTS)
     standing = warehouse.table(STANDING_CANCELLATIONS)

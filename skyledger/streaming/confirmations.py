@@ -80,7 +80,10 @@ def judge_loads(moments: DataFrame) -> DataFrame:
         .groupBy("source_file", "loaded_at", "staged_rows")
         .agg(*named(confirmations="sum(n)", first="min(first)"))
         .selectExpr(
-            "* EXCEPT (first)", "first.id AS ledger_id", "first.rows_loaded", f"{verdict} AS verdict"
+            "* EXCEPT (first)",
+            "first.id AS ledger_id",
+            "first.rows_loaded",
+            f"{verdict} AS verdict",
         )
     )
 
@@ -99,10 +102,12 @@ def confirm_loads(warehouse: Warehouse, flights: DataFrame, ledger: DataFrame) -
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        touched = accumulate(moments, batch.groupBy(*moment).agg(*named(**_FOLDS)), batch_id, _FOLDS)
+        totals = batch.groupBy(*moment).agg(*named(**_FOLDS))
+        touched = accumulate(moments, totals, batch_id, _FOLDS)
         # A success just after the start of a period can confirm a load from the period before.
         affected = touched | {moments.neighbour(period, -1) for period in touched}
         nearby = moments.read(affected | {moments.neighbour(period, 1) for period in touched})
-        verdicts.rewrite(judge_loads(nearby).where(is_one_of(verdicts.period(), affected)), affected)
+        judged = judge_loads(nearby).where(is_one_of(verdicts.period(), affected))
+        verdicts.rewrite(judged, affected)
 
     return for_each_batch(warehouse, LOAD_VERDICTS.name, events, write)

@@ -26,7 +26,7 @@ LIVE_DELAYS = TableSpec(
 def maintain_delay_mart(
     warehouse: Warehouse, airports: DataFrame, zones: DataFrame, flights: DataFrame
 ) -> DataStreamWriter:
-    """Add each batch of flights to its groups of the mart, rewriting only the periods they are in."""
+    """Add each batch of flights to its groups of the mart, rewriting only the touched periods."""
     table = warehouse.table(LIVE_DELAYS)
     folds = {total: f"sum({total})" for total in DELAY_TOTALS}
 

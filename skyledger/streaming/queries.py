@@ -7,22 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.scratch import scratch_folder
+from skyledger.snapshot import Snapshot, open_snapshot
 from skyledger.sources.archive import restore_files
 from skyledger.sources.landing import LandingZone
-from skyledger.sources.snapshot import Snapshot
 from skyledger.streaming import cancellations, confirmations, days, delays, duties, files
 from skyledger.streaming.replay import WAVES, drain, replay
 from skyledger.warehouse.layout import Warehouse
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Snapshot]:
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return Warehouse.scratch(spark, sized_for=snapshot.flights), snapshot
 
 
 def stream_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate and staged content of every flight file, after all have arrived in waves."""
-    lines = Snapshot(spark, data_dir).delivered_lines
+    lines = open_snapshot(spark, data_dir).delivered_lines
     warehouse = Warehouse.scratch(spark)
     landing = LandingZone(spark, scratch_folder(spark, "landing").location)
     wave_of_file = f"crc32(binary(source_file)) * {WAVES} div {2**32}"

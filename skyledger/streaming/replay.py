@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack, closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.functions.expressions import named
 from skyledger.operators.scratch import scratch_folder
 
 WAVES = 3
@@ -20,8 +22,8 @@ class Feed:
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._folder = scratch_folder(self._spark, "feed")
         first, last = rows.selectExpr(f"min({ARRIVAL_ORDER})", f"max({ARRIVAL_ORDER})").first()
-        wave = f"width_bucket({ARRIVAL_ORDER}, {first or 0}, {(last or 0) + 1}, {waves}) - 1 AS wave"
-        rows.selectExpr("*", wave).write.partitionBy("wave").parquet(self._folder / "held")
+        wave = f"width_bucket({ARRIVAL_ORDER}, {first or 0}, {(last or 0) + 1}, {waves}) - 1"
+        rows.select("*", *named(wave=wave)).write.partitionBy("wave").parquet(self._folder / "held")
         self._folder.make("arrived")
 
     def stream(self) -> DataFrame:
@@ -31,9 +33,13 @@ class Feed:
 
     def release(self, wave: int) -> None:
         """Let a wave arrive, all at once."""
-        if self._folder.entries(f"held/wave={wave}"):
+        if self._folder.has(f"held/wave={wave}"):
             self._folder.rename(f"held/wave={wave}", f"arrived/{wave}")
 
+    def close(self) -> None:
+        """Remove this feed's copy of the rows."""
+        self._folder.discard()
+
 
 def drain(writer: DataStreamWriter) -> None:
     """Start a stream from its saved progress, process all that has arrived, and stop."""
@@ -42,8 +48,9 @@ def drain(writer: DataStreamWriter) -> None:
 
 def replay(job: Callable[..., DataStreamWriter], *tables: DataFrame, waves: int = WAVES) -> None:
     """Run ``job(*streams)`` over whole tables, stopping and restarting it between the waves."""
-    feeds = [Feed(table, waves) for table in tables]
-    for wave in range(waves):
-        for feed in feeds:
-            feed.release(wave)
-        drain(job(*(feed.stream() for feed in feeds)))
+    with ExitStack() as open_feeds:
+        feeds = [open_feeds.enter_context(closing(Feed(table, waves))) for table in tables]
+        for wave in range(waves):
+            for feed in feeds:
+                feed.release(wave)
+            drain(job(*(feed.stream() for feed in feeds)))

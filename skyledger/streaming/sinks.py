@@ -33,7 +33,7 @@ def for_each_batch(
 
 
 def has_batch(stored: DataFrame, batch_id: int) -> bool:
-    """Whether a batch is in these rows already. A rewrite is all or nothing, so one row proves it."""
+    """Whether a batch is in these rows already. Rewrites are whole, so one row proves it."""
     return not stored.where(f"batch_id >= {batch_id}").isEmpty()
 
 

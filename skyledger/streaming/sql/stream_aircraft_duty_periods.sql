@@ -2,7 +2,8 @@
 WITH gaps AS (
     SELECT
         *,
-        epoch_ms(departure) - lag(epoch_ms(departure)) OVER (PARTITION BY tail_num ORDER BY departure)
+        epoch_ms(departure)
+            - lag(epoch_ms(departure)) OVER (PARTITION BY tail_num ORDER BY departure)
             > 6 * 3600000 AS follows_rest
     FROM timed_flights
     WHERE NOT cancelled AND tail_num IS NOT NULL AND departure IS NOT NULL

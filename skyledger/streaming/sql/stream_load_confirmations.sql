@@ -1,5 +1,7 @@
 -- uses: flight_successes
-WITH loads AS (SELECT source_file, loaded_at, count(*) AS staged_rows FROM flights_raw GROUP BY ALL),
+WITH loads AS (
+    SELECT source_file, loaded_at, count(*) AS staged_rows FROM flights_raw GROUP BY ALL
+),
 matched AS (
     SELECT
         loads.*,

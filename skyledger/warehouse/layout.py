@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from datetime import UTC, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,6 +82,10 @@ def stamped(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
     return rows.selectExpr("*", f"{literal(as_of or now())} AS processed_dttm")
 
 
+def _stored_grain(root: Folder) -> Grain | None:
+    return next((grain for grain in get_args(Grain) if root.has(f"{_GRAIN_MARKER}{grain}")), None)
+
+
 class Warehouse:
     """The tables under one root folder. They take one writing job at a time.
 
@@ -96,7 +101,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self.name = name
-        self.grain = self._settle_grain(grain)
+        self.grain = _stored_grain(self.root) or grain
+        self.root.touch(f"{_GRAIN_MARKER}{self.grain}")
         self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
@@ -109,21 +115,19 @@ class Warehouse:
         root = scratch_folder(spark, "warehouse")
         return cls(spark, root.location, root.name, grain)
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether a folder is the root of a warehouse."""
+        return _stored_grain(Folder(spark, root)) is not None
+
     def reopened(self) -> Warehouse:
         """The same warehouse as a new application would find it, knowing only what is stored."""
         return Warehouse(self.spark, self.root.location, self.name)
 
-    def _settle_grain(self, wanted: Grain) -> Grain:
-        for entry in self.root.entries():
-            if entry.name.startswith(_GRAIN_MARKER):
-                return entry.name.removeprefix(_GRAIN_MARKER)
-        self.root.touch(f"{_GRAIN_MARKER}{wanted}")
-        return wanted
-
     def schema(self, layer: str) -> str:
         """The catalog name of a layer's schema, which is created if absent."""
-        schema = f"{self.name}_{layer}"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(self.root / layer)}")
+        schema, location = f"{self.name}_{layer}", literal(self.root / layer)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
         return schema
 
     def table(self, spec: TableSpec) -> Table | DatedTable:

@@ -46,7 +46,10 @@ def latest_successes(ledger: DataFrame, flow: str = FLIGHT_FLOW) -> DataFrame:
         .groupBy("source_file")
         .agg(*named(success_rows="count(*)", newest=newest))
         .selectExpr(
-            "source_file", "success_rows", "newest.*", "newest.error_message IS NOT NULL AS has_message"
+            "source_file",
+            "success_rows",
+            "newest.*",
+            "newest.error_message IS NOT NULL AS has_message",
         )
     )
 

@@ -262,8 +262,7 @@ class DatedTable(Table):
     def _finish_rewrites(self) -> None:
         for entry in self.folder.entries(_SIDE_FOLDERS):
             side = Folder(self.spark, self.folder / f"{_SIDE_FOLDERS}/{entry.name}")
-            markers = {marker.name for marker in side.entries()}
-            if _READY in markers and _DONE not in markers:
+            if side.has(_READY) and not side.has(_DONE):
                 self._apply(side)
                 side.touch(_DONE)
 

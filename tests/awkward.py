@@ -52,7 +52,12 @@ AIRPORTS = [
     (None, None, None, None),
 ]
 CODES = ["HUB"] * 8 + ["AAA", "AAA", "BBB", "CCC", "DDD", "EEE", "FFF", "NA", "hub", "", None]
-DAYS = [date(2023, 11, 4), date(2023, 11, 5), date(2024, 2, 29), *(date(2024, 3, d) for d in (9, 10, 11))]
+DAYS = [
+    date(2023, 11, 4),
+    date(2023, 11, 5),
+    date(2024, 2, 29),
+    *(date(2024, 3, d) for d in (9, 10, 11)),
+]
 ODD_CLOCKS = ["2400", "130", "0130", "0230", "5", "", "12345", "1275", "2401", "9:30", "٠٩٣٠", None]
 DELAYS = [0, 0, 0, 5, 29.99, 30, 45, 61, 150, 200, 1500, -3, -40, 0.01, None]
 
@@ -65,7 +70,9 @@ def _flights(rng: random.Random) -> list[dict]:
     flights = []
     for number in rng.sample(range(1, 2_000_000), 2500):
         day = rng.choice(DAYS)
-        wait = timedelta(days=rng.choice([731] * 8 + [700, 740, 800]), minutes=rng.choice([0, 2, 1438]))
+        wait = timedelta(
+            days=rng.choice([731] * 8 + [700, 740, 800]), minutes=rng.choice([0, 2, 1438])
+        )
         loaded_at = datetime(day.year, day.month, day.day, tzinfo=UTC) + wait
         row = flight(
             flight_dt=day if rng.random() < 0.99 else None,
@@ -87,13 +94,18 @@ def _flights(rng: random.Random) -> list[dict]:
         )
         if flights and rng.random() < 0.25:
             row = rng.choice([flights[0], rng.choice(flights)]) | {"tail_num": row["tail_num"]}
-        path = rng.choice([f"flights/{loaded_at.date()}/{name}.csv.gz" for name in "aab"] + ["x.csv"])
+        path = rng.choice(
+            [f"flights/{loaded_at.date()}/{name}.csv.gz" for name in "aab"] + ["x.csv"]
+        )
         flights.append(row | {"flight_raw_id": number, "loaded_at": loaded_at, "source_file": path})
     return flights
 
 
 def _ledger(rng: random.Random, flights: list[dict]) -> list[dict]:
-    rows = [attempt(1, "flights/2026-04-01/b.csv.gz"), attempt(2, "flights/2026-04-02/a.csv.gz", "error")]
+    rows = [
+        attempt(1, "flights/2026-04-01/b.csv.gz"),
+        attempt(2, "flights/2026-04-02/a.csv.gz", "error"),
+    ]
     for number in range(3, 150):
         load = rng.choice(flights)
         staged = sum(other["source_file"] == load["source_file"] for other in flights)
@@ -121,14 +133,20 @@ def _delivered_files() -> dict[str, list[str]]:
     return {
         "flights/2026-04-01/a.csv.gz": ["\ufeff" + header, "", *flight_lines(*sound(1, 7))[1:], ""],
         "flights/2026-04-01/b.csv.gz": csv_lines(shuffled, sound(1, 2, remarks='a,"b"\n\nc\\')),
-        "flights/2026-04-02/a.csv.gz": flight_lines(*sound(3, 3, cancelled="1.00", distance=" 1e2 ")),
+        "flights/2026-04-02/a.csv.gz": flight_lines(
+            *sound(3, 3, cancelled="1.00", distance=" 1e2 ")
+        ),
         "flights/2026-04-02/_late/.b [1]%20+é.csv.gz": flight_lines(*sound(3, 1, distance="1.005")),
-        "flights/2026-04-03/a {x}*.csv.gz": flight_lines(*sound(5, 2, tail_number='N"1', taxiin=".5")),
+        "flights/2026-04-03/a {x}*.csv.gz": flight_lines(
+            *sound(5, 2, tail_number='N"1', taxiin=".5")
+        ),
         "flights/2026-04-03/b.csv.gz": [header, line, line + ","],
         "flights/2026-04-03/c.csv.gz": flight_lines(record(flightdate="2026-04-03")),
         "flights/2026-04-04/a.csv.gz": [header, "2024-04-07,C1,N1,5", *[line] * 2],
         "flights/2026-04-05/a.csv.gz": flight_lines(record(flightdate="2024-02-30", distance="1d")),
-        "flights/2026-04-05/b.csv.gz": flight_lines(record(distance="1e10"), record(cancelled="true")),
+        "flights/2026-04-05/b.csv.gz": flight_lines(
+            record(distance="1e10"), record(cancelled="true")
+        ),
         "flights/2026-04-05/c.csv.gz": [header],
         "flights/2026-04-05/d.csv.gz": [""],
         "flights/2026-04-05/e.csv.gz": ["Origin,origin ,,x", "AAA,BBB"],
@@ -160,7 +178,9 @@ def write_awkward_snapshot(folder: Path, seed: int = 1) -> str:
     rng = random.Random(seed)
     flights = _flights(rng)
     delivered = [
-        line for path, lines in _delivered_files().items() for line in _numbered(lines, source_file=path)
+        line
+        for path, lines in _delivered_files().items()
+        for line in _numbered(lines, source_file=path)
     ]
     rng.shuffle(delivered)
     airports = [

@@ -37,7 +37,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     got, wanted = Counter(_tuples(actual, exact)), Counter(_tuples(expected, exact))
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not (surplus or missing), (
-        f"{len(surplus)} surplus, such as {surplus[:2]}; {len(missing)} missing, such as {missing[:2]}"
+        f"{len(surplus)} surplus, such as {surplus[:2]}; "
+        f"{len(missing)} missing, such as {missing[:2]}"
     )
     order = [(name, "ascending") for name in exact]
     for name in doubles:

@@ -52,14 +52,17 @@ def test_broken_quotes_swallow_no_other_rows():
 
 
 def test_fields_are_split_as_they_were_written(spark):
-    rows = [["", ""], ['"'], ['a,"b"', "", "c\n\\"], ["x" * 200_000 + '"' * 20_000, ","], [" ", "é"]]
+    rows = [
+        ["", ""], ['"'], ['a,"b"', "", "c\n\\"], ["x" * 200_000 + '"' * 20_000, ","], [" ", "é"]
+    ]
     lines = local_frame(spark, [{"line": csv_line(row)} for row in rows], "line string")
     assert [row[0] for row in lines.selectExpr(landing.csv_fields("line")).collect()] == rows
 
 
 def test_only_flight_files_are_listed(spark, sender):
     flight_files = ["in/2026-03-01/B.csv.gz", "in/2026-03-01/a/deep/_c.csv.gz"]
-    for path in [*flight_files, "in/2026-03-01/d.csv", "in/2026-03-02/e.txt", "in/20260303/f.csv.gz"]:
+    others = ["in/2026-03-01/d.csv", "in/2026-03-02/e.txt", "in/20260303/f.csv.gz"]
+    for path in flight_files + others:
         sender.send(path, ["x"])
     zone = LandingZone(spark, str(sender.root), prefix="/in/")
     assert [file.source_file for file in zone.files("2026-03-01")] == flight_files
@@ -108,4 +111,6 @@ def test_no_file_is_restored_outside_the_root(spark, tmp_path):
 
 def test_the_zone_file_binds_by_position(spark, sender):
     path = sender.send("zones.csv", ["timezone,iata_code", "AAA,UTC", "NA,N/A", " b ,nowhere"])
-    assert set(bag(read_zone_file(spark, path))) == {("AAA", "UTC"), (None, None), (" b ", "nowhere")}
+    assert set(bag(read_zone_file(spark, path))) == {
+        ("AAA", "UTC"), (None, None), (" b ", "nowhere")
+    }

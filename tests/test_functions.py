@@ -26,7 +26,9 @@ def evaluate(request, spark):
     return run
 
 
-NOT_NUMBERS = dict.fromkeys([None, "", " ", "NA", "NaN", "Infinity", "true", "1d", "1_0", "1\n", "١", "."])
+NOT_NUMBERS = dict.fromkeys(
+    [None, "", " ", "NA", "NaN", "Infinity", "true", "1d", "1_0", "1\n", "١", "."]
+)
 
 
 def test_decimals_round_half_away_from_zero_and_must_fit(evaluate):
@@ -66,7 +68,8 @@ def test_dates_are_real_and_stand_alone(evaluate):
 def test_text_keeps_what_only_the_zone_file_calls_missing(evaluate):
     values = ["", " ", "NA", "na", "#N/A N/A"]
     assert list(evaluate(cleaning.text("x"), values).values()) == [None, *values[1:]]
-    assert list(evaluate(cleaning.unless_missing("x"), values).values()) == [None, " ", None, "na", None]
+    cleaned = evaluate(cleaning.unless_missing("x"), values)
+    assert list(cleaned.values()) == [None, " ", None, "na", None]
 
 
 def test_clocks_are_padded_or_cut_to_four_digits(evaluate):

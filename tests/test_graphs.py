@@ -19,7 +19,9 @@ def edge_frame(spark, edges):
 
 def solved_page_rank(edges):
     """The fixed point, from solving its linear equations directly."""
-    index = {node: n for n, node in enumerate(sorted({node for edge in edges for node in edge[:2]}))}
+    index = {
+        node: n for n, node in enumerate(sorted({node for edge in edges for node in edge[:2]}))
+    }
     size = len(index)
     flow = np.zeros((size, size))
     for src, dst, weight in edges:

@@ -8,13 +8,14 @@ from datetime import date
 import pytest
 
 from skyledger import cli
+from skyledger.catalog import QUERIES
 from skyledger.errors import JobFailed
 from skyledger.jobs import detail, marts
 from skyledger.jobs.catch_up import catch_up
 from skyledger.jobs.refresh import Delivery, refresh
 from skyledger.jobs.serving import Database
 from skyledger.plans.facts import FactInputs
-from skyledger.staging.flights import load_flights
+from skyledger.staging.flights import load_flights, prepare_load
 from skyledger.warehouse import layout
 from tests.builders import airport_frame, flight, record, staged_frame, zone_frame
 from tests.comparison import bag
@@ -66,8 +67,12 @@ def test_catching_up_takes_late_rows_and_survives_a_crash(spark, warehouse, send
 
 
 def test_absorbing_the_same_flights_again_changes_no_value(spark, warehouse):
-    flights = [flight(dep_delay_min=10), flight(flight_dt=None), flight(dep_delay_min=5, tail_num="new")]
-    fact = detail.PERFORMED.model(staged_frame(spark, flights), airport_frame(spark), zone_frame(spark))
+    flights = [
+        flight(dep_delay_min=10), flight(flight_dt=None), flight(dep_delay_min=5, tail_num="new")
+    ]
+    fact = detail.PERFORMED.model(
+        staged_frame(spark, flights), airport_frame(spark), zone_frame(spark)
+    )
     marts.rebuild_mart(warehouse, marts.DELAYS, fact.where("tail_num <> 'new'"))
     for _ in range(2):
         marts.absorb(warehouse, marts.DELAYS, fact.where("tail_num = 'new'"), fact)
@@ -115,13 +120,28 @@ def test_the_commands_run_each_layer_and_report_failure_in_their_status(warehous
 
 @pytest.mark.parametrize(
     "arguments",
-    ["load-flights 2026-03-01 --landing in --dry-run --warehouse w", "check 2026-3-1 --warehouse w"],
+    [
+        "load-flights 2026-03-01 --landing in --dry-run --warehouse w",
+        "check 2026-3-1 --warehouse w",
+    ],
 )
 def test_wrong_arguments_are_refused_before_any_work(arguments):
     with pytest.raises(SystemExit, match="2"):
         cli.main(arguments.split())
 
 
+def test_queries_read_the_committed_rows_of_a_running_warehouse(spark, warehouse, sender):
+    sender.flights("2026-03-01/a", record(), record())
+    sender.flights("2026-03-02/a", record())
+    load_flights(sender.landing, "2026-03-01", into=warehouse)
+    with prepare_load(warehouse, sender.landing, sender.landing.files("2026-03-02")) as unfinished:
+        unfinished.write_rows()
+    (file,) = QUERIES["reconcile_ledger"](spark, warehouse.root.location).collect()
+    assert (file.staged_rows, file.verdict) == (2, "ok")
+    with pytest.raises(ValueError, match="landing zone"):
+        QUERIES["preview_flight_files"](spark, warehouse.root.location)
+
+
 def test_a_query_can_be_written_from_the_command_line(spark, data_root, tmp_path):
     snapshot, output = str(data_root / "sf0.001"), str(tmp_path / "routes")
     assert cli.main(["query", "top_routes", "--snapshot", snapshot, "--output", output]) == 0

@@ -13,20 +13,23 @@ from skyledger.learning.queries import SCORE_FROM
 from skyledger.learning.training import MODEL_QUALITY
 from skyledger.plans.versions import current_versions
 from skyledger.schemas import CAUSES
-from skyledger.sources.snapshot import Snapshot
+from skyledger.snapshot import open_snapshot
 from tests.builders import flight, staged_frame
 
 
 @pytest.fixture
 def flights(spark, data_root):
-    return Snapshot(spark, str(data_root / "sf0.1")).flights
+    return open_snapshot(spark, str(data_root / "sf0.1")).flights
 
 
 def test_delay_chances_beat_the_constant_prediction(warehouse, flights):
     scores = risks.departure_delay_chances(warehouse, flights, SCORE_FROM).toPandas()
     known = flights.where("NOT cancelled AND dep_delay_min IS NOT NULL")
-    (share,) = known.where(known.flight_dt < SCORE_FROM).selectExpr("avg(int(dep_delay_min > 0))").first()
-    error, baseline = (((guess - scores.is_delayed) ** 2).mean() for guess in (scores.probability, share))
+    training = known.where(known.flight_dt < SCORE_FROM)
+    (share,) = training.selectExpr("avg(int(dep_delay_min > 0))").first()
+    error, baseline = (
+        ((guess - scores.is_delayed) ** 2).mean() for guess in (scores.probability, share)
+    )
     assert len(scores) == known.where(known.flight_dt >= SCORE_FROM).count()
     assert scores.probability.between(0, 1).all()
     assert error <= 0.95 * baseline
@@ -92,7 +95,10 @@ def test_fits_are_least_squares_and_null_only_when_not_unique(spark):
         for carrier, triples in data.items()
         for delay, taxi, late in triples
     ]
-    fits = {row[0]: row[1:] for row in regression.arrival_delay_fits(staged_frame(spark, rows)).collect()}
+    fits = {
+        row[0]: row[1:]
+        for row in regression.arrival_delay_fits(staged_frame(spark, rows)).collect()
+    }
     assert fits.pop("collinear") == fits.pop("constant") == (40, None, None, None, None)
     assert set(fits) == {"plain", "nearly"}
     for carrier, fit in fits.items():
@@ -103,7 +109,7 @@ def test_fits_are_least_squares_and_null_only_when_not_unique(spark):
 
 @pytest.mark.parametrize("snapshot", ["sf0.01", "sf0.1"])
 def test_peer_groups_are_compact(spark, data_root, snapshot):
-    origins = peers.peer_groups(Snapshot(spark, str(data_root / snapshot)).flights).toPandas()
+    origins = peers.peer_groups(open_snapshot(spark, str(data_root / snapshot)).flights).toPandas()
     traits = origins.filter(like="_share").assign(size=np.log(origins.flights))
     points = (traits - traits.mean()) / traits.std(ddof=0)
     means = points.groupby(origins.cluster_id).mean()
@@ -121,7 +127,7 @@ def test_identical_airports_share_one_peer_group(spark):
 
 @pytest.mark.parametrize("snapshot", ["sf0.01", "sf0.1"])
 def test_the_volume_forecast_beats_the_daily_mean(spark, warehouse, data_root, snapshot):
-    flights = Snapshot(spark, str(data_root / snapshot)).flights
+    flights = open_snapshot(spark, str(data_root / snapshot)).flights
     forecasts = volumes.forecast_volumes(warehouse, flights).toPandas()
     rows = flights.select("origin_code", "flight_dt").dropna().toPandas()
     history = rows[rows.flight_dt < forecasts.flight_dt.min()]
@@ -137,7 +143,11 @@ def test_the_volume_forecast_beats_the_daily_mean(spark, warehouse, data_root, s
 def test_the_forecast_repeats_the_weekly_pattern_of_the_history_alone(spark, warehouse):
     monday, week = date(2024, 1, 1), [3, 1, 1, 1, 1, 0, 2]
     counts = week * 4 + [9] * 14
-    rows = [flight(flight_dt=monday + timedelta(n)) for n, count in enumerate(counts) for _ in range(count)]
+    rows = [
+        flight(flight_dt=monday + timedelta(n))
+        for n, count in enumerate(counts)
+        for _ in range(count)
+    ]
     rows += [flight(flight_dt=monday + timedelta(n), origin_code="daily") for n in range(28)]
     rows.append(flight(flight_dt=monday + timedelta(40), origin_code="new"))
     forecasts = sorted(volumes.forecast_volumes(warehouse, staged_frame(spark, rows)).collect())

@@ -19,7 +19,11 @@ def events(spark):
     """Numbered rows, half of which belong to one key."""
     rng = random.Random(3)
     rows = [
-        {"key": rng.choice(["hot"] * 4 + ["a", "b", "", f"lone{n}"]), "n": n, "x": rng.randint(-5, 9)}
+        {
+            "key": rng.choice(["hot"] * 4 + ["a", "b", "", f"lone{n}"]),
+            "n": n,
+            "x": rng.randint(-5, 9),
+        }
         for n in rng.sample(range(-300, 400), 600)
     ]
     return local_frame(spark, rows, "key string, n bigint, x bigint")
@@ -75,8 +79,12 @@ def keyed(spark):
 
 def test_key_tests_count_null_rows_but_repeated_keys(keyed):
     report = keys.key_tests(keyed, {"has_n": "n", "has_s": "s"})
-    assert set(bag(report)) == {("has_n", 7, 2, False), ("has_s", 7, 1, False), ("unique_key", 7, 2, False)}
-    assert bag(keys.with_key_verdict(keyed, ["n", "s"]).where("key_is_sound")) == {(2, "a", True): 1}
+    assert set(bag(report)) == {
+        ("has_n", 7, 2, False), ("has_s", 7, 1, False), ("unique_key", 7, 2, False)
+    }
+    assert bag(keys.with_key_verdict(keyed, ["n", "s"]).where("key_is_sound")) == {
+        (2, "a", True): 1
+    }
 
 
 def test_null_keys_match_only_on_request(keyed):

@@ -10,7 +10,7 @@ import pytest
 from skyledger.catalog import QUERIES
 from skyledger.plans.facts import performed_fact
 from skyledger.plans.marts import delay_mart
-from skyledger.sources.snapshot import Snapshot
+from skyledger.snapshot import open_snapshot
 from skyledger.specifications import sql_for
 from skyledger.staging import gate
 from skyledger.warehouse import staged
@@ -20,7 +20,7 @@ from tests.comparison import assert_same_rows, run_sql
 
 @pytest.fixture
 def snapshot(spark, data_root):
-    return Snapshot(spark, str(data_root / "sf0.01"))
+    return open_snapshot(spark, str(data_root / "sf0.01"))
 
 
 def plan_of(rows) -> str:
@@ -77,6 +77,8 @@ def test_no_pairing_of_rows_and_no_python(spark, snapshot, name):
 
 
 @pytest.mark.parametrize("name", ["flights_performed", "staging_gate", "taxi_queue_congestion"])
-def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, snapshot, without_broadcasts, name):
+def test_results_are_the_same_when_nothing_fits_a_broadcast(
+    spark, snapshot, without_broadcasts, name
+):
     expected = run_sql(sql_for(QUERIES[name]), snapshot.folder)
     assert_same_rows(QUERIES[name](spark, snapshot.folder).toArrow(), expected)

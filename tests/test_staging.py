@@ -37,7 +37,9 @@ def visible(warehouse, *columns):
 
 
 def logged(warehouse, *columns):
-    return [tuple(row) for row in warehouse.read(layout.LEDGER).orderBy("id").select(*columns).collect()]
+    return [
+        tuple(row) for row in warehouse.read(layout.LEDGER).orderBy("id").select(*columns).collect()
+    ]
 
 
 def test_a_folder_stops_at_its_first_bad_file_and_goes_on_once_that_is_fixed(warehouse, sender):
@@ -56,7 +58,9 @@ def test_a_folder_stops_at_its_first_bad_file_and_goes_on_once_that_is_fixed(war
     sender.flights(f"{DAY}/b", record(dest="b1"))
     assert load_flights(sender.landing, DAY, into=warehouse).files == {"skipped": 1, "loaded": 2}
     assert load_flights(sender.landing, DAY, into=warehouse).files == {"skipped": 3}
-    assert visible(warehouse, "flight_raw_id", "dest_code") == [(1, "a1"), (2, "a2"), (3, "b1"), (4, "c1")]
+    assert visible(warehouse, "flight_raw_id", "dest_code") == [
+        (1, "a1"), (2, "a2"), (3, "b1"), (4, "c1")
+    ]
     assert logged(warehouse, "id") == [(1,), (2,), (3,), (4,)]
 
 
@@ -113,7 +117,9 @@ def test_airports_load_once_and_later_editions_are_merged(spark, warehouse, send
         (csv_lines(AIRPORT_HEADERS, [{"id": 1}, {"latitude_deg": "1e4"}]), "1 airport records"),
     ],
 )
-def test_a_bad_airport_file_stores_nothing_and_ends_the_run(spark, warehouse, sender, tmp_path, lines, message):
+def test_a_bad_airport_file_stores_nothing_and_ends_the_run(
+    spark, warehouse, sender, tmp_path, lines, message
+):
     path = sender.send("airports.csv", lines)
     with pytest.raises(AirportFileRejected, match=message):
         load_airports(spark, path, into=warehouse)
@@ -142,7 +148,9 @@ def test_a_bad_airport_file_stores_nothing_and_ends_the_run(spark, warehouse, se
 def test_each_check_fails_on_its_own_fault(spark, codes, flights, attempts, verdict):
     rows = [attempt(n, STAGED_FILE, **values) for n, values in enumerate(attempts)]
     (folder,) = gate_report(
-        staged_frame(spark, flights), airport_frame(spark, *codes), local_frame(spark, rows, schemas.LEDGER)
+        staged_frame(spark, flights),
+        airport_frame(spark, *codes),
+        local_frame(spark, rows, schemas.LEDGER),
     ).collect()
     assert folder.verdict == verdict
 
@@ -158,7 +166,9 @@ def test_the_gate_raises_on_faults_but_only_warns_of_unknown_codes(warehouse, se
 
 
 def test_a_backfill_continues_the_ids_and_stops_at_a_failed_gate(spark, warehouse, sender):
-    unlogged = flight(flight_raw_id=70, source_file=f"flights/{NEXT_DAY}/old.csv.gz", dest_code="old")
+    unlogged = flight(
+        flight_raw_id=70, source_file=f"flights/{NEXT_DAY}/old.csv.gz", dest_code="old"
+    )
     staged.adopt_flights(warehouse, staged_frame(spark, [unlogged]))
     warehouse.table(layout.AIRPORTS).replace(airport_frame(spark, "AAA"))
     days = [DAY, NEXT_DAY, "2026-03-03"]
@@ -168,7 +178,9 @@ def test_a_backfill_continues_the_ids_and_stops_at_a_failed_gate(spark, warehous
         steps = backfill(warehouse, sender.landing, days[::-1])
         assert [step.status for step in steps] == ["done", "gate_failed", "not_run"]
         assert [step.files_loaded for step in steps] == files_loaded
-        assert visible(warehouse, "flight_raw_id", "dest_code") == [(70, "old"), (71, DAY), (72, NEXT_DAY)]
+        assert visible(warehouse, "flight_raw_id", "dest_code") == [
+            (70, "old"), (71, DAY), (72, NEXT_DAY)
+        ]
 
 
 def test_a_stored_success_blocks_even_a_lower_id(spark, warehouse):
@@ -177,5 +189,7 @@ def test_a_stored_success_blocks_even_a_lower_id(spark, warehouse):
         return dict(judged.select("id", "conflicts_with").collect())
 
     assert offer(attempt(5, "a"), attempt(6, "a"), attempt(7, None)) == {5: None, 6: 5, 7: None}
-    assert offer(attempt(1, "a"), attempt(2, "a", "error"), attempt(3, None)) == {1: 5, 2: None, 3: None}
+    assert offer(attempt(1, "a"), attempt(2, "a", "error"), attempt(3, None)) == {
+        1: 5, 2: None, 3: None
+    }
     assert logged(warehouse, "id") == [(2,), (3,), (5,), (7,)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.sources.snapshot import Snapshot
+from skyledger.snapshot import open_snapshot
 from skyledger.specifications import sql_for
 from skyledger.streaming import days, queries, replay
 from skyledger.warehouse import layout
@@ -64,7 +64,7 @@ def test_crashes_and_shuffled_arrivals_change_nothing(spark, snapshot, crashes,
 
 
 def test_late_rows_are_diverted_once_wherever_batches_are_cut(spark, snapshot, warehouse, crashes):
-    flights = Snapshot(spark, snapshot).flights
+    flights = open_snapshot(spark, snapshot).flights
     replay.replay(lambda stream: days.count_flight_days(warehouse, stream), flights, waves=4)
     expected = run_sql(sql_for(queries.stream_close_flight_days), snapshot)
     assert_same_rows(days.flight_days(warehouse).toArrow(), expected)

@@ -20,7 +20,9 @@ class Crash(Exception):
 
 
 def things(spark, *rows):
-    return local_frame(spark, [dict(zip(("day", "key", "version"), row)) for row in rows], SPEC.schema)
+    return local_frame(
+        spark, [dict(zip(("day", "key", "version"), row)) for row in rows], SPEC.schema
+    )
 
 
 @pytest.fixture
@@ -66,14 +68,18 @@ def test_a_rewrite_can_empty_periods(table):
 @pytest.mark.parametrize("write", ["replace", "upsert"])
 def test_a_write_that_fails_changes_nothing(spark, table, write):
     failing = spark.range(2).selectExpr(
-        "DATE '2024-03-05' AS day", "if(id = 1, raise_error('disk full'), 'a') AS key", "2 AS version"
+        "DATE '2024-03-05' AS day",
+        "if(id = 1, raise_error('disk full'), 'a') AS key",
+        "2 AS version",
     )
     with pytest.raises(Exception, match="disk full"):
         table.replace(failing) if write == "replace" else table.upsert(failing, KEY)
     assert set(bag(table.read())) == set(STORED)
 
 
-def test_an_upsert_that_dies_with_a_period_removed_is_finished_once(spark, warehouse, table, monkeypatch):
+def test_an_upsert_that_dies_with_a_period_removed_is_finished_once(
+    spark, warehouse, table, monkeypatch
+):
     def remove_and_die(self, _side):
         self.overwrite_partition(things(spark), TUESDAY)
         raise Crash
@@ -107,4 +113,6 @@ def test_monthly_periods_in_a_folder_with_an_odd_name(spark, tmp_path):
     assert set(bag(table.read())) == {(MONDAY, "a", 2), *STORED[1:]}
     march = date(2024, 3, 1)
     assert table.periods() == {march, None}
-    assert [table.neighbour(march, step) for step in (-1, 1)] == [date(2024, 2, 1), date(2024, 4, 1)]
+    assert [table.neighbour(march, step) for step in (-1, 1)] == [
+        date(2024, 2, 1), date(2024, 4, 1)
+    ]

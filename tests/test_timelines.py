@@ -37,7 +37,12 @@ def test_departure_instants(spark):
         ("2024-03-01", "1200", "BAD", 0, None),
     ]
     flights = [
-        flight(flight_dt=date.fromisoformat(day), scheduled_dep_tm=clock, origin_code=code, dep_delay_min=delay)
+        flight(
+            flight_dt=date.fromisoformat(day),
+            scheduled_dep_tm=clock,
+            origin_code=code,
+            dep_delay_min=delay,
+        )
         for day, clock, code, delay, _ in cases
     ]
     zones = zone_frame(spark, **ZONES, BAD="+02:00")
