@@ -8,12 +8,14 @@ stored AS (
     FROM flights_raw
 ),
 added AS (FROM delivered EXCEPT ALL FROM stored),
-dropped AS (FROM stored EXCEPT ALL FROM delivered)
-SELECT
-    f.source_file,
-    fault,
-    (SELECT count(*) FROM stored WHERE source_file = f.source_file) AS staged_rows,
-    (SELECT count(*) FROM added WHERE source_file = f.source_file) AS only_in_file,
-    (SELECT count(*) FROM dropped WHERE source_file = f.source_file) AS only_in_staging,
-    fault IS NOT NULL OR only_in_file + only_in_staging > 0 AS has_changed
-FROM dry_run_flight_files AS f SEMI JOIN flight_successes USING (source_file)
+dropped AS (FROM stored EXCEPT ALL FROM delivered),
+compared AS (
+    SELECT
+        f.source_file,
+        fault,
+        (SELECT count(*) FROM stored WHERE source_file = f.source_file) AS staged_rows,
+        (SELECT count(*) FROM added WHERE source_file = f.source_file) AS only_in_file,
+        (SELECT count(*) FROM dropped WHERE source_file = f.source_file) AS only_in_staging
+    FROM dry_run_flight_files AS f SEMI JOIN flight_successes USING (source_file)
+)
+SELECT *, fault IS NOT NULL OR only_in_file + only_in_staging > 0 AS has_changed FROM compared
