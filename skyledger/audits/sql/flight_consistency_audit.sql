@@ -5,7 +5,7 @@ WITH bad_clocks AS (
     WHERE ends_with(column_name, '_tm')
         AND lpad(value, 4, '0') NOT IN (SELECT hhmm FROM valid_clocks)
 ),
-judged AS (
+assessed AS (
     SELECT
         flight_raw_id,
         source_file,
@@ -29,5 +29,5 @@ judged AS (
     LEFT JOIN valid_clocks AS actual ON actual.hhmm = lpad(actual_dep_tm, 4, '0')
 )
 SELECT flight_raw_id, rule_name, source_file
-FROM judged UNPIVOT (is_broken FOR rule_name IN (COLUMNS(* EXCLUDE (flight_raw_id, source_file))))
+FROM assessed UNPIVOT (is_broken FOR rule_name IN (COLUMNS(* EXCLUDE (flight_raw_id, source_file))))
 WHERE is_broken

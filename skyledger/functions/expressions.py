@@ -8,6 +8,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The dollar sign is escaped because Spark would substitute a setting for ``${name}``.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def named(**expressions: str) -> list[Column]:
     """Turn ``name="SQL expression"`` pairs into columns for ``select`` or ``agg``."""
@@ -23,7 +26,7 @@ def literal(value: str | int | float | date | datetime | None) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     return f"{value!r}D" if isinstance(value, float) else str(value)
 
 

@@ -111,7 +111,7 @@ def rebuild_delay_mart(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
         warehouse.read(layout.AIRPORTS),
         detail.reload_zones(warehouse, delivery.zone_file),
     )
-    with cached(with_key_verdict(detail.PERFORMED.rows(inputs), detail.PERFORMED.key)) as judged:
-        warehouse.table(layout.REJECTED_PERFORMED).replace(judged.where("NOT key_is_sound"))
-        warehouse.table(layout.PERFORMED).replace(judged.where("key_is_sound"))
+    with cached(with_key_verdict(detail.PERFORMED.rows(inputs), detail.PERFORMED.key)) as assessed:
+        warehouse.table(layout.REJECTED_PERFORMED).replace(assessed.where("NOT key_is_sound"))
+        warehouse.table(layout.PERFORMED).replace(assessed.where("key_is_sound"))
     return marts.rebuild_mart(warehouse, marts.DELAYS, warehouse.read(layout.PERFORMED))

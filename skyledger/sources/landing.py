@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,7 @@ FLIGHT_FILE_SUFFIX = ".csv.gz"
 # of the load would hold everything up, so the records are then spread before they are parsed.
 LARGE_FILE_BYTES = 1024**2
 _RECORDS_PER_BLOCK = 10_000
+_VISIBLE_COPY = f"/visible_copy{FLIGHT_FILE_SUFFIX}"
 _FOLDER_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -69,6 +71,13 @@ def csv_fields(line: str) -> str:
     )
 
 
+def unreadable_file(error: Exception, files: Sequence[FlightFile]) -> FlightFile | None:
+    """The file that a failed scan could not read, such as a cut-off upload, if there is one."""
+    failed = re.search(r"FAILED_READ_FILE.*? reading file (\S+)\.\s", str(error))
+    path = unquote(failed[1]).removesuffix(_VISIBLE_COPY) if failed else ""
+    return next((file for file in files if path.endswith(f"/{file.source_file}")), None)
+
+
 def _without_scheme(location: str) -> str:
     return re.sub(r"\A[^:/]+:(?://[^/]*)?", "", location)
 
@@ -123,8 +132,8 @@ class LandingZone:
         if not file.source_file.rpartition("/")[2].startswith(("_", ".")):
             return self.root / file.source_file
         copies = scratch_folder(self.spark, "hidden_file")
-        copies.copy_in(self.root, file.source_file, f"copy{FLIGHT_FILE_SUFFIX}")
-        return copies / f"copy{FLIGHT_FILE_SUFFIX}"
+        copies.copy_in(self.root, file.source_file, file.source_file + _VISIBLE_COPY)
+        return copies / (file.source_file + _VISIBLE_COPY)
 
     def read_lines(self, files: Sequence[FlightFile]) -> DataFrame:
         """The files' CSV rows with ``record_no``, which is 0 for the header, in one scan.

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 
 from skyledger.errors import FlightFileRejected
 from skyledger.functions.expressions import literal
-from skyledger.operators.frames import cached, distinct_values, local_frame
+from skyledger.operators.frames import distinct_values, local_frame
 from skyledger.operators.lookups import join_lookup
 from skyledger.sources.landing import FlightFile, LandingZone
-from skyledger.staging.validation import Verdict, judge_files, typed_records
+from skyledger.staging.validation import Verdict, assessed_files
 from skyledger.warehouse import layout, ledger, staged
 from skyledger.warehouse.layout import Warehouse
 
@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 class FileResult:
     """What became of a file: ``loaded``, ``checked``, ``skipped``, ``failed`` or ``not_reached``.
 
-    ``reached`` is false after a failure in its folder. Only files that were judged have a verdict.
+    ``reached`` is false after a failure in its folder. Only assessed files have a verdict.
     """
 
     source_file: str
@@ -100,13 +100,13 @@ def _results(
 
 def check_files(landing: LandingZone, files: Sequence[FlightFile]) -> LoadReport:
     """Validate every file, also those that a load would not reach, and store nothing."""
-    verdicts = judge_files(files, typed_records(landing.read(files)))
-    return _results(files, verdicts, if_sound="checked", stop_folder=False)
+    with assessed_files(landing, files, keep_rows=False) as (verdicts, _):
+        return _results(files, verdicts, if_sound="checked", stop_folder=False)
 
 
 @dataclass(frozen=True)
 class Load:
-    """Files that have been judged, but not yet stored."""
+    """Files that have been assessed, but not yet stored."""
 
     warehouse: Warehouse
     report: LoadReport
@@ -179,12 +179,12 @@ def prepare_load(
     stop_folder_on_failure: bool = True,
 ) -> Iterator[Load]:
     """Decide every file's outcome. Files that the ledger shows as loaded are not read."""
+    pending = without_entry(files, ledger.successes(ledger.entries(warehouse)))
     after = ledger.position(warehouse)
     if after.last_raw_id is None:
         after = after._replace(last_raw_id=staged.highest_adopted_id(warehouse))
-    pending = without_entry(files, ledger.successes(warehouse.read(layout.LEDGER)))
-    with cached(typed_records(landing.read(pending))) as typed:
-        report = _results(files, judge_files(pending, typed), "loaded", stop_folder_on_failure)
+    with assessed_files(landing, pending) as (verdicts, typed):
+        report = _results(files, verdicts, "loaded", stop_folder_on_failure)
         yield Load(warehouse, report, typed, after, layout.now())
 
 

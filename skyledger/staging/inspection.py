@@ -125,7 +125,7 @@ def bad_records(landing: LandingZone, files: Sequence[FlightFile]) -> DataFrame:
     """Each malformed record once, with its whole ``line`` and a list of ``findings``.
 
     Files that lack required columns are passed over, since their sender has to fix the header.
-    The fields of an overlong record may have shifted, so they are not judged one by one.
+    The fields of an overlong record may have shifted, so they are not assessed one by one.
     """
     is_malformed = any_of(map(validation.is_malformed, validation.CHECKED_FIELDS))
     per_field = ", ".join(map(_finding_if_malformed, validation.CHECKED_FIELDS))

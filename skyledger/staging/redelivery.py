@@ -12,7 +12,7 @@ from skyledger.operators.lookups import join_lookup
 from skyledger.schemas import FLIGHT_COLUMNS
 from skyledger.sources.landing import FlightFile, LandingZone
 from skyledger.staging.flights import without_entry
-from skyledger.staging.validation import judge_files, typed_records
+from skyledger.staging.validation import assessed_files, typed_records
 from skyledger.warehouse import ledger
 
 
@@ -25,16 +25,13 @@ def compare_with_staging(
     has become unsound shows its ``fault``, and has no rows to compare.
     """
     loaded = sorted({*files} - {*without_entry(files, ledger.successes(attempts))})
-    verdicts = judge_files(loaded, typed_records(landing.read(loaded)))
-    judged = local_frame(
-        landing.spark,
-        ({"source_file": path, "fault": verdict.fault} for path, verdict in verdicts.items()),
-        "source_file string, fault string",
-    )
+    with assessed_files(landing, loaded, keep_rows=False) as (verdicts, _):
+        faults = [{"source_file": path, "fault": found.fault} for path, found in verdicts.items()]
+    assessed = local_frame(landing.spark, faults, "source_file string, fault string")
     sound = [file for file in loaded if not verdicts[file.source_file].fault]
     delivered = typed_records(landing.read(sound)).where("record_no > 0")
     differences = (
-        stack([delivered, join_lookup(flights, judged, "source_file", "left_semi")])
+        stack([delivered, join_lookup(flights, assessed, "source_file", "left_semi")])
         .groupBy("source_file", *FLIGHT_COLUMNS)
         .agg(*named(in_file="count(record_no)", in_staging="count(flight_raw_id)"))
         .groupBy("source_file")
@@ -47,7 +44,7 @@ def compare_with_staging(
         )
     )
     return (
-        judged.join(differences, "source_file", "left")
+        assessed.join(differences, "source_file", "left")
         .fillna(0)
         .selectExpr("*", "fault IS NOT NULL OR only_in_file + only_in_staging > 0 AS has_changed")
     )

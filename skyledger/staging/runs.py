@@ -83,7 +83,7 @@ def run_staging(
 
 
 def _rehearse_gate(load: Load, days: Sequence[date], prefix: str) -> dict[date, Row]:
-    """How the gate would judge each folder's old and new rows after the load."""
+    """How the gate would assess each folder's old and new rows after the load."""
     warehouse = load.warehouse
     stored = gate.rows_of_folders(staged.flights_through(warehouse, load.load_no - 1), days, prefix)
     report = gate.gate_report(

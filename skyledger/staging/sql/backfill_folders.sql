@@ -10,7 +10,7 @@ WITH folders AS (
     FROM load_flight_folders
     GROUP BY folder_date
 ),
-judged AS (
+assessed AS (
     SELECT
         folders.*,
         coalesce(old.staged_rows, 0) AS old_rows,
@@ -24,7 +24,7 @@ judged AS (
 ),
 ordered AS (
     SELECT *, folder_date > min(folder_date) FILTER (status <> 'done') OVER () AS is_after_end
-    FROM judged
+    FROM assessed
 )
 SELECT
     folder_date,

@@ -1,5 +1,5 @@
 -- uses: flight_file_headers, flight_file_values
-WITH judged AS (
+WITH assessed AS (
     SELECT
         source_file,
         folder_date,
@@ -23,4 +23,4 @@ SELECT
         PARTITION BY folder_date ORDER BY source_file
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) = 0 AS reached
-FROM judged
+FROM assessed

@@ -26,7 +26,7 @@ folders AS (
     LEFT JOIN reconcile_ledger AS r ON r.source_file = f.source_file AND r.verdict <> 'ok'
     GROUP BY folder_date
 ),
-judged AS (
+assessed AS (
     SELECT *, CASE
         WHEN NOT EXISTS (FROM airports) THEN 'no_airports'
         WHEN NOT EXISTS (FROM codes) THEN 'no_iata_codes'
@@ -39,4 +39,4 @@ judged AS (
 SELECT
     * EXCLUDE (faulty_file, ledger_fault),
     if(verdict = ledger_fault, faulty_file, NULL) AS failed_file
-FROM judged
+FROM assessed

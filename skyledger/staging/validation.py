@@ -1,18 +1,22 @@
-"""Typing the records of flight files, and judging each file as a whole."""
+"""Typing the records of flight files, and assessing each file as a whole."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 
 from skyledger.functions import cleaning
 from skyledger.functions.expressions import any_of, named
+from skyledger.operators.frames import cached
 from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_FIELDS, Field
-from skyledger.sources.landing import FlightFile
+from skyledger.sources.landing import FlightFile, LandingZone, unreadable_file
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +38,10 @@ class Verdict:
     flight_dt: date | None = None
 
 
+_EMPTY = Verdict(fault="missing_columns", message="missing_columns: the file has no header")
+_UNREADABLE = Verdict(fault="unreadable", message="unreadable: the file could not be unpacked")
+
+
 def fault_of(field: Field) -> str:
     """The fault that a malformed value in this field is."""
     return "bad_date" if field.type == "date" else "bad_number"
@@ -53,7 +61,7 @@ def with_typed_fields(records: DataFrame) -> DataFrame:
 
 
 def typed_records(records: DataFrame) -> DataFrame:
-    """The staged columns of each row, with what ``judge_files`` needs in place of the raw text."""
+    """The staged columns of each row, with what a verdict needs in place of the raw text."""
     numbers = (field for field in CHECKED_FIELDS if fault_of(field) == "bad_number")
     return with_typed_fields(records).selectExpr(
         "source_file",
@@ -81,7 +89,7 @@ def _verdict(found: Row) -> Verdict:
     return Verdict(found.records, flight_dt=found.flight_dt)
 
 
-def judge_files(files: Sequence[FlightFile], typed: DataFrame) -> dict[str, Verdict]:
+def _verdicts(files: Sequence[FlightFile], typed: DataFrame) -> dict[str, Verdict]:
     """The verdict on each file, by path, from one aggregation of their ``typed_records``."""
 
     def first_record(condition: str) -> str:
@@ -104,7 +112,31 @@ def judge_files(files: Sequence[FlightFile], typed: DataFrame) -> dict[str, Verd
     )
     if drifting := sum(found.drifts for found in findings):
         log.warning("%d files start with dates other than their folder's", drifting)
-    empty = Verdict(fault="missing_columns", message="missing_columns: the file has no header")
-    return {file.source_file: empty for file in files} | {
+    return {file.source_file: _EMPTY for file in files} | {
         found.source_file: _verdict(found) for found in findings
     }
+
+
+@contextmanager
+def assessed_files(
+    landing: LandingZone, files: Sequence[FlightFile], keep_rows: bool = True
+) -> Iterator[tuple[dict[str, Verdict], DataFrame]]:
+    """Read files and give their verdicts and ``typed_records``, which are cached if kept.
+
+    A file that cannot be unpacked ends Spark's scan. It gets the fault ``unreadable``, and the
+    others are read again without it.
+    """
+    unreadable: dict[str, Verdict] = {}
+    while True:
+        readable = [file for file in files if file.source_file not in unreadable]
+        typed = typed_records(landing.read(readable))
+        with cached(typed) if keep_rows else nullcontext():
+            try:
+                verdicts = _verdicts(readable, typed)
+            except (Py4JJavaError, PySparkException) as error:
+                if not (damaged := unreadable_file(error, readable)):
+                    raise
+                unreadable[damaged.source_file] = _UNREADABLE
+                continue
+            yield verdicts | unreadable, typed
+            return

@@ -41,7 +41,7 @@ _FOLDS = {
 }
 
 
-def judge_loads(moments: DataFrame) -> DataFrame:
+def assess_loads(moments: DataFrame) -> DataFrame:
     """Match every moment that staged rows with its file's successes within the grace time.
 
     With time cut into slots of that length, a load's grace time is the rest of its own slot and the
@@ -107,7 +107,7 @@ def confirm_loads(warehouse: Warehouse, flights: DataFrame, ledger: DataFrame) -
         # A success just after the start of a period can confirm a load from the period before.
         affected = touched | {moments.neighbour(period, -1) for period in touched}
         nearby = moments.read(affected | {moments.neighbour(period, 1) for period in touched})
-        judged = judge_loads(nearby).where(is_one_of(verdicts.period(), affected))
-        verdicts.rewrite(judged, affected)
+        assessed = assess_loads(nearby).where(is_one_of(verdicts.period(), affected))
+        verdicts.rewrite(assessed, affected)
 
     return for_each_batch(warehouse, LOAD_VERDICTS.name, events, write)

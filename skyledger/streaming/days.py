@@ -56,11 +56,11 @@ def count_flight_days(warehouse: Warehouse, flights: DataFrame) -> DataStreamWri
     counts, late_flights = warehouse.table(DAY_COUNTS), warehouse.table(LATE_FLIGHTS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = join_lookup(batch, _horizons(batch, counts.read()), "load_date").selectExpr(
+        assessed = join_lookup(batch, _horizons(batch, counts.read()), "load_date").selectExpr(
             "*", f"coalesce(flight_dt < horizon - {WAIT_DAYS}, false) AS is_late"
         )
-        late_flights.overwrite_partition(judged.where("is_late"), batch_id)
-        totals = judged.groupBy("flight_dt", "carrier_code").agg(
+        late_flights.overwrite_partition(assessed.where("is_late"), batch_id)
+        totals = assessed.groupBy("flight_dt", "carrier_code").agg(
             *named(
                 flights="count_if(NOT is_late)",
                 cancelled_flights="count_if(cancelled AND NOT is_late)",

@@ -10,7 +10,7 @@ from skyledger.operators.frames import distinct_values
 from skyledger.sources.landing import FLIGHT_FILE_SUFFIX, LandingZone, folder_date_of
 from skyledger.staging.flights import load_files, without_entry
 from skyledger.streaming.sinks import for_each_batch
-from skyledger.warehouse import layout, ledger, staged
+from skyledger.warehouse import ledger, staged
 from skyledger.warehouse.layout import Warehouse
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -39,7 +39,7 @@ def stage_arrivals(warehouse: Warehouse, landing: LandingZone) -> DataStreamWrit
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         files = landing.files(*distinct_values(batch, "folder_date"))
-        new = without_entry(files, ledger.attempts(warehouse.read(layout.LEDGER)))
+        new = without_entry(files, ledger.attempts(ledger.entries(warehouse)))
         load_files(warehouse, landing, new, stop_folder_on_failure=False)
 
     return for_each_batch(warehouse, "flight_files", arriving_files(landing), write)
@@ -61,7 +61,7 @@ def staged_file_summary(warehouse: Warehouse) -> DataFrame:
         )
     )
     return (
-        ledger.attempts(warehouse.read(layout.LEDGER))
+        ledger.attempts(ledger.entries(warehouse))
         .selectExpr("source_file", "status", "substring_index(error_message, ':', 1) AS fault")
         .join(contents, "source_file", "left")
         .fillna(0, ["staged_rows", "cancelled_rows"])

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.errors import JobFailed
 from skyledger.functions.expressions import named
 from skyledger.operators.frames import cached, distinct_values
 from skyledger.warehouse.layout import Warehouse
@@ -34,7 +35,10 @@ def for_each_batch(
 
 def has_batch(stored: DataFrame, batch_id: int) -> bool:
     """Whether a batch is in these rows already. Rewrites are whole, so one row proves it."""
-    return not stored.where(f"batch_id >= {batch_id}").isEmpty()
+    newer = stored.where(f"batch_id >= {batch_id}").selectExpr("batch_id").first()
+    if newer and newer.batch_id > batch_id:
+        raise JobFailed("the table is ahead of its stream, whose saved progress has been lost")
+    return newer is not None
 
 
 def accumulate(

@@ -3,7 +3,7 @@ WITH dated AS (
     FROM flights_raw
     WHERE flight_dt IS NOT NULL
 ),
-judged AS (
+assessed AS (
     SELECT *, coalesce(flight_dt + 3 < (
         SELECT max(earlier.flight_dt) FROM dated AS earlier WHERE earlier.load_date < own.load_date
     ), false) AS is_late
@@ -16,5 +16,5 @@ SELECT
     count(*) FILTER (NOT is_late AND cancelled) AS cancelled_flights,
     count(*) FILTER (is_late) AS late_rows,
     flight_dt + 3 < max(flight_dt) OVER () AS closed
-FROM judged
+FROM assessed
 GROUP BY flight_dt, carrier_code

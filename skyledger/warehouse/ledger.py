@@ -54,6 +54,13 @@ def latest_successes(ledger: DataFrame, flow: str = FLIGHT_FLOW) -> DataFrame:
     )
 
 
+def entries(warehouse: Warehouse) -> DataFrame:
+    """The stored ledger, including what other applications have logged in the meantime."""
+    table = warehouse.table(layout.LEDGER)
+    table.refresh()
+    return table.read()
+
+
 def position(warehouse: Warehouse, flow: str = FLIGHT_FLOW) -> Position:
     """The highest ledger id, and the last load and row id that a flow has committed."""
     committed = f"FILTER (WHERE flow_name = {literal(flow)} AND status = 'success')"
@@ -84,10 +91,10 @@ def with_conflicts(offered: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(*named(owner_id="coalesce(min(stored_id), min(id))", is_stored="count(stored_id) > 0"))
         .selectExpr(claim, "owner_id", "is_stored")
     )
-    judged = claims.join(owners, "claim").selectExpr(
+    assessed = claims.join(owners, "claim").selectExpr(
         *offered.columns, "if(is_stored OR owner_id <> id, owner_id, NULL) AS conflicts_with"
     )
-    return judged.unionByName(offered.where(f"NOT ({is_claim})"), allowMissingColumns=True)
+    return assessed.unionByName(offered.where(f"NOT ({is_claim})"), allowMissingColumns=True)
 
 
 def append_unique(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
@@ -96,8 +103,8 @@ def append_unique(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
     Returns the offered rows with ``accepted`` and ``conflicts_with``.
     """
     table = warehouse.table(layout.LEDGER)
-    judged = materialize(with_conflicts(offered, table.read()), "ledger_batch")
-    table.append(judged.where("conflicts_with IS NULL").selectExpr("*", *_NO_LOAD))
-    return judged.selectExpr(
+    assessed = materialize(with_conflicts(offered, table.read()), "ledger_batch")
+    table.append(assessed.where("conflicts_with IS NULL").selectExpr("*", *_NO_LOAD))
+    return assessed.selectExpr(
         *offered.columns, "conflicts_with IS NULL AS accepted", "conflicts_with"
     )

@@ -86,35 +86,44 @@ class Table:
     def _data_folder(build_no: int) -> str:
         return "odd" if build_no % 2 else "even"
 
+    def _registered_location(self) -> str | None:
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        location = {row.col_name: row.data_type for row in details}.get("Location", "/")
+        return Folder(self.spark, location).location
+
     def _register(self) -> None:
-        """Point the catalog at the current build. The files decide; the catalog may be new."""
+        """Bring the catalog in line with the files. It may be new, or have missed some writes."""
         data_folder = self._data_folder(self._builds())
-        if self.spark.catalog.tableExists(self.name):
-            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-            registered = {row.col_name: row.data_type for row in details}.get("Location", "/")
-            registered = Folder(self.spark, registered).location
-            if registered == self.folder / data_folder:
-                self.spark.catalog.refreshTable(self.name)
-                return
-            if not registered.startswith(self.folder / ""):
-                raise ValueError(f"{self.name} already exists elsewhere: {registered}")
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self.folder.make(data_folder)
+        registered = self._registered_location()
+        if registered and not registered.startswith(self.folder / ""):
+            raise ValueError(f"{self.name} already exists elsewhere: {registered}")
         partitions = ", ".join(self._partition_by)
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({self._stored_schema}) USING parquet "
-            + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-            + f"OPTIONS (partitionOverwriteMode '{self._OVERWRITE_MODE}') "
-            + f"LOCATION {literal(self.folder / data_folder)}"
-        )
+        if registered != self.folder / data_folder:
+            if registered:
+                self.spark.sql(f"DROP TABLE {self.name}")
+            self.folder.make(data_folder)
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({self._stored_schema}) USING parquet "
+                f"OPTIONS (partitionOverwriteMode '{self._OVERWRITE_MODE}') "
+                f"LOCATION {literal(self.folder / data_folder)} "
+                + (f"PARTITIONED BY ({partitions})" if partitions else "")
+            )
         if partitions and self.folder.entries(data_folder):
-            self.spark.catalog.recoverPartitions(self.name)
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        if registered:
+            self.refresh()
+
+    def refresh(self) -> None:
+        """Forget the cached list of the table's files."""
+        self.spark.catalog.refreshTable(self.name)
 
     def _insert(self, rows: DataFrame, statement: str) -> None:
         # A stream's batches belong to a session of their own, with its own cache of tables.
         rows.sparkSession.catalog.refreshTable(self.name)
         rows.sparkSession.sql(f"{statement} SELECT * FROM {{rows}}", rows=rows)
-        self.spark.catalog.refreshTable(self.name)
+        self.refresh()
 
     @property
     def is_built(self) -> bool:

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 from skyledger.operators.sizing import BROADCAST_LIMIT_SETTING
 from skyledger.warehouse.layout import Warehouse
-from tests.builders import Sender
+from tests.awkward import write_awkward_snapshot
+from tests.builders import Sender, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,17 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def snapshots(spark, data_root, tmp_path_factory) -> dict[str, str]:
+    """The folders of the given snapshots and of two built ones, by name."""
+    return {
+        "realistic": str(data_root / "sf0.01"),
+        "large": str(data_root / "sf0.1"),
+        "awkward": write_awkward_snapshot(tmp_path_factory.mktemp("awkward")),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty")),
+    }
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     """An empty warehouse with daily partitions."""

@@ -10,9 +10,9 @@ from skyledger.analytics import queries
 from tests.comparison import run_sql
 
 
-@pytest.fixture
-def data_dir(data_root):
-    return str(data_root / "sf0.1")
+@pytest.fixture(params=["large", "awkward"])
+def data_dir(request, snapshots):
+    return snapshots[request.param]
 
 
 def exact(sql, data_dir):

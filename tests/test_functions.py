@@ -112,7 +112,7 @@ def test_a_flight_file_lies_at_any_depth_in_a_real_dated_folder(evaluate):
 
 
 def test_literals_survive_quotes_and_nulls(evaluate):
-    awkward = "it's a \\' {trap}"
+    awkward = "it's a \\' ${trap}"
     matches = evaluate(is_one_of("x", [awkward, None]), [awkward, None, "it"])
     assert matches == {awkward: True, None: True, "it": False}
     instant = literal(datetime(1970, 1, 1, 0, 0, 1, 5, tzinfo=UTC))

@@ -38,8 +38,9 @@ def test_page_rank_with_dead_ends_cycles_and_a_long_chain(spark):
     assert scores == pytest.approx(solved_page_rank(edges), rel=1e-7)
 
 
-def test_airport_importance_is_the_page_rank_of_the_performed_routes(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+@pytest.mark.parametrize("snapshot", ["realistic", "awkward"])
+def test_airport_importance_is_the_page_rank_of_the_performed_routes(spark, snapshots, snapshot):
+    data_dir = snapshots[snapshot]
     routes = run_sql(
         "SELECT origin_code, dest_code, count(*) FROM flights_raw "
         "WHERE NOT cancelled AND origin_code <> dest_code GROUP BY ALL",

@@ -37,6 +37,24 @@ def test_delay_chances_beat_the_constant_prediction(warehouse, flights):
     assert (recorded.value, recorded.baseline) == pytest.approx((error, baseline))
 
 
+def test_equal_timetable_entries_get_equal_chances_and_odd_ones_are_scored(spark, warehouse):
+    history = [
+        flight(flight_dt=SCORE_FROM - timedelta(1), carrier_code=carrier, dep_delay_min=delay)
+        for carrier, delays in {"slow": [0] + [9] * 4, "fast": [0] * 4 + [9]}.items()
+        for delay in delays * 40
+    ]
+    scored = [
+        flight(carrier_code="slow", dep_delay_min=0, tail_num="N1"),
+        flight(carrier_code="slow", dep_delay_min=99, tail_num="N2"),
+        flight(carrier_code=None, origin_code="unseen", scheduled_dep_tm="noon"),
+        flight(carrier_code="fast"),
+    ]
+    flights = staged_frame(spark, history + scored)
+    chances = risks.departure_delay_chances(warehouse, flights, SCORE_FROM)
+    slow, also_slow, odd, fast = (row.probability for row in sorted(chances.collect()))
+    assert 0.2 < fast < 0.3 < odd < 0.7 < slow == also_slow < 0.8
+
+
 def test_cancelled_flights_get_the_higher_risks(warehouse, flights):
     scores = risks.cancellation_risks(warehouse, flights, SCORE_FROM).toPandas()
     ranks = scores.risk.rank()[scores.cancelled]

@@ -11,10 +11,11 @@ from skyledger.errors import AirportFileRejected, FlightFileRejected, GateFailed
 from skyledger.operators.frames import local_frame
 from skyledger.staging import queries
 from skyledger.staging.airports import load_airports, merge_airports
-from skyledger.staging.flights import load_flights, prepare_load
+from skyledger.staging.flights import load_files, load_flights, prepare_load
 from skyledger.staging.gate import check_folder, gate_report
 from skyledger.staging.runs import backfill, run_staging
 from skyledger.warehouse import layout, ledger, staged
+from skyledger.warehouse.layout import Warehouse
 from tests.builders import (
     AIRPORT_HEADERS,
     airport_frame,
@@ -80,7 +81,7 @@ def test_rows_without_a_ledger_row_never_become_visible(warehouse, sender):
     assert bag(warehouse.read(layout.STAGED_FLIGHTS).select("dest_code")) == {("other",): 1}
 
 
-def test_a_dry_run_judges_every_file_and_warns_of_drift(sender, caplog):
+def test_a_dry_run_assesses_every_file_and_warns_of_drift(sender, caplog):
     sender.flights(f"{DAY}/b", record())
     (sender.root / f"flights/{DAY}/a.csv.gz").touch()
     with pytest.raises(FlightFileRejected) as failure:
@@ -90,6 +91,27 @@ def test_a_dry_run_judges_every_file_and_warns_of_drift(sender, caplog):
     assert "dates other than their folder's" in caplog.text
 
 
+def test_a_file_that_cannot_be_unpacked_fails_alone(warehouse, sender):
+    for name in ("a", "cut off", "d"):
+        sender.flights(f"{DAY}/{name}", *(record(dest=f"{name}{n}") for n in range(500)))
+    folder = sender.root / "flights" / DAY
+    (folder / "cut off.csv.gz").write_bytes((folder / "cut off.csv.gz").read_bytes()[:-100])
+    (folder / "_plain.csv.gz").write_text("not gzip at all")
+    files = sender.landing.files(DAY)
+    report = load_files(warehouse, sender.landing, files, stop_folder_on_failure=False)
+    assert [result.verdict.fault for result in report.results] == ["unreadable", None] * 2
+    assert logged(warehouse, "rows_loaded") == [(0,), (500,)] * 2
+    assert staged.committed_flights(warehouse).count() == 1000
+
+
+def test_applications_with_their_own_catalogs_can_take_turns(spark, warehouse, sender):
+    other = Warehouse(spark, warehouse.root.location, f"{warehouse.name}_other")
+    for name, loader in zip("abc", (warehouse, other, warehouse)):
+        sender.flights(f"{DAY}/{name}", record(dest=name))
+        assert load_flights(sender.landing, DAY, into=loader).files["loaded"] == 1
+    assert visible(other.reopened(), "flight_raw_id", "dest_code") == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_exactly_one_mode_must_be_chosen(spark, warehouse, sender):
     for modes in ({}, {"into": warehouse, "dry_run": True}):
         with pytest.raises(ValueError, match="exactly one mode"):
@@ -185,8 +207,8 @@ def test_a_backfill_continues_the_ids_and_stops_at_a_failed_gate(spark, warehous
 
 def test_a_stored_success_blocks_even_a_lower_id(spark, warehouse):
     def offer(*rows):
-        judged = ledger.append_unique(warehouse, local_frame(spark, rows, schemas.LEDGER))
-        return dict(judged.select("id", "conflicts_with").collect())
+        assessed = ledger.append_unique(warehouse, local_frame(spark, rows, schemas.LEDGER))
+        return dict(assessed.select("id", "conflicts_with").collect())
 
     assert offer(attempt(5, "a"), attempt(6, "a"), attempt(7, None)) == {5: None, 6: 5, 7: None}
     assert offer(attempt(1, "a"), attempt(2, "a", "error"), attempt(3, None)) == {

@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.errors import JobFailed
 from skyledger.snapshot import open_snapshot
 from skyledger.specifications import sql_for
 from skyledger.streaming import days, queries, replay
+from skyledger.streaming.sinks import has_batch
 from skyledger.warehouse import layout
 from tests.awkward import write_awkward_snapshot
 from tests.comparison import assert_same_rows, run_sql
@@ -70,3 +72,10 @@ def test_late_rows_are_diverted_once_wherever_batches_are_cut(spark, snapshot, w
     assert_same_rows(days.flight_days(warehouse).toArrow(), expected)
     diverted = [row.flight_raw_id for row in warehouse.read(days.LATE_FLIGHTS).collect()]
     assert len(diverted) == len(set(diverted)) == sum(expected["late_rows"].to_pylist()) > 0
+
+
+def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_rows(spark):
+    stored = spark.range(1).selectExpr("5L AS batch_id")
+    assert (has_batch(stored, 5), has_batch(stored, 6)) == (True, False)
+    with pytest.raises(JobFailed, match="ahead of its stream"):
+        has_batch(stored, 0)
