@@ -50,6 +50,12 @@ def utc_date(instant: str) -> str:
     return f"date_from_unix_date(int({time_slot(instant, SECONDS_PER_DAY)}))"
 
 
+def within_calendar(day: str) -> str:
+    """A date, pulled into the years that Python can handle. A junk delay can lead beyond them."""
+    first, last = "DATE '1600-01-01'", "DATE '9998-12-31'"
+    return f"CASE WHEN {day} < {first} THEN {first} WHEN {day} > {last} THEN {last} ELSE {day} END"
+
+
 def utc_month(instant: str) -> str:
     """The first day of an instant's UTC month."""
     return f"trunc({utc_date(instant)}, 'month')"

@@ -9,7 +9,7 @@ and is therefore a new key.
 from __future__ import annotations
 
 from skyledger.jobs import marts
-from skyledger.operators.frames import cached, local_frame
+from skyledger.operators.frames import local_frame
 from skyledger.plans.facts import FactInputs
 from skyledger.warehouse import layout, ledger, staged
 from skyledger.warehouse.layout import Warehouse
@@ -27,13 +27,13 @@ def _absorb(warehouse: Warehouse, mart: marts.Mart, load_no: int) -> int:
         flights = flights.where(f"load_no > {absorbed}")
     lookups = warehouse.read(layout.AIRPORTS), warehouse.read(layout.ZONES)
     table = warehouse.table(fact.spec)
-    with cached(fact.rows(FactInputs(flights, *lookups))) as batch:
-        taken = batch.count()
-        table.upsert(batch, (*fact.key, "carrier_code"), nulls_match=True)
-        if absorbed is None:
-            marts.rebuild_mart(warehouse, mart, table.read())
-        else:
-            marts.absorb(warehouse, mart, batch)
+    batch = fact.rows(FactInputs(flights, *lookups))
+    taken = batch.count()
+    periods = table.upsert(batch, (*fact.key, "carrier_code"), nulls_match=True)
+    if absorbed is None:
+        marts.rebuild_mart(warehouse, mart, table.read())
+    else:
+        marts.refresh_periods(warehouse, mart, periods)
 
     logged_at = layout.now()
     entry = {

@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Row
 
 from skyledger.errors import KeyTestsFailed
+from skyledger.functions.clocks import within_calendar
 from skyledger.functions.expressions import literal
 from skyledger.operators.frames import stack
 from skyledger.operators.keys import key_tests
@@ -66,7 +67,7 @@ def build_fact(
 def high_water_mark(table: DatedTable) -> date | None:
     """The greatest date in a table, for which its newest partition is enough."""
     newest = table.read(sorted(table.periods() - {None})[-1:])
-    return newest.selectExpr(f"max({table.spec.dated_by})").collect()[0][0]
+    return newest.selectExpr(f"max({within_calendar(table.spec.dated_by)})").collect()[0][0]
 
 
 def update_fact(

@@ -14,7 +14,7 @@ from skyledger.jobs import detail, marts, refresh
 from skyledger.jobs.catch_up import catch_up
 from skyledger.jobs.detail import CANCELLED, FACTS, PERFORMED, Fact
 from skyledger.jobs.serving import Database
-from skyledger.operators.frames import local_frame, stack
+from skyledger.operators.frames import distinct_values, local_frame, stack
 from skyledger.plans.facts import FactInputs
 from skyledger.snapshot import open_snapshot
 from skyledger.staging.flights import load_files
@@ -195,7 +195,8 @@ def refresh_delay_mart_dates(
     earlier = PERFORMED.model(*inputs.where(f"loaded_at < {literal(cutoff)}"))
     later = PERFORMED.model(*inputs.where(f"loaded_at >= {literal(cutoff)}"))
     marts.rebuild_mart(warehouse, marts.DELAYS, earlier, cutoff)
-    marts.absorb(warehouse, marts.DELAYS, new_rows=later, fact_rows=PERFORMED.model(*inputs))
+    dates = distinct_values(later, warehouse.table(layout.PERFORMED).period())
+    marts.refresh_periods(warehouse, marts.DELAYS, dates, PERFORMED.model(*inputs))
     return warehouse.read(layout.DELAYS).selectExpr(
         "* EXCEPT (processed_dttm)", f"processed_dttm <> {literal(cutoff)} AS refreshed"
     )

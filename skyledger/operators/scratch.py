@@ -15,8 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def runs_locally(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.conf.get("spark.master").startswith("local")
+    """Whether all tasks run in the application's own process."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
 @cache

@@ -18,6 +18,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.clocks import within_calendar
 from skyledger.functions.expressions import is_one_of, literal
 from skyledger.operators.frames import parse_schema
 from skyledger.operators.keys import without_keys_of
@@ -148,7 +149,7 @@ class Table:
         self._register()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. Those of a single partition make one file, and appear all at once."""
+        """Add rows. If a single task writes them, they make one file and appear all at once."""
         self._insert(self._laid_out(rows), f"INSERT INTO {self.name}")
 
     def overwrite_partition(self, rows: DataFrame, value: int | Period) -> None:
@@ -189,7 +190,7 @@ class DatedTable(Table):
 
     def period(self, day: str | None = None) -> str:
         """SQL for the period of a date, by default the rows' own. Null is a period too."""
-        day = day or self.spec.dated_by
+        day = within_calendar(day or self.spec.dated_by)
         return day if self.grain == "day" else f"trunc({day}, 'month')"
 
     def neighbour(self, period: date, step: Literal[-1, 1]) -> date:
@@ -224,19 +225,22 @@ class DatedTable(Table):
                 for period in written - self._save(rows, side / "rows"):
                     side.touch(f"{_EMPTIED}{period}")
 
-    def upsert(self, batch: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> None:
+    def upsert(
+        self, batch: DataFrame, keys: Sequence[str], nulls_match: bool = False
+    ) -> set[Period]:
         """Remove the stored rows whose key is in the batch, and add the whole batch.
 
         A key with a null matches nothing, unless ``nulls_match``. The key must determine a row's
-        date, because only the batch's own periods are looked at.
+        date, because only the batch's own periods are looked at. Those periods are returned.
         """
         if not self.is_built:
             self.replace(batch)
-            return
+            return self.periods()
         with self._rewriting() as side:
-            stored = self.read(self._save(batch, side / "batch"))
+            periods = self._save(batch, side / "batch")
             saved = self._read_saved(side / "batch")
-            self._save(without_keys_of(stored, saved, keys, nulls_match), side / "kept")
+            self._save(without_keys_of(self.read(periods), saved, keys, nulls_match), side / "kept")
+        return periods
 
     @contextmanager
     def _rewriting(self) -> Iterator[WorkFolder]:
@@ -250,6 +254,7 @@ class DatedTable(Table):
             raise
         side.touch(_READY)
         self._apply(side)
+        # The marker goes first, so that a half-removed folder is never applied.
         side.discard(_READY)
         side.discard()
 

@@ -49,6 +49,16 @@ def test_a_fact_without_any_instant_takes_no_more_flights(spark, warehouse):
     assert bag(warehouse.read(layout.PERFORMED).select("flight_dttm_local")) == {(None,): 1}
 
 
+def test_an_absurd_delay_does_not_break_later_runs(spark, warehouse):
+    flights = staged_frame(spark, [flight(dep_delay_min=delay) for delay in (9e9, -9e9, 0)])
+    inputs = FactInputs(flights, airport_frame(spark, "AAA"), zone_frame(spark))
+    detail.update_fact(warehouse, detail.PERFORMED, inputs)
+    detail.update_fact(warehouse, detail.PERFORMED, inputs)
+    table = warehouse.table(layout.PERFORMED)
+    table.upsert(detail.PERFORMED.rows(inputs), detail.PERFORMED.key)
+    assert table.read().count() == 3
+
+
 def test_catching_up_takes_late_rows_and_survives_a_crash(spark, warehouse, sender, monkeypatch):
     warehouse.table(layout.AIRPORTS).replace(airport_frame(spark, "AAA"))
     sender.flights("2026-03-01/a", record(flightdate="2024-03-05"), record(flightdate="2024-03-06"))
@@ -59,14 +69,14 @@ def test_catching_up_takes_late_rows_and_survives_a_crash(spark, warehouse, send
     sender.flights("2026-03-02/a", late, rival)
     load_flights(sender.landing, "2026-03-02", into=warehouse)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(marts, "absorb", lambda *_: 1 / 0)
+        patch.setattr(marts, "refresh_periods", lambda *_: 1 / 0)
         catch_up(warehouse)
     assert catch_up(warehouse.reopened())["flights_performed"] == 2
     assert catch_up(warehouse)["flights_performed"] == 0
     assert published_flights(warehouse) == {1: 1, 5: 2, 6: 1}
 
 
-def test_absorbing_the_same_flights_again_changes_no_value(spark, warehouse):
+def test_refreshing_a_date_again_changes_no_value(spark, warehouse):
     flights = [
         flight(dep_delay_min=10), flight(flight_dt=None), flight(dep_delay_min=5, tail_num="new")
     ]
@@ -75,7 +85,7 @@ def test_absorbing_the_same_flights_again_changes_no_value(spark, warehouse):
     )
     marts.rebuild_mart(warehouse, marts.DELAYS, fact.where("tail_num <> 'new'"))
     for _ in range(2):
-        marts.absorb(warehouse, marts.DELAYS, fact.where("tail_num = 'new'"), fact)
+        marts.refresh_periods(warehouse, marts.DELAYS, [flight()["flight_dt"]], fact)
         stored = warehouse.read(layout.DELAYS).drop("processed_dttm")
         assert bag(stored) == bag(marts.DELAYS.model(fact))
 
