@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024**2
 
 # Spark makes no scan task for less than this much input.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
+# A task with less compressed text than this is done before a shuffle could relieve it.
+_SLOW_TASK_BYTES = 1024**2
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,3 +35,15 @@ def on_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = estimated_bytes(rows) / _SMALLEST_SPLIT_BYTES
     return rows.repartition(cores, unique_column) if 0.5 < splits < cores / 2 else rows
+
+
+def is_lopsided_scan(spark: SparkSession, file_sizes: Sequence[int]) -> bool:
+    """Whether a scan of unsplittable files would give one task over twice a core's share.
+
+    That takes one very large file, or small ones of uneven size: Spark deals those out by number,
+    and the largest all go to the first task.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    small = sorted(size for size in file_sizes if size < _SMALLEST_SPLIT_BYTES)
+    busiest = max(*file_sizes, sum(small[-ceil(len(file_sizes) / cores) :]))
+    return busiest > max(_SLOW_TASK_BYTES, 2 * sum(file_sizes) / cores)

@@ -16,6 +16,7 @@ from skyledger.functions import cleaning
 from skyledger.functions.expressions import literal
 from skyledger.operators.frames import local_frame
 from skyledger.operators.scratch import scratch_folder
+from skyledger.operators.sizing import is_lopsided_scan
 from skyledger.schemas import FLIGHT_HEADERS
 from skyledger.sources import file_tasks
 from skyledger.sources.filesystem import Folder
@@ -23,10 +24,7 @@ from skyledger.sources.filesystem import Folder
 DEFAULT_PREFIX = "flights"
 FLIGHT_FILE_SUFFIX = ".csv.gz"
 
-# Only one task can unpack a gzip file. A file beyond this size that also exceeds two cores' share
-# of the load would hold everything up, so the records are then spread before they are parsed.
-LARGE_FILE_BYTES = 1024**2
-_RECORDS_PER_BLOCK = 10_000
+_RECORDS_PER_BLOCK = 2000
 _VISIBLE_COPY = f"/visible_copy{FLIGHT_FILE_SUFFIX}"
 _FOLDER_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -159,10 +157,9 @@ class LandingZone:
             .selectExpr("_metadata.file_path AS uri", "value AS line")
             .mapInArrow(number_records, file_tasks.RECORD_SCHEMA)
         )
-        sizes = [file.size for file in files]
-        fair_share = sum(sizes) / self.spark.sparkContext.defaultParallelism
-        if max(sizes) <= max(LARGE_FILE_BYTES, 2 * fair_share):
+        if not is_lopsided_scan(self.spark, [file.size for file in files]):
             return lines
+        # Only one task can unpack a gzip file, but all can share the much dearer parsing.
         blocks = lines.selectExpr("*", f"record_no div {_RECORDS_PER_BLOCK} AS block")
         return blocks.repartition("source_file", "block").drop("block")
 
@@ -171,16 +168,13 @@ class LandingZone:
 
         Every file binds by its own header. Empty and absent fields are null.
         """
-        fields = (
-            f"{cleaning.text(f'get(fields, positions[{index}])')} AS raw_{header}"
-            for index, header in enumerate(FLIGHT_HEADERS)
-        )
+        bound = f"transform(positions, position -> {cleaning.text('get(fields, position)')})"
         return (
             self.read_lines(files)
-            .selectExpr("*", f"{csv_fields('line')} AS fields")
+            .selectExpr("*", f"{csv_fields('line')} AS fields", f"{bound} AS bound")
             .selectExpr(
-                "* EXCEPT (fields, positions)",
+                "* EXCEPT (positions, fields, bound)",
                 "size(fields) > header_columns AS has_extra_fields",
-                *fields,
+                *(f"bound[{index}] AS raw_{header}" for index, header in enumerate(FLIGHT_HEADERS)),
             )
         )

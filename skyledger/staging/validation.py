@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from skyledger.functions import cleaning
 from skyledger.functions.expressions import any_of, named
 from skyledger.operators.frames import cached
-from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_FIELDS, Field
+from skyledger.schemas import AMOUNT, FLIGHT_COLUMNS, FLIGHT_FIELDS, Field
 from skyledger.sources.landing import FlightFile, LandingZone, unreadable_file
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,7 @@ SAMPLE_DATE = f"if(record_no BETWEEN 1 AND {SAMPLE_RECORDS}, raw_flightdate, NUL
 SAMPLE_DRIFTS = "coalesce(every(sample_date <> string(folder_date)), false)"
 
 CHECKED_FIELDS = tuple(field for field in FLIGHT_FIELDS if field.type != "string")
+_AMOUNT_FIELDS = tuple(field for field in FLIGHT_FIELDS if field.type == AMOUNT)
 
 
 @dataclass(frozen=True)
@@ -54,10 +55,24 @@ def is_malformed(field: Field) -> str:
     return f"(raw_{field.header} IS NOT NULL AND {field.column} IS NULL)"
 
 
+def _value(field: Field) -> str:
+    if field in _AMOUNT_FIELDS:
+        return f"amounts[{_AMOUNT_FIELDS.index(field)}]"
+    raw = f"raw_{field.header}"
+    return cleaning.typed(raw, field.type) if field in CHECKED_FIELDS else raw
+
+
 def with_typed_fields(records: DataFrame) -> DataFrame:
-    """Add the staged columns beside the ``raw_`` text that they are converted from."""
-    values = (f"{cleaning.typed(f'raw_{f.header}', f.type)} AS {f.column}" for f in FLIGHT_FIELDS)
-    return records.selectExpr("*", *values)
+    """Add the staged columns beside the ``raw_`` text that they are converted from.
+
+    The amounts are converted in a loop. Written out one by one they make a generated method too
+    long for the JVM to compile, so it would be interpreted for every record.
+    """
+    raw_amounts = ", ".join(f"raw_{field.header}" for field in _AMOUNT_FIELDS)
+    amounts = f"transform(array({raw_amounts}), raw -> {cleaning.decimal('raw', AMOUNT)})"
+    return records.selectExpr("*", f"{amounts} AS amounts").selectExpr(
+        "* EXCEPT (amounts)", *(f"{_value(field)} AS {field.column}" for field in FLIGHT_FIELDS)
+    )
 
 
 def typed_records(records: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ CANCELLATIONS = TableSpec(
 )
 
 # With less staged data than this, daily partitions would be a crowd of tiny files.
-DAILY_PARTITIONS_FROM_BYTES = 32 * 1024**2
+DAILY_PARTITIONS_FROM_BYTES = 16 * 1024**2
 _GRAIN_MARKER = "_partitioned_by_"
 
 

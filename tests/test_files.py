@@ -74,9 +74,9 @@ def test_only_flight_files_are_listed(spark, sender):
             zone.files(bad_date)
 
 
-@pytest.mark.parametrize("large_from", [0, landing.LARGE_FILE_BYTES])
-def test_each_file_binds_by_its_own_header_and_keeps_positions(sender, monkeypatch, large_from):
-    monkeypatch.setattr(landing, "LARGE_FILE_BYTES", large_from)
+@pytest.mark.parametrize("is_lopsided", [False, True])
+def test_each_file_binds_by_its_own_header_and_keeps_positions(sender, monkeypatch, is_lopsided):
+    monkeypatch.setattr(landing, "is_lopsided_scan", lambda *_: is_lopsided)
     records = [record(tail_number=f"N\r\n{n}", dest=str(n)) for n in range(1, 12_001)]
     reordered = csv_lines([" Dest", "TAIL_NUMBER "], records)
     sender.send("flights/2026-03-01/a.csv.gz", flight_lines(*records))

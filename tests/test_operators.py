@@ -4,10 +4,11 @@ import math
 import random
 from collections import Counter
 from itertools import groupby
+from types import SimpleNamespace
 
 import pytest
 
-from skyledger.operators import keys, ordered, scratch
+from skyledger.operators import keys, ordered, scratch, sizing
 from skyledger.operators.frames import local_frame
 from skyledger.operators.lookups import join_lookup
 from skyledger.operators.nearest import nearest_sites
@@ -124,6 +125,21 @@ def test_nearest_sites_agree_with_comparing_all_pairs(spark):
         assert (site, miles) == (nearest, pytest.approx(2 * 3958.8 * math.asin(chord / 2)))
 
 
+@pytest.mark.parametrize(
+    ("megabytes", "is_lopsided"),
+    [
+        ([100] * 64, False),
+        ([100] * 64 + [3200], True),
+        ([1] * 8 + [0.01] * 56, True),
+        ([0.5, 0.001], False),
+    ],
+)
+def test_only_a_lopsided_scan_is_worth_spreading(megabytes, is_lopsided):
+    eight_cores = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=8))
+    sizes = [int(size * 1024**2) for size in megabytes]
+    assert sizing.is_lopsided_scan(eight_cores, sizes) == is_lopsided
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, events):
     rows, measured = scratch.materialize_measuring(events, "events", rows="count(*)")
     assert measured == {"rows": 600}

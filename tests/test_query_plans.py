@@ -13,6 +13,8 @@ from skyledger.plans.marts import delay_mart
 from skyledger.snapshot import open_snapshot
 from skyledger.specifications import sql_for
 from skyledger.staging import gate
+from skyledger.staging.inspection import bad_records
+from skyledger.staging.validation import typed_records
 from skyledger.warehouse import staged
 from tests.builders import record
 from tests.comparison import assert_same_rows, run_sql
@@ -53,6 +55,14 @@ def test_flight_files_are_read_in_one_scan_without_a_shuffle(sender):
     assert (plan.count("FileScan"), shuffle_keys(plan)) == (1, [])
 
 
+def test_the_per_record_code_is_short_enough_for_the_jvm_to_compile(spark, sender):
+    sender.flights("2026-03-01/a", record())
+    files = sender.landing.all_files()
+    for rows in (typed_records(sender.landing.read(files)), bad_records(sender.landing, files)):
+        generated = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 8000
+
+
 def test_committed_rows_of_a_folder_are_found_by_partition_pruning(warehouse):
     rows = gate.rows_of_folders(staged.committed_flights(warehouse), [date(2026, 3, 1)], "flights")
     filters = re.search(r"PartitionFilters: \[(.*?)\]", plan_of(rows))[1]
