@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.clocks import MINUTES_PER_DAY, clock_minutes, utc_date, utc_month
 from skyledger.functions.expressions import all_matches, any_of, named
+from skyledger.operators.frames import stack
 from skyledger.schemas import AMOUNT_COLUMNS, CAUSES, CLOCK_COLUMNS, FLIGHT_COLUMNS
 
 _DEPARTURE_DRIFT = (
@@ -81,27 +82,19 @@ def date_coverage(flights: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"load_date > {utc_date(first_load)} AS is_late")
     )
-    days = deliveries.groupBy("flight_dt").agg(
-        *named(
-            day="struct(sum(rows_cnt) AS rows_cnt, count(DISTINCT source_file) AS files, "
-            "min(first_loaded_at) AS first_loaded_at, max(last_loaded_at) AS last_loaded_at, "
-            "sum(if(is_late, rows_cnt, 0)) AS late_rows)"
-        )
-    )
-    # Each day with rows also emits the empty days up to the next one.
-    until = "coalesce(lead(flight_dt) OVER (ORDER BY flight_dt) - 1, flight_dt)"
+    span = flights.selectExpr("sequence(min(flight_dt), max(flight_dt)) AS days")
     return (
-        days.selectExpr("day", f"sequence(flight_dt, {until}) AS span")
-        .selectExpr("day", "posexplode(span) AS (days_after, flight_dt)")
-        .selectExpr("flight_dt", "if(days_after = 0, day, NULL) AS day")
-        .selectExpr(
-            "flight_dt",
-            "coalesce(day.rows_cnt, 0) AS rows_cnt",
-            "coalesce(day.files, 0) AS files",
-            "day IS NULL AS is_gap",
-            "day.first_loaded_at",
-            "day.last_loaded_at",
-            "coalesce(day.late_rows, 0) AS late_rows",
+        stack([deliveries, span.selectExpr("explode(days) AS flight_dt")])
+        .groupBy("flight_dt")
+        .agg(
+            *named(
+                rows_cnt="coalesce(sum(rows_cnt), 0)",
+                files="count(DISTINCT source_file)",
+                is_gap="count(rows_cnt) = 0",
+                first_loaded_at="min(first_loaded_at)",
+                last_loaded_at="max(last_loaded_at)",
+                late_rows="sum(if(is_late, rows_cnt, 0))",
+            )
         )
     )
 

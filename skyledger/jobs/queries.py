@@ -14,7 +14,7 @@ from skyledger.jobs import detail, marts, refresh
 from skyledger.jobs.catch_up import catch_up
 from skyledger.jobs.detail import CANCELLED, FACTS, PERFORMED, Fact
 from skyledger.jobs.serving import Database
-from skyledger.operators.frames import distinct_values, local_frame, stack
+from skyledger.operators.frames import distinct_values, local_frame
 from skyledger.plans.facts import FactInputs
 from skyledger.snapshot import open_snapshot
 from skyledger.staging.flights import load_files
@@ -250,4 +250,4 @@ def serve_marts_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     marts.run_mart_layer(warehouse, {fact: fact.model(*inputs) for fact in FACTS})
     database = Database.of_session(spark, allow_embedded=True)
     marts.serve(warehouse, database)
-    return stack(marts.summarize(mart, database.read(mart.spec.name)) for mart in marts.MARTS)
+    return marts.served_summary(database)

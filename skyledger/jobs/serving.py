@@ -24,12 +24,12 @@ _COPY_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC database. ``properties`` carries credentials; ``writers`` limits its connections."""
+    """A JDBC database. ``properties`` carries credentials; ``connections`` limits the tasks."""
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    writers: int = 8
+    connections: int = 8
 
     @classmethod
     def of_session(cls, spark: SparkSession, allow_embedded: bool = False) -> Database:
@@ -45,11 +45,19 @@ class Database:
         spark._jvm.java.lang.System.getProperties().putIfAbsent(
             "derby.stream.error.method", "java.io.Writer.nullWriter"
         )
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", writers=1)
-
-    def read(self, table: str) -> DataFrame:
-        """A table, view or aliased subquery of the database."""
-        return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+    def read(self, table: str, split_by: str, values: range) -> DataFrame:
+        """A table or view, read in parallel by ranges of a whole-number column."""
+        return self.spark.read.jdbc(
+            self.url,
+            table,
+            column=split_by,
+            lowerBound=values.start,
+            upperBound=values.stop,
+            numPartitions=self.connections,
+            properties=dict(self.properties),
+        )
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
@@ -83,7 +91,7 @@ class Database:
     def _copy(self, rows: DataFrame, table: str) -> None:
         """A task that is retried after its commit inserts twice, so count and start over."""
         expected = rows.count()
-        writer = rows.write.options(numPartitions=self.writers, batchsize=10_000)
+        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
         for _ in range(_COPY_ATTEMPTS):
             writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
             if int(self._value(f"SELECT count(*) FROM {table}")) == expected:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,7 +12,6 @@ from skyledger.functions.clocks import utc_date
 from skyledger.functions.expressions import named
 from skyledger.operators.frames import local_frame, stack
 from skyledger.operators.lookups import join_lookup
-from skyledger.operators.ordered import EARLIER_ROWS
 from skyledger.streaming.sinks import BATCH_ID, accumulate, for_each_batch
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.tables import TableSpec
@@ -42,13 +43,13 @@ def _horizons(batch: DataFrame, counts: DataFrame) -> DataFrame:
     row is the same wherever the batches are cut, and when one is run again.
     """
     seen = stack([batch, counts.selectExpr("flight_dt", "first_load_date AS load_date")])
+    load_dates = sorted(seen.groupBy("load_date").agg(*named(newest="max(flight_dt)")).collect())
+    newest_so_far = itertools.accumulate((day.newest for day in load_dates), max)
     horizons = (
-        seen.groupBy("load_date")
-        .agg(*named(newest="max(flight_dt)"))
-        .selectExpr("load_date", f"max(newest) OVER (ORDER BY load_date {EARLIER_ROWS}) AS horizon")
+        {"load_date": next_day.load_date, "horizon": newest}
+        for next_day, newest in zip(load_dates[1:], newest_so_far)
     )
-    days = (day.asDict() for day in horizons.collect())
-    return local_frame(batch.sparkSession, days, "load_date date, horizon date")
+    return local_frame(batch.sparkSession, horizons, "load_date date, horizon date")
 
 
 def count_flight_days(warehouse: Warehouse, flights: DataFrame) -> DataStreamWriter:

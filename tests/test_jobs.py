@@ -96,13 +96,13 @@ def test_a_release_replaces_the_served_rows_or_changes_nothing(spark, monkeypatc
     database = Database.of_session(spark, allow_embedded=True)
     for size in (3, 1, 2):
         database.release("numbers", spark.range(size))
-        assert database.read("numbers").count() == size
+        assert database.read("numbers", "id", range(8)).count() == size
 
     miscounted = spark.range(5)
     monkeypatch.setattr(miscounted, "count", lambda: 4)
     with pytest.raises(JobFailed, match="exactly 4 rows"):
         database.release("numbers", miscounted)
-    assert database.read("numbers").count() == 2
+    assert database.read("numbers", "id", range(8)).count() == 2
 
 
 def test_the_commands_run_each_layer_and_report_failure_in_their_status(warehouse, sender):

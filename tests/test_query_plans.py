@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from skyledger.catalog import QUERIES
+from skyledger.operators import keys
 from skyledger.plans.facts import performed_fact
 from skyledger.plans.marts import delay_mart
 from skyledger.snapshot import open_snapshot
@@ -15,7 +16,7 @@ from skyledger.specifications import sql_for
 from skyledger.staging import gate
 from skyledger.staging.inspection import bad_records
 from skyledger.staging.validation import typed_records
-from skyledger.warehouse import staged
+from skyledger.warehouse import ledger, staged
 from tests.builders import record
 from tests.comparison import assert_same_rows, run_sql
 
@@ -63,6 +64,32 @@ def test_the_per_record_code_is_short_enough_for_the_jvm_to_compile(spark, sende
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 8000
 
 
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows: keys.without_keys_of(rows, rows.where("id > 50000"), ["source_file"]),
+        lambda rows: keys.with_key_verdict(rows, ["source_file"]),
+        lambda rows: ledger.with_conflicts(rows, rows.where("id < 10")),
+    ],
+    ids=["upsert", "key_verdict", "ledger_conflicts"],
+)
+def test_joins_of_two_large_tables_split_a_hot_key(spark, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    rows = session.range(60_000, numPartitions=4).selectExpr(
+        "id",
+        "'flow' AS flow_name",
+        "if(id % 3 = 0, 'hot', string(id)) AS source_file",
+        "'success' AS status",
+    )
+    joined = join(rows)
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_committed_rows_of_a_folder_are_found_by_partition_pruning(warehouse):
     rows = gate.rows_of_folders(staged.committed_flights(warehouse), [date(2026, 3, 1)], "flights")
     filters = re.search(r"PartitionFilters: \[(.*?)\]", plan_of(rows))[1]
