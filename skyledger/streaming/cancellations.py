@@ -48,18 +48,21 @@ def maintain_standing_cancellations(warehouse: Warehouse, flights: DataFrame) ->
     """
     latest_reports = warehouse.table(LATEST_REPORTS)
     standing = warehouse.table(STANDING_CANCELLATIONS)
-    report = "struct(flight_raw_id, dest_code, cancellation_code, cancelled)"
     folds = {"reports": "sum(reports)", "latest": "max(latest)"}
+    reports = flights.selectExpr(
+        *FLIGHT_IDENTITY,
+        f"{LONE_REPORT_ID} AS lone_report_id",
+        "1L AS reports",
+        "struct(flight_raw_id, dest_code, cancellation_code, cancelled) AS latest",
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(*FLIGHT_IDENTITY, *named(lone_report_id=LONE_REPORT_ID)).agg(
-            *named(reports="count(*)", latest=f"max({report})")
-        )
+        totals = batch.groupBy(*FLIGHT_IDENTITY, "lone_report_id").agg(*named(**folds))
         periods = accumulate(latest_reports, totals, batch_id, folds)
         cancelled = latest_reports.read(periods).where("latest.cancelled")
         standing.rewrite(cancelled.select(*FLIGHT_IDENTITY, "reports", "latest.*"), periods)
 
-    return for_each_batch(warehouse, STANDING_CANCELLATIONS.name, flights, write)
+    return for_each_batch(warehouse, STANDING_CANCELLATIONS.name, reports, write)
 
 
 def watch_cancellation_bursts(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger import schemas
 from skyledger.functions.clocks import utc_date
 from skyledger.functions.expressions import named
-from skyledger.operators.frames import local_frame, stack
+from skyledger.operators.frames import cached, local_frame, stack
 from skyledger.operators.lookups import join_lookup
 from skyledger.streaming.sinks import BATCH_ID, accumulate, for_each_batch
 from skyledger.warehouse.layout import Warehouse
@@ -28,6 +28,7 @@ DAY_COUNTS = TableSpec(
 LATE_FLIGHTS = TableSpec(
     "stg", "flights_late", f"{schemas.STAGED_FLIGHTS}, {BATCH_ID}", partition_by=("batch_id",)
 )
+_IS_LATE = f"flight_dt < horizon - {WAIT_DAYS}"
 _FOLDS = {
     "flights": "sum(flights)",
     "cancelled_flights": "sum(cancelled_flights)",
@@ -36,20 +37,35 @@ _FOLDS = {
 }
 
 
-def _horizons(batch: DataFrame, counts: DataFrame) -> DataFrame:
+def _horizons(arrivals: DataFrame, counts: DataFrame) -> DataFrame:
     """For each load date, the newest flight date that had been loaded on an earlier one.
 
     Spark's watermark moves with the batches. This moves with the load dates, so the verdict on a
     row is the same wherever the batches are cut, and when one is run again.
     """
-    seen = stack([batch, counts.selectExpr("flight_dt", "first_load_date AS load_date")])
+    seen = stack([arrivals, counts.selectExpr("flight_dt", "first_load_date AS load_date")])
     load_dates = sorted(seen.groupBy("load_date").agg(*named(newest="max(flight_dt)")).collect())
     newest_so_far = itertools.accumulate((day.newest for day in load_dates), max)
     horizons = (
         {"load_date": next_day.load_date, "horizon": newest}
         for next_day, newest in zip(load_dates[1:], newest_so_far)
     )
-    return local_frame(batch.sparkSession, horizons, "load_date date, horizon date")
+    return local_frame(arrivals.sparkSession, horizons, "load_date date, horizon date")
+
+
+def _totals(arrivals: DataFrame, horizons: DataFrame) -> DataFrame:
+    return (
+        join_lookup(arrivals, horizons, "load_date")
+        .groupBy("flight_dt", "carrier_code")
+        .agg(
+            *named(
+                flights=f"sum(if({_IS_LATE}, 0, arrived))",
+                cancelled_flights=f"sum(if({_IS_LATE}, 0, called_off))",
+                late_rows=f"sum(if({_IS_LATE}, arrived, 0))",
+                first_load_date="min(load_date)",
+            )
+        )
+    )
 
 
 def count_flight_days(warehouse: Warehouse, flights: DataFrame) -> DataStreamWriter:
@@ -57,19 +73,14 @@ def count_flight_days(warehouse: Warehouse, flights: DataFrame) -> DataStreamWri
     counts, late_flights = warehouse.table(DAY_COUNTS), warehouse.table(LATE_FLIGHTS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        assessed = join_lookup(batch, _horizons(batch, counts.read()), "load_date").selectExpr(
-            "*", f"coalesce(flight_dt < horizon - {WAIT_DAYS}, false) AS is_late"
-        )
-        late_flights.overwrite_partition(assessed.where("is_late"), batch_id)
-        totals = assessed.groupBy("flight_dt", "carrier_code").agg(
-            *named(
-                flights="count_if(NOT is_late)",
-                cancelled_flights="count_if(cancelled AND NOT is_late)",
-                late_rows="count_if(is_late)",
-                first_load_date="min(load_date)",
-            )
+        arrivals = batch.groupBy("load_date", "flight_dt", "carrier_code").agg(
+            *named(arrived="count(*)", called_off="count_if(cancelled)")
         )
-        accumulate(counts, totals, batch_id, _FOLDS)
+        with cached(arrivals):
+            horizons = _horizons(arrivals, counts.read())
+            late = join_lookup(batch, horizons, "load_date").where(_IS_LATE)
+            late_flights.overwrite_partition(late, batch_id)
+            accumulate(counts, _totals(arrivals, horizons), batch_id, _FOLDS)
 
     dated = flights.where("flight_dt IS NOT NULL").selectExpr(
         "*", f"{utc_date('loaded_at')} AS load_date"

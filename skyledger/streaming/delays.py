@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger import schemas
 from skyledger.plans.facts import performed_fact
-from skyledger.plans.marts import DELAY_MEASURES, DELAY_TOTALS, delay_totals
+from skyledger.plans.marts import DELAY_INPUTS, DELAY_MEASURES, DELAY_TOTALS, delay_totals
 from skyledger.streaming.sinks import BATCH_ID, accumulate, for_each_batch
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.tables import TableSpec
@@ -29,9 +29,9 @@ def maintain_delay_mart(
     """Add each batch of flights to its groups of the mart, rewriting only the touched periods."""
     table = warehouse.table(LIVE_DELAYS)
     folds = {total: f"sum({total})" for total in DELAY_TOTALS}
+    performed = performed_fact(flights, airports, zones).selectExpr(*DELAY_INPUTS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        totals = delay_totals(performed_fact(batch, airports, zones))
-        accumulate(table, totals, batch_id, folds, derived=DELAY_MEASURES)
+        accumulate(table, delay_totals(batch), batch_id, folds, derived=DELAY_MEASURES)
 
-    return for_each_batch(warehouse, LIVE_DELAYS.name, flights, write)
+    return for_each_batch(warehouse, LIVE_DELAYS.name, performed, write)

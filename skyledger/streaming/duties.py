@@ -26,20 +26,16 @@ DUTY_PERIODS = TableSpec(
 )
 
 
-def _stints(flights: DataFrame, zones: DataFrame) -> DataFrame:
+def _stints(departures: DataFrame) -> DataFrame:
     """An aircraft's departures per slot of one rest's length, which no rest can separate."""
-    return (
-        with_departures(flights.where("NOT cancelled AND tail_num IS NOT NULL"), zones)
-        .where("scheduled_departure IS NOT NULL")
-        .groupBy("tail_num", *named(slot=time_slot("departure", REST_MINUTES * 60)))
-        .agg(
-            *named(
-                first_departure="min(departure)",
-                last_departure="max(departure)",
-                flights="count(*)",
-                miles="sum(distance)",
-                delayed_flights=f"count_if({IS_DELAYED})",
-            )
+    slot = time_slot("departure", REST_MINUTES * 60)
+    return departures.groupBy("tail_num", *named(slot=slot)).agg(
+        *named(
+            first_departure="min(departure)",
+            last_departure="max(departure)",
+            flights="count(*)",
+            miles="sum(distance)",
+            delayed_flights=f"count_if({IS_DELAYED})",
         )
     )
 
@@ -69,10 +65,15 @@ def maintain_duty_periods(
     Duties that ended more than a rest before the batch's earliest departure are not read.
     """
     table = warehouse.table(DUTY_PERIODS)
+    departures = (
+        with_departures(flights.where("NOT cancelled AND tail_num IS NOT NULL"), zones)
+        .where("scheduled_departure IS NOT NULL")
+        .select("tail_num", "departure", "distance", "dep_delay_min")
+    )
     reaches_back_to = utc_date(plus_minutes("min(first_departure)", str(-REST_MINUTES)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(_stints(batch, zones)) as stints:
+        with cached(_stints(batch)) as stints:
             (earliest,) = stints.selectExpr(table.period(reaches_back_to)).first()
             if earliest is None:
                 return
@@ -82,4 +83,4 @@ def maintain_duty_periods(
                 duties = _joined_up(stack([stored, stints]))
                 table.rewrite(duties.selectExpr("*", f"{batch_id}L AS batch_id"), periods)
 
-    return for_each_batch(warehouse, DUTY_PERIODS.name, flights, write)
+    return for_each_batch(warehouse, DUTY_PERIODS.name, departures, write)

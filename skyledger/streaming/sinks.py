@@ -24,7 +24,11 @@ def for_each_batch(
     write: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> DataStreamWriter:
-    """A writer that saves its progress in the warehouse, under the stream's name."""
+    """A writer that saves its progress in the warehouse, under the stream's name.
+
+    Spark pushes no filter or column choice from ``write`` down to the source, so ``stream`` should
+    already be as narrow as it can be.
+    """
     return (
         stream.writeStream.outputMode(output_mode)
         .queryName(f"{warehouse.name}_{name}")
