@@ -61,7 +61,11 @@ def _stops(flights: DataFrame) -> DataFrame:
 
 
 def _with_offers(stops: DataFrame) -> DataFrame:
-    """Add the outbound flights within reach of a stop, and whether delay can concern it at all."""
+    """Add the outbound flights within reach of a stop, and whether it is ``at_risk``.
+
+    A stop is not, if no outbound flight after it, or inbound flight before it, could possibly have
+    overtaken it. That spares most stops the dearer count in ``_with_departed``.
+    """
 
     def within_reach(condition: str) -> str:
         total = f"sum(if(NOT is_inbound AND {condition}, flights, 0))"

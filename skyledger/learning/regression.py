@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import named
 from skyledger.functions.measures import hundredths
 
+# A sum is named by its letters: "d" is that of the delays, "dt" that of delay times taxi time.
 _VARIABLES = {"d": "dep_delay_min", "t": "taxi_out_min", "a": "arr_delay_min"}
 _FIT = "intercept double, dep_delay_slope double, taxi_out_slope double, rmse double"
 
@@ -23,6 +24,7 @@ def arrival_delay_fits(flights: DataFrame, min_flights: int = 30) -> DataFrame:
 
     @F.udf(_FIT, useArrow=True)
     def solve(n, sums):
+        """Centre the sums of products, and apply Cramer's rule to the normal equations."""
         total = {name: int(value) for name, value in sums.asDict().items()}
         dd, dt, tt, da, ta, aa = (
             n * total[x + y] - total[x] * total[y] for x, y in ("dd", "dt", "tt", "da", "ta", "aa")

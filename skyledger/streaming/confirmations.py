@@ -50,7 +50,9 @@ def assess_loads(moments: DataFrame) -> DataFrame:
     grace = GRACE_MINUTES * 60
     slot, offset = time_slot("loaded_at", grace), f"pmod(unix_micros(loaded_at), {grace * 10**6})"
     placings = (
+        # Backwards through its own slot, a load has met the successes that are not before it.
         f"'rest', {slot}, -{offset}, staged_rows, successes, first_success",
+        # Forwards through the next slot, it has met those that are within its grace time.
         f"'start', {slot}, {offset}, 0L, successes, first_success",
         f"'start', {slot} + 1, {offset}, staged_rows, 0L, NULL",
     )
