@@ -94,6 +94,18 @@ def test_an_upsert_that_dies_with_a_period_removed_is_finished_once(
     assert bag(table.read([TUESDAY])) == {(TUESDAY, "a", 3): 1, (TUESDAY, "b", 1): 1}
 
 
+def test_a_day_too_large_for_one_task_is_written_by_several(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    table = Warehouse.scratch(session).table(SPEC)
+    rows = session.range(40_000, numPartitions=4).selectExpr(
+        "DATE '2024-03-04' + int(id % 1000 = 0) AS day", "string(id) AS key", "1 AS version"
+    )
+    table.replace(rows)
+    files = table.read().selectExpr("day", "input_file_name()").distinct().select("day")
+    assert bag(files) == {(MONDAY,): 4, (TUESDAY,): 1}
+
+
 def test_the_files_alone_restore_a_warehouse(spark, warehouse, table):
     elsewhere = Warehouse(spark, warehouse.root.location, f"{warehouse.name}_copy", grain="month")
     assert elsewhere.grain == "day"
