@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import first_match, named
-from skyledger.operators.lookups import join_lookup
+from skyledger.operators.lookups import join_large_lookup
 from skyledger.staging.gate import LEDGER_FAULTS
 from skyledger.warehouse.ledger import FLIGHT_FLOW, attempts, latest_successes
 
@@ -79,7 +79,7 @@ def retry_history(ledger: DataFrame) -> DataFrame:
         otherwise="'recovered'",
     )
     return (
-        join_lookup(history.where("status = 'error'"), recoveries, file)
+        join_large_lookup(history.where("status = 'error'"), recoveries, file)
         .groupBy(*file)
         .agg(
             *named(

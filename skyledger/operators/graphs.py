@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import named
 from skyledger.operators.frames import stack
-from skyledger.operators.lookups import join_lookup
-from skyledger.operators.scratch import materialize, materialize_measuring
+from skyledger.operators.lookups import join_large_lookup, join_lookup
+from skyledger.operators.scratch import Scratch, materialize, materialize_measuring
 
 _STEPS_PER_PASS = 12
 # Extrapolation is not certain to converge. Plain iteration is, and takes over after these passes.
@@ -51,22 +51,17 @@ def _extrapolation_weights(products: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """``node`` and ``score``: PageRank at its fixed point, for edges with a positive ``weight``.
-
-    A node without outgoing edges spreads its score over all nodes. That only rescales the solution,
-    so its score is left to drain away and the ranks are normalised at the end. Extrapolating from
-    each pass's iterates takes about a quarter of the shuffles of plain iteration.
-    """
-    transitions = materialize(_transitions(edges), "page_rank")
+def _converged_ranks(
+    edges: DataFrame, damping: float, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    transitions = scratch.store(_transitions(edges))
     ranks = transitions.where("share IS NULL").selectExpr("src", "1D AS rank_0")
     changes = [f"(rank_{step + 1} - rank_{step})" for step in range(_STEPS_PER_PASS)]
     pairs = list(combinations_with_replacement(range(_STEPS_PER_PASS), 2))
     sums = ", ".join(f"coalesce(sum({changes[i]} * {changes[j]}), 0)" for i, j in pairs)
     for pass_no in count():
-        iterates, measured = materialize_measuring(
+        iterates, measured = scratch.store_measuring(
             _iterate_ranks(ranks, transitions, damping),
-            "page_rank",
             products=f"array({sums})",
             squares=f"coalesce(sum(pow(rank_{_STEPS_PER_PASS}, 2)), 0)",
         )
@@ -80,9 +75,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         mix = " + ".join(f"{w!r}D * rank_{step}" for step, w in enumerate(weights.tolist(), 1))
         ranks = iterates.selectExpr("src", f"{mix} AS rank_0")
         if weights @ products @ weights <= tolerance**2 * measured["squares"]:
-            break
-    total = ranks.selectExpr("sum(rank_0)").scalar()
-    return ranks.withColumn("total", total).selectExpr("src AS node", "rank_0 / total AS score")
+            return ranks
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """``node`` and ``score``: PageRank at its fixed point, for edges with a positive ``weight``.
+
+    A node without outgoing edges spreads its score over all nodes. That only rescales the solution,
+    so its score is left to drain away and the ranks are normalised at the end. Extrapolating from
+    each pass's iterates takes about a quarter of the shuffles of plain iteration.
+    """
+    with Scratch(edges.sparkSession, "page_rank_passes") as scratch:
+        ranks = _converged_ranks(edges, damping, tolerance, scratch)
+        scaled = ranks.withColumn("total", ranks.selectExpr("sum(rank_0)").scalar())
+        return materialize(scaled.selectExpr("src AS node", "rank_0 / total AS score"), "page_rank")
 
 
 def _undirected(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -96,18 +102,44 @@ def _leaders(links: DataFrame, graph: Sequence[str], pass_no: int) -> DataFrame:
         *named(standing=f"struct(count(*), xxhash64(src, {pass_no}), src AS node)")
     )
     return (
-        join_lookup(links, standings, [*graph, "src"])
+        join_large_lookup(links, standings, [*graph, "src"])
         .selectExpr(*graph, "explode(array(src, dst)) AS node", "standing")
         .groupBy(*graph, "node")
         .agg(*named(leader="max(standing).node"))
     )
 
 
-def _follow(rows: DataFrame, leaders: DataFrame, graph: Sequence[str], column: str) -> DataFrame:
-    """Replace the nodes in a column with their leaders, where they have one."""
-    followed = join_lookup(rows, leaders.withColumnRenamed("node", column), [*graph, column])
-    others = (name for name in rows.columns if name != column)
-    return followed.selectExpr(*others, f"coalesce(leader, {column}) AS {column}")
+def _follow(rows: DataFrame, leaders: DataFrame, graph: Sequence[str], *columns: str) -> DataFrame:
+    """Replace the nodes in some columns of a stored table with their leaders, if they have one."""
+    followed = rows
+    for column in columns:
+        keys = [*graph, column]
+        lookup = leaders.selectExpr(*graph, f"node AS {column}", "leader AS _leader")
+        followed = (
+            join_large_lookup(followed, lookup, keys, uses=rows.selectExpr(*keys, "1 AS uses"))
+            .selectExpr(f"* EXCEPT ({column}, _leader)", f"coalesce(_leader, {column}) AS {column}")
+        )
+    return followed
+
+
+def _roots(edges: DataFrame, graph: Sequence[str], scratch: Scratch) -> DataFrame:
+    """For each ``node`` with a neighbour, the ``leader`` that its component contracts into."""
+    contractions = []
+    links, remaining = scratch.store_counting(_undirected(edges, graph))
+    while remaining or not contractions:
+        leaders = scratch.store(_leaders(links, graph, len(contractions)))
+        contractions.append(leaders)
+        contracted = _follow(links, leaders, graph, "src", "dst")
+        links, remaining = scratch.store_counting(_undirected(contracted, graph))
+    roots = contractions.pop()
+    for leaders in reversed(contractions):
+        roots = scratch.store(_follow(leaders, roots, graph, "leader"))
+    return roots
+
+
+def component_labels(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` that has a neighbour, with a ``label``: any one node of its component."""
+    return _roots(edges, (), scratch).selectExpr("node", "leader AS label")
 
 
 def connected_components(edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
@@ -116,27 +148,15 @@ def connected_components(edges: DataFrame, graph: Sequence[str] = ()) -> DataFra
     The ``graph`` columns tell separate graphs apart. Every pass contracts each node into a leader,
     so a star vanishes at once and a chain shrinks by a constant share, whatever its length.
     """
-    contractions = []
-    remaining = edges
-    for pass_no in count():
-        links, measured = materialize_measuring(
-            _undirected(remaining, graph), "components", links="count(*)"
-        )
-        if not measured["links"]:
-            break
-        leaders = materialize(_leaders(links, graph, pass_no), "components")
-        contractions.append(leaders)
-        remaining = _follow(_follow(links, leaders, graph, "src"), leaders, graph, "dst")
-
-    nodes = edges.selectExpr(*graph, "explode(array(src, dst)) AS node").distinct()
-    members = nodes.selectExpr("*", "node AS root")
-    for leaders in contractions:
-        members = _follow(members, leaders, graph, "root")
-    members = materialize(members, "components")
+    with Scratch(edges.sparkSession, "component_passes") as scratch:
+        nodes = edges.selectExpr(*graph, "explode(array(src, dst)) AS node").distinct()
+        alone = scratch.store(nodes.selectExpr("*", "node AS root"))
+        rooted = _follow(alone, _roots(edges, graph, scratch), graph, "root")
+        members = materialize(rooted, "components")
     components = members.groupBy(*graph, "root").agg(
         *named(component="min(node)", component_size="count(*)")
     )
-    return join_lookup(members, components, [*graph, "root"]).drop("root")
+    return join_large_lookup(members, components, [*graph, "root"]).drop("root")
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:

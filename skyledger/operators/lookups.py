@@ -1,30 +1,104 @@
-"""Joining a large table to a lookup whose keys it uses very unevenly."""
+"""Joining a large table to a lookup whose keys it uses very unevenly.
+
+All joins here are on equally named columns, and ``how`` is ``left``, ``inner``, ``left_semi`` or
+``left_anti``. Where a key's rows are spread over tasks, a hash of their content decides, so that a
+retried task sends them the same way.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.sizing import fits_broadcast
+from skyledger.functions.expressions import named
+from skyledger.operators.frames import local_frame
+from skyledger.operators.sizing import fits_broadcast, shuffle_partitions
 
 SALTS = 32
+# A key with no more rows than this is never worth splitting.
+_SMALLEST_PIECE_ROWS = 32
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join on equally named columns without putting a hot key's rows into one task.
+    """Join to a lookup that is far smaller than ``rows``, which may be a stream. Runs no job.
 
     A lookup that passes the size check is broadcast, and ``rows`` stays where it is. A larger one
-    is copied to ``SALTS`` shuffle keys, over which each key's rows are spread by a hash of their
-    content, so that a retried task sends them the same way. ``how`` is ``left``, ``inner``,
-    ``left_semi`` or ``left_anti``.
+    is copied to ``SALTS`` shuffle keys, over which each key's rows are spread.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {SALTS})) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _pieces_of_hot_keys(uses: DataFrame, key_hash: str) -> list[dict[str, int]]:
+    """The keys with over half a shuffle partition's share of the rows: under two a partition."""
+    most = 2 * shuffle_partitions(uses.sparkSession)
+    busiest = dict(
+        uses.selectExpr(f"{key_hash} AS _key", "uses")
+        .rollup("_key")
+        .agg(*named(uses="sum(uses)"))
+        .orderBy(F.desc("uses"), "_key")
+        .limit(most)
+        .collect()
+    )
+    piece = max(busiest.pop(None, 0) / most, _SMALLEST_PIECE_ROWS)
+    return [{"_key": key, "_pieces": ceil(n / piece)} for key, n in busiest.items() if n > piece]
+
+
+def join_splitting_hot_keys(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    uses: DataFrame | None = None,
+    spread_by: str = "*",
+) -> DataFrame:
+    """A shuffle join that first finds the hot keys, and copies only their lookup rows.
+
+    The keys are counted in ``rows``, unless ``uses`` has them more cheaply, each with a number
+    ``uses``. ``spread_by`` lists the columns that tell a key's rows apart.
+    """
+    keys = _names(on)
+    types = dict(rows.dtypes)
+    key_hash = "xxhash64(" + ", ".join(f"CAST({key} AS {types[key]})" for key in keys) + ")"
+    counted = rows.selectExpr(*keys, "1 AS uses") if uses is None else uses
+    hot = _pieces_of_hot_keys(counted, key_hash)
+    if not hot:
+        return rows.join(lookup, keys, how)
+    pieces = F.broadcast(local_frame(rows.sparkSession, hot, "_key bigint, _pieces bigint"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.selectExpr("*", f"{key_hash} AS _key").join(pieces, "_key", "left")
+        return marked.selectExpr("* EXCEPT (_key, _pieces)", f"{salt} AS _salt")
+
+    spread = salted(rows, f"nvl2(_pieces, pmod(xxhash64({spread_by}), _pieces), 0)")
+    copies = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_large_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    uses: DataFrame | None = None,
+    spread_by: str = "*",
+) -> DataFrame:
+    """Join to a lookup that grows with ``rows``: by broadcast only if it passes the size check."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), _names(on), how)
+    return join_splitting_hot_keys(rows, lookup, on, how, uses=uses, spread_by=spread_by)

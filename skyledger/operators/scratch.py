@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
-from typing import Any
+from itertools import count
+from tempfile import TemporaryDirectory
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -12,6 +15,7 @@ from skyledger.functions.expressions import named
 from skyledger.sources.filesystem import WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -20,8 +24,9 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 @cache
-def _local_shared_folder() -> str:
-    return tempfile.mkdtemp(prefix="skyledger-")
+def _local_shared_folder() -> TemporaryDirectory:
+    """A folder that goes when the process ends."""
+    return TemporaryDirectory(prefix="skyledger-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_locally(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _local_shared_folder()
+    return _local_shared_folder().name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
@@ -39,26 +44,68 @@ def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     return WorkFolder(spark, shared_folder(spark), label)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free a write's shuffle files when it ends, rather than at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def save_measuring(rows: DataFrame, path: str, /, **metrics: str) -> dict[str, Any]:
     """Write Parquet to a new path, and return aggregates that were taken during the write."""
-    if not metrics:
-        rows.write.parquet(path)
-        return {}
-    observation = Observation()
-    rows.observe(observation, *named(**metrics)).write.parquet(path)
-    return observation.get
+    with _releasing_shuffles(rows.sparkSession):
+        if not metrics:
+            rows.write.parquet(path)
+            return {}
+        observation = Observation()
+        rows.observe(observation, *named(**metrics)).write.parquet(path)
+        return observation.get
+
+
+class Scratch:
+    """The intermediate tables of one computation. Used in ``with``, it removes them at the end."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._folder = scratch_folder(spark, label)
+        self._numbers = count()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.discard()
+
+    def store_measuring(
+        self, rows: DataFrame, /, **metrics: str
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``store``, but also return aggregates over the rows, at no further pass."""
+        path = self._folder / f"table_{next(self._numbers)}"
+        measured = save_measuring(rows, path, **metrics)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+
+    def store_counting(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``store``, but also return the number of rows."""
+        stored, measured = self.store_measuring(rows, rows="count(*)")
+        return stored, measured["rows"]
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, which cuts their lineage and shows their size."""
+        return self.store_measuring(rows)[0]
 
 
 def materialize_measuring(
     rows: DataFrame, label: str, /, **metrics: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, but also return aggregates over the rows, at no further pass."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label) / "rows"
-    measured = save_measuring(rows, path, **metrics)
-    return spark.read.schema(rows.schema).parquet(path), measured
+    return Scratch(rows.sparkSession, label).store_measuring(rows, **metrics)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once, into the shared folder, which cuts their lineage and shows their size."""
-    return materialize_measuring(rows, label)[0]
+    """Store rows in the shared folder for as long as the caller may want to read them."""
+    return Scratch(rows.sparkSession, label).store(rows)

@@ -27,6 +27,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= int(limit)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
     """Spread a scan of a few megabytes, which would leave most cores idle during costly work.
 

@@ -4,13 +4,15 @@ import math
 import random
 from collections import Counter
 from itertools import groupby
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from skyledger.operators import keys, ordered, scratch, sizing
 from skyledger.operators.frames import local_frame
-from skyledger.operators.lookups import join_lookup
+from skyledger.operators.lookups import join_large_lookup, join_lookup
 from skyledger.operators.nearest import nearest_sites
 from tests.comparison import bag
 
@@ -70,6 +72,21 @@ def test_a_large_lookup_is_salted_and_joins_the_same(spark, events, without_broa
     joined = join_lookup(events, lookup, "key", how)
     assert bag(joined) == bag(events.join(lookup, "key", how))
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert bag(join_large_lookup(events, lookup, "key", how)) == bag(joined)
+
+
+def test_only_the_hot_key_of_a_large_lookup_is_spread(spark):
+    session = spark.newSession()
+    session.conf.set(sizing.BROADCAST_LIMIT_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "30")
+    rows = session.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id div 10) AS key")
+    lookup = session.range(900).selectExpr("int(id) AS key")
+    joined = join_large_lookup(rows, lookup, "key", "inner")
+    tasks_by_key = Counter(key for key, _ in bag(joined.selectExpr("key", "spark_partition_id()")))
+    assert tasks_by_key.pop(0) > 10
+    assert tasks_by_key == dict.fromkeys(range(1, 900), 1)
 
 
 @pytest.fixture
@@ -144,3 +161,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark, events):
     rows, measured = scratch.materialize_measuring(events, "events", rows="count(*)")
     assert measured == {"rows": 600}
     assert all(scratch.shared_folder(spark) in path for path in rows.inputFiles())
+
+
+def test_scratch_tables_go_when_their_computation_ends(spark, events):
+    with scratch.Scratch(spark, "events") as tables:
+        stored, rows = tables.store_counting(events)
+        files = [Path(urlsplit(uri).path) for uri in stored.inputFiles()]
+        assert rows == 600 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
