@@ -170,6 +170,8 @@ class _TreeBuilder:
             self._close([tag], ["table", "template"])
         elif tag in _IMPLIED_ENDS:
             self._close([tag], _IMPLIED_ENDS[tag][1])
+        elif tag not in BLOCKS:
+            self._close([tag], _SCOPE if tag in _UNSEEN else [*_SCOPE, *BLOCKS])
         elif tag != "p":
             self._close(HEADINGS if tag in HEADINGS else [tag], _SCOPE)
 
