@@ -45,8 +45,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_character_distance: float = 0.25
+    max_word_distance: float = 0.25
     noise_allowance: float = 2.0
     common_words: int = 16
     min_profile_documents: int = 10
