@@ -76,7 +76,10 @@ class Classifier:
             )
             folder = WorkFolder(self.warehouse.spark, self.warehouse.root / "models", self.name)
             self.path, self.mean_label = folder / "pipeline", totals["mean_label"]
-            Pipeline(stages=[hasher, regression]).fit(cases).save(self.path)
+            model = Pipeline(stages=[hasher, regression]).fit(cases)
+            if model.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+                log.warning("%s has not converged in %d iterations", self.name, _MAX_ITERATIONS)
+            model.save(self.path)
         return self
 
     def score(self, rows: DataFrame) -> DataFrame:

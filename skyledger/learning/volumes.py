@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -10,33 +9,46 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import literal, named
 from skyledger.learning.training import record_quality
+from skyledger.operators.ordered import over
 from skyledger.operators.scratch import materialize_measuring
 from skyledger.warehouse.layout import Warehouse
 
-_RECENT_DAYS = 12 * 7
+HALF_LIFE_DAYS = 56
 
 
-def _weekday_medians(daily: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each origin's ``median`` flights per ``weekday`` over these days, 0 on those it lacks."""
-    days_per_weekday = Counter(day.weekday() for day in days)
-    sizes = ", ".join(str(days_per_weekday[weekday]) for weekday in range(7))
-    # With the busiest day first, the days without flights lie beyond the end of the list.
-    middle = (f"coalesce(get(counts, int({place} div 2)), 0)" for place in ("size", "(size - 1)"))
+def _weekday_medians(daily: DataFrame, days: Sequence[date], half_life_days: float) -> DataFrame:
+    """Each origin's weighted ``median`` flights per ``weekday`` over these days, if it is above 0.
+
+    Going down from its busiest day, the median is where half the weekday's weight has been passed.
+    The days on which the origin had no flights come last, and need no rows.
+    """
+    halves = [0.0] * 7
+    for day in days:
+        halves[day.weekday()] += 0.5 ** ((days[-1] - day).days / half_life_days) / 2
+    weight = f"pow(0.5, datediff({literal(days[-1])}, flight_dt) / {literal(half_life_days)})"
+    busiest_first = over(["origin_code", "weekday"], ["flights DESC"])
     return (
-        daily.where(f"flight_dt BETWEEN {literal(days[0])} AND {literal(days[-1])}")
-        .groupBy("origin_code", *named(weekday="weekday(flight_dt)"))
-        .agg(*named(counts="sort_array(collect_list(flights), false)"))
-        .selectExpr("*", f"array({sizes})[weekday] AS size")
-        .selectExpr("origin_code", "weekday", f"({' + '.join(middle)}) / 2 AS median")
+        daily.where(f"flight_dt <= {literal(days[-1])}")
+        .selectExpr("*", "weekday(flight_dt) AS weekday")
+        .selectExpr("*", f"sum({weight}) {busiest_first} AS passed")
+        .where(f"passed >= array({', '.join(map(literal, halves))})[weekday]")
+        .groupBy("origin_code", "weekday")
+        .agg(*named(median="double(max(flights))"))
     )
 
 
-def forecast_volumes(warehouse: Warehouse, flights: DataFrame, horizon_days: int = 14) -> DataFrame:
+def forecast_volumes(
+    warehouse: Warehouse,
+    flights: DataFrame,
+    horizon_days: int = 14,
+    half_life_days: float = HALF_LIFE_DAYS,
+) -> DataFrame:
     """Forecast each origin's flights on the last days from the earlier ones, beside the actuals.
 
-    Timetables repeat weekly, so the forecast is the origin's recent median for the weekday, leaving
-    out days on which nothing at all was delivered. The total absolute error is recorded against
-    that of the origin's plain daily mean.
+    Timetables repeat weekly, so the forecast is the origin's median for the weekday over the whole
+    history. They also change, so a day's weight halves with every ``half_life_days`` of its age.
+    Days on which nothing at all was delivered are left out. The total absolute error is recorded
+    against that of the origin's plain daily mean.
     """
     daily, calendar = materialize_measuring(
         flights.groupBy("origin_code", "flight_dt").agg(*named(flights="count(*)")).dropna(),
@@ -57,7 +69,7 @@ def forecast_volumes(warehouse: Warehouse, flights: DataFrame, horizon_days: int
         .agg(*named(daily_mean=f"sum(flights) / {len(history)}"))
         .selectExpr("*", f"explode({held_out}) AS flight_dt")
         .selectExpr("*", "weekday(flight_dt) AS weekday")
-        .join(_weekday_medians(daily, history[-_RECENT_DAYS:]), ["origin_code", "weekday"], "left")
+        .join(_weekday_medians(daily, history, half_life_days), ["origin_code", "weekday"], "left")
         .join(daily, ["origin_code", "flight_dt"], "left")
         .selectExpr(
             "origin_code",

@@ -170,3 +170,14 @@ def test_the_forecast_repeats_the_weekly_pattern_of_the_history_alone(spark, war
     rows.append(flight(flight_dt=monday + timedelta(40), origin_code="new"))
     forecasts = sorted(volumes.forecast_volumes(warehouse, staged_frame(spark, rows)).collect())
     assert [row[2:] for row in forecasts] == [(9, n) for n in week * 2] + [(0, 1)] * 14
+
+
+def test_the_forecast_learns_from_every_day_of_a_long_history(spark, warehouse):
+    days = [date(2023, 1, 2) + timedelta(n) for n in range(350)]
+    rows = [flight(flight_dt=day, origin_code="daily") for day in days]
+    rows += [flight(flight_dt=day, origin_code="early") for day in days[:231]]
+    flights = staged_frame(spark, rows)
+    for half_life_days, expected in ((10_000, 1), (volumes.HALF_LIFE_DAYS, 0)):
+        forecasts = volumes.forecast_volumes(warehouse, flights, half_life_days=half_life_days)
+        early = forecasts.where("origin_code = 'early'").collect()
+        assert [row.forecast_flights for row in early] == [expected] * 14
