@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.clocks import SECONDS_PER_HOUR, minutes_between, time_slot
+from skyledger.functions.clocks import SECONDS_PER_DAY, minutes_between, time_slot
 from skyledger.operators.ordered import collapse_runs_in_slices, with_previous
 from skyledger.plans.timelines import with_departures, with_departures_and_arrivals
 from skyledger.plans.versions import current_reports
@@ -24,7 +24,7 @@ def _with_previous_leg(legs: DataFrame, carry: Sequence[str]) -> DataFrame:
         legs,
         keys=["tail_num"],
         order=["scheduled_departure", "flight_raw_id"],
-        slice_by=time_slot("scheduled_departure", SECONDS_PER_HOUR),
+        slice_by=time_slot("scheduled_departure", SECONDS_PER_DAY),
         carry=["flight_raw_id", "dest_code", *carry],
     )
 
@@ -71,7 +71,7 @@ def knock_on_chains(flights: DataFrame, zones: DataFrame) -> DataFrame:
         links,
         keys=["tail_num"],
         order=["tip"],
-        slice_by=time_slot("tip.scheduled_departure", SECONDS_PER_HOUR),
+        slice_by=time_slot("tip.scheduled_departure", SECONDS_PER_DAY),
         continues="head.root.flight_raw_id = lag(tip.flight_raw_id) {window}",
         folds={
             "head": "min(head)",

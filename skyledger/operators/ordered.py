@@ -35,17 +35,18 @@ def with_previous(
     """
     carried = f"struct({', '.join(carry)})"
     in_slice = over([*keys, "_slice"], order)
-    # The first and last rows of all slices meet in the null lane, where a slice's first row
-    # directly follows the last row of the slice before it.
-    in_lane = over([*keys, "_lane"], order)
-    return (
-        rows.selectExpr("*", f"{slice_by} AS _slice")
-        .selectExpr(
-            "*", f"lag({carried}) {in_slice} AS _before", f"lead(true) {in_slice} AS _has_next"
-        )
-        .selectExpr("*", "if(_before IS NOT NULL AND _has_next, _slice, NULL) AS _lane")
-        .selectExpr(*rows.columns, f"coalesce(_before, lag({carried}) {in_lane}) AS previous")
+    linked = rows.selectExpr("*", f"{slice_by} AS _slice").selectExpr(
+        "*",
+        f"lag({carried}) {in_slice} AS _before",
+        f"lead(true, 1, false) {in_slice} AS _has_next",
     )
+    # Only the first and last rows of the slices are shuffled again. Among those, a slice's first
+    # row directly follows the last row of the slice before it.
+    is_inner = "_before IS NOT NULL AND _has_next"
+    across_slices = f"coalesce(_before, lag({carried}) {over(keys, order)})"
+    inner = linked.where(is_inner).selectExpr(*rows.columns, "_before AS previous")
+    edges = linked.where(f"NOT ({is_inner})")
+    return inner.union(edges.selectExpr(*rows.columns, across_slices))
 
 
 def with_running_total(

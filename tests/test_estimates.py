@@ -6,7 +6,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from skyledger.analytics import queries
+from skyledger.analytics import estimates, queries
 from tests.comparison import run_sql
 
 
@@ -70,3 +70,13 @@ def test_frequent_routes_are_all_found_and_rare_ones_left_out(spark, data_dir):
     for origin, dest, estimate, all_delayed in rows:
         assert all_delayed == total and routes[origin, dest] >= 0.0015 * total
         assert abs(estimate - routes[origin, dest]) <= 0.0005 * total
+
+
+def test_frequent_routes_survive_more_routes_than_a_summary_holds(spark):
+    kind = "CASE WHEN id % 500 = 0 THEN 'often' WHEN id % 700 = 1 THEN 'seldom' ELSE string(id) END"
+    flights = spark.range(700_000, numPartitions=3).selectExpr(
+        "'AAA' AS origin_code", f"{kind} AS dest_code", "false AS cancelled", "5 AS dep_delay_min"
+    )
+    (route,) = estimates.frequent_delayed_routes(flights).collect()
+    assert route.dest_code == "often"
+    assert route.delayed_flights == pytest.approx(1400, abs=0.0005 * 700_000)
