@@ -41,13 +41,13 @@ def flights_with_cities_and_groups(spark: SparkSession, data_dir: str) -> DataFr
 def flight_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each performed flight's instants from gate to gate."""
     snapshot = open_snapshot(spark, data_dir)
-    return timelines.gate_to_gate(snapshot.spread_flights, snapshot.zones)
+    return timelines.gate_to_gate(snapshot.flights, snapshot.zones)
 
 
 def flight_delays_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays by the origin's local date and hour, which the UTC delay mart hides."""
     snapshot = open_snapshot(spark, data_dir)
-    return punctuality.delays_by_local_hour(snapshot.spread_flights, snapshot.zones)
+    return punctuality.delays_by_local_hour(snapshot.flights, snapshot.zones)
 
 
 def delay_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of aircraft per origin and month, from stored daily sketches."""
     flights = open_snapshot(spark, data_dir).flights
-    table = Warehouse.scratch(spark, sized_for=flights).table(estimates.AIRCRAFT_SKETCHES)
+    table = Warehouse.scratch(spark).table(estimates.AIRCRAFT_SKETCHES)
     table.replace(estimates.daily_aircraft_sketches(flights))
     return estimates.distinct_aircraft(table.read())
 

@@ -38,7 +38,7 @@ def staging_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every source column per load month, to spot changes in what is delivered."""
-    return flights.column_profile(open_snapshot(spark, data_dir).spread_flights)
+    return flights.column_profile(open_snapshot(spark, data_dir).flights)
 
 
 def flight_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

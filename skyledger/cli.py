@@ -7,24 +7,40 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalog import QUERIES
-from skyledger.errors import JobFailed
-from skyledger.jobs import catch_up, detail, marts, refresh
+from skyledger.errors import FlightFileRejected, JobFailed
+from skyledger.jobs import catch_up, detail, marts, refresh, restatement, rollback
 from skyledger.jobs.serving import Database
 from skyledger.session import build_session
-from skyledger.sources.landing import DEFAULT_PREFIX, LandingZone, parse_folder_date
+from skyledger.sources.landing import DEFAULT_PREFIX, FlightFiles, LandingZone, parse_folder_date
 from skyledger.sources.lookup_files import read_airport_file
-from skyledger.staging import airports, flights, gate, runs
+from skyledger.staging import airports, flights, gate, inspection, runs
+from skyledger.staging.validation import SAMPLE_RECORDS
 from skyledger.warehouse import layout, staged
 from skyledger.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FILE_REPORTS = {
+    "headers": inspection.audit_headers,
+    "drift": inspection.date_drift,
+    "preview": inspection.preview,
+    "samples": inspection.samples,
+    "bad-records": inspection.bad_records,
+    "verdicts": lambda landing, files: flights.check_files(landing, files).results,
+}
 _ARGUMENTS = {
     "date": {"type": parse_folder_date, "help": "folder date, yyyy-mm-dd"},
     "dates": {"type": parse_folder_date, "nargs": "+", "help": "folder dates, yyyy-mm-dd"},
+    "any_dates": {
+        "type": parse_folder_date,
+        "nargs": "*",
+        "metavar": "date",
+        "help": "folder dates, yyyy-mm-dd; without any, all folders",
+    },
+    "report": {"choices": sorted(_FILE_REPORTS), "help": "what to report on each file"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--landing": {"required": True, "help": "root folder of the landing zone"},
@@ -33,6 +49,7 @@ _ARGUMENTS = {
     "--zones": {"required": True, "help": "the time zone CSV file"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the facts from all staged rows"},
     "--snapshot": {"required": True, "help": "folder with the snapshot's Parquet tables"},
+    "--show": {"type": int, "default": 100, "help": "how many files or rows to print"},
     "--output": {"help": "new folder for the whole result; without it, the first rows are shown"},
 }
 # Stands for a choice of --warehouse or --dry-run.
@@ -40,16 +57,22 @@ _MODE = "mode"
 _COMMANDS = {
     "load_airports": (_MODE, "--airports"),
     "merge_airports": ("--warehouse", "--airports"),
-    "load_flights": ("dates", _MODE, "--landing", "--prefix"),
+    "load_flights": ("dates", _MODE, "--landing", "--prefix", "--show"),
+    "check_files": ("any_dates", "--landing", "--prefix", "--show"),
+    "inspect": ("report", "any_dates", "--landing", "--prefix", "--show", "--output"),
+    "pending": ("any_dates", "--warehouse", "--landing", "--prefix", "--show"),
+    "quarantine": ("any_dates", "--warehouse", "--landing", "--prefix", "--show"),
     "check": ("date", "--warehouse", "--prefix"),
     "stage": ("date", "--warehouse", "--landing", "--prefix", "--airports"),
     "backfill": ("dates", "--warehouse", "--landing", "--prefix"),
     "detail": ("--warehouse", "--zones", "--full-refresh"),
     "marts": ("--warehouse",),
     "catch_up": ("--warehouse", "--zones"),
+    "restate": ("--warehouse", "--airports"),
+    "roll_back": ("--warehouse",),
     "refresh": ("dates", "--warehouse", "--landing", "--prefix", "--airports", "--zones"),
     "serve": ("--warehouse",),
-    "query": ("query", "--snapshot", "--output"),
+    "query": ("query", "--snapshot", "--show", "--output"),
 }
 
 
@@ -75,6 +98,17 @@ class Commands:
     def _landing(self) -> LandingZone:
         return LandingZone(self.spark, self.args.landing, self.args.prefix)
 
+    @cached_property
+    def _files(self) -> FlightFiles:
+        dates = getattr(self.args, "dates", None) or self.args.any_dates
+        return self._landing.files(*dates) if dates else self._landing.all_files()
+
+    def _hand_over(self, result: DataFrame) -> None:
+        if getattr(self.args, "output", None):
+            result.write.parquet(self.args.output)
+        else:
+            result.show(self.args.show, truncate=False)
+
     def load_airports(self) -> None:
         """Stage the airport directory, unless it has rows already."""
         mode = {"into": self._warehouse, "dry_run": self.args.dry_run}
@@ -91,8 +125,35 @@ class Commands:
 
     def load_flights(self) -> None:
         """Load the flight files of dated folders, each exactly once."""
-        mode = {"into": self._warehouse, "dry_run": self.args.dry_run}
-        print(dict(flights.load_flights(self._landing, *self.args.dates, **mode).files))
+        if self.args.dry_run:
+            self.check_files()
+        else:
+            report = flights.load_flights(self._landing, *self.args.dates, into=self._warehouse)
+            print(dict(report.files))
+
+    def check_files(self) -> None:
+        """Show each delivered file's verdict, header and first records, raw and typed."""
+        report = flights.check_files(self._landing, self._files)
+        columns = ("outcome", "records", "reached", "sample_dates", "drifts", "message")
+        self._hand_over(report.results.select("source_file", *columns).orderBy("source_file"))
+        samples = inspection.samples(self._landing, self._files).orderBy("source_file", "record_no")
+        samples.show(self.args.show * (SAMPLE_RECORDS + 1), truncate=False)
+        print(dict(report.files))
+        if failure := report.first_failure:
+            raise FlightFileRejected(str(failure), report)
+
+    def inspect(self) -> None:
+        """Report on delivered files without loading them."""
+        self._hand_over(_FILE_REPORTS[self.args.report](self._landing, self._files))
+
+    def pending(self) -> None:
+        """List the delivered files that wait to be loaded."""
+        waiting = inspection.waiting_files(self._files, self._warehouse.read(layout.LEDGER))
+        self._hand_over(waiting.orderBy("source_file"))
+
+    def quarantine(self) -> None:
+        """Store the malformed records of delivered files, and list what is wrong with them."""
+        self._hand_over(inspection.quarantine_records(self._warehouse, self._landing, self._files))
 
     def check(self) -> None:
         """Run the staging checks for a folder."""
@@ -123,6 +184,16 @@ class Commands:
         detail.reload_zones(self._warehouse, self.args.zones)
         print(catch_up.catch_up(self._warehouse))
 
+    def restate(self) -> None:
+        """Merge a new edition of the airport directory, and correct the facts and marts."""
+        rows = staged.committed_flights(self._warehouse)
+        changes = restatement.restate_for_airports(self._warehouse, rows, self.args.airports)
+        changes.groupBy("fact", "change_kind").count().show()
+
+    def roll_back(self) -> None:
+        """Withdraw from all layers the files on which staging and the ledger disagree."""
+        print(f"{rollback.roll_back(self._warehouse)} files withdrawn")
+
     def refresh(self) -> None:
         """Run all layers, from delivered files to published marts."""
         delivery = refresh.Delivery(self._landing, self.args.airports, self.args.zones)
@@ -134,11 +205,7 @@ class Commands:
 
     def query(self) -> None:
         """Run a query on a snapshot."""
-        result = QUERIES[self.args.query](self.spark, self.args.snapshot)
-        if self.args.output:
-            result.write.parquet(self.args.output)
-        else:
-            result.show()
+        self._hand_over(QUERIES[self.args.query](self.spark, self.args.snapshot))
 
 
 def build_parser() -> ArgumentParser:

@@ -2,12 +2,16 @@
 
 Unlike the high-water rule, this takes every staging load that a fact has not seen, however old its
 flights. Its key includes the carrier, so carriers that share a flight number don't displace each
-other, and matches nulls, so a repeated run adds nothing. A corrected delay still moves the instant
-and is therefore a new key.
+other, and a key with a null matches nothing. A corrected delay still moves the instant and is
+therefore a new key.
+
+Row ids rise from load to load. So a run that is repeated after a crash knows the fact rows of its
+first attempt by their ids, and replaces those.
 """
 
 from __future__ import annotations
 
+from skyledger.functions.expressions import literal
 from skyledger.jobs import marts
 from skyledger.operators.frames import local_frame
 from skyledger.plans.facts import FactInputs
@@ -28,8 +32,9 @@ def _absorb(warehouse: Warehouse, mart: marts.Mart, load_no: int) -> int:
     lookups = warehouse.read(layout.AIRPORTS), warehouse.read(layout.ZONES)
     table = warehouse.table(fact.spec)
     batch = fact.rows(FactInputs(flights, *lookups))
-    taken = batch.count()
-    periods = table.upsert(batch, (*fact.key, "carrier_code"), nulls_match=True)
+    taken, first_id = batch.selectExpr("count(*)", "min(flight_raw_id)").first()
+    from_these_loads = f"flight_raw_id >= {literal(first_id)}"
+    periods = table.upsert(batch, (*fact.key, "carrier_code"), superseded=from_these_loads)
     if absorbed is None:
         marts.rebuild_mart(warehouse, mart, table.read())
     else:

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 
 from skyledger.errors import KeyTestsFailed
-from skyledger.functions.clocks import within_calendar
-from skyledger.functions.expressions import literal
 from skyledger.operators.frames import stack
 from skyledger.operators.keys import key_tests
 from skyledger.plans import facts, versions
@@ -64,10 +62,13 @@ def build_fact(
     warehouse.table(fact.spec).replace(fact.rows(inputs, as_of))
 
 
-def high_water_mark(table: DatedTable) -> date | None:
-    """The greatest date in a table, for which its newest partition is enough."""
+def high_water_mark(table: DatedTable) -> int | None:
+    """The greatest date in a table, for which its newest partition is enough.
+
+    It is given in days from 1970, since a junk delay can lead beyond the years that Python knows.
+    """
     newest = table.read(sorted(table.periods() - {None})[-1:])
-    return newest.selectExpr(f"max({within_calendar(table.spec.dated_by)})").collect()[0][0]
+    return newest.selectExpr(f"max(unix_date({table.spec.dated_by}))").collect()[0][0]
 
 
 def update_fact(
@@ -81,8 +82,9 @@ def update_fact(
     table = warehouse.table(fact.spec)
     if not table.is_built:
         build_fact(warehouse, fact, inputs, as_of)
-    elif mark := high_water_mark(table):
-        table.upsert(fact.rows(inputs.where(f"flight_dt > {literal(mark)}"), as_of), fact.key)
+    elif (mark := high_water_mark(table)) is not None:
+        later = inputs.where(f"flight_dt > date_from_unix_date({mark})")
+        table.upsert(fact.rows(later, as_of), fact.key)
 
 
 def key_test_report(warehouse: Warehouse) -> DataFrame:

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.errors import AirportFileRejected, KeyTestsFailed
 from skyledger.functions.clocks import utc_month
-from skyledger.functions.expressions import literal
-from skyledger.jobs import detail, marts, refresh
+from skyledger.functions.expressions import literal, named
+from skyledger.jobs import detail, marts, refresh, restatement
 from skyledger.jobs.catch_up import catch_up
 from skyledger.jobs.detail import CANCELLED, FACTS, PERFORMED, Fact
+from skyledger.jobs.rollback import roll_back
 from skyledger.jobs.serving import Database
-from skyledger.operators.frames import distinct_values, local_frame
+from skyledger.operators.frames import local_frame, stack
+from skyledger.operators.scratch import materialize
 from skyledger.plans.facts import FactInputs
+from skyledger.session import side_by_side
 from skyledger.snapshot import open_snapshot
 from skyledger.staging.flights import load_files
 from skyledger.warehouse import layout, ledger, staged
@@ -36,8 +39,7 @@ _FLIGHT_COLUMNS = (
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Warehouse, FactInputs]:
-    inputs = open_snapshot(spark, data_dir).fact_inputs
-    return Warehouse.scratch(spark, sized_for=inputs.flights), inputs
+    return Warehouse.scratch(spark), open_snapshot(spark, data_dir).fact_inputs
 
 
 def _deliver(spark: SparkSession, data_dir: str) -> tuple[Warehouse, refresh.Delivery]:
@@ -45,7 +47,7 @@ def _deliver(spark: SparkSession, data_dir: str) -> tuple[Warehouse, refresh.Del
     delivery = refresh.Delivery(
         snapshot.land_flight_files(), snapshot.land_airport_file(), snapshot.land_zone_file()
     )
-    return Warehouse.scratch(spark, sized_for=snapshot.delivered_lines), delivery
+    return Warehouse.scratch(spark), delivery
 
 
 def _load_months(flights: DataFrame) -> list[tuple[datetime, datetime]]:
@@ -60,7 +62,7 @@ def _load_months(flights: DataFrame) -> list[tuple[datetime, datetime]]:
 def _built_fact(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
     warehouse, inputs = _open(spark, data_dir)
     detail.build_fact(warehouse, fact, inputs)
-    return warehouse.read(fact.spec).drop("processed_dttm")
+    return warehouse.read(fact.spec).drop("flight_raw_id", "processed_dttm")
 
 
 def _built_mart(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
@@ -190,13 +192,12 @@ def refresh_delay_mart_dates(
     spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_BUILD_CUTOFF
 ) -> DataFrame:
     """The delay mart as built at the cutoff, with the dates of all later loads ``refreshed``."""
-    inputs = open_snapshot(spark, data_dir).fact_inputs
-    warehouse = Warehouse.scratch(spark, grain="day")
-    earlier = PERFORMED.model(*inputs.where(f"loaded_at < {literal(cutoff)}"))
-    later = PERFORMED.model(*inputs.where(f"loaded_at >= {literal(cutoff)}"))
-    marts.rebuild_mart(warehouse, marts.DELAYS, earlier, cutoff)
-    dates = distinct_values(later, warehouse.table(layout.PERFORMED).period())
-    marts.refresh_periods(warehouse, marts.DELAYS, dates, PERFORMED.model(*inputs))
+    warehouse, inputs = _open(spark, data_dir)
+    fact = warehouse.table(layout.PERFORMED)
+    detail.build_fact(warehouse, PERFORMED, inputs.where(f"loaded_at < {literal(cutoff)}"), cutoff)
+    marts.rebuild_mart(warehouse, marts.DELAYS, fact.read(), cutoff)
+    dates = fact.upsert(PERFORMED.rows(inputs.where(f"loaded_at >= {literal(cutoff)}")), keys=())
+    marts.refresh_periods(warehouse, marts.DELAYS, dates)
     return warehouse.read(layout.DELAYS).selectExpr(
         "* EXCEPT (processed_dttm)", f"processed_dttm <> {literal(cutoff)} AS refreshed"
     )
@@ -227,7 +228,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published marts before and after the waiting files are loaded and absorbed in full."""
     snapshot = open_snapshot(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, sized_for=snapshot.flights)
+    warehouse = Warehouse.scratch(spark)
     warehouse.table(layout.AIRPORTS).replace(snapshot.airports)
     warehouse.table(layout.ZONES).replace(snapshot.zones)
     staged.adopt_flights(warehouse, snapshot.flights)
@@ -244,6 +245,68 @@ def catch_up_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, before + caught_up("after"), f"stage string, {marts.SUMMARY_SCHEMA}")
 
 
+def _build_all(warehouse: Warehouse, inputs: FactInputs) -> None:
+    def build(mart: marts.Mart) -> None:
+        detail.build_fact(warehouse, mart.fact, inputs)
+        marts.rebuild_mart(warehouse, mart, warehouse.read(mart.fact.spec))
+
+    marts.create_tables(warehouse)
+    side_by_side(warehouse.spark, build, marts.MARTS)
+
+
+def restate_facts_for_new_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored facts change when the new airport file is carried into them."""
+    warehouse, inputs = _open(spark, data_dir)
+    warehouse.table(layout.AIRPORTS).replace(inputs.airports)
+    warehouse.table(layout.ZONES).replace(inputs.zones)
+    _build_all(warehouse, inputs)
+    airport_file = open_snapshot(spark, data_dir).land_airport_file()
+    try:
+        return restatement.restate_for_airports(warehouse, inputs.flights, airport_file)
+    except AirportFileRejected as failure:
+        log.error("%s", failure)
+        return local_frame(spark, [], restatement.CHANGE_SCHEMA)
+
+
+def _sizes_by_date(warehouse: Warehouse) -> DataFrame:
+    """The ``stored_rows`` of each table and date, and for a mart the ``flights`` in them."""
+    tables = [
+        (layout.STAGED_FLIGHTS, staged.committed_flights(warehouse), None),
+        (layout.LEDGER, ledger.successes(warehouse.read(layout.LEDGER)), None),
+        *((fact.spec, warehouse.read(fact.spec), None) for fact in FACTS),
+        *((mart.spec, warehouse.read(mart.spec), mart.flights_column) for mart in marts.MARTS),
+    ]
+    entries = stack(
+        rows.selectExpr(
+            f"'{spec.name}' AS table_name",
+            f"{spec.dated_by or 'flight_dt'} AS flight_date",
+            f"bigint({flights or 'NULL'}) AS flights",
+        )
+        for spec, rows, flights in tables
+    )
+    return (
+        entries.groupBy("table_name", "flight_date")
+        .agg(*named(stored_rows="count(*)", flights="sum(flights)"))
+        .selectExpr("struct(table_name, flight_date) AS day", "stored_rows", "flights")
+    )
+
+
+def roll_back_bad_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's size by date, before and after withdrawing the files that don't reconcile."""
+    warehouse, inputs = _open(spark, data_dir)
+    staged.adopt_flights(warehouse, inputs.flights)
+    ledger.adopt(warehouse, open_snapshot(spark, data_dir).ledger)
+    _build_all(warehouse, inputs)
+    before = materialize(_sizes_by_date(warehouse), "sizes").alias("before")
+    roll_back(warehouse)
+    return before.join(_sizes_by_date(warehouse).alias("after"), "day", "left").selectExpr(
+        "day.*",
+        "before.stored_rows AS rows_before",
+        "coalesce(after.stored_rows, 0) AS rows_after",
+        "nvl2(before.flights, coalesce(after.flights, 0), NULL) AS flights_after",
+    )
+
+
 def serve_marts_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and date range of both marts, read back from the database that serves them."""
     warehouse, inputs = _open(spark, data_dir)

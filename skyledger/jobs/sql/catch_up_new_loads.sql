@@ -1,9 +1,15 @@
 -- uses: staged_and_waiting_flights as flights_raw, mart_memberships
 WITH keyed AS (
-    SELECT *, is_new = bool_or(is_new) OVER (
-        PARTITION BY fact, carrier_code, carrier_flight_number, instant, origin_airport_dk
+    SELECT *, is_new OR NOT EXISTS (
+        FROM mart_memberships AS later
+        WHERE later.is_new
+            AND later.fact = own.fact
+            AND later.carrier_code = own.carrier_code
+            AND later.carrier_flight_number = own.carrier_flight_number
+            AND later.instant = own.instant
+            AND later.origin_airport_dk = own.origin_airport_dk
     ) AS is_kept
-    FROM mart_memberships
+    FROM mart_memberships AS own
 )
 SELECT
     stage,

@@ -55,10 +55,7 @@ def with_key_verdict(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def without_keys_of(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
-    """The rows whose key the others lack. A null matches nothing, unless ``nulls_match``."""
-    candidates = others if nulls_match else others.where(f"NOT {any_null(keys)}")
-    taken = _with_key(candidates.selectExpr(*keys).distinct(), keys)
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key the others lack. A key with a null matches nothing."""
+    taken = _with_key(others.where(f"NOT {any_null(keys)}").selectExpr(*keys).distinct(), keys)
     return _with_key(rows, keys).join(taken, "_key", "left_anti").drop("_key")

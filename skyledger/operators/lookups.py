@@ -27,7 +27,12 @@ def _names(on: str | Sequence[str]) -> list[str]:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    known_bytes: int | None = None,
 ) -> DataFrame:
     """Join to a lookup that is far smaller than ``rows``, which may be a stream. Runs no job.
 
@@ -35,7 +40,7 @@ def join_lookup(
     is copied to ``SALTS`` shuffle keys, over which each key's rows are spread.
     """
     keys = _names(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, known_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
     salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {SALTS})) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")

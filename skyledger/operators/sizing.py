@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024**2
 
-# Spark makes no scan task for less than this much input.
-_SMALLEST_SPLIT_BYTES = 4 * 1024**2
 # A task with less compressed text than this is done before a shuffle could relieve it.
 _SLOW_TASK_BYTES = 1024**2
 
@@ -21,10 +16,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is small enough to send to every executor."""
+def fits_broadcast(rows: DataFrame, known_bytes: int | None = None) -> bool:
+    """Whether a table, by its known or estimated size, may be sent to every executor."""
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(rows) <= int(limit)
+    return (known_bytes or estimated_bytes(rows)) <= int(limit)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -32,23 +27,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def on_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Spread a scan of a few megabytes, which would leave most cores idle during costly work.
-
-    A tiny table isn't worth the shuffle, and a large one doesn't need it.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = estimated_bytes(rows) / _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores, unique_column) if 0.5 < splits < cores / 2 else rows
-
-
-def is_lopsided_scan(spark: SparkSession, file_sizes: Sequence[int]) -> bool:
-    """Whether a scan of unsplittable files would give one task over twice a core's share.
-
-    That takes one very large file, or small ones of uneven size: Spark deals those out by number,
-    and the largest all go to the first task.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    small = sorted(size for size in file_sizes if size < _SMALLEST_SPLIT_BYTES)
-    busiest = max(*file_sizes, sum(small[-ceil(len(file_sizes) / cores) :]))
-    return busiest > max(_SLOW_TASK_BYTES, 2 * sum(file_sizes) / cores)
+def is_lopsided_scan(cores: int, total_bytes: int, largest_bytes: int) -> bool:
+    """Whether one unsplittable file of a scan holds over twice a core's share of it."""
+    return largest_bytes > max(_SLOW_TASK_BYTES, 2 * total_bytes / cores)

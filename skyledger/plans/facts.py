@@ -60,6 +60,7 @@ def performed_fact(flights: DataFrame, airports: DataFrame, zones: DataFrame) ->
         f"{labels.delay_reason()} AS delay_reasons_code",
         "origin_airport_type",
         *CAUSES.values(),
+        "flight_raw_id",
     )
 
 
@@ -71,4 +72,5 @@ def cancelled_fact(flights: DataFrame, airports: DataFrame, zones: DataFrame) ->
         "cancelled",
         "cancellation_code",
         "origin_airport_type",
+        "flight_raw_id",
     )

@@ -6,7 +6,6 @@ from functools import cache
 from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import SECONDS_PER_DAY
 from skyledger.functions.expressions import named
@@ -63,7 +62,9 @@ def _with_zone(matched: DataFrame, samples: DataFrame, role: str, zone: str) ->
     """
     first = f"int(floor((unix_date(flight_dt) - 2 - {_FIRST_SAMPLED_DAY}) / {_DAYS_PER_SAMPLE}))"
     before, during, after = (f"get(offsets, {first} + {step})" for step in range(3))
-    return matched.join(F.broadcast(samples), "timezone", "left").selectExpr(
+    # Spark's estimate knows nothing of the arrays' length, so their size is worked out here.
+    at_most = len(known_zone_names(samples.sparkSession)) * (_SAMPLES + 1) * 4
+    return join_lookup(matched, samples, "timezone", known_bytes=at_most).selectExpr(
         "* EXCEPT (timezone, offsets)",
         f"{zone} AS {role}_zone",
         f"if({before} = {during} AND {during} = {after}, {before}, NULL) AS {role}_offset",

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.operators.frames import parse_schema
 from skyledger.operators.scratch import scratch_folder
-from skyledger.operators.sizing import on_all_cores
 from skyledger.plans.facts import FactInputs
 from skyledger.sources import archive
 from skyledger.sources.landing import LandingZone
@@ -34,11 +33,6 @@ class Snapshot:
         """Staged flights, one row per delivered record."""
         return self._read("flights_raw", schemas.STAGED_FLIGHTS)
 
-    @property
-    def spread_flights(self) -> DataFrame:
-        """The same rows, for jobs that do much work on each before their first shuffle."""
-        return on_all_cores(self.flights, "flight_raw_id")
-
     @property
     def airports(self) -> DataFrame:
         """The staged airport directory."""
@@ -62,7 +56,7 @@ class Snapshot:
     @property
     def fact_inputs(self) -> FactInputs:
         """The staged flights with both lookups."""
-        return FactInputs(self.spread_flights, self.airports, self.zones)
+        return FactInputs(self.flights, self.airports, self.zones)
 
     @property
     def delivered_lines(self) -> DataFrame:
@@ -76,9 +70,9 @@ class Snapshot:
 
     def land_flight_files(self) -> LandingZone:
         """Restore the delivered files into a new landing zone in the shared folder."""
-        root = scratch_folder(self.spark, "landing")
-        archive.restore_files(self.delivered_lines, root)
-        return LandingZone(self.spark, root.location)
+        landing = LandingZone(self.spark, scratch_folder(self.spark, "landing").location)
+        archive.restore_flight_files(self.delivered_lines, landing)
+        return landing
 
     def land_airport_file(self) -> str:
         """Restore the airport directory file into the shared folder, and return its path."""

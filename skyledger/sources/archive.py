@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.expressions import literal, named
 from skyledger.sources import file_tasks
 from skyledger.sources.filesystem import Folder
+from skyledger.sources.landing import LandingZone, folder_date_of
 
 LINES_PER_CHUNK = 4096
 _LEAVES_THE_ROOT = r"source_file RLIKE r'(?:\A|/)\.\.(?:/|\z)'"
@@ -43,6 +44,12 @@ def restore_files(lines: DataFrame, root: Folder) -> None:
     )
 
 
+def restore_flight_files(lines: DataFrame, landing: LandingZone) -> None:
+    """Restore only the flight files among the lines, so that no stray path can get in the way."""
+    is_flight_file = f"{folder_date_of('source_file', landing.prefix)} IS NOT NULL"
+    restore_files(lines.where(is_flight_file), landing.root)
+
+
 def restore_file(lines: DataFrame, root: Folder, name: str) -> str:
     """Write ``(line_no, line_text)`` as one file, empty if there are no lines; return its path."""
     restore_files(lines.selectExpr(f"{literal(name)} AS source_file", "*"), root)

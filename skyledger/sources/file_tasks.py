@@ -1,28 +1,30 @@
 """The steps of file handling that Spark's own readers and writers cannot express.
 
-They run in tasks, on Arrow batches. The module travels with the task, so executors need not have
-the library installed.
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and fail a
+whole scan for one damaged file. These steps run in tasks, on Arrow batches. The module travels
+with the task, so executors need not have the library installed.
 """
 
 from __future__ import annotations
 
 import gzip
-import posixpath
 import re
 import sys
-import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from datetime import date
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote, unquote, urlsplit
+from typing import Any, BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
+from skyledger.sources.storage import create_file, open_file, subfolders, walk
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _QUOTED_TEXT = '"[^"]*+(?:""[^"]*+)*+'
@@ -30,11 +32,62 @@ _QUOTED_TEXT = '"[^"]*+(?:""[^"]*+)*+'
 FIELD_PATTERN = f',({_QUOTED_TEXT}"[^,]*+|[^,]*+)'
 _ENDS_INSIDE_QUOTES = f'(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}'.encode()
 
-RECORD_SCHEMA = (
-    "source_file string, folder_date date, record_no bigint, line string, "
-    "header_columns int, missing_columns string, positions array<int>"
+FOLDER_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+FLIGHT_FILE_SUFFIX = ".csv.gz"
+LISTING_SCHEMA = "source_file string, folder_date date, size bigint"
+RECORD_SCHEMA = pa.schema(
+    {
+        "source_file": pa.string(),
+        "folder_date": pa.date32(),
+        "record_no": pa.int64(),
+        "line": pa.string(),
+        "header_columns": pa.int32(),
+        "missing_columns": pa.string(),
+        "positions": pa.list_(pa.int32()),
+        "damage": pa.string(),
+    }
 )
 
+# Reads start small, so that a look at a file's first records unpacks little more than those.
+_FIRST_READ_BYTES, _LARGEST_READ_BYTES = 16 * 1024, 4 * 1024**2
+# A quote that stays open for longer than this is taken to be broken, and ends with its line.
+LONGEST_QUOTE_BYTES = 64 * 1024**2
+
+
+def dated_folders(root: str, leading_part: str) -> list[date]:
+    """The dates of a landing zone's folders that are named after a real one, ascending."""
+    days = []
+    for name in subfolders(f"{root}/{leading_part}"):
+        with suppress(ValueError):
+            if re.fullmatch(FOLDER_NAME, name):
+                days.append(date.fromisoformat(name))
+    return sorted(days)
+
+
+def list_folder(root: str, leading_part: str, folder_date: date) -> pa.RecordBatch:
+    """The flight files at any depth of one dated folder."""
+    folder = f"{leading_part}{folder_date}"
+    sizes = {
+        f"{folder}/{name}": size
+        for name, size in walk(f"{root}/{folder}")
+        if name.endswith(FLIGHT_FILE_SUFFIX)
+    }
+    return pa.record_batch(
+        {
+            "source_file": pa.array(sizes, pa.string()),
+            "folder_date": pa.repeat(folder_date, len(sizes)),
+            "size": pa.array(sizes.values(), pa.int64()),
+        }
+    )
+
+
+def list_folders(
+    batches: Iterable[pa.RecordBatch], root: str, leading_part: str
+) -> Iterator[pa.RecordBatch]:
+    """Turn each ``folder_date`` into the listing of its folder."""
+    for batch in batches:
+        yield from (list_folder(root, leading_part, day) for day in batch[0].to_pylist())
+
 
 def header_names(line: str) -> list[str]:
     """The names in a header line: unquoted, trimmed and lower-cased."""
@@ -46,11 +99,33 @@ def header_names(line: str) -> list[str]:
     return [name.strip().lower() for name in unquoted]
 
 
+def _lines(stream: BinaryIO) -> Iterator[pa.Array]:
+    """A stream's lines, in chunks. Raises ``UnicodeDecodeError`` for anything but UTF-8."""
+
+    def split(pieces: list[bytes]) -> pa.Array:
+        return pc.split_pattern(b"".join(pieces).decode(), "\n").values
+
+    unfinished, wanted = [], _FIRST_READ_BYTES
+    while chunk := stream.read(wanted):
+        finished, newline, rest = chunk.rpartition(b"\n")
+        if newline:
+            yield split([*unfinished, finished])
+            unfinished = []
+        unfinished.append(rest)
+        wanted = min(16 * wanted, _LARGEST_READ_BYTES)
+    if any(unfinished):
+        yield split(unfinished)
+
+
+def _with_odd_quotes(lines: pa.Array) -> np.ndarray:
+    return np.flatnonzero(pc.count_substring(lines, '"').to_numpy() % 2)
+
+
 def _line_ends_record(lines: pa.Array) -> np.ndarray:
     """For each line, whether it ends outside quotes. Only an odd number of quotes changes that."""
     ends_record = np.ones(len(lines), dtype=bool)
     opened_at = None
-    for index in np.flatnonzero(pc.count_substring(lines, '"').to_numpy() % 2):
+    for index in _with_odd_quotes(lines):
         if opened_at is not None:
             ends_record[opened_at:index] = False
             opened_at = None
@@ -61,73 +136,96 @@ def _line_ends_record(lines: pa.Array) -> np.ndarray:
     return ends_record
 
 
-def _whole_rows(chunks: Iterable[pa.Array]) -> Iterator[pa.Array]:
+def whole_rows(chunks: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """Rejoin the lines of one file that a quoted line break has split."""
-    unfinished = pa.array([], pa.string())
+    in_quotes: list[pa.Array] = []
     for chunk in chunks:
-        lines = pa.concat_arrays([unfinished, chunk.cast(pa.string())])
+        if in_quotes and not len(_with_odd_quotes(chunk)):
+            in_quotes.append(chunk)
+            if sum(held.nbytes for held in in_quotes) > LONGEST_QUOTE_BYTES:
+                yield from in_quotes
+                in_quotes = []
+            continue
+        lines = pa.concat_arrays([*in_quotes, chunk])
         offsets = np.append(0, np.flatnonzero(_line_ends_record(lines)) + 1)
         yield pc.binary_join(pa.ListArray.from_arrays(offsets, lines), "\n")
-        unfinished = lines[offsets[-1] :]
-    yield unfinished
-
+        in_quotes = [lines[offsets[-1] :]] if offsets[-1] < len(lines) else []
+    yield from in_quotes
 
-def _chunks_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-    for batch in batches:
-        runs = pc.run_end_encode(batch["uri"])
-        ends = runs.run_ends.to_pylist()
-        for uri, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield uri, batch["line"][start:end]
 
-
-def _binding(header: str, required: Sequence[str]) -> dict[str, pa.Scalar]:
+def _binding(header: str, required: Sequence[str]) -> dict[str, Any]:
     names = header_names(header)
     position = {name: index for index, name in enumerate(names)}
-    missing = ",".join(sorted(set(required) - set(names)))
     return {
-        "header_columns": pa.scalar(len(names), pa.int32()),
-        "missing_columns": pa.scalar(missing or None, pa.string()),
-        "positions": pa.scalar([position.get(name) for name in required], pa.list_(pa.int32())),
+        "header_columns": len(names),
+        "missing_columns": ",".join(sorted(set(required) - set(names))) or None,
+        "positions": [position.get(name) for name in required],
     }
 
 
-def _record_batch(
-    file: tuple[str, date], first_no: int, rows: pa.Array, binding: Mapping[str, pa.Scalar]
-) -> pa.RecordBatch:
-    source_file, folder_date = file
-    return pa.record_batch(
-        {
-            "source_file": pa.repeat(source_file, len(rows)),
-            "folder_date": pa.repeat(folder_date, len(rows)),
-            "record_no": np.arange(first_no, first_no + len(rows), dtype=np.int64),
-            "line": rows,
-            **{name: pa.repeat(value, len(rows)) for name, value in binding.items()},
-        }
-    )
+def _record_batch(size: int, constants: Mapping[str, Any], **columns: Any) -> pa.RecordBatch:
+    """Rows that have the same value, by default null, in all but the given columns."""
+    for field in RECORD_SCHEMA:
+        if field.name not in columns:
+            columns[field.name] = pa.repeat(pa.scalar(constants.get(field.name), field.type), size)
+    return pa.record_batch(columns, schema=RECORD_SCHEMA)
 
 
 def number_records(
-    batches: Iterable[pa.RecordBatch],
-    files: Mapping[str, tuple[str, date]],
-    required: Sequence[str],
+    chunks: Iterable[pa.Array], file: Mapping[str, Any], required: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn ``(uri, line)`` in file order into numbered CSV rows that know their file's header.
+    """Turn a file's lines into numbered CSV rows that know their header, which is row 0.
 
-    The header is row 0. ``positions`` tells where the ``required`` names stand in it. ``files``
-    gives the source file and folder date for each decoded path.
+    ``positions`` tells where the ``required`` names stand in the header.
     """
-    for uri, chunks in groupby(_chunks_by_file(batches), key=itemgetter(0)):
-        file, next_no, binding = files[unquote(urlsplit(uri).path)], 0, None
-        for rows in _whole_rows(lines for _, lines in chunks):
-            rows = pc.ascii_rtrim(rows, "\r")
-            rows = rows.filter(pc.not_equal(rows, ""))
-            if len(rows):
-                if binding is None:
-                    header = str(rows[0].as_buffer(), "utf-8-sig", errors="replace")
-                    rows = pa.concat_arrays([pa.array([header]), rows[1:]])
-                    binding = _binding(header, required)
-                yield _record_batch(file, next_no, rows, binding)
-                next_no += len(rows)
+    next_no = 0
+    for rows in whole_rows(chunks):
+        rows = pc.ascii_rtrim(rows, "\r")
+        rows = rows.filter(pc.not_equal(rows, ""))
+        if len(rows):
+            if next_no == 0:
+                header = rows[0].as_py().removeprefix("\N{BYTE ORDER MARK}")
+                rows = pa.concat_arrays([pa.array([header]), rows[1:]])
+                file = {**file, **_binding(header, required)}
+            numbers = np.arange(next_no, next_no + len(rows))
+            yield _record_batch(len(rows), file, record_no=numbers, line=rows)
+            next_no += len(rows)
+
+
+def _first_rows(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch[:count]
+        if (count := count - len(batch)) <= 0:
+            return
+
+
+def _read_file(
+    file: Mapping[str, Any], root: str, required: Sequence[str], records: int | None
+) -> Iterator[pa.RecordBatch]:
+    with open_file(f"{root}/{file['source_file']}") as packed, gzip.open(packed) as stream:
+        numbered = number_records(_lines(stream), file, required)
+        try:
+            yield from numbered if records is None else _first_rows(numbered, records + 1)
+        except UnicodeDecodeError:
+            # Garbled text may stem from broken compression, which only the checksum shows.
+            while records is None and stream.read(_LARGEST_READ_BYTES):
+                continue
+            yield _record_batch(1, {**file, "damage": "bad_encoding"})
+
+
+def read_files(
+    batches: Iterable[pa.RecordBatch], root: str, required: Sequence[str], records: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Turn a listing into its files' rows: all, or the header and the first ``records``.
+
+    A file whose own bytes are at fault ends in a row with its ``damage`` and no ``record_no``. A
+    failure of the storage is raised.
+    """
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        try:
+            yield from _read_file(file, root, required, records)
+        except (gzip.BadGzipFile, zlib.error, EOFError):
+            yield _record_batch(1, {**file, "damage": "bad_gzip"})
 
 
 def compress_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,20 +242,10 @@ def compress_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def write_chunks(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Write each file's chunks, which arrive in order, under its own name, and yield that name.
-
-    A file appears whole or not at all, so a retried task does no harm.
-    """
-    scheme, _, location = root.partition(":")
-    arrow_scheme = "s3" if scheme.startswith("s3") else scheme
-    storage, base = FileSystem.from_uri(f"{arrow_scheme}:{quote(location, safe='/:@')}")
+    """Write each file's chunks, which arrive in order, under its own name, and yield that name."""
     chunks = (row for batch in batches for row in batch.to_pylist())
     for source_file, own_chunks in groupby(chunks, key=itemgetter("source_file")):
-        folder = posixpath.dirname(f"{base}/{source_file}")
-        unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-        storage.create_dir(folder)
-        with storage.open_output_stream(unfinished, compression=None) as stream:
+        with create_file(f"{root}/{source_file}") as stream:
             for chunk in own_chunks:
                 stream.write(chunk["content"])
-        storage.move(unfinished, f"{base}/{source_file}")
         yield pa.record_batch({"source_file": [source_file]})

@@ -3,25 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from typing import NamedTuple
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder, named relative to the folder that was listed."""
-
-    name: str
-    is_folder: bool
-    size: int
-
-
 class Folder:
     """A folder, which need not exist yet. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._hadoop_path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -37,23 +27,11 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._fs.exists(self._path(name))
 
-    def entries(self, name: str = "") -> list[Entry]:
-        """What lies directly in a subfolder, by name; nothing if it is absent."""
+    def names(self, name: str = "") -> list[str]:
+        """What lies directly in a subfolder that has few entries; nothing if it is absent."""
         if not self._fs.isDirectory(self._path(name)):
             return []
-        return sorted(
-            Entry(status.getPath().getName(), status.isDirectory(), status.getLen())
-            for status in self._fs.listStatus(self._path(name))
-        )
-
-    def walk(self, name: str) -> Iterator[Entry]:
-        """The files at any depth under a subfolder, named relative to this folder."""
-        for entry in self.entries(name):
-            child = f"{name}/{entry.name}"
-            if entry.is_folder:
-                yield from self.walk(child)
-            else:
-                yield entry._replace(name=child)
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(name)))
 
     def make(self, name: str = "") -> None:
         """Create a subfolder and its parents."""
@@ -68,11 +46,17 @@ class Folder:
         if not self._fs.rename(self._path(name), self._path(new_name)):
             raise OSError(f"could not rename {self / name} to {self / new_name}")
 
-    def copy_in(self, source: Folder, name: str, new_name: str) -> None:
-        """Copy a file of another folder into this one."""
-        file_util = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        target = self._path(new_name)
-        file_util.copy(source._fs, source._path(name), self._fs, target, False, self._fs.getConf())
+    def read_text(self, name: str) -> str:
+        """The content of a small file; empty if there is none."""
+        if not self.has(name):
+            return ""
+        with closing(self._fs.open(self._path(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create or overwrite a small file."""
+        with closing(self._fs.create(self._path(name), True)) as stream:
+            stream.write(text.encode())
 
 
 class WorkFolder(Folder):

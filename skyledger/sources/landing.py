@@ -4,44 +4,72 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from typing import NamedTuple
-from urllib.parse import unquote
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.errors import NoFilesDelivered
 from skyledger.functions import cleaning
 from skyledger.functions.expressions import literal
 from skyledger.operators.frames import local_frame
-from skyledger.operators.scratch import scratch_folder
+from skyledger.operators.scratch import materialize_measuring
 from skyledger.operators.sizing import is_lopsided_scan
 from skyledger.schemas import FLIGHT_HEADERS
 from skyledger.sources import file_tasks
+from skyledger.sources.file_tasks import FLIGHT_FILE_SUFFIX, FOLDER_NAME
 from skyledger.sources.filesystem import Folder
 
 DEFAULT_PREFIX = "flights"
-FLIGHT_FILE_SUFFIX = ".csv.gz"
 
+_PACKED_BYTES_PER_TASK = 32 * 1024**2
 _RECORDS_PER_BLOCK = 2000
-_VISIBLE_COPY = f"/visible_copy{FLIGHT_FILE_SUFFIX}"
-_FOLDER_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-class FlightFile(NamedTuple):
-    """A delivered file. ``source_file``, its path from the zone's root, is its identity."""
+@dataclass(frozen=True)
+class FlightFiles:
+    """A stored listing, and its totals. A file's identity is ``source_file``, its path in the zone.
+
+    ``rows`` also has each file's ``folder_date`` and ``size``.
+    """
+
+    rows: DataFrame
+    count: int
+    total_bytes: int
+    largest_bytes: int
+    first_path: str | None
+    last_path: str | None
+    folder_dates: list[date]
+
+    @classmethod
+    def of(cls, listing: DataFrame) -> FlightFiles:
+        """Store a listing, so that every later step sees the same files."""
+        rows, totals = materialize_measuring(
+            listing.select("source_file", "folder_date", "size"),
+            "flight_files",
+            count="count(*)",
+            total_bytes="coalesce(sum(size), 0)",
+            largest_bytes="coalesce(max(size), 0)",
+            first_path="min(source_file)",
+            last_path="max(source_file)",
+            folder_dates="sort_array(collect_set(folder_date))",
+        )
+        return cls(rows, **totals)
 
-    source_file: str
-    folder_date: date
-    size: int
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``source_file`` may be one of these, by a test that reaches the scan."""
+        first, last = literal(self.first_path), literal(self.last_path)
+        return rows.where(f"source_file BETWEEN {first} AND {last}")
 
 
 def parse_folder_date(value: date | str) -> date:
     """Accept a date, or a real date written yyyy-mm-dd; raise ``ValueError`` for anything else."""
     if isinstance(value, date):
         return value
-    if not re.fullmatch(_FOLDER_NAME, value):
+    if not re.fullmatch(FOLDER_NAME, value):
         raise ValueError(f"a folder date is written yyyy-mm-dd, not {value!r}")
     return date.fromisoformat(value)
 
@@ -54,7 +82,7 @@ def leading_part(prefix: str) -> str:
 def folder_date_of(path: str, prefix: str = DEFAULT_PREFIX) -> str:
     """SQL for the folder date in a flight file's path; null for any other path."""
     start, end = re.escape(leading_part(prefix)), re.escape(FLIGHT_FILE_SUFFIX)
-    pattern = literal(rf"(?s)\A{start}(?!0000)({_FOLDER_NAME})/.*{end}\z")
+    pattern = literal(rf"(?s)\A{start}(?!0000)({FOLDER_NAME})/.*{end}\z")
     return f"try_cast({cleaning.text(f'regexp_extract({path}, {pattern})')} AS date)"
 
 
@@ -69,17 +97,6 @@ def csv_fields(line: str) -> str:
     )
 
 
-def unreadable_file(error: Exception, files: Sequence[FlightFile]) -> FlightFile | None:
-    """The file that a failed scan could not read, such as a cut-off upload, if there is one."""
-    failed = re.search(r"FAILED_READ_FILE.*? reading file (\S+)\.\s", str(error))
-    path = unquote(failed[1]).removesuffix(_VISIBLE_COPY) if failed else ""
-    return next((file for file in files if path.endswith(f"/{file.source_file}")), None)
-
-
-def _without_scheme(location: str) -> str:
-    return re.sub(r"\A[^:/]+:(?://[^/]*)?", "", location)
-
-
 class LandingZone:
     """Lists and reads the flight files ``<root>/<prefix>/<yyyy-mm-dd>/**.csv.gz``."""
 
@@ -88,89 +105,62 @@ class LandingZone:
         self.root = Folder(spark, root)
         self.prefix = prefix.strip("/")
 
-    def _files_in(self, folder_date: date) -> list[FlightFile]:
-        return sorted(
-            FlightFile(entry.name, folder_date, entry.size)
-            for entry in self.root.walk(f"{leading_part(self.prefix)}{folder_date}")
-            if entry.name.endswith(FLIGHT_FILE_SUFFIX)
+    def _list(self, folder_dates: Sequence[date]) -> FlightFiles:
+        folders = ({"folder_date": folder_date} for folder_date in folder_dates)
+        lister = partial(
+            file_tasks.list_folders, root=self.root.location, leading_part=leading_part(self.prefix)
         )
-
-    def files(self, *folder_dates: date | str) -> list[FlightFile]:
-        """The flight files of these folders, in path order. A folder without any is an error."""
-        files = []
-        for folder_date in sorted({parse_folder_date(value) for value in folder_dates}):
-            found = self._files_in(folder_date)
-            if not found:
-                raise NoFilesDelivered(f"no flight files for {folder_date} in {self.root.location}")
-            files += found
+        listing = local_frame(self.spark, folders, "folder_date date")
+        return FlightFiles.of(listing.mapInArrow(lister, file_tasks.LISTING_SCHEMA))
+
+    def files(self, *folder_dates: date | str) -> FlightFiles:
+        """The flight files of these folders, listed by tasks. A folder without any is an error."""
+        wanted = {parse_folder_date(value) for value in folder_dates}
+        files = self._list(sorted(wanted))
+        if empty := wanted.difference(files.folder_dates):
+            raise NoFilesDelivered(f"no flight files for {min(empty)} in {self.root.location}")
         return files
 
-    def all_files(self) -> list[FlightFile]:
-        """The flight files of every dated folder, in path order."""
-        files = []
-        for entry in self.root.entries(self.prefix):
-            try:
-                folder_date = parse_folder_date(entry.name)
-            except ValueError:
-                continue
-            files += self._files_in(folder_date)
-        return files
+    def all_files(self) -> FlightFiles:
+        """The flight files of every dated folder."""
+        return self._list(file_tasks.dated_folders(self.root.location, leading_part(self.prefix)))
 
     def folder_dates(self) -> list[date]:
         """The dates of the folders that hold flight files, ascending."""
-        return sorted({file.folder_date for file in self.all_files()})
-
-    def listing(self, files: Sequence[FlightFile]) -> DataFrame:
-        """``source_file``, ``folder_date`` and ``file_no``, which counts from 1 in path order."""
-        rows = ({**file._asdict(), "file_no": no} for no, file in enumerate(sorted(files), 1))
-        return local_frame(self.spark, rows, "source_file string, folder_date date, file_no bigint")
-
-    def _readable_location(self, file: FlightFile) -> str:
-        """Spark silently passes over names that start with ``_`` or ``.``, so read a copy."""
-        if not file.source_file.rpartition("/")[2].startswith(("_", ".")):
-            return self.root / file.source_file
-        copies = scratch_folder(self.spark, "hidden_file")
-        copies.copy_in(self.root, file.source_file, file.source_file + _VISIBLE_COPY)
-        return copies / (file.source_file + _VISIBLE_COPY)
-
-    def read_lines(self, files: Sequence[FlightFile]) -> DataFrame:
+        return self.all_files().folder_dates
+
+    def read_lines(self, files: FlightFiles, records: int | None = None) -> DataFrame:
         """The files' CSV rows with ``record_no``, which is 0 for the header, in one scan.
 
+        With ``records``, each file is closed after so many. A damaged file ends in a row that has
+        its ``damage`` and no number.
+
         Spark's CSV source binds all files to one header by position, cannot tell a short record
-        from a long one and knows no record positions. So Spark reads text, and one pass over each
-        file, with no shuffle, adds what its lines cannot know by themselves.
+        from a long one and knows no record positions. So the listing is dealt out to tasks, which
+        unpack their files and add what a line cannot know by itself. Spark then does the parsing.
         """
-        if not files:
-            return local_frame(self.spark, [], file_tasks.RECORD_SCHEMA)
-        located = {self._readable_location(file): file for file in files}
-        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", location) for location in located]
-        number_records = partial(
-            file_tasks.number_records,
-            files={
-                _without_scheme(location): (file.source_file, file.folder_date)
-                for location, file in located.items()
-            },
-            required=FLIGHT_HEADERS,
-        )
-        lines = (
-            self.spark.read.text(literal_paths, lineSep="\n")
-            .selectExpr("_metadata.file_path AS uri", "value AS line")
-            .mapInArrow(number_records, file_tasks.RECORD_SCHEMA)
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(files.count, max(cores, ceil(files.total_bytes / _PACKED_BYTES_PER_TASK)))
+        reader = partial(
+            file_tasks.read_files, root=self.root.location, required=FLIGHT_HEADERS, records=records
         )
-        if not is_lopsided_scan(self.spark, [file.size for file in files]):
+        dealt = files.rows.repartition(tasks) if tasks > 1 else files.rows
+        lines = dealt.mapInArrow(reader, from_arrow_schema(file_tasks.RECORD_SCHEMA))
+        is_lopsided = is_lopsided_scan(cores, files.total_bytes, files.largest_bytes)
+        if records is not None or not is_lopsided:
             return lines
         # Only one task can unpack a gzip file, but all can share the much dearer parsing.
         blocks = lines.selectExpr("*", f"record_no div {_RECORDS_PER_BLOCK} AS block")
         return blocks.repartition("source_file", "block").drop("block")
 
-    def read(self, files: Sequence[FlightFile]) -> DataFrame:
+    def read(self, files: FlightFiles, records: int | None = None) -> DataFrame:
         """``read_lines`` plus ``has_extra_fields`` and the text ``raw_<header>`` of each field.
 
         Every file binds by its own header. Empty and absent fields are null.
         """
         bound = f"transform(positions, position -> {cleaning.text('get(fields, position)')})"
         return (
-            self.read_lines(files)
+            self.read_lines(files, records)
             .selectExpr("*", f"{csv_fields('line')} AS fields", f"{bound} AS bound")
             .selectExpr(
                 "* EXCEPT (positions, fields, bound)",

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +29,23 @@ def resolve(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{arrow_scheme}:{quote(rest, safe='/:@')}")
 
 
+def subfolders(location: str) -> list[str]:
+    """The names of the folders directly in a folder; none if it is absent."""
+    storage, path = resolve(location)
+    entries = storage.get_file_info(FileSelector(path, allow_not_found=True))
+    return [entry.base_name for entry in entries if not entry.is_file]
+
+
+def walk(location: str) -> Iterator[tuple[str, int]]:
+    """The relative name and size of each file at any depth of a folder; none if it is absent."""
+    storage, path = resolve(location)
+    if not storage.get_file_info(path).is_file:
+        everything = FileSelector(path, allow_not_found=True, recursive=True)
+        for entry in storage.get_file_info(everything):
+            if entry.is_file:
+                yield entry.path[len(path) + 1 :], entry.size
+
+
 def open_file(location: str) -> io.BufferedReader:
     """Open a file for buffered reading and seeking."""
     storage, path = resolve(location)

@@ -19,19 +19,23 @@ def _statements() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
-def _relations(name: str, alias: str) -> dict[str, str]:
-    uses = re.findall(r"^-- uses: (.+)$", _statements()[name], re.MULTILINE)
+def _relations(statement: str, alias: str) -> dict[str, str]:
+    uses = re.findall(r"^-- uses: (.+)$", statement, re.MULTILINE)
     relations: dict[str, str] = {}
     for used in (used for line in uses for used in line.split(", ")):
         other, _, other_alias = used.partition(" as ")
-        relations |= _relations(other, other_alias or other)
-    return relations | {alias: _statements()[name]}
+        relations |= _relations(_statements()[other], other_alias or other)
+    return relations | {alias: statement}
 
 
-def sql_for(query: Callable) -> str | None:
-    """The self-contained SQL for a query function; ``None`` if its result is not fixed."""
-    if query.__name__ not in _statements():
-        return None
-    relations = _relations(query.__name__, "result")
+def self_contained(statement: str) -> str:
+    """A statement together with the definitions of all that it uses."""
+    relations = _relations(statement, "result")
     definitions = ",\n".join(f"{name} AS (\n{sql})" for name, sql in relations.items())
     return f"WITH {definitions}\nSELECT * FROM result"
+
+
+def sql_for(query: Callable) -> str | None:
+    """The self-contained SQL for a query function; ``None`` if its result is not fixed."""
+    statement = _statements().get(query.__name__)
+    return statement and self_contained(statement)

@@ -114,12 +114,16 @@ def load_airports(
     return AirportLoad("loaded", profile)
 
 
-def merge_airports(warehouse: Warehouse, path: str) -> DataFrame:
-    """Merge a new edition into the staged directory; return it with each row's ``change_kind``."""
+def merged_directory(warehouse: Warehouse, path: str) -> DataFrame:
+    """The staged directory as a new edition would leave it, with each row's ``change_kind``."""
     file = read_airport_file(warehouse.spark, path)
     profile_airports(file).require_loadable()
-    table = warehouse.table(layout.AIRPORTS)
     edition = materialize(airport_rows(file), "airport_edition")
-    merged = materialize(merge_directory(table.read(), edition), "airport_merge")
-    table.replace(merged)
+    return materialize(merge_directory(warehouse.read(layout.AIRPORTS), edition), "airport_merge")
+
+
+def merge_airports(warehouse: Warehouse, path: str) -> DataFrame:
+    """Store the ``merged_directory``, and return it. Stored facts stay as they are."""
+    merged = merged_directory(warehouse, path)
+    warehouse.table(layout.AIRPORTS).replace(merged)
     return merged

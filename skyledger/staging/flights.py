@@ -1,107 +1,170 @@
 """Loading flight files into staging, each exactly once.
 
-However many files a load has, it is one scan to validate them all, one write of the sound files'
-rows, and one append to the ledger that commits them. Records stay on the executors, unshuffled; the
-application sees one verdict for each file that it listed.
+However many files a load has, it is one scan that types them all into the shared folder, one write
+of the sound files' rows, and one append to the ledger that commits them. Listings, verdicts, row
+ids and ledger rows are all tables; the application itself sees one summary for each dated folder.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from skyledger.errors import FlightFileRejected
-from skyledger.functions.expressions import literal
-from skyledger.operators.frames import distinct_values, local_frame
-from skyledger.operators.lookups import join_lookup
-from skyledger.sources.landing import FlightFile, LandingZone
-from skyledger.staging.validation import Verdict, assessed_files
+from skyledger.functions.expressions import comma_list, first_match, literal, named
+from skyledger.operators.lookups import join_large_lookup
+from skyledger.operators.ordered import EARLIER_ROWS, over
+from skyledger.operators.scratch import Scratch, materialize_measuring
+from skyledger.sources.landing import FlightFiles, LandingZone
+from skyledger.staging.validation import typed_records, verdicts
 from skyledger.warehouse import layout, ledger, staged
 from skyledger.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
+OUTCOMES = ("loaded", "checked", "skipped", "failed", "not_reached")
 
-@dataclass(frozen=True)
-class FileResult:
-    """What became of a file: ``loaded``, ``checked``, ``skipped``, ``failed`` or ``not_reached``.
+_VERDICT_COLUMNS = ("records", "fault", "message", "flight_dt", "sample_dates", "drifts")
+_IS_LOGGED = "outcome IN ('loaded', 'failed')"
 
-    ``reached`` is false after a failure in its folder. Only assessed files have a verdict.
-    """
+
+class Failure(NamedTuple):
+    """An unsound file, and what its sender has to fix."""
 
     source_file: str
-    folder_date: date
-    outcome: str
-    reached: bool
-    verdict: Verdict = Verdict()
+    message: str
 
-    @property
-    def rows_loaded(self) -> int:
-        """The records that went into staging."""
-        return self.verdict.records if self.outcome == "loaded" else 0
+    def __str__(self) -> str:
+        return f"{self.source_file}: {self.message}"
+
+
+@dataclass(frozen=True)
+class FolderReport:
+    """A folder's number of ``files`` per outcome, and the dates of those that drift from it."""
+
+    folder_date: date
+    files: Counter[str]
+    rows_loaded: int
+    first_failure: Failure | None
+    drifting_dates: str | None
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The results of a load's files, in path order."""
+    """The ``results`` of a load, a row per file, and a summary of each of its ``folders``.
 
-    results: Sequence[FileResult]
+    A file's ``outcome`` is one of ``OUTCOMES``, and ``reached`` is false after a failure in its
+    folder. Files that were skipped or not reached have null for the columns of a verdict.
+    """
+
+    results: DataFrame
+    folders: Sequence[FolderReport]
 
     @property
     def files(self) -> Counter[str]:
         """The number of files per outcome."""
-        return Counter(result.outcome for result in self.results)
+        return sum((folder.files for folder in self.folders), Counter())
 
     @property
     def rows_loaded(self) -> int:
         """The records that went into staging."""
-        return sum(result.rows_loaded for result in self.results)
+        return sum(folder.rows_loaded for folder in self.folders)
 
     @property
-    def first_failure(self) -> FileResult | None:
+    def first_failure(self) -> Failure | None:
         """The first file that failed, if any did."""
-        return next((result for result in self.results if result.outcome == "failed"), None)
+        return next((folder.first_failure for folder in self.folders if folder.first_failure), None)
 
 
-def without_entry(files: Sequence[FlightFile], entries: DataFrame) -> list[FlightFile]:
+def without_entry(files: FlightFiles, entries: DataFrame) -> FlightFiles:
     """The files that none of these ledger rows is about. The path decides, not the content."""
-    if not files:
-        return []
-    first, last = literal(min(files).source_file), literal(max(files).source_file)
-    nearby = entries.where(f"source_file BETWEEN {first} AND {last}")
-    logged = distinct_values(nearby, "source_file")
-    return [file for file in files if file.source_file not in logged]
-
-
-def _results(
-    files: Sequence[FlightFile], verdicts: Mapping[str, Verdict], if_sound: str, stop_folder: bool
-) -> LoadReport:
-    """Go through the files in path order. Those without a verdict were loaded before."""
-    results, failed_folders = [], set()
-    for source_file, folder_date, _ in sorted(files):
-        reached = folder_date not in failed_folders
-        result = FileResult(source_file, folder_date, "skipped", reached)
-        if stop_folder and not reached:
-            result = replace(result, outcome="not_reached")
-        elif verdict := verdicts.get(source_file):
-            outcome = "failed" if verdict.fault else if_sound
-            result = replace(result, outcome=outcome, verdict=verdict)
-            if verdict.fault:
-                failed_folders.add(folder_date)
-        results.append(result)
-    return LoadReport(results)
-
-
-def check_files(landing: LandingZone, files: Sequence[FlightFile]) -> LoadReport:
-    """Validate every file, also those that a load would not reach, and store nothing."""
-    with assessed_files(landing, files, keep_rows=False) as (verdicts, _):
-        return _results(files, verdicts, if_sound="checked", stop_folder=False)
+    return FlightFiles.of(files.rows.join(files.near(entries), "source_file", "left_anti"))
+
+
+def _outcomes(
+    files: FlightFiles, assessed: DataFrame, if_sound: str, stop_folder: bool
+) -> DataFrame:
+    """Go through each folder in path order. Files without a verdict were loaded before."""
+    earlier_faults = f"count(fault) {over(['folder_date'], ['source_file'], EARLIER_ROWS)}"
+    outcome = first_match(
+        {
+            "not_reached": f"{stop_folder} AND NOT reached",
+            "skipped": "records IS NULL",
+            "failed": "fault IS NOT NULL",
+        },
+        otherwise=literal(if_sound),
+    )
+    return (
+        files.rows.join(assessed, ["source_file", "folder_date"], "left")
+        .selectExpr("*", f"{earlier_faults} = 0 AS reached")
+        .selectExpr("*", f"{outcome} AS outcome")
+        .selectExpr(
+            f"* EXCEPT ({', '.join(_VERDICT_COLUMNS)})",
+            *(f"if(outcome = 'not_reached', NULL, {name}) AS {name}" for name in _VERDICT_COLUMNS),
+            "if(outcome = 'loaded', records, 0) AS rows_loaded",
+        )
+    )
+
+
+def _folder_report(folder: Row) -> FolderReport:
+    return FolderReport(
+        folder.folder_date,
+        Counter({outcome: folder[outcome] for outcome in OUTCOMES if folder[outcome]}),
+        folder.rows_loaded,
+        folder.first_failure and Failure(*folder.first_failure),
+        folder.drifting_dates,
+    )
+
+
+def _report(outcomes: DataFrame) -> LoadReport:
+    """Store the outcomes with running totals per folder. A folder's first file gets its summary."""
+    so_far, in_folder = over(["folder_date"], ["source_file"]), "OVER (PARTITION BY folder_date)"
+    failure = "if(outcome = 'failed', struct(source_file, message), NULL)"
+    totals = {
+        **{outcome: f"count_if(outcome = '{outcome}') {in_folder}" for outcome in OUTCOMES},
+        "folder_rows": f"sum(rows_loaded) {in_folder}",
+        "first_failure": f"min({failure}) {in_folder}",
+        "drifting": f"collect_set(if(drifts, sample_dates, NULL)) {in_folder}",
+        "file_no": f"row_number() {so_far}",
+    }
+    running = {
+        "entries_so_far": f"count_if({_IS_LOGGED}) {so_far}",
+        "rows_so_far": f"sum(rows_loaded) {so_far}",
+    }
+    summary = (
+        f"struct(folder_date, {', '.join(OUTCOMES)}, folder_rows AS rows_loaded, first_failure,"
+        f" left({comma_list('flatten(drifting)')}, {ledger.MESSAGE_LENGTH}) AS drifting_dates)"
+    )
+    results, measured = materialize_measuring(
+        outcomes.select("*", *named(**totals, **running)).selectExpr(
+            f"* EXCEPT ({', '.join(totals)})", f"if(file_no = 1, {summary}, NULL) AS folder"
+        ),
+        "load_results",
+        folders="collect_list(folder)",
+    )
+    folders = [_folder_report(folder) for folder in sorted(measured["folders"])]
+    for folder in folders:
+        if folder.drifting_dates:
+            log.warning(
+                "files of %s start with dates other than their folder's: %s",
+                folder.folder_date,
+                folder.drifting_dates,
+            )
+    return LoadReport(results.drop("folder"), folders)
+
+
+def check_files(landing: LandingZone, files: FlightFiles) -> LoadReport:
+    """Validate every file, also those that a load would not reach, and store none of its rows."""
+    assessed = verdicts(files, typed_records(landing.read(files)))
+    return _report(_outcomes(files, assessed, if_sound="checked", stop_folder=False))
 
 
 @dataclass(frozen=True)
@@ -121,38 +184,46 @@ class Load:
 
     def through(self, folder_date: date) -> Load:
         """The same load without the folders after this one."""
-        results = [result for result in self.report.results if result.folder_date <= folder_date]
-        return replace(self, report=LoadReport(results))
+        results = self.report.results.where(f"folder_date <= {literal(folder_date)}")
+        folders = [folder for folder in self.report.folders if folder.folder_date <= folder_date]
+        return replace(self, report=LoadReport(results, folders))
+
+    def _before_folder(self, start: int, amounts: Sequence[int]) -> str:
+        """SQL for a start plus the amounts of all folders before a row's own."""
+        openings = zip(self.report.folders, accumulate(amounts, initial=start))
+        pairs = [f"{literal(folder.folder_date)}, {opening}L" for folder, opening in openings]
+        return f"map({', '.join(pairs)})[folder_date]" if pairs else f"{start}L"
 
     def ledger_rows(self) -> DataFrame:
         """A success, with its last row id, for each loaded file; an error for each failed one."""
-        entries, last_raw_id = [], self.after.last_raw_id
-        for result in self.report.results:
-            entry = {
-                "id": self.after.last_id + len(entries) + 1,
-                "flow_name": ledger.FLIGHT_FLOW,
-                "source_file": result.source_file,
-                "flight_dt": result.verdict.flight_dt,
-                "rows_loaded": result.rows_loaded,
-                "loaded_at": self.loaded_at,
-                "updated_at": self.loaded_at,
-            }
-            last_raw_id += result.rows_loaded
-            if result.outcome == "loaded":
-                commit = {"load_no": self.load_no, "last_raw_id": last_raw_id}
-                entries.append(entry | {"status": "success"} | commit)
-            elif result.outcome == "failed":
-                message = result.verdict.message[: ledger.MESSAGE_LENGTH]
-                entries.append(entry | {"status": "error", "error_message": message})
-        return local_frame(self.warehouse.spark, entries, layout.LEDGER.schema)
+        folders = self.report.folders
+        entries = [folder.files["loaded"] + folder.files["failed"] for folder in folders]
+        ids_before = self._before_folder(self.after.last_id, entries)
+        rows_before = self._before_folder(self.after.last_raw_id, [f.rows_loaded for f in folders])
+        return self.report.results.where(_IS_LOGGED).selectExpr(
+            f"{ids_before} + entries_so_far AS id",
+            f"{literal(ledger.FLIGHT_FLOW)} AS flow_name",
+            "source_file",
+            "flight_dt",
+            "rows_loaded",
+            "if(fault IS NULL, 'success', 'error') AS status",
+            f"left(message, {ledger.MESSAGE_LENGTH}) AS error_message",
+            f"{literal(self.loaded_at)} AS loaded_at",
+            f"{literal(self.loaded_at)} AS updated_at",
+            f"if(fault IS NULL, {self.load_no}L, NULL) AS load_no",
+            f"if(fault IS NULL, {rows_before} + rows_so_far, NULL) AS last_raw_id",
+        )
 
     def staged_rows(self) -> DataFrame:
         """The records of the loaded files, with ids that rise by path and then by position."""
         loaded = ledger.successes(self.ledger_rows()).selectExpr(
-            "source_file", "last_raw_id - rows_loaded AS id_before", "loaded_at"
+            "source_file",
+            "last_raw_id - rows_loaded AS id_before",
+            "loaded_at",
+            "rows_loaded AS uses",
         )
-        records = join_lookup(self.typed.where("record_no > 0"), loaded, "source_file", "inner")
-        return records.selectExpr(
+        records = self.typed.where("record_no > 0")
+        return join_large_lookup(records, loaded, "source_file", "inner", uses=loaded).selectExpr(
             "*",
             "id_before + record_no AS flight_raw_id",
             "year(flight_dt) AS flight_year",
@@ -166,16 +237,16 @@ class Load:
             table.overwrite_partition(self.staged_rows(), self.load_no)
 
     def commit(self) -> None:
-        """Log the attempts, one row per file, as a single ledger file that appears at once."""
+        """Log the attempts, one row per file, which all appear at once."""
         if self.report.files["loaded"] or self.report.files["failed"]:
-            self.warehouse.table(layout.LEDGER).append(self.ledger_rows().coalesce(1))
+            self.warehouse.table(layout.LEDGER).append(self.ledger_rows())
 
 
 @contextmanager
 def prepare_load(
     warehouse: Warehouse,
     landing: LandingZone,
-    files: Sequence[FlightFile],
+    files: FlightFiles,
     stop_folder_on_failure: bool = True,
 ) -> Iterator[Load]:
     """Decide every file's outcome. Files that the ledger shows as loaded are not read."""
@@ -183,15 +254,16 @@ def prepare_load(
     after = ledger.position(warehouse)
     if after.last_raw_id is None:
         after = after._replace(last_raw_id=staged.highest_adopted_id(warehouse))
-    with assessed_files(landing, pending) as (verdicts, typed):
-        report = _results(files, verdicts, "loaded", stop_folder_on_failure)
-        yield Load(warehouse, report, typed, after, layout.now())
+    with Scratch(warehouse.spark, "typed_records") as scratch:
+        typed = scratch.store(typed_records(landing.read(pending)))
+        outcomes = _outcomes(files, verdicts(pending, typed), "loaded", stop_folder_on_failure)
+        yield Load(warehouse, _report(outcomes), typed, after, layout.now())
 
 
 def load_files(
     warehouse: Warehouse,
     landing: LandingZone,
-    files: Sequence[FlightFile],
+    files: FlightFiles,
     stop_folder_on_failure: bool = True,
 ) -> LoadReport:
     """Stage the sound files that are not loaded yet, and log the unsound ones as errors."""
@@ -210,7 +282,8 @@ def load_flights(
     """Load dated folders ``into`` a warehouse, or only check them in a ``dry_run``.
 
     A folder's files go in path order up to its first unsound one; folders don't affect each other.
-    If any file failed, ``FlightFileRejected`` is raised after the others are committed.
+    If any file failed, ``FlightFileRejected`` is raised after the others are committed. A failure
+    of the storage is no file's fault: it is raised as it is, and nothing is logged.
     """
     if dry_run == (into is not None):
         raise ValueError("choose exactly one mode: a warehouse to load into, or a dry run")
@@ -218,5 +291,5 @@ def load_flights(
     report = check_files(landing, files) if dry_run else load_files(into, landing, files)
     log.info("flight files by outcome: %s", dict(report.files))
     if failure := report.first_failure:
-        raise FlightFileRejected(f"{failure.source_file}: {failure.verdict.message}", report)
+        raise FlightFileRejected(str(failure), report)
     return report

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import any_of, comma_list, literal, named
-from skyledger.operators.lookups import join_lookup
-from skyledger.schemas import FLIGHT_HEADERS, Field
-from skyledger.sources.landing import FlightFile, LandingZone, csv_fields
+from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_HEADERS, Field
+from skyledger.sources.landing import FlightFiles, LandingZone, csv_fields
 from skyledger.staging import validation
 from skyledger.warehouse import layout, ledger
 from skyledger.warehouse.layout import Warehouse
@@ -24,13 +21,10 @@ PREVIEW_FIELDS = (
 )
 
 
-def waiting_files(
-    landing: LandingZone, files: Sequence[FlightFile], attempts: DataFrame
-) -> DataFrame:
+def waiting_files(files: FlightFiles, attempts: DataFrame) -> DataFrame:
     """The files without a success in the ledger, with their failures so far. None is opened."""
-    listing = landing.listing(files)
     history = (
-        join_lookup(ledger.attempts(attempts), listing, "source_file", "left_semi")
+        files.near(ledger.attempts(attempts))
         .groupBy("source_file")
         .agg(
             *named(
@@ -41,31 +35,30 @@ def waiting_files(
         )
     )
     return (
-        listing.join(history, "source_file", "left")
+        files.rows.join(history, "source_file", "left")
         .where("is_loaded IS NOT TRUE")
         .selectExpr(
             "source_file",
             "folder_date",
-            "row_number() OVER (PARTITION BY folder_date ORDER BY file_no) AS load_order",
+            "row_number() OVER (PARTITION BY folder_date ORDER BY source_file) AS load_order",
             "coalesce(errors, 0) AS failed_attempts",
             "last_failed_at",
         )
     )
 
 
-def audit_headers(landing: LandingZone, files: Sequence[FlightFile]) -> DataFrame:
+def audit_headers(landing: LandingZone, files: FlightFiles) -> DataFrame:
     """How each file's header departs from the required names and their standard order."""
     required = f"array({', '.join(literal(header) for header in FLIGHT_HEADERS)})"
     tidied = r"lower(regexp_replace(name, r'(?U)\A\s+|\s+\z', ''))"
     headers = (
-        landing.read_lines(files)
+        landing.read_lines(files, records=0)
         .where("record_no = 0")
         .selectExpr("source_file", f"transform({csv_fields('line')}, name -> {tidied}) AS names")
     )
     repeats = "filter(names, (name, index) -> array_position(names, name) <= index)"
     return (
-        landing.listing(files)
-        .join(headers, "source_file", "left")
+        files.rows.join(headers, "source_file", "left")
         .selectExpr("source_file", "coalesce(names, array()) AS names")
         .selectExpr(
             "source_file",
@@ -78,15 +71,15 @@ def audit_headers(landing: LandingZone, files: Sequence[FlightFile]) -> DataFram
     )
 
 
-def date_drift(landing: LandingZone, files: Sequence[FlightFile]) -> DataFrame:
+def date_drift(landing: LandingZone, files: FlightFiles) -> DataFrame:
     """The dates, as written, of each file's first records, and whether none is the folder's."""
-    samples = (
-        landing.read(files)
-        .where(f"record_no BETWEEN 1 AND {validation.SAMPLE_RECORDS}")
+    sampled = (
+        landing.read(files, validation.SAMPLE_RECORDS)
+        .where("record_no > 0")
         .selectExpr("source_file", "folder_date", "raw_flightdate AS sample_date")
     )
     return (
-        samples.unionByName(landing.listing(files), allowMissingColumns=True)
+        sampled.unionByName(files.rows, allowMissingColumns=True)
         .groupBy("source_file", "folder_date")
         .agg(
             *named(
@@ -98,7 +91,7 @@ def date_drift(landing: LandingZone, files: Sequence[FlightFile]) -> DataFrame:
 
 
 def preview(
-    landing: LandingZone, files: Sequence[FlightFile], records: int = validation.SAMPLE_RECORDS
+    landing: LandingZone, files: FlightFiles, records: int = validation.SAMPLE_RECORDS
 ) -> DataFrame:
     """The main fields of each file's first records, as written, beside its record count."""
     fields = ", ".join(f"raw_{header} AS {header}" for header in PREVIEW_FIELDS)
@@ -112,6 +105,14 @@ def preview(
     )
 
 
+def samples(landing: LandingZone, files: FlightFiles) -> DataFrame:
+    """Each file's header (record 0) and first records: the ``line`` as written, and its values."""
+    records = landing.read(files, validation.SAMPLE_RECORDS).where("damage IS NULL")
+    typed = validation.with_typed_fields(records)
+    values = (f"if(record_no > 0, {column}, NULL) AS {column}" for column in FLIGHT_COLUMNS)
+    return typed.selectExpr("source_file", "record_no", "line", *values)
+
+
 def _finding(fault: str, column_name: str, raw_value: str) -> str:
     return f"struct({column_name} AS column_name, '{fault}' AS fault, {raw_value} AS raw_value)"
 
@@ -121,7 +122,7 @@ def _finding_if_malformed(field: Field) -> str:
     return f"if({validation.is_malformed(field)}, {finding}, NULL)"
 
 
-def bad_records(landing: LandingZone, files: Sequence[FlightFile]) -> DataFrame:
+def bad_records(landing: LandingZone, files: FlightFiles) -> DataFrame:
     """Each malformed record once, with its whole ``line`` and a list of ``findings``.
 
     Files that lack required columns are passed over, since their sender has to fix the header.
@@ -141,9 +142,7 @@ def bad_records(landing: LandingZone, files: Sequence[FlightFile]) -> DataFrame:
     )
 
 
-def quarantine_records(
-    warehouse: Warehouse, landing: LandingZone, files: Sequence[FlightFile]
-) -> DataFrame:
+def quarantine_records(warehouse: Warehouse, landing: LandingZone, files: FlightFiles) -> DataFrame:
     """Replace the quarantine table with these files' bad records; return a row per finding."""
     table = warehouse.table(layout.REJECTED_RECORDS)
     table.replace(layout.stamped(bad_records(landing, files)))

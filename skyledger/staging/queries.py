@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.errors import AirportFileRejected, FlightFileRejected
 from skyledger.functions.expressions import named
 from skyledger.operators.frames import local_frame, stack
+from skyledger.operators.ordered import with_running_total
 from skyledger.operators.scratch import materialize
 from skyledger.plans.airports import TRACKED_COLUMNS
 from skyledger.schemas import FLIGHT_COLUMNS
 from skyledger.snapshot import open_snapshot
-from skyledger.sources.landing import LandingZone
+from skyledger.sources.landing import FlightFiles, LandingZone
 from skyledger.staging import airports, flights, gate, inspection, runs
 from skyledger.staging.redelivery import compare_with_staging
 from skyledger.warehouse import layout, ledger, staged
@@ -25,7 +26,7 @@ log = logging.getLogger(__name__)
 
 
 def _file_results(
-    landing: LandingZone, schema: str, into: Warehouse | None = None, dry_run: bool = False
+    landing: LandingZone, *columns: str, into: Warehouse | None = None, dry_run: bool = False
 ) -> DataFrame:
     """Load or check all folders, and report failed files instead of raising."""
     try:
@@ -33,11 +34,7 @@ def _file_results(
     except FlightFileRejected as failure:
         log.error("%s", failure)
         report = failure.report
-    rows = (
-        vars(result) | vars(result.verdict) | {"rows_loaded": result.rows_loaded}
-        for result in report.results
-    )
-    return local_frame(landing.spark, rows, f"source_file string, folder_date date, {schema}")
+    return report.results.select("source_file", "folder_date", *columns)
 
 
 def _rows_per_folder(warehouse: Warehouse) -> dict[date, int]:
@@ -81,15 +78,14 @@ def load_flight_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = open_snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     ledger.adopt(warehouse, snapshot.ledger)
-    columns = "outcome string, fault string, rows_loaded bigint, flight_dt date"
-    return _file_results(snapshot.land_flight_files(), columns, into=warehouse)
+    landing = snapshot.land_flight_files()
+    return _file_results(landing, "outcome", "fault", "rows_loaded", "flight_dt", into=warehouse)
 
 
 def dry_run_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which flight files would fail and why, and which a real load would not reach."""
     landing = open_snapshot(spark, data_dir).land_flight_files()
-    columns = "records bigint, outcome string, fault string, reached boolean"
-    return _file_results(landing, columns, dry_run=True)
+    return _file_results(landing, "records", "outcome", "fault", "reached", dry_run=True)
 
 
 def stage_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,20 +106,22 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = open_snapshot(spark, data_dir)
     landing = snapshot.land_flight_files()
     waiting = flights.without_entry(landing.all_files(), ledger.successes(snapshot.ledger))
-    checked = flights.check_files(landing, waiting).results
-    files = [file for file, result in zip(waiting, checked) if result.outcome == "checked"]
-    half = len(files) // 2
+    checked = flights.check_files(landing, waiting)
+    sound = checked.results.where("outcome = 'checked'")
+    files = with_running_total(sound, ["outcome"], ["source_file"], "folder_date", "1", "file_no")
+    half = checked.files["checked"] // 2
 
     warehouse = Warehouse.scratch(spark)
     ledger.adopt(warehouse, snapshot.ledger)
-    flights.load_files(warehouse, landing, files[:half])
-    with flights.prepare_load(warehouse, landing, files[half : half + 1]) as interrupted:
+    flights.load_files(warehouse, landing, FlightFiles.of(files.where(f"file_no <= {half}")))
+    next_file = FlightFiles.of(files.where(f"file_no = {half + 1}"))
+    with flights.prepare_load(warehouse, landing, next_file) as interrupted:
         interrupted.write_rows()
 
     warehouse = warehouse.reopened()
     visible = staged.committed_flights(warehouse).groupBy("source_file").count()
     visible = materialize(visible, "visible_at_stop")
-    flights.load_files(warehouse, landing, files)
+    flights.load_files(warehouse, landing, FlightFiles.of(sound))
 
     stored = (
         staged.committed_flights(warehouse)
@@ -208,8 +206,7 @@ def append_ledger_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered flight files that still wait to be loaded, with their failed attempts."""
     snapshot = open_snapshot(spark, data_dir)
-    landing = snapshot.land_flight_files()
-    return inspection.waiting_files(landing, landing.all_files(), snapshot.ledger)
+    return inspection.waiting_files(snapshot.land_flight_files().all_files(), snapshot.ledger)
 
 
 def flight_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,36 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import named
-from skyledger.operators.frames import local_frame, stack
-from skyledger.operators.lookups import join_lookup
+from skyledger.operators.frames import stack
+from skyledger.operators.lookups import join_large_lookup
+from skyledger.operators.scratch import materialize
 from skyledger.schemas import FLIGHT_COLUMNS
-from skyledger.sources.landing import FlightFile, LandingZone
-from skyledger.staging.flights import without_entry
-from skyledger.staging.validation import assessed_files, typed_records
+from skyledger.sources.landing import FlightFiles, LandingZone
+from skyledger.staging.validation import typed_records, verdicts
 from skyledger.warehouse import ledger
 
 
 def compare_with_staging(
-    landing: LandingZone, files: Sequence[FlightFile], flights: DataFrame, attempts: DataFrame
+    landing: LandingZone, files: FlightFiles, flights: DataFrame, attempts: DataFrame
 ) -> DataFrame:
     """For each of the files that is logged as loaded, how it differs from its staged rows now.
 
     Typed rows are compared as bags, so order and notation don't matter but repeats do. A file that
     has become unsound shows its ``fault``, and has no rows to compare.
     """
-    loaded = sorted({*files} - {*without_entry(files, ledger.successes(attempts))})
-    with assessed_files(landing, loaded, keep_rows=False) as (verdicts, _):
-        faults = [{"source_file": path, "fault": found.fault} for path, found in verdicts.items()]
-    assessed = local_frame(landing.spark, faults, "source_file string, fault string")
-    sound = [file for file in loaded if not verdicts[file.source_file].fault]
-    delivered = typed_records(landing.read(sound)).where("record_no > 0")
+    successes = files.near(ledger.successes(attempts))
+    loaded = FlightFiles.of(files.rows.join(successes, "source_file", "left_semi"))
+    typed = materialize(typed_records(landing.read(loaded)), "redelivered")
+    assessed = materialize(verdicts(loaded, typed).select("source_file", "fault"), "redelivered")
+    sound = assessed.where("fault IS NULL")
+    delivered = join_large_lookup(typed.where("record_no > 0"), sound, "source_file", "left_semi")
+    staged = join_large_lookup(loaded.near(flights), assessed, "source_file", "left_semi")
     differences = (
-        stack([delivered, join_lookup(flights, assessed, "source_file", "left_semi")])
+        stack([delivered, staged])
         .groupBy("source_file", *FLIGHT_COLUMNS)
         .agg(*named(in_file="count(record_no)", in_staging="count(flight_raw_id)"))
         .groupBy("source_file")

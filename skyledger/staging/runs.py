@@ -6,8 +6,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import groupby
-from operator import attrgetter
 
 from pyspark.sql import Row
 
@@ -16,7 +14,7 @@ from skyledger.operators.frames import stack
 from skyledger.sources.landing import LandingZone, parse_folder_date
 from skyledger.staging import gate
 from skyledger.staging.airports import load_airports
-from skyledger.staging.flights import Load, LoadReport, load_flights, prepare_load
+from skyledger.staging.flights import FolderReport, Load, load_flights, prepare_load
 from skyledger.warehouse import layout, staged
 from skyledger.warehouse.layout import Warehouse
 
@@ -95,12 +93,13 @@ def _rehearse_gate(load: Load, days: Sequence[date], prefix: str) -> dict[date,
     return {folder.folder_date: folder for folder in report.collect()}
 
 
-def _backfill_step(day: date, folder: LoadReport, checked: Row) -> BackfillStep:
+def _backfill_step(folder: FolderReport, checked: Row) -> BackfillStep:
+    files = folder.files
     step = BackfillStep(
-        day, "done", folder.files["loaded"], folder.files["skipped"], folder.rows_loaded
+        folder.folder_date, "done", files["loaded"], files["skipped"], folder.rows_loaded
     )
     if failure := folder.first_failure:
-        log.error("%s: %s", failure.source_file, failure.verdict.message)
+        log.error("%s", failure)
         return replace(step, status="load_failed", failed_file=failure.source_file)
     try:
         gate.require_passed(checked)
@@ -124,8 +123,8 @@ def backfill(
     steps = []
     with prepare_load(warehouse, landing, landing.files(*days)) as load:
         checked = _rehearse_gate(load, days, landing.prefix)
-        for day, results in groupby(load.report.results, key=attrgetter("folder_date")):
-            steps.append(_backfill_step(day, LoadReport(list(results)), checked[day]))
+        for folder in load.report.folders:
+            steps.append(_backfill_step(folder, checked[folder.folder_date]))
             if steps[-1].status != "done":
                 break
         reached = load.through(steps[-1].folder_date)

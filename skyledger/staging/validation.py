@@ -2,23 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
-from datetime import date
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from skyledger.functions import cleaning
-from skyledger.functions.expressions import any_of, named
-from skyledger.operators.frames import cached
+from skyledger.functions.expressions import any_of, first_match, named
+from skyledger.operators.frames import stack
 from skyledger.schemas import AMOUNT, FLIGHT_COLUMNS, FLIGHT_FIELDS, Field
-from skyledger.sources.landing import FlightFile, LandingZone, unreadable_file
-
-log = logging.getLogger(__name__)
+from skyledger.sources.landing import FlightFiles
 
 # How many leading records stand for a file in previews and in the folder-date warning.
 SAMPLE_RECORDS = 5
@@ -28,19 +18,22 @@ SAMPLE_DRIFTS = "coalesce(every(sample_date <> string(folder_date)), false)"
 CHECKED_FIELDS = tuple(field for field in FLIGHT_FIELDS if field.type != "string")
 _AMOUNT_FIELDS = tuple(field for field in FLIGHT_FIELDS if field.type == AMOUNT)
 
-
-@dataclass(frozen=True)
-class Verdict:
-    """A file's first ``fault`` with a ``message`` for its sender, or its first record's date."""
-
-    records: int = 0
-    fault: str | None = None
-    message: str | None = None
-    flight_dt: date | None = None
-
-
-_EMPTY = Verdict(fault="missing_columns", message="missing_columns: the file has no header")
-_UNREADABLE = Verdict(fault="unreadable", message="unreadable: the file could not be unpacked")
+# The faults of a file in order of precedence, each with its test and a message for the sender.
+_FAULTS = {
+    "bad_gzip": ("damage = 'bad_gzip'", "'the file could not be unpacked'"),
+    "bad_encoding": ("damage = 'bad_encoding'", "'the text is not UTF-8'"),
+    "extra_fields": (
+        "overlong IS NOT NULL",
+        "'record ' || overlong || ' has more fields than the header'",
+    ),
+    "missing_columns": (
+        "records IS NULL OR lacking IS NOT NULL",
+        "coalesce('the header lacks ' || lacking, 'the file has no header')",
+    ),
+    "bad_date": ("undated IS NOT NULL", "'record ' || undated || ' has no valid flightdate'"),
+    "bad_number": ("malformed IS NOT NULL", "'record ' || malformed || ' has a malformed number'"),
+    "no_records": ("records = 0", "'the file has only a header'"),
+}
 
 
 def fault_of(field: Field) -> str:
@@ -83,6 +76,7 @@ def typed_records(records: DataFrame) -> DataFrame:
         "folder_date",
         "record_no",
         *FLIGHT_COLUMNS,
+        "damage",
         "missing_columns",
         "has_extra_fields",
         f"{any_of(is_malformed(field) for field in numbers)} AS has_bad_number",
@@ -90,68 +84,51 @@ def typed_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _verdict(found: Row) -> Verdict:
-    explanations = {
-        "extra_fields": "record {} has more fields than the header",
-        "missing_columns": "the header lacks {}",
-        "bad_date": "record {} has no valid flightdate",
-        "bad_number": "record {} has a malformed number",
-        "no_records": "the file has only a header",
-    }
-    for fault, explanation in explanations.items():
-        if found[fault]:
-            return Verdict(found.records, fault, f"{fault}: {explanation.format(found[fault])}")
-    return Verdict(found.records, flight_dt=found.flight_dt)
+def verdicts(files: FlightFiles, typed: DataFrame) -> DataFrame:
+    """The verdict on each of the files, from one aggregation of their ``typed_records``.
 
-
-def _verdicts(files: Sequence[FlightFile], typed: DataFrame) -> dict[str, Verdict]:
-    """The verdict on each file, by path, from one aggregation of their ``typed_records``."""
+    A file has its number of ``records``, its ``sample_dates`` and whether they drift from the
+    folder's. It also has either its first record's ``flight_dt``, or a ``fault`` and a ``message``.
+    """
 
     def first_record(condition: str) -> str:
         return f"min(if(record_no > 0 AND {condition}, record_no, NULL))"
 
-    findings = (
-        typed.groupBy("source_file", "missing_columns")
+    # Grouping by the texts first leaves only numbers to aggregate per record, which needs no sort.
+    file = ["source_file", "folder_date"]
+    per_text = typed.groupBy(*file, "damage", "missing_columns", "sample_date").agg(
+        *named(
+            records="max(record_no)",
+            overlong=first_record("has_extra_fields"),
+            undated=first_record("flight_dt IS NULL"),
+            malformed=first_record("has_bad_number"),
+            first_date="min(if(record_no = 1, flight_dt, NULL))",
+        )
+    )
+    firsts = {name: f"min({name})" for name in ("overlong", "undated", "malformed", "first_date")}
+    fault = first_match({name: test for name, (test, _) in _FAULTS.items()})
+    explanation = " ".join(f"WHEN '{name}' THEN {text}" for name, (_, text) in _FAULTS.items())
+    return (
+        stack([per_text, files.rows.select(*file)])
+        .groupBy(*file)
         .agg(
             *named(
-                records="max(record_no)",
-                extra_fields=first_record("has_extra_fields"),
-                bad_date=first_record("flight_dt IS NULL"),
-                bad_number=first_record("has_bad_number"),
-                no_records="max(record_no) = 0",
-                flight_dt="max(if(record_no = 1, flight_dt, NULL))",
+                **firsts,
+                records="max(records)",
+                damage="min(damage)",
+                lacking="min(missing_columns)",
+                sample_dates="sort_array(collect_set(sample_date))",
                 drifts=SAMPLE_DRIFTS,
             )
         )
-        .collect()
+        .selectExpr("*", f"{fault} AS fault")
+        .selectExpr(
+            *file,
+            "coalesce(records, 0) AS records",
+            "fault",
+            f"fault || ': ' || CASE fault {explanation} END AS message",
+            "if(fault IS NULL, first_date, NULL) AS flight_dt",
+            "sample_dates",
+            "drifts",
+        )
     )
-    if drifting := sum(found.drifts for found in findings):
-        log.warning("%d files start with dates other than their folder's", drifting)
-    return {file.source_file: _EMPTY for file in files} | {
-        found.source_file: _verdict(found) for found in findings
-    }
-
-
-@contextmanager
-def assessed_files(
-    landing: LandingZone, files: Sequence[FlightFile], keep_rows: bool = True
-) -> Iterator[tuple[dict[str, Verdict], DataFrame]]:
-    """Read files and give their verdicts and ``typed_records``, which are cached if kept.
-
-    A file that cannot be unpacked ends Spark's scan. It gets the fault ``unreadable``, and the
-    others are read again without it.
-    """
-    unreadable: dict[str, Verdict] = {}
-    while True:
-        readable = [file for file in files if file.source_file not in unreadable]
-        typed = typed_records(landing.read(readable))
-        with cached(typed) if keep_rows else nullcontext():
-            try:
-                verdicts = _verdicts(readable, typed)
-            except (Py4JJavaError, PySparkException) as error:
-                if not (damaged := unreadable_file(error, readable)):
-                    raise
-                unreadable[damaged.source_file] = _UNREADABLE
-                continue
-            yield verdicts | unreadable, typed
-            return

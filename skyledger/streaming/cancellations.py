@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.functions.clocks import utc_date
+from skyledger.functions.clocks import SECONDS_PER_HOUR, time_slot, utc_date
 from skyledger.functions.expressions import named
 from skyledger.plans.timelines import with_departures
 from skyledger.plans.versions import LONE_REPORT_ID
 from skyledger.schemas import FLIGHT_IDENTITY
-from skyledger.streaming.sinks import BATCH_ID, accumulate, for_each_batch
+from skyledger.streaming.sinks import accumulate, derive_looking_ahead, for_each_batch
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.tables import TableSpec
 
+BURST_HOURS = 3
+
 _IDENTITY = "flight_dt date, carrier_code string, carrier_flight_number string, origin_code string"
 
 LATEST_REPORTS = TableSpec(
     "dds",
     "latest_reports",
     f"{_IDENTITY}, lone_report_id bigint, reports bigint, latest struct<flight_raw_id: bigint, "
-    f"dest_code: string, cancellation_code: string, cancelled: boolean>, {BATCH_ID}",
+    "dest_code: string, cancellation_code: string, cancelled: boolean>",
     dated_by="flight_dt",
 )
 STANDING_CANCELLATIONS = TableSpec(
@@ -31,6 +32,12 @@ STANDING_CANCELLATIONS = TableSpec(
     "reports bigint",
     dated_by="flight_dt",
 )
+HOURLY_CANCELLATIONS = TableSpec(
+    "dds",
+    "hourly_cancellations",
+    "origin_code string, hour_no bigint, flights bigint, cancelled_flights bigint",
+    dated_by="date_from_unix_date(int(floor(hour_no / 24)))",
+)
 CANCELLATION_PERIODS = TableSpec(
     "dm",
     "cancellation_periods",
@@ -65,31 +72,46 @@ def maintain_standing_cancellations(warehouse: Warehouse, flights: DataFrame) ->
     return for_each_batch(warehouse, STANDING_CANCELLATIONS.name, reports, write)
 
 
+def _bursts(hourly: DataFrame) -> DataFrame:
+    starts = f"explode(sequence(hour_no - {BURST_HOURS - 1}, hour_no))"
+    return (
+        hourly.selectExpr("*", f"{starts} AS first_hour")
+        .groupBy("origin_code", "first_hour")
+        .agg(*named(flights="sum(flights)", cancelled_flights="sum(cancelled_flights)"))
+        .where("cancelled_flights > 0")
+        .selectExpr(
+            "origin_code",
+            f"timestamp_seconds(first_hour * {SECONDS_PER_HOUR}) AS period_start",
+            f"timestamp_seconds((first_hour + {BURST_HOURS}) * {SECONDS_PER_HOUR}) AS period_end",
+            "flights",
+            "cancelled_flights",
+            "cancelled_flights >= 3 AND cancelled_flights * 5 >= flights AS alert",
+        )
+    )
+
+
 def watch_cancellation_bursts(
     warehouse: Warehouse, zones: DataFrame, flights: DataFrame
 ) -> DataStreamWriter:
     """Count each origin's flights in three-hour periods that start every hour.
 
     Periods with a cancellation are stored. Three or more that make up a fifth of the flights raise
-    the ``alert``. Updates carry a period's whole counts, so writing one twice changes nothing.
+    the ``alert``. The counts are kept by hour in a dated table, so the stream holds no state, and
+    a row may come however late.
     """
-    table = warehouse.table(CANCELLATION_PERIODS)
-    periods = (
+    hourly, bursts = warehouse.table(HOURLY_CANCELLATIONS), warehouse.table(CANCELLATION_PERIODS)
+    folds = {"flights": "sum(flights)", "cancelled_flights": "sum(cancelled_flights)"}
+    hour_no = time_slot("scheduled_departure", SECONDS_PER_HOUR)
+    departures = (
         with_departures(flights.dropna(subset=["cancelled", "origin_code"]), zones)
-        .groupBy("origin_code", F.window("scheduled_departure", "3 hours", "1 hour"))
-        .agg(*named(flights="count(*)", cancelled_flights="count_if(cancelled)"))
-        .where("cancelled_flights > 0")
-        .selectExpr(
-            "origin_code",
-            "window.start AS period_start",
-            "window.end AS period_end",
-            "flights",
-            "cancelled_flights",
-            "cancelled_flights >= 3 AND cancelled_flights * 5 >= flights AS alert",
-        )
+        .where("scheduled_departure IS NOT NULL")
+        .selectExpr("origin_code", f"{hour_no} AS hour_no", "cancelled")
     )
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(batch, keys=["origin_code", "period_start"])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("origin_code", "hour_no").agg(
+            *named(flights="count(*)", cancelled_flights="count_if(cancelled)")
+        )
+        derive_looking_ahead(bursts, hourly, accumulate(hourly, totals, batch_id, folds), _bursts)
 
-    return for_each_batch(warehouse, CANCELLATION_PERIODS.name, periods, write, "update")
+    return for_each_batch(warehouse, CANCELLATION_PERIODS.name, departures, write)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.clocks import time_slot, utc_date
-from skyledger.functions.expressions import first_match, is_one_of, named
+from skyledger.functions.expressions import first_match, named
 from skyledger.operators.frames import stack
 from skyledger.operators.ordered import over
-from skyledger.streaming.sinks import BATCH_ID, accumulate, for_each_batch
+from skyledger.streaming.sinks import accumulate, derive_looking_ahead, for_each_batch
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.ledger import successes
 from skyledger.warehouse.tables import TableSpec
@@ -24,7 +24,7 @@ LOAD_MOMENTS = TableSpec(
     "meta",
     "load_moments",
     "source_file string, loaded_at timestamp, staged_rows bigint, successes bigint, "
-    f"first_success struct<id: bigint, rows_loaded: bigint>, {BATCH_ID}",
+    "first_success struct<id: bigint, rows_loaded: bigint>",
     dated_by=utc_date("loaded_at"),
 )
 LOAD_VERDICTS = TableSpec(
@@ -107,9 +107,6 @@ def confirm_loads(warehouse: Warehouse, flights: DataFrame, ledger: DataFrame) -
         totals = batch.groupBy(*moment).agg(*named(**_FOLDS))
         touched = accumulate(moments, totals, batch_id, _FOLDS)
         # A success just after the start of a period can confirm a load from the period before.
-        affected = touched | {moments.neighbour(period, -1) for period in touched}
-        nearby = moments.read(affected | {moments.neighbour(period, 1) for period in touched})
-        assessed = assess_loads(nearby).where(is_one_of(verdicts.period(), affected))
-        verdicts.rewrite(assessed, affected)
+        derive_looking_ahead(verdicts, moments, touched, assess_loads)
 
     return for_each_batch(warehouse, LOAD_VERDICTS.name, events, write)

@@ -12,7 +12,7 @@ from skyledger.functions.clocks import utc_date
 from skyledger.functions.expressions import named
 from skyledger.operators.frames import cached, local_frame, stack
 from skyledger.operators.lookups import join_lookup
-from skyledger.streaming.sinks import BATCH_ID, accumulate, for_each_batch
+from skyledger.streaming.sinks import accumulate, for_each_batch
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.tables import TableSpec
 
@@ -22,11 +22,11 @@ DAY_COUNTS = TableSpec(
     "dm",
     "flight_day_counts",
     "flight_dt date, carrier_code string, flights bigint, cancelled_flights bigint, "
-    f"late_rows bigint, first_load_date date, {BATCH_ID}",
+    "late_rows bigint, first_load_date date",
     dated_by="flight_dt",
 )
 LATE_FLIGHTS = TableSpec(
-    "stg", "flights_late", f"{schemas.STAGED_FLIGHTS}, {BATCH_ID}", partition_by=("batch_id",)
+    "stg", "flights_late", f"{schemas.STAGED_FLIGHTS}, batch_id bigint", partition_by=("batch_id",)
 )
 _IS_LATE = f"flight_dt < horizon - {WAIT_DAYS}"
 _FOLDS = {
@@ -92,6 +92,6 @@ def flight_days(warehouse: Warehouse) -> DataFrame:
     """The stored counts, and whether each day is ``closed`` by now."""
     counts = warehouse.read(DAY_COUNTS)
     return counts.withColumn("newest", counts.selectExpr("max(flight_dt)").scalar()).selectExpr(
-        "* EXCEPT (first_load_date, batch_id, newest)",
+        "* EXCEPT (first_load_date, newest)",
         f"flight_dt < newest - {WAIT_DAYS} AS closed",
     )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger import schemas
 from skyledger.plans.facts import performed_fact
 from skyledger.plans.marts import DELAY_INPUTS, DELAY_MEASURES, DELAY_TOTALS, delay_totals
-from skyledger.streaming.sinks import BATCH_ID, accumulate, for_each_batch
+from skyledger.streaming.sinks import accumulate, for_each_batch
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.tables import TableSpec
 
@@ -18,7 +18,7 @@ RUNNING_TOTALS = tuple(total for total in DELAY_TOTALS if not total.startswith("
 LIVE_DELAYS = TableSpec(
     "dm",
     "flight_delays_live",
-    ", ".join([schemas.DELAY_MART, *(f"{total} bigint" for total in RUNNING_TOTALS), BATCH_ID]),
+    ", ".join([schemas.DELAY_MART, *(f"{total} bigint" for total in RUNNING_TOTALS)]),
     dated_by="flight_date",
 )
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.clocks import plus_minutes, time_slot, utc_date
-from skyledger.functions.expressions import named
+from skyledger.functions.expressions import is_one_of, named
 from skyledger.functions.labels import IS_DELAYED
-from skyledger.operators.frames import cached, stack
+from skyledger.operators.frames import cached, distinct_values, stack
 from skyledger.operators.ordered import collapse_runs
 from skyledger.plans.timelines import with_departures
-from skyledger.streaming.sinks import BATCH_ID, for_each_batch, has_batch
+from skyledger.streaming.sinks import for_each_batch, has_batch
 from skyledger.warehouse.layout import Warehouse
-from skyledger.warehouse.tables import TableSpec
+from skyledger.warehouse.tables import DatedTable, TableSpec
 
 REST_MINUTES = 6 * 60
 
@@ -21,7 +21,7 @@ DUTY_PERIODS = TableSpec(
     "dds",
     "aircraft_duty_periods",
     "tail_num string, first_departure timestamp, last_departure timestamp, flights bigint, "
-    f"miles decimal(22,2), delayed_flights bigint, {BATCH_ID}",
+    "miles decimal(22,2), delayed_flights bigint",
     dated_by=utc_date("last_departure"),
 )
 
@@ -53,16 +53,35 @@ def _joined_up(stints: DataFrame) -> DataFrame:
             "flights": "sum(flights)",
             "miles": "cast(sum(miles) AS decimal(22,2))",
             "delayed_flights": "sum(delayed_flights)",
+            "has_changed": "count(slot) > 0",
+            "periods": "collect_set(period)",
         },
     )
 
 
+def _absorb(table: DatedTable, stints: DataFrame, batch_id: int) -> None:
+    """Join stints to the stored duties in their reach, and rewrite the periods that change."""
+    reaches_back_to = utc_date(plus_minutes("min(first_departure)", str(-REST_MINUTES)))
+    reaches_up_to = f"unix_micros({plus_minutes('max(last_departure)', str(REST_MINUTES))})"
+    earliest, latest = stints.selectExpr(table.period(reaches_back_to), reaches_up_to).first()
+    if earliest is None:
+        return
+    in_reach = f"first_departure <= timestamp_micros({latest})"
+    nearby = table.read(period for period in table.periods() if period >= earliest).where(in_reach)
+    pieces = stack([nearby, stints]).selectExpr("*", f"{table.period()} AS period")
+    with cached(_joined_up(pieces)) as duties:
+        periods = distinct_values(duties.where("has_changed"), "explode(periods)")
+        beyond_reach = table.read(periods).where(f"NOT {in_reach}")
+        rewritten = duties.where(is_one_of(table.period(), periods))
+        table.rewrite(stack([beyond_reach, rewritten]), periods, progress=batch_id)
+
+
 def maintain_duty_periods(
     warehouse: Warehouse, zones: DataFrame, flights: DataFrame
 ) -> DataStreamWriter:
     """Join each batch's departures to the stored duties. A late one can merge two of them.
 
-    Duties that ended more than a rest before the batch's earliest departure are not read.
+    Only the periods that gain, lose or change a duty are rewritten.
     """
     table = warehouse.table(DUTY_PERIODS)
     departures = (
@@ -70,17 +89,10 @@ def maintain_duty_periods(
         .where("scheduled_departure IS NOT NULL")
         .select("tail_num", "departure", "distance", "dep_delay_min")
     )
-    reaches_back_to = utc_date(plus_minutes("min(first_departure)", str(-REST_MINUTES)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(_stints(batch)) as stints:
-            (earliest,) = stints.selectExpr(table.period(reaches_back_to)).first()
-            if earliest is None:
-                return
-            periods = {earliest, *(period for period in table.periods() if period > earliest)}
-            stored = table.read(periods)
-            if not has_batch(stored, batch_id):
-                duties = _joined_up(stack([stored, stints]))
-                table.rewrite(duties.selectExpr("*", f"{batch_id}L AS batch_id"), periods)
+        if not has_batch(table, batch_id):
+            with cached(_stints(batch)) as stints:
+                _absorb(table, stints, batch_id)
 
     return for_each_batch(warehouse, DUTY_PERIODS.name, departures, write)

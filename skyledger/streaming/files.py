@@ -6,43 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.expressions import named
-from skyledger.operators.frames import distinct_values
-from skyledger.sources.landing import FLIGHT_FILE_SUFFIX, LandingZone, folder_date_of
+from skyledger.sources.landing import FlightFiles, LandingZone, leading_part
+from skyledger.sources.landing_stream import LandingZoneSource
 from skyledger.staging.flights import load_files, without_entry
 from skyledger.streaming.sinks import for_each_batch
 from skyledger.warehouse import ledger, staged
 from skyledger.warehouse.layout import Warehouse
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+POLL_INTERVAL = "1 minute"
 
 
-def arriving_files(landing: LandingZone) -> DataFrame:
-    """A stream of the ``source_file`` and ``folder_date`` of every new flight file."""
-    landing.root.make(landing.prefix)
-    return (
-        landing.spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(recursiveFileLookup="true", pathGlobFilter=f"*{FLIGHT_FILE_SUFFIX}")
-        .load(landing.root / landing.prefix)
-        .selectExpr(f"substr(path, {len(landing.root / '') + 1}) AS source_file")
-        .selectExpr("*", f"{folder_date_of('source_file', landing.prefix)} AS folder_date")
-        .where("folder_date IS NOT NULL")
-    )
+def present_files(landing: LandingZone) -> DataFrame:
+    """A stream of listings: each batch has the flight files that the zone holds by then."""
+    landing.spark.dataSource.register(LandingZoneSource)
+    reader = landing.spark.readStream.format(LandingZoneSource.name())
+    return reader.load(root=landing.root.location, leading_part=leading_part(landing.prefix))
 
 
 def stage_arrivals(warehouse: Warehouse, landing: LandingZone) -> DataStreamWriter:
     """Load or reject every arriving flight file once. An unsound file stops no other.
 
-    An arrival has its folder loaded the way the daily job does it, so the two can take turns on one
-    ledger. Files with any ledger row are left alone, which makes a repeated batch harmless.
+    Files are listed and loaded the way the daily job does it, so the two can take turns on one
+    ledger. Files with any ledger row are left alone, which makes a repeated batch harmless. The
+    zone is polled every ``POLL_INTERVAL``, unless the caller sets another trigger.
     """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        files = landing.files(*distinct_values(batch, "folder_date"))
-        new = without_entry(files, ledger.attempts(ledger.entries(warehouse)))
-        load_files(warehouse, landing, new, stop_folder_on_failure=False)
+        new = without_entry(FlightFiles.of(batch), ledger.attempts(ledger.entries(warehouse)))
+        if new.count:
+            load_files(warehouse, landing, new, stop_folder_on_failure=False)
 
-    return for_each_batch(warehouse, "flight_files", arriving_files(landing), write)
+    writer = for_each_batch(warehouse, "flight_files", present_files(landing), write)
+    return writer.trigger(processingTime=POLL_INTERVAL)
 
 
 def staged_file_summary(warehouse: Warehouse) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.scratch import scratch_folder
 from skyledger.snapshot import Snapshot, open_snapshot
-from skyledger.sources.archive import restore_files
+from skyledger.sources.archive import restore_flight_files
 from skyledger.sources.landing import LandingZone
 from skyledger.streaming import cancellations, confirmations, days, delays, duties, files
 from skyledger.streaming.replay import WAVES, drain, replay
@@ -16,8 +16,7 @@ from skyledger.warehouse.layout import Warehouse
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Snapshot]:
-    snapshot = open_snapshot(spark, data_dir)
-    return Warehouse.scratch(spark, sized_for=snapshot.flights), snapshot
+    return Warehouse.scratch(spark), open_snapshot(spark, data_dir)
 
 
 def stream_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def stream_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = LandingZone(spark, scratch_folder(spark, "landing").location)
     wave_of_file = f"crc32(binary(source_file)) * {WAVES} div {2**32}"
     for wave in range(WAVES):
-        restore_files(lines.where(f"{wave_of_file} = {wave}"), landing.root)
+        restore_flight_files(lines.where(f"{wave_of_file} = {wave}"), landing)
         drain(files.stage_arrivals(warehouse, landing))
     return files.staged_file_summary(warehouse)
 
@@ -37,7 +36,7 @@ def stream_delay_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, snapshot = _open(spark, data_dir)
     job = partial(delays.maintain_delay_mart, warehouse, snapshot.airports, snapshot.zones)
     replay(job, snapshot.flights)
-    return warehouse.read(delays.LIVE_DELAYS).drop(*delays.RUNNING_TOTALS, "batch_id")
+    return warehouse.read(delays.LIVE_DELAYS).drop(*delays.RUNNING_TOTALS)
 
 
 def stream_current_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def stream_aircraft_duty_periods(spark: SparkSession, data_dir: str) -> DataFram
     """Each aircraft's duty periods, separated by rests of more than six hours."""
     warehouse, snapshot = _open(spark, data_dir)
     replay(partial(duties.maintain_duty_periods, warehouse, snapshot.zones), snapshot.flights)
-    return warehouse.read(duties.DUTY_PERIODS).drop("batch_id")
+    return warehouse.read(duties.DUTY_PERIODS)
 
 
 def stream_load_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:

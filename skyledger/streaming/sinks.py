@@ -8,21 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.errors import JobFailed
-from skyledger.functions.expressions import named
+from skyledger.functions.expressions import is_one_of, named
 from skyledger.operators.frames import cached, distinct_values
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.tables import DatedTable, Period
 
-# The column in which a table keeps the last batch that has been folded into a row.
-BATCH_ID = "batch_id bigint"
-
 
 def for_each_batch(
-    warehouse: Warehouse,
-    name: str,
-    stream: DataFrame,
-    write: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    warehouse: Warehouse, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that saves its progress in the warehouse, under the stream's name.
 
@@ -30,19 +23,18 @@ def for_each_batch(
     already be as narrow as it can be.
     """
     return (
-        stream.writeStream.outputMode(output_mode)
-        .queryName(f"{warehouse.name}_{name}")
+        stream.writeStream.queryName(f"{warehouse.name}_{name}")
         .option("checkpointLocation", warehouse.root / f"streams/{name}")
         .foreachBatch(write)
     )
 
 
-def has_batch(stored: DataFrame, batch_id: int) -> bool:
-    """Whether a batch is in these rows already. Rewrites are whole, so one row proves it."""
-    newer = stored.where(f"batch_id >= {batch_id}").selectExpr("batch_id").first()
-    if newer and newer.batch_id > batch_id:
+def has_batch(table: DatedTable, batch_id: int) -> bool:
+    """Whether a batch is in a table already. Its id is committed together with its rows."""
+    last_batch = table.progress
+    if last_batch is not None and last_batch > batch_id:
         raise JobFailed("the table is ahead of its stream, whose saved progress has been lost")
-    return newer is not None
+    return last_batch == batch_id
 
 
 def accumulate(
@@ -60,9 +52,21 @@ def accumulate(
     keys = [column for column in totals.columns if column not in folds]
     with cached(totals):
         periods = distinct_values(totals, table.period())
-        stored = table.read(periods)
-        if not has_batch(stored, batch_id):
-            combined = stored.selectExpr(*totals.columns).union(totals)
+        if periods and not has_batch(table, batch_id):
+            combined = table.read(periods).selectExpr(*totals.columns).union(totals)
             folded = combined.groupBy(*keys).agg(*named(**folds))
-            table.rewrite(folded.selectExpr("*", *derived, f"{batch_id}L AS batch_id"), periods)
+            table.rewrite(folded.selectExpr("*", *derived), periods, progress=batch_id)
     return periods
+
+
+def derive_looking_ahead(
+    target: DatedTable,
+    source: DatedTable,
+    touched: set[Period],
+    derive: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Bring up to date a table whose rows depend on the source's in their period and the next."""
+    if touched:
+        affected = touched | {source.neighbour(period, -1) for period in touched}
+        nearby = source.read(affected | {source.neighbour(period, 1) for period in touched})
+        target.rewrite(derive(nearby).where(is_one_of(target.period(), affected)), affected)

@@ -16,11 +16,12 @@ from skyledger import schemas
 from skyledger.functions.clocks import utc_date
 from skyledger.functions.expressions import literal
 from skyledger.operators.scratch import scratch_folder
-from skyledger.operators.sizing import estimated_bytes
 from skyledger.sources.filesystem import Folder
-from skyledger.warehouse.tables import DatedTable, Grain, Table, TableSpec
+from skyledger.warehouse.tables import DatedTable, Grain, PartitionedTable, Table, TableSpec
 
 PROCESSED = "processed_dttm timestamp"
+# A stored fact row names the staged row that it was made from.
+LINEAGE = "flight_raw_id bigint"
 
 AIRPORTS = TableSpec("stg", "airports", schemas.AIRPORTS)
 STAGED_FLIGHTS = TableSpec(
@@ -47,14 +48,14 @@ CURRENT_FLIGHTS = TableSpec(
 PERFORMED = TableSpec(
     "dds",
     "flights_performed",
-    f"{schemas.PERFORMED_FACT}, {PROCESSED}",
+    f"{schemas.PERFORMED_FACT}, {LINEAGE}, {PROCESSED}",
     dated_by=utc_date("flight_dttm_local"),
 )
 REJECTED_PERFORMED = TableSpec("dds", "flights_performed_rejected", PERFORMED.schema)
 CANCELLED = TableSpec(
     "dds",
     "flights_cancelled",
-    f"{schemas.CANCELLED_FACT}, {PROCESSED}",
+    f"{schemas.CANCELLED_FACT}, {LINEAGE}, {PROCESSED}",
     dated_by=utc_date("sched_dttm_local"),
 )
 DELAYS = TableSpec(
@@ -67,8 +68,6 @@ CANCELLATIONS = TableSpec(
     dated_by="flight_date",
 )
 
-# With less staged data than this, daily partitions would be a crowd of tiny files.
-DAILY_PARTITIONS_FROM_BYTES = 16 * 1024**2
 _GRAIN_MARKER = "_partitioned_by_"
 
 
@@ -103,15 +102,11 @@ class Warehouse:
         self.name = name
         self.grain = _stored_grain(self.root) or grain
         self.root.touch(f"{_GRAIN_MARKER}{self.grain}")
-        self._tables: dict[TableSpec, Table] = {}
+        self._tables: dict[TableSpec, Table | PartitionedTable | DatedTable] = {}
 
     @classmethod
-    def scratch(
-        cls, spark: SparkSession, sized_for: DataFrame | None = None, grain: Grain = "day"
-    ) -> Warehouse:
-        """An empty warehouse in the shared folder, with partitions that suit the given input."""
-        if sized_for is not None and estimated_bytes(sized_for) < DAILY_PARTITIONS_FROM_BYTES:
-            grain = "month"
+    def scratch(cls, spark: SparkSession, grain: Grain = "day") -> Warehouse:
+        """An empty warehouse in the shared folder."""
         root = scratch_folder(spark, "warehouse")
         return cls(spark, root.location, root.name, grain)
 
@@ -130,15 +125,15 @@ class Warehouse:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
         return schema
 
-    def table(self, spec: TableSpec) -> Table | DatedTable:
+    def table(self, spec: TableSpec) -> Table | PartitionedTable | DatedTable:
         """A table, which is created if absent."""
         if spec not in self._tables:
             place = (self.schema(spec.layer), self.root / f"{spec.layer}/{spec.name}")
-            self._tables[spec] = (
-                DatedTable(self.spark, spec, *place, self.grain)
-                if spec.dated_by
-                else Table(self.spark, spec, *place)
-            )
+            if spec.dated_by:
+                self._tables[spec] = DatedTable(self.spark, spec, *place, self.grain)
+            else:
+                kind = PartitionedTable if spec.partition_by else Table
+                self._tables[spec] = kind(self.spark, spec, *place)
         return self._tables[spec]
 
     def create(self, *specs: TableSpec) -> None:

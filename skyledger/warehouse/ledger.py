@@ -1,7 +1,8 @@
 """The load ledger: one row per attempt to load a file, shared by several flows.
 
 A flight load is committed by its ``success`` rows, which carry the load's number. Staged rows of a
-later load are not part of the warehouse yet.
+later load are not part of the warehouse yet. No other row has a load number, unless a rollback has
+made an error of it.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def entries(warehouse: Warehouse) -> DataFrame:
 
 def position(warehouse: Warehouse, flow: str = FLIGHT_FLOW) -> Position:
     """The highest ledger id, and the last load and row id that a flow has committed."""
-    committed = f"FILTER (WHERE flow_name = {literal(flow)} AND status = 'success')"
+    committed = f"FILTER (WHERE flow_name = {literal(flow)})"
     highest = warehouse.read(layout.LEDGER).selectExpr(
         "coalesce(max(id), 0)", f"max(load_no) {committed}", f"max(last_raw_id) {committed}"
     )

@@ -1,37 +1,33 @@
 """External Parquet tables in the Spark catalog, with writes that a crash cannot leave half done.
 
-Plain Parquet has no transactions, and ``INSERT OVERWRITE`` removes before it adds. Two habits make
-up for that, given one writer per table at a time:
-
-* A table is rebuilt in the idle one of its two folders, and then pointed there.
-* Partitions that are rewritten from their own rows are first saved to a side folder, from which an
-  interrupted rewrite is finished before the table is next used.
+Plain Parquet has no transactions, and ``INSERT OVERWRITE`` removes before it adds. So whatever is
+rewritten has two *slots*: the new rows go to the idle one, a small state file then records which
+slots are live, and one catalog statement shows them to readers. That takes one writer per table at
+a time, and at most twice the table's space.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Iterable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
+from operator import attrgetter
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from skyledger.functions.clocks import within_calendar
-from skyledger.functions.expressions import is_one_of, literal
-from skyledger.operators.frames import parse_schema
+from skyledger.functions.expressions import any_of, is_one_of, literal, named
+from skyledger.operators.frames import cached, distinct_values, parse_schema
 from skyledger.operators.keys import without_keys_of
-from skyledger.operators.scratch import save_measuring
 from skyledger.sources.filesystem import Folder, WorkFolder
 
 Grain = Literal["day", "month"]
 Period = date | None
 
 PERIOD = "period"
-_BUILD_MARKER = "_build_"
-_SIDE_FOLDERS = "_rewrites"
-_READY, _DONE, _EMPTIED = "_ready", "_done", "_emptied_"
 
 
 @dataclass(frozen=True)
@@ -54,10 +50,17 @@ class TableSpec:
         return f"{self.layer}.{self.name}"
 
 
-class Table:
-    """A table in ``database``, stored under ``location``. It is created if absent."""
+@dataclass(frozen=True)
+class _State:
+    """The number of completed rewrites, the live slot of each period, and the writer's progress."""
+
+    version: int = 0
+    slots: dict[str, int] = field(default_factory=dict)
+    progress: int | None = None
 
-    _OVERWRITE_MODE = "static"
+
+class _Stored:
+    """A table in ``database``, stored under ``location``. It is created if absent."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec, database: str, location: str) -> None:
         self.spark = spark
@@ -65,128 +68,169 @@ class Table:
         self.name = f"{database}.{spec.name}"
         self.columns = parse_schema(spec.schema).names
         self.folder = Folder(spark, location)
-        self._register()
 
-    @property
-    def _stored_schema(self) -> str:
-        return self.spec.schema
+    def _state(self) -> _State:
+        """The newer of the two state files. One that a crash has cut short does not count."""
+        states = [_State()]
+        for slot in (0, 1):
+            with suppress(json.JSONDecodeError):
+                states.append(_State(**json.loads(self.folder.read_text(f"_state_{slot}"))))
+        return max(states, key=attrgetter("version"))
 
-    @property
-    def _partition_by(self) -> tuple[str, ...]:
-        return self.spec.partition_by
+    def _commit(self, state: _State) -> None:
+        self.folder.write_text(f"_state_{state.version % 2}", json.dumps(asdict(state)))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.columns)
-
-    def _builds(self) -> int:
-        names = (entry.name for entry in self.folder.entries())
-        markers = (name for name in names if name.startswith(_BUILD_MARKER))
-        return max((int(name.removeprefix(_BUILD_MARKER)) for name in markers), default=0)
-
-    @staticmethod
-    def _data_folder(build_no: int) -> str:
-        return "odd" if build_no % 2 else "even"
-
-    def _registered_location(self) -> str | None:
-        if not self.spark.catalog.tableExists(self.name):
-            return None
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        location = {row.col_name: row.data_type for row in details}.get("Location", "/")
-        return Folder(self.spark, location).location
-
-    def _register(self) -> None:
+    def _register(
+        self, name: str, data_folder: str, schema: str, partition_by: Sequence[str], options: str
+    ) -> None:
         """Bring the catalog in line with the files. It may be new, or have missed some writes."""
-        data_folder = self._data_folder(self._builds())
-        registered = self._registered_location()
-        if registered and not registered.startswith(self.folder / ""):
-            raise ValueError(f"{self.name} already exists elsewhere: {registered}")
-        partitions = ", ".join(self._partition_by)
-        if registered != self.folder / data_folder:
-            if registered:
-                self.spark.sql(f"DROP TABLE {self.name}")
+        location = self.folder / data_folder
+        if self.spark.catalog.tableExists(name):
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+            described = {row.col_name: row.data_type for row in details}.get("Location", "/")
+            registered = Folder(self.spark, described).location
+            if not registered.startswith(self.folder / ""):
+                raise ValueError(f"{name} already exists elsewhere: {registered}")
+            if registered != location:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
+            self.spark.catalog.refreshTable(name)
+        else:
             self.folder.make(data_folder)
             self.spark.sql(
-                f"CREATE TABLE {self.name} ({self._stored_schema}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode '{self._OVERWRITE_MODE}') "
-                f"LOCATION {literal(self.folder / data_folder)} "
-                + (f"PARTITIONED BY ({partitions})" if partitions else "")
+                f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS ({options}) "
+                f"LOCATION {literal(location)} "
+                + (f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else "")
             )
-        if partitions and self.folder.entries(data_folder):
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-        if registered:
-            self.refresh()
+        if partition_by and self.folder.names(data_folder):
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
-    def refresh(self) -> None:
-        """Forget the cached list of the table's files."""
-        self.spark.catalog.refreshTable(self.name)
-
-    def _insert(self, rows: DataFrame, statement: str) -> None:
+    def _overwrite(self, name: str, rows: DataFrame, partition: str = "") -> None:
         # A stream's batches belong to a session of their own, with its own cache of tables.
-        rows.sparkSession.catalog.refreshTable(self.name)
-        rows.sparkSession.sql(f"{statement} SELECT * FROM {{rows}}", rows=rows)
-        self.refresh()
+        session = rows.sparkSession
+        session.catalog.refreshTable(name)
+        session.sql(f"INSERT OVERWRITE {name} {partition} SELECT * FROM {{rows}}", rows=rows)
+        self.spark.catalog.refreshTable(name)
 
-    @property
-    def is_built(self) -> bool:
-        """Whether a first build has completed, even one without rows."""
-        return self._builds() > 0
+
+class Table(_Stored):
+    """A table without partitions, which is replaced whole or appended to."""
+
+    def __init__(self, spark: SparkSession, spec: TableSpec, database: str, location: str) -> None:
+        super().__init__(spark, spec, database, location)
+        self._show(self._state())
+
+    @staticmethod
+    def _slot(state: _State) -> str:
+        return f"slot_{state.version % 2}"
+
+    def _show(self, state: _State) -> None:
+        options = "recursiveFileLookup 'true'"
+        self._register(self.name, self._slot(state), self.spec.schema, (), options)
+
+    def refresh(self) -> None:
+        """Catch up with what other applications have written."""
+        self._show(self._state())
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows, or leave the table as it was."""
-        builds = self._builds()
-        writer = self._laid_out(rows).write.partitionBy(*self._partition_by)
-        writer.option("partitionOverwriteMode", "static").parquet(
-            self.folder / self._data_folder(builds + 1), mode="overwrite"
-        )
-        if builds:
-            self.folder.rename(f"{_BUILD_MARKER}{builds}", f"{_BUILD_MARKER}{builds + 1}")
-        else:
-            self.folder.touch(f"{_BUILD_MARKER}1")
-        self._register()
+        """Replace all rows, or leave the table as it was. They may derive from the table."""
+        state = _State(self._state().version + 1)
+        rows.selectExpr(*self.columns).write.parquet(self.folder / self._slot(state), "overwrite")
+        self._commit(state)
+        self._show(state)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. If a single task writes them, they make one file and appear all at once."""
-        self._insert(self._laid_out(rows), f"INSERT INTO {self.name}")
-
-    def overwrite_partition(self, rows: DataFrame, value: int | Period) -> None:
-        """Make ``rows`` the whole content for one value of the first partition column."""
-        column, *below = self._partition_by
-        partition = ", ".join([f"{column} = {literal(value)}", *below])
-        self._insert(
-            rows.selectExpr(*(name for name in self.columns if name != column)),
-            f"INSERT OVERWRITE {self.name} PARTITION ({partition})",
+        """Add rows, which are written aside and then appear with the renaming of their folder."""
+        added = WorkFolder(self.spark, self.folder.location, "added")
+        rows.selectExpr(*self.columns).hint("rebalance").write.parquet(added.location, "append")
+        self.folder.rename(added.name, f"{self._slot(self._state())}/{added.name}")
+        self.spark.catalog.refreshTable(self.name)
+
+
+class PartitionedTable(_Stored):
+    """A table whose partitions are overwritten in place; a ledger tells which are complete."""
+
+    def __init__(self, spark: SparkSession, spec: TableSpec, database: str, location: str) -> None:
+        super().__init__(spark, spec, database, location)
+        options = "partitionOverwriteMode 'static'"
+        self._register(self.name, "partitions", spec.schema, spec.partition_by, options)
+
+    def read(self, partitions: Iterable[tuple] | None = None) -> DataFrame:
+        """The stored rows, or only those of some partitions."""
+        rows = self.spark.table(self.name)
+        if partitions is None:
+            return rows
+        names = ", ".join(f"coalesce(string({name}), 'None')" for name in self.spec.partition_by)
+        wanted = ("/".join(map(str, values)) for values in partitions)
+        return rows.where(is_one_of(f"concat_ws('/', {names})", wanted))
+
+    def overwrite_partition(self, rows: DataFrame, *values: int | Period) -> None:
+        """Make ``rows`` the whole content for these values of the leading partition columns."""
+        fixed = dict(zip(self.spec.partition_by, values))
+        partition = (
+            f"{name} = {literal(fixed[name])}" if name in fixed else name
+            for name in self.spec.partition_by
         )
+        free = rows.selectExpr(*(name for name in self.columns if name not in fixed))
+        self._overwrite(self.name, free, f"PARTITION ({', '.join(partition)})")
 
+    def rewrite(self, rows: DataFrame, partitions: Collection[tuple]) -> None:
+        """Make ``rows``, which are stored elsewhere, the whole content of some partitions."""
+        names = self.spec.partition_by
+        writer = rows.selectExpr(*self.columns).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder / "partitions", "overwrite", partitionBy=names)
+        self.spark.catalog.recoverPartitions(self.name)
+        for emptied in set(partitions) - distinct_values(rows, f"struct({', '.join(names)})"):
+            self.overwrite_partition(rows.limit(0), *emptied)
 
-class DatedTable(Table):
-    """A table partitioned by day or month, so that a change costs only the periods it touches."""
 
-    _OVERWRITE_MODE = "dynamic"
+class DatedTable(_Stored):
+    """A table partitioned by day or month, so that a change costs only the periods it touches.
+
+    Each period has its own two slots, and the table's name is a view of the live ones. So readers
+    see all of a change or none of it, and each changed row is written once.
+    """
 
     def __init__(
         self, spark: SparkSession, spec: TableSpec, database: str, location: str, grain: Grain
     ) -> None:
-        self.grain = grain
         super().__init__(spark, spec, database, location)
+        self.grain = grain
+        self._all_slots = f"{self.name}_slots"
+        self._shown: _State | None = None
+        self._synchronized_state()
+
+    def _synchronized_state(self) -> _State:
+        """The stored state, once the catalog shows it too."""
+        state = self._state()
+        if state != self._shown:
+            schema = f"{self.spec.schema}, slot int, {PERIOD} date"
+            options = "partitionOverwriteMode 'dynamic'"
+            self._register(self._all_slots, "slots", schema, ("slot", PERIOD), options)
+            self._show(state)
+        return state
+
+    def _show(self, state: _State) -> None:
+        exists = self._shown is not None or self.spark.catalog.tableExists(self.name)
+        self.spark.sql(
+            f"{'ALTER' if exists else 'CREATE'} VIEW {self.name} AS "
+            f"SELECT {', '.join(self.columns)} "
+            f"FROM {self._all_slots} WHERE {_in_slots(_live(state))}"
+        )
+        self._shown = state
 
     @property
-    def _stored_schema(self) -> str:
-        return f"{self.spec.schema}, {PERIOD} date"
+    def is_built(self) -> bool:
+        """Whether a first build has completed, even one without rows."""
+        return self._synchronized_state().version > 0
 
     @property
-    def _partition_by(self) -> tuple[str, ...]:
-        return (PERIOD,)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives each day few files, and splits a large day over many tasks.
-        dated = rows.selectExpr(*self.columns, f"{self.spec.dated_by} AS _day")
-        return dated.hint("rebalance", "_day").selectExpr(
-            *self.columns, f"{self.period('_day')} AS {PERIOD}"
-        )
+    def progress(self) -> int | None:
+        """The number that the last ``rewrite`` to give one has committed with its rows."""
+        return self._synchronized_state().progress
 
     def period(self, day: str | None = None) -> str:
         """SQL for the period of a date, by default the rows' own. Null is a period too."""
@@ -200,87 +244,74 @@ class DatedTable(Table):
         return (period + timedelta(31 if step > 0 else -1)).replace(day=1)
 
     def periods(self) -> set[Period]:
-        """The periods that have been written, from the catalog alone."""
-        self._finish_rewrites()
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {_parse_period(partition.partition("=")[2]) for (partition,) in partitions}
+        """The periods that have rows, without reading any."""
+        return set(_live(self._synchronized_state()))
 
     def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
-        """The stored rows, or only those of some periods."""
-        self._finish_rewrites()
-        rows = super().read()
-        return (rows if periods is None else rows.where(is_one_of(PERIOD, periods))).drop(PERIOD)
+        """The rows as stored by now, or only those of some periods."""
+        slots = _live(self._synchronized_state())
+        if periods is not None:
+            slots = {period: slots[period] for period in periods if period in slots}
+        return self.spark.table(self._all_slots).where(_in_slots(slots)).drop("slot", PERIOD)
 
     def replace(self, rows: DataFrame) -> None:
-        self._finish_rewrites()
-        super().replace(rows)
+        """Replace all rows, or leave the table as it was."""
+        self.rewrite(rows, self.periods())
 
-    def rewrite(self, rows: DataFrame, periods: Collection[Period]) -> None:
+    def rewrite(
+        self, rows: DataFrame, periods: Collection[Period], progress: int | None = None
+    ) -> None:
         """Make ``rows``, which may derive from the table, the whole content of these periods."""
-        if not self.is_built:
-            self.replace(rows)
-        elif periods:
-            written = self.periods().intersection(periods)
-            with self._rewriting() as side:
-                for period in written - self._save(rows, side / "rows"):
-                    side.touch(f"{_EMPTIED}{period}")
+        state = self._synchronized_state()
+        live = _live(state)
+        in_first_slot = {period for period, slot in live.items() if slot == 0}
+        # Rebalancing gives each day few files, and splits a large day over many tasks.
+        written = Observation()
+        placed = (
+            rows.selectExpr(*self.columns, f"{self.spec.dated_by} AS _day")
+            .hint("rebalance", "_day")
+            .selectExpr(*self.columns, f"{self.period('_day')} AS {PERIOD}")
+            .selectExpr(*self.columns, f"if({is_one_of(PERIOD, in_first_slot)}, 1, 0)", PERIOD)
+            .observe(written, *named(periods=f"collect_set(struct({PERIOD}))"))
+        )
+        self._overwrite(self._all_slots, placed)
+        slots = {period: slot for period, slot in live.items() if period not in periods}
+        slots |= {period: int(period in in_first_slot) for (period,) in written.get["periods"]}
+        state = _State(
+            state.version + 1,
+            {str(period or ""): slot for period, slot in slots.items()},
+            state.progress if progress is None else progress,
+        )
+        self._commit(state)
+        self._show(state)
 
     def upsert(
-        self, batch: DataFrame, keys: Sequence[str], nulls_match: bool = False
+        self, batch: DataFrame, keys: Sequence[str], superseded: str = "false"
     ) -> set[Period]:
         """Remove the stored rows whose key is in the batch, and add the whole batch.
 
-        A key with a null matches nothing, unless ``nulls_match``. The key must determine a row's
-        date, because only the batch's own periods are looked at. Those periods are returned.
+        A key with a null matches nothing, and without keys the batch is just added. Stored rows
+        for which ``superseded`` holds go as well. The key must determine a row's date, because
+        only the batch's own periods are looked at. Those periods are returned.
         """
         if not self.is_built:
             self.replace(batch)
             return self.periods()
-        with self._rewriting() as side:
-            periods = self._save(batch, side / "batch")
-            saved = self._read_saved(side / "batch")
-            self._save(without_keys_of(self.read(periods), saved, keys, nulls_match), side / "kept")
+        with cached(batch.selectExpr(*self.columns)) as new:
+            if periods := distinct_values(new, self.period()):
+                stored = self.read(periods).where(f"({superseded}) IS NOT TRUE")
+                kept = without_keys_of(stored, new, keys) if keys else stored
+                self.rewrite(kept.unionByName(new), periods)
         return periods
 
-    @contextmanager
-    def _rewriting(self) -> Iterator[WorkFolder]:
-        """A side folder to save the new content of some periods in, and then apply it from."""
-        self._finish_rewrites()
-        side = WorkFolder(self.spark, self.folder / _SIDE_FOLDERS, "rewrite")
-        try:
-            yield side
-        except BaseException:
-            side.discard()
-            raise
-        side.touch(_READY)
-        self._apply(side)
-        # The marker goes first, so that a half-removed folder is never applied.
-        side.discard(_READY)
-        side.discard()
-
-    def _save(self, rows: DataFrame, path: str) -> set[Period]:
-        saved = save_measuring(self._laid_out(rows), path, periods=f"collect_set(struct({PERIOD}))")
-        return {period for (period,) in saved["periods"]}
-
-    def _read_saved(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(path, recursiveFileLookup=True)
-
-    def _apply(self, side: Folder) -> None:
-        rows = self._read_saved(side.location)
-        self._insert(rows, f"INSERT OVERWRITE {self.name}")
-        for entry in side.entries():
-            if entry.name.startswith(_EMPTIED):
-                period = _parse_period(entry.name.removeprefix(_EMPTIED))
-                self.overwrite_partition(rows.limit(0), period)
-
-    def _finish_rewrites(self) -> None:
-        for entry in self.folder.entries(_SIDE_FOLDERS):
-            side = Folder(self.spark, self.folder / f"{_SIDE_FOLDERS}/{entry.name}")
-            if side.has(_READY) and not side.has(_DONE):
-                self._apply(side)
-                side.touch(_DONE)
-
-
-def _parse_period(text: str) -> Period:
-    """Read a partition value; anything but a date names the period of the undated rows."""
-    return date.fromisoformat(text) if text[:1].isdigit() else None
+
+def _live(state: _State) -> dict[Period, int]:
+    return {date.fromisoformat(name) if name else None: slot for name, slot in state.slots.items()}
+
+
+def _in_slots(slots: dict[Period, int]) -> str:
+    """SQL that picks these periods' slots, on the partition columns alone."""
+    return any_of(
+        f"slot = {slot} AND {is_one_of(PERIOD, (p for p, own in slots.items() if own == slot))}"
+        for slot in (0, 1)
+    )

@@ -43,6 +43,7 @@ def snapshots(spark, data_root, tmp_path_factory) -> dict[str, str]:
     return {
         "realistic": str(data_root / "sf0.01"),
         "large": str(data_root / "sf0.1"),
+        "odd": str(data_root / "odd"),
         "awkward": write_awkward_snapshot(tmp_path_factory.mktemp("awkward")),
         "empty": write_snapshot(tmp_path_factory.mktemp("empty")),
     }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 from datetime import date
+from itertools import batched, chain, islice, repeat
 
 import pyarrow as pa
 import pytest
@@ -24,11 +25,11 @@ DAY = date(2026, 3, 1)
 
 
 def numbered(files: dict[str, str], batch_size: int) -> list[tuple]:
-    lines = [(name, line) for name, text in files.items() for line in text.split("\n")]
-    table = pa.table({"uri": [f"file:/{n}" for n, _ in lines], "line": [line for _, line in lines]})
-    known = {f"/{name}": (name, DAY) for name in files}
-    batches = file_tasks.number_records(table.to_batches(batch_size), known, ["a"])
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = []
+    for name, text in files.items():
+        chunks = map(pa.array, batched(text.split("\n"), batch_size))
+        for batch in file_tasks.number_records(chunks, {"source_file": name}, ["a"]):
+            rows += batch.to_pylist()
     return [(row["source_file"], row["record_no"], row["line"]) for row in rows]
 
 
@@ -51,6 +52,23 @@ def test_broken_quotes_swallow_no_other_rows():
     assert [line for *_, line in numbered({"f": "\n".join(lines)}, 2)] == lines
 
 
+def test_a_quote_that_never_closes_holds_back_only_a_bounded_part_of_its_file(monkeypatch):
+    monkeypatch.setattr(file_tasks, "LONGEST_QUOTE_BYTES", 1000)
+    endless = map(pa.array, chain([['"never closed']], repeat(["a,b"] * 10)))
+    rows = chain.from_iterable(chunk.to_pylist() for chunk in file_tasks.whole_rows(endless))
+    assert list(islice(rows, 3)) == ['"never closed', "a,b", "a,b"]
+
+
+def test_a_look_at_the_first_records_unpacks_no_further(sender):
+    sender.flights(f"{DAY}/a", *(record(dest=str(n)) for n in range(100_000)))
+    file = sender.root / f"flights/{DAY}/a.csv.gz"
+    file.write_bytes(file.read_bytes()[:-100])
+    files = sender.landing.files(DAY)
+    first = sender.landing.read_lines(files, records=2).select("record_no", "damage")
+    assert bag(first) == {(0, None): 1, (1, None): 1, (2, None): 1}
+    assert sender.landing.read_lines(files).where("damage = 'bad_gzip'").count() == 1
+
+
 def test_fields_are_split_as_they_were_written(spark):
     rows = [
         ["", ""], ['"'], ['a,"b"', "", "c\n\\"], ["x" * 200_000 + '"' * 20_000, ","], [" ", "é"]
@@ -65,7 +83,7 @@ def test_only_flight_files_are_listed(spark, sender):
     for path in flight_files + others:
         sender.send(path, ["x"])
     zone = LandingZone(spark, str(sender.root), prefix="/in/")
-    assert [file.source_file for file in zone.files("2026-03-01")] == flight_files
+    assert sorted(file.source_file for file in zone.files(DAY).rows.collect()) == flight_files
     assert zone.folder_dates() == [DAY]
     with pytest.raises(NoFilesDelivered):
         zone.files("2026-03-02")
@@ -109,6 +127,13 @@ def test_no_file_is_restored_outside_the_root(spark, tmp_path):
     assert not list(tmp_path.rglob("escape.txt"))
 
 
+def test_a_stray_path_that_is_no_flight_file_stops_nothing(spark, sender):
+    paths = ["notes/../readme.txt", "flights", f"flights/{DAY}/a.csv.gz"]
+    lines = [{"source_file": path, "line_no": 1, "line_text": "x"} for path in paths]
+    archive.restore_flight_files(local_frame(spark, lines, schemas.DELIVERED_LINES), sender.landing)
+    assert [path.name for path in sender.root.rglob("*") if path.is_file()] == ["a.csv.gz"]
+
+
 def test_the_zone_file_binds_by_position(spark, sender):
     path = sender.send("zones.csv", ["timezone,iata_code", "AAA,UTC", "NA,N/A", " b ,nowhere"])
     assert set(bag(read_zone_file(spark, path))) == {

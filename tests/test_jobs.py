@@ -7,17 +7,22 @@ from datetime import date
 
 import pytest
 
-from skyledger import cli
+from skyledger import cli, schemas
 from skyledger.catalog import QUERIES
 from skyledger.errors import JobFailed
 from skyledger.jobs import detail, marts
 from skyledger.jobs.catch_up import catch_up
 from skyledger.jobs.refresh import Delivery, refresh
+from skyledger.jobs.restatement import restate_for_airports
+from skyledger.jobs.rollback import roll_back
 from skyledger.jobs.serving import Database
+from skyledger.operators.frames import local_frame
 from skyledger.plans.facts import FactInputs
+from skyledger.staging.airports import load_airports
 from skyledger.staging.flights import load_flights, prepare_load
-from skyledger.warehouse import layout
-from tests.builders import airport_frame, flight, record, staged_frame, zone_frame
+from skyledger.warehouse import layout, ledger, staged
+from skyledger.warehouse.tables import PartitionedTable
+from tests.builders import airport_frame, attempt, flight, record, staged_frame, zone_frame
 from tests.comparison import bag
 
 
@@ -59,6 +64,98 @@ def test_an_absurd_delay_does_not_break_later_runs(spark, warehouse):
     assert table.read().count() == 3
 
 
+def test_a_placeholder_date_in_the_far_future_lets_nothing_through(spark, warehouse):
+    flights = staged_frame(spark, [flight(), flight(flight_dt=date(9999, 12, 31))])
+    inputs = FactInputs(flights, airport_frame(spark), zone_frame(spark))
+    for _ in range(2):
+        detail.update_fact(warehouse, detail.PERFORMED, inputs)
+    assert warehouse.read(layout.PERFORMED).count() == 2
+
+
+def test_catching_up_keeps_flights_that_share_a_null_key(spark, warehouse, sender, monkeypatch):
+    def deliver(folder, *days):
+        untimed = (record(flightdate=f"2024-03-0{day}", crsdeptime="9999") for day in days)
+        sender.flights(f"{folder}/a", *untimed)
+        load_flights(sender.landing, folder, into=warehouse)
+
+    warehouse.table(layout.AIRPORTS).replace(airport_frame(spark, "AAA"))
+    deliver("2026-03-01", 1, 2, 3)
+    catch_up(warehouse)
+    deliver("2026-03-02", 9)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(marts, "refresh_periods", lambda *_: 1 / 0)
+        catch_up(warehouse)
+    catch_up(warehouse.reopened())
+    stored = warehouse.read(layout.PERFORMED).select("flight_raw_id", "flight_dttm_local")
+    assert sorted(stored.collect()) == [(1, None), (2, None), (3, None), (4, None)]
+
+
+def test_readers_see_a_whole_mart_after_every_statement_of_a_rebuild(spark, warehouse, monkeypatch):
+    def build(*days):
+        flights = staged_frame(spark, [flight(flight_dt=date(2024, 3, day)) for day in days])
+        inputs = FactInputs(flights, airport_frame(spark), zone_frame(spark))
+        marts.rebuild_mart(warehouse, marts.DELAYS, detail.PERFORMED.model(*inputs))
+
+    build(1, 2)
+    marts.publish(warehouse)
+    name, run_sql, seen = marts.published_name(warehouse, marts.DELAYS), type(spark).sql, []
+
+    def run_and_look(session, *statement, **arguments):
+        result = run_sql(session, *statement, **arguments)
+        rows = spark.table(name).collect()
+        seen.append(sorted((row.flight_date.day, row.total_flights) for row in rows))
+        return result
+
+    monkeypatch.setattr(type(spark), "sql", run_and_look)
+    build(2, 2, 3)
+    old, new = [(1, 1), (2, 1)], [(2, 2), (3, 1)]
+    assert len(seen) > 1 and seen == [old] * (len(seen) - 1) + [new]
+
+
+def test_restating_corrects_only_the_flights_of_changed_airports(spark, warehouse, sender):
+    load_airports(spark, sender.airports("AAA", "BBB"), into=warehouse)
+    sender.flights("2026-03-01/a", record(), record(origin="CCC"), record(flightdate="2024-03-02"))
+    load_flights(sender.landing, "2026-03-01", into=warehouse)
+    catch_up(warehouse)
+    unaffected = bag(warehouse.read(layout.PERFORMED).where("flight_raw_id <> 2"))
+
+    def restate():
+        edition = sender.airports("AAA", "BBB", "CCC")
+        changes = restate_for_airports(warehouse, staged.committed_flights(warehouse), edition)
+        return set(bag(changes.select("flight_raw_id", "origin_airport_dk", "change_kind")))
+
+    assert restate() == {(2, None, "removed"), (2, 3, "added")}
+    assert restate() == set()
+    assert bag(warehouse.read(layout.PERFORMED).where("flight_raw_id <> 2")) == unaffected
+    assert bag(warehouse.read(layout.DELAYS).select("origin_airport_dk")) == {(1,): 2, (3,): 1}
+
+
+def test_a_rollback_that_stops_is_finished_and_its_file_loads_again(
+    spark, warehouse, sender, monkeypatch
+):
+    sender.flights("2026-03-01/a", record(depdelayminutes="10"))
+    sender.flights("2026-03-01/b", record(depdelayminutes="30"), record(flightdate="2024-03-02"))
+    load_flights(sender.landing, "2026-03-01", into=warehouse)
+    catch_up(warehouse)
+    second_success = attempt(99, "flights/2026-03-01/b.csv.gz")
+    ledger.adopt(warehouse, local_frame(spark, [second_success], schemas.LEDGER))
+
+    def empty_and_die(table, rows, partitions):
+        table.overwrite_partition(rows.limit(0), *min(partitions))
+        raise ZeroDivisionError
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(PartitionedTable, "rewrite", empty_and_die)
+        roll_back(warehouse)
+    roll_back(warehouse.reopened())
+    assert bag(staged.committed_flights(warehouse).select("flight_raw_id")) == {(1,): 1}
+    assert bag(warehouse.read(layout.DELAYS).select("avg_delay_mins")) == {(10,): 1}
+
+    assert load_flights(sender.landing, "2026-03-01", into=warehouse).files["loaded"] == 1
+    catch_up(warehouse)
+    assert published_flights(warehouse) == {1: 2, 2: 1}
+
+
 def test_catching_up_takes_late_rows_and_survives_a_crash(spark, warehouse, sender, monkeypatch):
     warehouse.table(layout.AIRPORTS).replace(airport_frame(spark, "AAA"))
     sender.flights("2026-03-01/a", record(flightdate="2024-03-05"), record(flightdate="2024-03-06"))
@@ -80,12 +177,12 @@ def test_refreshing_a_date_again_changes_no_value(spark, warehouse):
     flights = [
         flight(dep_delay_min=10), flight(flight_dt=None), flight(dep_delay_min=5, tail_num="new")
     ]
-    fact = detail.PERFORMED.model(
-        staged_frame(spark, flights), airport_frame(spark), zone_frame(spark)
-    )
+    inputs = FactInputs(staged_frame(spark, flights), airport_frame(spark), zone_frame(spark))
+    detail.build_fact(warehouse, detail.PERFORMED, inputs)
+    fact = warehouse.read(layout.PERFORMED)
     marts.rebuild_mart(warehouse, marts.DELAYS, fact.where("tail_num <> 'new'"))
     for _ in range(2):
-        marts.refresh_periods(warehouse, marts.DELAYS, [flight()["flight_dt"]], fact)
+        marts.refresh_periods(warehouse, marts.DELAYS, [flight()["flight_dt"]])
         stored = warehouse.read(layout.DELAYS).drop("processed_dttm")
         assert bag(stored) == bag(marts.DELAYS.model(fact))
 
@@ -128,6 +225,24 @@ def test_the_commands_run_each_layer_and_report_failure_in_their_status(warehous
     assert published_flights(warehouse) == {1: 1, 2: 2}
 
 
+def test_the_file_commands_show_what_was_delivered(warehouse, sender, capsys):
+    sender.flights("2026-03-01/a", record(distance="1e2"))
+    sender.flights("2026-03-02/b", record(distance="far"))
+    landing = ("--landing", str(sender.root))
+
+    def output(status, *arguments):
+        assert cli.main(["--name", warehouse.name, *arguments, *landing]) == status
+        return capsys.readouterr().out
+
+    checked = output(1, "check-files")
+    for shown in ("bad_number: record 1", "flightdate,reporting_airline", ",1e2,", "100.00"):
+        assert shown in checked
+    assert "2024-03-01" in output(0, "inspect", "drift", "2026-03-01")
+    store = ("--warehouse", warehouse.root.location)
+    assert "a.csv.gz" in output(0, "pending", *store)
+    assert "far" in output(0, "quarantine", *store)
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

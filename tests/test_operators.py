@@ -5,7 +5,6 @@ import random
 from collections import Counter
 from itertools import groupby
 from pathlib import Path
-from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
@@ -105,9 +104,8 @@ def test_key_tests_count_null_rows_but_repeated_keys(keyed):
     }
 
 
-def test_null_keys_match_only_on_request(keyed):
+def test_null_keys_match_nothing(keyed):
     assert bag(keys.without_keys_of(keyed, keyed, ["n", "s"])) == {(None, "b"): 2, (3, None): 1}
-    assert keys.without_keys_of(keyed, keyed, ["n", "s"], nulls_match=True).isEmpty()
 
 
 def test_nearest_sites_agree_with_comparing_all_pairs(spark):
@@ -147,14 +145,14 @@ def test_nearest_sites_agree_with_comparing_all_pairs(spark):
     [
         ([100] * 64, False),
         ([100] * 64 + [3200], True),
-        ([1] * 8 + [0.01] * 56, True),
+        ([2] + [0.01] * 56, True),
+        ([1] * 8 + [0.01] * 56, False),
         ([0.5, 0.001], False),
     ],
 )
 def test_only_a_lopsided_scan_is_worth_spreading(megabytes, is_lopsided):
-    eight_cores = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=8))
     sizes = [int(size * 1024**2) for size in megabytes]
-    assert sizing.is_lopsided_scan(eight_cores, sizes) == is_lopsided
+    assert sizing.is_lopsided_scan(8, sum(sizes), max(sizes)) == is_lopsided
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, events):

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from skyledger.catalog import QUERIES
+from skyledger.jobs import detail, marts
 from skyledger.operators import keys
 from skyledger.plans.facts import performed_fact
 from skyledger.plans.marts import delay_mart
@@ -17,6 +18,7 @@ from skyledger.staging import gate
 from skyledger.staging.inspection import bad_records
 from skyledger.staging.validation import typed_records
 from skyledger.warehouse import ledger, staged
+from skyledger.warehouse.tables import DatedTable
 from tests.builders import record
 from tests.comparison import assert_same_rows, run_sql
 
@@ -35,8 +37,9 @@ def shuffle_keys(plan: str) -> list[str]:
     return re.findall(r"(?<!Broadcast)Exchange \w+\(?(\w*)", plan)
 
 
-def test_flights_are_not_shuffled_for_a_fact_and_once_for_its_mart(snapshot):
-    fact = performed_fact(*snapshot.fact_inputs)
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_flights_are_not_shuffled_for_a_fact_and_once_for_its_mart(spark, data_root, size):
+    fact = performed_fact(*open_snapshot(spark, str(data_root / size)).fact_inputs)
     assert shuffle_keys(plan_of(fact)) == ["timezone"]
     assert shuffle_keys(plan_of(delay_mart(fact))) == ["flight_date", "timezone"]
 
@@ -53,7 +56,20 @@ def test_flight_files_are_read_in_one_scan_without_a_shuffle(sender):
     sender.flights("2026-03-01/a", record())
     sender.send("flights/2026-03-02/a.csv.gz", ["another,header"])
     plan = plan_of(sender.landing.read(sender.landing.all_files()))
-    assert (plan.count("FileScan"), shuffle_keys(plan)) == (1, [])
+    records, _, listing = plan.partition("MapInArrow")
+    assert (shuffle_keys(records), listing.count("MapInArrow")) == ([], 0)
+
+
+def test_a_mart_refresh_reads_only_the_touched_partitions_of_the_fact(
+    snapshot, warehouse, monkeypatch
+):
+    detail.build_fact(warehouse, detail.CANCELLED, snapshot.fact_inputs)
+    plans = []
+    monkeypatch.setattr(DatedTable, "rewrite", lambda _, rows, __: plans.append(plan_of(rows)))
+    marts.refresh_periods(warehouse, marts.CANCELLATIONS, [date(2024, 1, 15)])
+    (scan,) = (line for line in plans[0].splitlines() if "FileScan" in line)
+    assert "InMemoryFileIndex(1 paths)" in scan
+    assert "2024-01-15" in scan.partition("PartitionFilters")[2]
 
 
 def test_the_per_record_code_is_short_enough_for_the_jvm_to_compile(spark, sender):

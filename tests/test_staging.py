@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.errors import AirportFileRejected, FlightFileRejected, GateFailed
 from skyledger.operators.frames import local_frame
+from skyledger.sources.landing import FlightFiles
 from skyledger.staging import queries
 from skyledger.staging.airports import load_airports, merge_airports
-from skyledger.staging.flights import load_files, load_flights, prepare_load
+from skyledger.staging.flights import check_files, load_files, load_flights, prepare_load
 from skyledger.staging.gate import check_folder, gate_report
 from skyledger.staging.runs import backfill, run_staging
 from skyledger.warehouse import layout, ledger, staged
@@ -22,6 +25,7 @@ from tests.builders import (
     attempt,
     csv_lines,
     flight,
+    flight_lines,
     record,
     staged_frame,
     write_snapshot,
@@ -43,6 +47,10 @@ def logged(warehouse, *columns):
     ]
 
 
+def by_path(report, *columns):
+    return [tuple(row) for row in report.results.orderBy("source_file").select(*columns).collect()]
+
+
 def test_a_folder_stops_at_its_first_bad_file_and_goes_on_once_that_is_fixed(warehouse, sender):
     sender.flights(f"{DAY}/a", record(flightdate="2024-03-02", dest="a1"), record(dest="a2"))
     sender.flights(f"{DAY}/b", record(), record(distance="far"))
@@ -86,9 +94,9 @@ def test_a_dry_run_assesses_every_file_and_warns_of_drift(sender, caplog):
     (sender.root / f"flights/{DAY}/a.csv.gz").touch()
     with pytest.raises(FlightFileRejected) as failure:
         load_flights(sender.landing, DAY, dry_run=True)
-    results = [(r.outcome, r.verdict.fault, r.reached) for r in failure.value.report.results]
+    results = by_path(failure.value.report, "outcome", "fault", "reached")
     assert results == [("failed", "missing_columns", True), ("checked", None, False)]
-    assert "dates other than their folder's" in caplog.text
+    assert f"{DAY} start with dates other than their folder's: 2024-03-01" in caplog.text
 
 
 def test_a_file_that_cannot_be_unpacked_fails_alone(warehouse, sender):
@@ -99,11 +107,57 @@ def test_a_file_that_cannot_be_unpacked_fails_alone(warehouse, sender):
     (folder / "_plain.csv.gz").write_text("not gzip at all")
     files = sender.landing.files(DAY)
     report = load_files(warehouse, sender.landing, files, stop_folder_on_failure=False)
-    assert [result.verdict.fault for result in report.results] == ["unreadable", None] * 2
+    assert by_path(report, "fault") == [("bad_gzip",), (None,)] * 2
     assert logged(warehouse, "rows_loaded") == [(0,), (500,)] * 2
     assert staged.committed_flights(warehouse).count() == 1000
 
 
+def test_files_are_judged_by_their_bytes_and_not_by_their_names(warehouse, sender):
+    sender.flights(f"{DAY}/export 06:00", record(dest="é"))
+    text = "\n".join(flight_lines(*[record()] * 5000, record(dest="é")))
+    (sender.root / f"flights/{DAY}/latin.csv.gz").write_bytes(gzip.compress(text.encode("latin-1")))
+    report = load_files(warehouse, sender.landing, sender.landing.files(DAY))
+    assert by_path(report, "outcome", "fault") == [("loaded", None), ("failed", "bad_encoding")]
+    assert visible(warehouse, "dest_code") == [("é",)]
+
+
+def test_a_storage_failure_is_raised_and_blamed_on_no_file(warehouse, sender):
+    sender.flights(f"{DAY}/a", record())
+    listed = sender.landing.files(DAY).rows
+    unreachable = FlightFiles.of(listed.union(listed.withColumn("source_file", F.lit("gone"))))
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        load_files(warehouse, sender.landing, unreachable)
+    assert logged(warehouse, "id") == []
+
+
+def test_more_damaged_files_cost_no_more_jobs(spark, sender):
+    def jobs_with(damaged):
+        for number in range(damaged):
+            (sender.root / f"flights/{DAY}/{number}.csv.gz").write_text("not gzip at all")
+        files, group = sender.landing.files(DAY), f"with {damaged} damaged files"
+        spark.sparkContext.setJobGroup(group, group)
+        assert check_files(sender.landing, files).files == {"checked": 1, "failed": damaged}
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    sender.flights(f"{DAY}/a", record())
+    assert jobs_with(1) == jobs_with(30)
+
+
+def test_ids_run_on_from_folder_to_folder_around_failures(warehouse, sender):
+    sender.flights(f"{DAY}/a", record(), record())
+    sender.flights(f"{DAY}/b")
+    sender.flights(f"{DAY}/c", record())
+    sender.flights(f"{NEXT_DAY}/a", record(), record(), record())
+    load_files(warehouse, sender.landing, sender.landing.all_files())
+    assert logged(warehouse, "id", "status", "last_raw_id") == [
+        (1, "success", 2), (2, "error", None), (3, "success", 5)
+    ]
+    assert visible(warehouse, "flight_raw_id", "record_no") == [
+        (1, 1), (2, 2), (3, 1), (4, 2), (5, 3)
+    ]
+
+
 def test_applications_with_their_own_catalogs_can_take_turns(spark, warehouse, sender):
     other = Warehouse(spark, warehouse.root.location, f"{warehouse.name}_other")
     for name, loader in zip("abc", (warehouse, other, warehouse)):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,11 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.errors import JobFailed
 from skyledger.snapshot import open_snapshot
 from skyledger.specifications import sql_for
-from skyledger.streaming import days, queries, replay
+from skyledger.streaming import cancellations, days, duties, files, queries, replay
 from skyledger.streaming.sinks import has_batch
-from skyledger.warehouse import layout
+from skyledger.warehouse import staged
+from skyledger.warehouse.tables import TableSpec
 from tests.awkward import write_awkward_snapshot
-from tests.comparison import assert_same_rows, run_sql
+from tests.builders import LOADED_AT, flight, record, staged_frame, zone_frame
+from tests.comparison import assert_same_rows, bag, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +65,6 @@ def crashes(monkeypatch):
 )
 def test_crashes_and_shuffled_arrivals_change_nothing(spark, snapshot, crashes, monkeypatch, query):
     monkeypatch.setattr(replay, "ARRIVAL_ORDER", "hash(*)")
-    monkeypatch.setattr(layout, "DAILY_PARTITIONS_FROM_BYTES", 0)
     assert_same_rows(query(spark, snapshot).toArrow(), run_sql(sql_for(query), snapshot))
     assert crashes == list(range(replay.WAVES))
 
@@ -74,8 +78,57 @@ def test_late_rows_are_diverted_once_wherever_batches_are_cut(spark, snapshot, w
     assert len(diverted) == len(set(diverted)) == sum(expected["late_rows"].to_pylist()) > 0
 
 
-def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_rows(spark):
-    stored = spark.range(1).selectExpr("5L AS batch_id")
+def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_rows(spark, warehouse):
+    stored = warehouse.table(TableSpec("dds", "days", "day date", dated_by="day"))
+    stored.rewrite(spark.sql("SELECT DATE '2024-03-01' AS day"), [], progress=5)
     assert (has_batch(stored, 5), has_batch(stored, 6)) == (True, False)
     with pytest.raises(JobFailed, match="ahead of its stream"):
         has_batch(stored, 0)
+
+
+def test_hidden_and_empty_files_arrive_even_when_alone_in_their_folders(warehouse, sender):
+    replay.drain(files.stage_arrivals(warehouse, sender.landing))
+    for day, name in enumerate(["_b", ".d", "_late/c"], 1):
+        sender.flights(f"2026-03-0{day}/{name}", record(dest=name))
+    (sender.root / "flights/2026-03-04").mkdir()
+    (sender.root / "flights/2026-03-04/empty.csv.gz").touch()
+    replay.drain(files.stage_arrivals(warehouse, sender.landing))
+    assert set(bag(staged.committed_flights(warehouse).select("dest_code"))) == {
+        ("_b",), (".d",), ("_late/c",)
+    }
+    assert bag(files.staged_file_summary(warehouse).select("fault")) == {
+        (None,): 3, ("missing_columns",): 1
+    }
+
+
+def late(**values):
+    return flight(loaded_at=LOADED_AT + timedelta(days=30), **values)
+
+
+def test_a_late_departure_joins_two_duties_and_leaves_other_days_alone(spark, warehouse):
+    rows = [
+        flight(flight_dt=date(2024, 3, 1), scheduled_dep_tm="1700"),
+        flight(flight_dt=date(2024, 3, 2), scheduled_dep_tm="0500"),
+        flight(flight_dt=date(2024, 3, 2), scheduled_dep_tm="2300", tail_num="N2"),
+        flight(flight_dt=date(2024, 3, 9)),
+        late(flight_dt=date(2024, 3, 1), scheduled_dep_tm="2300"),
+    ]
+    job = partial(duties.maintain_duty_periods, warehouse, zone_frame(spark))
+    replay.replay(job, staged_frame(spark, rows), waves=2)
+    is_rewritten = "contains(input_file_name(), 'slot=1')"
+    stored = warehouse.read(duties.DUTY_PERIODS).selectExpr(
+        "tail_num", f"day({duties.DUTY_PERIODS.dated_by})", "flights", is_rewritten
+    )
+    assert set(bag(stored)) == {("N1", 2, 3, True), ("N2", 2, 1, True), ("N1", 9, 1, False)}
+
+
+def test_late_cancellations_raise_an_alert_across_midnight_without_stream_state(spark, warehouse):
+    after_midnight = {"flight_dt": date(2024, 3, 2), "scheduled_dep_tm": "0030", "cancelled": True}
+    rows = [flight(scheduled_dep_tm="2230", cancelled=True), *[late(**after_midnight)] * 2]
+    job = partial(cancellations.watch_cancellation_bursts, warehouse, zone_frame(spark))
+    replay.replay(job, staged_frame(spark, rows), waves=2)
+    periods = warehouse.read(cancellations.CANCELLATION_PERIODS).orderBy("period_start").collect()
+    assert [(row.cancelled_flights, row.alert) for row in periods] == [
+        (1, False), (1, False), (3, True), (2, False), (2, False)
+    ]
+    assert "state" not in warehouse.root.names("streams/cancellation_periods")

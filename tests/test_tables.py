@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -77,23 +78,49 @@ def test_a_write_that_fails_changes_nothing(spark, table, write):
     assert set(bag(table.read())) == set(STORED)
 
 
-def test_an_upsert_that_dies_with_a_period_removed_is_finished_once(
-    spark, warehouse, table, monkeypatch
+@pytest.mark.parametrize(("fatal_step", "version"), [("_commit", 1), ("_show", 2)])
+def test_an_upsert_that_dies_counts_wholly_or_not_at_all(
+    spark, warehouse, table, monkeypatch, fatal_step, version
 ):
-    def remove_and_die(self, _side):
-        self.overwrite_partition(things(spark), TUESDAY)
+    def die(*_):
         raise Crash
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(DatedTable, "_apply", remove_and_die)
-        table.upsert(things(spark, (TUESDAY, "a", 2)), KEY)
+        patch.setattr(DatedTable, fatal_step, die)
+        table.upsert(things(spark, (MONDAY, "a", 2), (TUESDAY, "a", 2)), KEY)
 
     table = warehouse.reopened().table(SPEC)
-    assert bag(table.read([TUESDAY])) == {(TUESDAY, "a", 2): 1, (TUESDAY, "b", 1): 1}
+    expected = dict.fromkeys([(MONDAY, "a", version), (TUESDAY, "a", version), *STORED[2:]], 1)
+    assert bag(table.read()) == bag(spark.table(table.name)) == expected
     table.upsert(things(spark, (TUESDAY, "a", 3)), KEY)
     assert bag(table.read([TUESDAY])) == {(TUESDAY, "a", 3): 1, (TUESDAY, "b", 1): 1}
 
 
+def test_a_state_file_that_was_cut_short_is_ignored(spark, warehouse, table):
+    table.upsert(things(spark, (TUESDAY, "a", 2)), KEY)
+    table.folder.write_text("_state_0", table.folder.read_text("_state_0")[:-5])
+    assert set(bag(warehouse.reopened().read(SPEC))) == set(STORED)
+
+
+def test_an_upsert_writes_each_row_of_its_periods_once(spark, table):
+    table.upsert(things(spark, (TUESDAY, "a", 2)), KEY)
+    everything = spark.read.parquet(table.folder.location, recursiveFileLookup=True)
+    assert bag(everything) == Counter([*STORED, (TUESDAY, "a", 2), (TUESDAY, "b", 1)])
+
+
+def test_an_append_by_several_tasks_appears_whole_or_not_at_all(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = Warehouse.scratch(session).table(TableSpec("meta", "numbers", "id bigint"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(table.folder, "rename", lambda *_: 1 / 0)
+        table.append(session.range(100))
+    table.refresh()
+    assert table.read().isEmpty()
+    table.append(session.range(100))
+    assert table.read().count() == 100 and len(table.read().inputFiles()) > 1
+
+
 def test_a_day_too_large_for_one_task_is_written_by_several(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
