@@ -14,7 +14,7 @@ from skyledger.llm.exact_duplicates import drop_exact_duplicates
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.quality import drop_low_quality
 from skyledger.llm.queries import SOURCE_WEIGHTS, TRAINING_MIX, read_table, tokenized
-from skyledger.operators.scratch import materialize
+from skyledger.operators.scratch import Scratch, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +54,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's ``documents``, and return the last one's rows."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with Scratch(spark, "corpus_stages") as scratch:
+        for _, stage in earlier:
+            docs = scratch.store(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
