@@ -1,17 +1,14 @@
 """Byte-pair encoding and decoding with the vocabulary and merges of a ``tokenizer.json`` file.
 
-Merging and decoding are done here. Normalising a text and cutting it into pieces is left to the
-``tokenizers`` library, since the ids depend on its edition of the Unicode tables. The file's
-pre-tokenizer must never join a word to the white space after it, as word-level and byte-level ones
-don't: each distinct word is then encoded once a task.
+Texts stand alone, so nothing is shuffled; only the tokenizer file is broadcast. Each worker
+remembers the ids of a bounded number of pieces, so that most are merged just once.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -22,137 +19,114 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from skyledger.llm.batches import bounded_slices, offsets_of
 from skyledger.llm.columns import column, packed, text_of, unpacked
+from skyledger.llm.pieces import BYTE_OF_LETTER, Cutter, spelled_bytes
 
-# For a pair of symbols: the rank of its merge, and the symbol that results.
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
-_CACHED_WORDS = 2**18
+_REMEMBERED_PIECES = 650_000
+_LONGEST_REMEMBERED_PIECE = 32
 _SLICE_SIZE = 1024**2
-# The characters with the Unicode property White_Space.
-_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD_WITH_LEADING_BLANKS = re.compile(f"[{_BLANK}]*+[^{_BLANK}]++|[{_BLANK}]++")
 _GONE = -1
+_POSITION_BITS = 32
+_POSITION_MASK = 2**_POSITION_BITS - 1
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
+def merge_symbols(
+    symbols: Sequence[int], ranks: Mapping[tuple[int, int], int], results: Sequence[int]
+) -> list[int]:
     """Merge neighbours, the lowest rank first and then the leftmost, until none can be.
 
-    The symbols form a doubly linked list, and a heap holds the possible merges. An entry is stale,
+    ``results`` has the symbol that the merge of each rank makes. The symbols form a doubly linked
+    list, and a heap holds each possible merge's rank and position as one number. An entry is stale,
     and skipped, if either of its symbols has been merged since. That takes n log n steps.
     """
-    end = len(symbols)
-    heap = [(merges[pair], left) for left, pair in enumerate(pairwise(symbols)) if pair in merges]
+    rank_of, end = ranks.get, len(symbols)
+    found = enumerate(map(rank_of, pairwise(symbols)))
+    heap = [rank << _POSITION_BITS | left for left, rank in found if rank is not None]
     heapify(heap)
     symbols = [*symbols, _GONE]
     following, preceding = [*range(1, end + 1), end], [end, *range(end)]
     while heap:
-        merge, left = heappop(heap)
+        entry = heappop(heap)
+        rank, left = entry >> _POSITION_BITS, entry & _POSITION_MASK
         right = following[left]
-        if merges.get((symbols[left], symbols[right])) is not merge:
+        if symbols[left] == _GONE or rank_of((symbols[left], symbols[right])) != rank:
             continue
-        merged, before, after = merge[1], preceding[left], following[right]
+        merged, before, after = results[rank], preceding[left], following[right]
         symbols[left], symbols[right] = merged, _GONE
         following[left], preceding[after] = after, left
-        if merge := merges.get((symbols[before], merged)):
-            heappush(heap, (merge, before))
-        if merge := merges.get((merged, symbols[after])):
-            heappush(heap, (merge, left))
+        if (rank := rank_of((symbols[before], merged))) is not None:
+            heappush(heap, rank << _POSITION_BITS | before)
+        if (rank := rank_of((merged, symbols[after]))) is not None:
+            heappush(heap, rank << _POSITION_BITS | left)
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
-def _bytes_by_character() -> dict[str, int]:
-    """Byte-level vocabularies spell visible Latin-1 bytes as they are, and the rest from U+0100."""
-    visible = [byte for byte in range(33, 256) if chr(byte).isprintable()]
-    others = sorted(set(range(256)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {chr(n): b for n, b in enumerate(others, 256)}
-
-
-def read_definition(path: str | Path) -> str:
-    """The text of a tokenizer file, once it is known to ask for nothing that isn't done here."""
-    text = Path(path).read_text(encoding="utf-8")
-    definition = json.loads(text)
+def _require_supported(definition: Mapping) -> None:
     model, decoder = definition["model"], definition["decoder"] or {"type": None}
-    options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+    options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip", "normalized")
     unsupported = {option: model.get(option) for option in options} | {
         "model": model["type"] != "BPE",
         "decoder": decoder["type"] not in (None, "ByteLevel"),
-        "added_tokens": any(t[option] for t in definition["added_tokens"] for option in token_options),
+        **{name: any(t[name] for t in definition["added_tokens"]) for name in token_options},
     }
     if names := [name for name, is_asked in unsupported.items() if is_asked]:
-        raise ValueError(f"{path} has unsupported settings: {', '.join(names)}")
-    cut, sample = _cutter(text), "One, two.\n\n three\t4 "
-    if cut(sample) != [piece for w in _WORD_WITH_LEADING_BLANKS.findall(sample) for piece in cut(w)]:
-        raise ValueError(f"{path} has a pre-tokenizer that looks across words")
-    return text
-
-
-def _cutter(definition: str) -> Callable[[str], list[str]]:
-    """The file's normaliser followed by its pre-tokenizer."""
-    tokenizer = Tokenizer.from_str(definition)
-    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
-    if tokenizer.pre_tokenizer is None:
-        return lambda text: [normalize(text)]
-    pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
-    return lambda text: [piece for piece, _ in pre_tokenize(normalize(text))]
+        raise ValueError(f"the tokenizer has unsupported settings: {', '.join(names)}")
 
 
 class Codec:
-    """Encodes and decodes batches. *Packed* ids are little-endian unsigned 32-bit integers."""
+    """Encodes and decodes batches. *Packed* ids are little-endian unsigned 32-bit integers.
+
+    ``definition`` is the text of a tokenizer file. One that asks for anything that is not done
+    here raises ``ValueError``.
+    """
 
     def __init__(self, definition: str) -> None:
         parsed = json.loads(definition)
-        model = parsed["model"]
-        self._ids: dict[str, int] = model["vocab"]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
-        self._word_end = model.get("end_of_word_suffix") or ""
+        _require_supported(parsed)
+        self._cutter = Cutter(definition)
+        ids, merges = parsed["model"]["vocab"], parsed["model"]["merges"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in merges]
+        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self._results = [ids[left + right] for left, right in pairs]
+        letters = sorted(BYTE_OF_LETTER, key=BYTE_OF_LETTER.get)
+        word_end = parsed["model"].get("end_of_word_suffix") or ""
+        self._byte_ids = [ids[letter] for letter in letters]
+        self._last_byte_ids = [ids[letter + word_end] for letter in letters]
+        self._known: dict[str, bytes] = {}
+
         self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._cut = _cutter(definition)
-        self._piece_ids = lru_cache(_CACHED_WORDS)(self._encode_piece)
-        self._word_ids = lru_cache(_CACHED_WORDS)(self._encode_word)
-        self._is_byte_level = parsed["decoder"] is not None
-        self._spellings = self._spell_vocabulary()
 
-    def _spell_vocabulary(self) -> pa.Array:
-        to_byte = _bytes_by_character()
-        spellings = {
-            number: bytes(map(to_byte.get, token)) if self._is_byte_level else token.encode()
-            for token, number in self._ids.items()
-        } | {number: token.encode() for token, number in self._added.items()}
-        return pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
+        self._is_byte_level = parsed["decoder"] is not None
+        spell = spelled_bytes if self._is_byte_level else str.encode
+        spellings = {number: spell(token) for token, number in ids.items()}
+        spellings |= {number: token.encode() for token, number in self._added.items()}
+        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
 
     def _encode_piece(self, piece: str) -> bytes:
-        """Characters that the vocabulary lacks are left out."""
-        characters = [*piece[:-1], piece[-1:] + self._word_end]
-        symbols = [self._ids[character] for character in characters if character in self._ids]
-        ids = merge_symbols(symbols, self._merges)
-        return pack(f"<{len(ids)}I", *ids)
-
-    def _encode_word(self, word: str) -> bytes:
-        return b"".join(map(self._piece_ids, self._cut(word)))
+        *leading, last = piece.encode()
+        symbols = [*map(self._byte_ids.__getitem__, leading), self._last_byte_ids[last]]
+        ids = merge_symbols(symbols, self._ranks, self._results)
+        packed_ids = pack(f"<{len(ids)}I", *ids)
+        if len(self._known) >= _REMEMBERED_PIECES:
+            self._known.clear()
+        if len(symbols) <= _LONGEST_REMEMBERED_PIECE:
+            self._known[piece] = packed_ids
+        return packed_ids
 
     def _encode_text(self, text: str) -> bytes:
-        parts = self._added_pattern.split(text)
-        words = map(_WORD_WITH_LEADING_BLANKS.findall, parts[::2])
-        parts[::2] = [b"".join(map(self._word_ids, own)) for own in words]
+        known, parts = self._known.get, self._added_pattern.split(text)
+        parts[::2] = [
+            b"".join([known(piece) or self._encode_piece(piece) for piece in pieces])
+            for pieces in map(self._cutter.cut, parts[::2])
+        ]
         parts[1::2] = [pack("<I", self._added[token]) for token in parts[1::2]]
         return b"".join(parts)
 
-    def forget(self) -> None:
-        """Empty the caches, which would otherwise outlast the task in a reused worker."""
-        self._piece_ids.cache_clear()
-        self._word_ids.cache_clear()
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. An added token that stands in a text becomes its own id."""
         encoded = [self._encode_text(text) for text in texts.to_pylist()]
@@ -165,7 +139,8 @@ class Codec:
         Ids that are null or not in the vocabulary are left out, and broken UTF-8 becomes U+FFFD.
         """
         flat = ids.flatten().fill_null(-1).to_numpy()
-        spelled = self._spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._spellings))))
+        is_unknown = (flat < 0) | (flat >= len(self._spellings))
+        spelled = self._spellings.take(pa.array(flat, mask=is_unknown))
         owners = pc.list_parent_indices(ids).filter(spelled.is_valid())
         offsets = offsets_of(np.bincount(owners, minlength=len(ids))).astype(np.int32)
         tokens = pa.ListArray.from_arrays(offsets, spelled.drop_null())
@@ -181,22 +156,25 @@ class Codec:
         )
 
 
-def _applied(
-    method: Callable[[Codec, pa.Array], pa.Array], result_type: str, path: str | Path, to: Column
-) -> Column:
-    """Apply a codec's method in slices of bounded size. Only the tokenizer file is shipped."""
-    definition = read_definition(path)
+def _codec_function(
+    rows: DataFrame, path: str | Path, method: Callable[[Codec, pa.Array], pa.Array], result: str
+) -> Callable[[Column], Column]:
+    """A codec's method as a function of columns, which works in slices of bounded size."""
+    definition = Path(path).read_text(encoding="utf-8")
+    Codec(definition)
+    # A worker keeps a broadcast's value from task to task, and with it the codec it puts there.
+    shared = rows.sparkSession.sparkContext.broadcast({"definition": definition})
 
-    @F.arrow_udf(result_type)
+    @F.arrow_udf(result)
     def byte_pair_codec(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(definition)
+        if "codec" not in shared.value:
+            shared.value["codec"] = Codec(shared.value["definition"])
         for batch in batches:
             size_of = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
-            for rows in bounded_slices(size_of(batch), _SLICE_SIZE):
-                yield method(codec, batch[rows])
-        codec.forget()
+            for part in bounded_slices(size_of(batch), _SLICE_SIZE):
+                yield method(shared.value["codec"], batch[part])
 
-    return byte_pair_codec(to)
+    return byte_pair_codec
 
 
 def encode_texts(
@@ -207,16 +185,17 @@ def encode_texts(
     A null or empty text has no ids. Each row stands alone, so repeated rows get the same ids and
     no rows give no rows.
     """
-    text = F.make_valid_utf8(text_of(text_column))
-    return documents.withColumn("token_ids", _applied(Codec.encode, "array<int>", tokenizer_path, text))
+    encode = _codec_function(documents, tokenizer_path, Codec.encode, "array<int>")
+    return documents.withColumn("token_ids", encode(F.make_valid_utf8(text_of(text_column))))
 
 
 def decode_ids(
     rows: DataFrame, tokenizer_path: str | Path, *, ids_column: str = "token_ids"
 ) -> DataFrame:
     """Add ``decoded``: the text of each array of ids; empty for a null or empty array."""
+    decode = _codec_function(rows, tokenizer_path, Codec.decode, "string")
     ids = F.coalesce(column(ids_column).cast("array<int>"), F.array())
-    return rows.withColumn("decoded", _applied(Codec.decode, "string", tokenizer_path, ids))
+    return rows.withColumn("decoded", decode(ids))
 
 
 def encode_and_decode(
@@ -227,9 +206,9 @@ def encode_and_decode(
     The packed ids are little-endian unsigned 32-bit integers, as training loaders read them.
     """
     fields = "packed_ids binary, decoded string"
-    text = F.make_valid_utf8(text_of(text_column))
+    code = _codec_function(documents, tokenizer_path, Codec.encode_and_decode, fields)
     return unpacked(
-        packed(documents, coded=_applied(Codec.encode_and_decode, fields, tokenizer_path, text)),
+        packed(documents, coded=code(F.make_valid_utf8(text_of(text_column)))),
         n_tokens="length(coded.packed_ids) div 4",
         packed_ids="coded.packed_ids",
         decoded="coded.decoded",
