@@ -51,7 +51,9 @@ def _descend(undecided: DataFrame, scratch: Scratch) -> DataFrame:
         width *= DIGIT_GROWTH
         rows = _with_next_digit(undecided, width)
         branches = scratch.store(_shared_branches(rows, keeper="max(standing)"))
-        placed = join_splitting_hot_keys(rows, branches, _SPLIT, uses=branches, spread_by="standing")
+        placed = join_splitting_hot_keys(
+            rows, branches, _SPLIT, uses=branches, spread_by="standing"
+        )
         level, measured = scratch.store_measuring(
             placed.selectExpr(
                 "given",

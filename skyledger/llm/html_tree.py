@@ -64,7 +64,8 @@ class Element:
     def __init__(
         self, tag: str, attributes: dict[str, str], displayed: bool = True, visible: bool = True
     ) -> None:
-        self.tag, self.attributes, self.displayed, self.visible = tag, attributes, displayed, visible
+        self.tag, self.attributes = tag, attributes
+        self.displayed, self.visible = displayed, visible
         self.children: list[Element | str] = []
 
 

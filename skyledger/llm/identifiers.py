@@ -65,7 +65,7 @@ CANDIDATE = rf"(?<!{_TOKEN})(?:{_GROUPED_DIGITS}|(?={_TOKEN}*[0-9@]){_TOKEN}{{5,
 
 
 def spans_by_form() -> str:
-    """The checked matches of all ``FORMS`` in ``text``: ``start``, ``form_no``, ``end``, ``kind``."""
+    """The checked matches of all ``FORMS`` in ``text``, as structs that sort by their start."""
     found = []
     for number, form in enumerate(FORMS):
         checked = f"filter({matches_of(form.pattern)}, m -> {form.check.format(value='m.value')})"

@@ -24,7 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from skyledger.llm.backoff_automaton import END, FIRST_WORD, START, BackoffAutomaton, Grams, Smoothing
+from skyledger.llm.backoff_automaton import (
+    END,
+    FIRST_WORD,
+    START,
+    BackoffAutomaton,
+    Grams,
+    Smoothing,
+)
 from skyledger.llm.batches import bounded_slices, offsets_of, scrambled, split_words, window_hashes
 from skyledger.llm.columns import packed, text_of, unpacked
 from skyledger.operators.frames import stack
@@ -96,7 +103,9 @@ def _cut_into_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[
             yield pa.record_batch(block.as_row() | {"given": given})
 
 
-def _request(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _request(
+    batches: Iterable[pa.RecordBatch], length: int, shards: int
+) -> Iterator[pa.RecordBatch]:
     """Each block's distinct n-grams in hash order, with training counts, cut into the shards."""
     bounds = np.arange(shards, dtype=np.uint64) * ((2**64 - 1) // shards)
     for batch in batches:

@@ -62,11 +62,10 @@ def cyclic_weights(
     """``source`` and ``weight``: the cycle, repeated along the sources by code point, null last."""
     sources = documents.select(column(source_column).cast("string").alias("source")).distinct()
     ranges = sources.repartitionByRange(F.asc_nulls_last("source")).selectExpr(
-        "source", "spark_partition_id() AS range_no", "true AS everything"
-    )
-    ranked = with_running_total(
-        materialize(ranges, "sources"), ["everything"], ["source NULLS LAST"], "range_no", "1", "rank"
+        "source", "spark_partition_id() AS range_no", "true AS same"
     )
+    stored = materialize(ranges, "sources")
+    ranked = with_running_total(stored, ["same"], ["source NULLS LAST"], "range_no", "1", "rank")
     weights = ", ".join(literal(float(weight)) for weight in cycle)
     return ranked.selectExpr("source", f"array({weights})[(rank - 1) % {len(cycle)}] AS weight")
 

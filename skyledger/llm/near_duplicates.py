@@ -111,7 +111,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the ``label`` of each node's class. A node has one row for each of its buckets at most."""
+    """Add the ``label`` of each node's class. No node has more rows than a sketch has keys."""
     return rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 

@@ -97,7 +97,7 @@ def _ordinary_uses(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _graph(rows: DataFrame, slots: DataFrame, settings: Bootstrap, scratch: Scratch) -> DataFrame:
-    """The edges from each selective ``pattern``, with its number of ``instances``, to a ``value``."""
+    """The edges from each selective ``pattern``, with its ``instances``, to a ``value``."""
     edges = scratch.store(slots.groupBy("pattern", "value").agg(*named(mentions="count(*)")))
     supported = scratch.store(
         edges.groupBy("pattern")
@@ -133,13 +133,14 @@ def _score_patterns(graph: DataFrame, known: DataFrame, settings: Bootstrap) ->
 
 def _score_instances(graph: DataFrame, trusted: DataFrame) -> DataFrame:
     """An instance is as sure as its best pattern: a slot's patterns are no separate witnesses."""
-    return join_large_lookup(graph, trusted, "pattern", "inner").select("value", "kind", "confidence")
+    extracted = join_large_lookup(graph, trusted, "pattern", "inner")
+    return extracted.select("value", "kind", "confidence")
 
 
 def _trusted_patterns(
     graph: DataFrame, seeds: DataFrame, settings: Bootstrap, scratch: Scratch
 ) -> DataFrame:
-    """A pattern keeps the confidence with which it was admitted, so its own finds can't raise it."""
+    """A pattern keeps the confidence it was admitted with, so its own finds can't raise it."""
     known = seeds = scratch.store(_best_kind(seeds.selectExpr("*", "1D AS confidence"), "value"))
     trusted = local_frame(graph.sparkSession, [], "pattern string, kind string, confidence double")
     admitted = 0

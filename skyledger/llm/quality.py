@@ -69,7 +69,8 @@ def _class_counts() -> str:
     counts = [f"{before} - {after}" for before, after in zip(lengths, [*lengths[1:], "0"])]
     expression = f"array({', '.join(counts)})"
     for name, before, pattern in reversed(list(zip(left, ["text", *left], CHARACTER_CLASSES))):
-        expression = let(name, f"regexp_replace({before}, {literal(pattern + '+')}, '')", expression)
+        without_class = f"regexp_replace({before}, {literal(pattern + '+')}, '')"
+        expression = let(name, without_class, expression)
     return expression
 
 
@@ -96,7 +97,8 @@ def _repeated_words() -> str:
     windows = f"sort_array(arrays_zip({columns}, sequence(0, size(words) - 3)))"
     typed = f"CAST({windows} AS array<struct<a: string, b: string, c: string, start: int>>)"
     recurs = " OR ".join(
-        " AND ".join(f"w.{word} = get(windows, i {side} 1).{word}" for word in "cba") for side in "-+"
+        " AND ".join(f"w.{word} = get(windows, i {side} 1).{word}" for word in "cba")
+        for side in "-+"
     )
     starts = let("windows", typed, f"filter(windows, (w, i) -> {recurs}).start")
     covered = f"array_distinct(flatten(transform({starts}, i -> array(i, i + 1, i + 2))))"
@@ -174,7 +176,9 @@ def _judged(
     documents: DataFrame, rules: QualityRules, profiles: DataFrame | None, text: str, language: str
 ) -> DataFrame:
     if profiles is None:
-        profiles = fit_language_profiles(documents, rules, text_column=text, language_column=language)
+        profiles = fit_language_profiles(
+            documents, rules, text_column=text, language_column=language
+        )
     rows = _inputs(documents, text, language)
     rows = join_large_lookup(rows, profiles, "language", uses=profiles, spread_by="text")
     word_counts = let(

@@ -48,7 +48,8 @@ def _head(first_line: str, fields: dict[str, str]) -> str:
 def _record_id(page: str) -> str:
     """A name-based UUID, so that a revisit can name its response without meeting it."""
     name = f"md5(concat_ws(' ', {page}.page_id, {page}.url, digest))"
-    return f"regexp_replace({name}, '(.{{8}})(.{{4}}).(...).(...)(.+)', '<urn:uuid:$1-$2-3$3-8$4-$5>')"
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return f"regexp_replace({name}, '{groups}', '<urn:uuid:$1-$2-3$3-8$4-$5>')"
 
 
 def _captures(pages: DataFrame, id_column: str, url_column: str, html_column: str) -> DataFrame:
@@ -176,11 +177,12 @@ def describe_pages(records: DataFrame) -> DataFrame:
     A response's are computed from its bytes, and a revisit's are those that it declares.
     """
     is_response = "fields['warc-type'] = 'response'"
+    declared_bytes = "bigint(http_fields['content-length'])"
     declared_digest = f"substring(fields['warc-payload-digest'], {len(_DIGEST_LABEL) + 1})"
     return records.select(
         *named(
             page_id="bigint(fields['warc-page-id'])",
-            payload_bytes=f"if({is_response}, length(payload), bigint(http_fields['content-length']))",
+            payload_bytes=f"if({is_response}, length(payload), {declared_bytes})",
             payload_digest=f"if({is_response}, sha2(payload, 256), {declared_digest})",
             record_type="fields['warc-type']",
             refers_to="bigint(fields['warc-refers-to-page-id'])",

@@ -36,7 +36,7 @@ class MalformedArchive(ValueError):
 
 
 def _read_head(stream: BinaryIO) -> bytes:
-    """The next record's version line and fields, with the blank line after them; empty at the end."""
+    """The next record's version line, fields and closing blank line; empty at the stream's end."""
     while (line := stream.readline(_MAX_HEAD_BYTES)) in _BLANK_LINES:
         continue
     if not line:

@@ -50,4 +50,5 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def runs_python(rows: DataFrame) -> bool:
-    return bool(re.search("Python|Arrow|Pandas", rows._jdf.queryExecution().executedPlan().toString()))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Arrow|Pandas", plan))

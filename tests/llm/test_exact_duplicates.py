@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 def rows() -> list[tuple]:
     """Texts that end or part on either side of each digit's edge, and a third that are one text."""
     edges = [length + step for length in (64, 576, 4672) for step in (-1, 0, 1)]
-    texts = ODD_TEXTS + ["x" * length + ending for length in edges for ending in ("", "é", "è", "\0")]
+    texts = ODD_TEXTS + ["x" * length + end for length in edges for end in ("", "é", "è", "\0")]
     texts += ["y" * 300_000 + ending for ending in "ab"]
     rng = random.Random(1)
     chosen = [text for text in texts for _ in range(rng.randint(1, 3))] + ["hot"] * 60

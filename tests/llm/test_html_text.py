@@ -11,6 +11,7 @@ from skyledger.llm.html_text import extract_text, render_page
 from skyledger.operators.frames import local_frame
 from tests.llm.corpus import with_clashing_columns
 
+SOUP = "a b br caption dd div h1 li ol p pre select table td thead tr ul".split()
 RENDERINGS = {
     "blocks": ("<h1>A</h1><p>b <b>c</b>d</p><div>e</div><div>f</div>", "A\n\nb cd\n\ne\nf"),
     "white space": ("<p> a \n\t b </p>\n<p>c<br>d<br><br>e", "a b\n\nc\nd\n\ne"),
@@ -60,17 +61,10 @@ def test_a_page_is_laid_out_as_a_reader_sees_it(html, text):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(
-    st.lists(
-        st.tuples(
-            st.sampled_from(["<", "</"]),
-            st.sampled_from("a b br caption dd div h1 li ol p pre select table td thead tr ul".split()),
-        )
-    )
-)
+@given(st.lists(st.sampled_from([*SOUP, *(f"/{tag}" for tag in SOUP)])))
 def test_tag_soup_loses_no_word_and_repeats_none(tags):
     words = [f"w{number}" for number in range(len(tags))]
-    _, text = render_page("".join(f"{start}{tag}> {word} " for (start, tag), word in zip(tags, words)))
+    _, text = render_page("".join(f"<{tag}> {word} " for tag, word in zip(tags, words)))
     assert sorted(word for word in text.split() if word[0] == "w") == sorted(words)
 
 
@@ -83,9 +77,10 @@ def test_any_depth_keeps_the_text_in_order(opening):
 
 def test_odd_rows_each_get_a_text(spark):
     pages = [None, "", "<title> A &amp;\nB </title>c", *["<p>long" * 100_000] * 2]
-    rows = local_frame(spark, [{"html": html, "text": "old"} for html in pages], "html string, text string")
+    rows = local_frame(spark, [{"html": html} for html in pages], "html string, text int")
     found = extract_text(with_clashing_columns(rows)).select("title", "text").collect()
-    assert found == [(None, ""), (None, ""), ("A & B", "c"), *[(None, "\n\n".join(["long"] * 100_000))] * 2]
+    long = (None, "\n\n".join(["long"] * 100_000))
+    assert found == [(None, ""), (None, ""), ("A & B", "c"), long, long]
     assert extract_text(rows.limit(0)).isEmpty()
 
 

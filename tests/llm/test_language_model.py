@@ -58,10 +58,10 @@ def rows() -> list[tuple]:
     return [(rng.choice([1, 1, 2, None]), text) for text in texts]
 
 
-@pytest.mark.parametrize("context", [(START,), (START, "a"), ("a", "b"), ("new", "a"), ("a", "new")])
+@pytest.mark.parametrize("context", [(START,), (START, "a"), ("a", "b"), ("x", "a"), ("a", "x")])
 def test_the_smoothing_gives_a_distribution_in_every_context(rows, context):
     model = PlainModel([text for _, text in rows], Smoothing())
-    chances = (model.chance((*context, word)) for word in [*model.vocabulary, "new"])
+    chances = (model.chance((*context, word)) for word in [*model.vocabulary, "x"])
     assert sum(chances) == pytest.approx(1)
 
 

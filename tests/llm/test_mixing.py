@@ -56,7 +56,8 @@ def test_the_query_meets_the_reshared_targets_and_reruns_agree(spark, corpus_dir
 
 def test_the_sample_has_a_fixed_size_and_favours_long_documents_as_designed(shuffling_spark):
     sizes = [1] * 3000 + [3] * 3000 + [100] * 10
-    rows = documents(shuffling_spark, [(n, "w " * size, None, "hot") for n, size in enumerate(sizes)])
+    texts = [(n, "w " * size, None, "hot") for n, size in enumerate(sizes)]
+    rows = documents(shuffling_spark, texts)
     # Chances of 0.1 and 0.3, and certainty for the longest, give 4,000 of the 13,000 words.
     mix = Mix(total_share=4 / 13)
     allotted = allot_copies(rows, weights_of(shuffling_spark, {"hot": 1}), mix)

@@ -30,9 +30,10 @@ def edit_distance(a: list, b: list) -> int:
 def classes_from_all_pairs(rows: list[tuple]) -> Counter:
     words = [words_of((text or "").lower()) for _, text in rows]
     shingles = [Counter(tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))) for w in words]
+    distinct = list(map(set, shingles))
     classes = [{number} for number in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
-        if classes[a] is classes[b] or shingles[a].keys().isdisjoint(shingles[b].keys()):
+        if classes[a] is classes[b] or distinct[a].isdisjoint(distinct[b]):
             continue
         if 5 * (shingles[a] & shingles[b]).total() < 4 * (shingles[a] | shingles[b]).total():
             continue
@@ -91,9 +92,12 @@ def test_keys_agree_as_often_as_the_shingles_do_unless_their_order_differs():
 
 def test_classes_are_those_of_comparing_all_pairs(shuffling_spark, rows, monkeypatch):
     verify, compared = near_duplicates._verified, []
-    monkeypatch.setattr(
-        near_duplicates, "_verified", lambda *given: compared.append(given[0].count()) or verify(*given)
-    )
+
+    def count_and_verify(pairs, *others):
+        compared.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", count_and_verify)
     found = classify_near_duplicates(documents(shuffling_spark, rows), keep=["doc_id"])
     assert bag(found) == classes_from_all_pairs(rows)
     assert compared[1] > 0 and sum(compared) < 10 * len(rows)

@@ -63,7 +63,7 @@ def test_spans_by_form_match_the_plain_patterns(spark):
 def test_very_long_runs_take_neither_stack_nor_quadratic_time(spark):
     texts = ["a" * 500_000 + " @", "1" * 500_000, "1 " * 250_000, "a@b" + ".c" * 250_000]
     found = find_personal_data(documents(spark, enumerate(texts)), keep=["doc_id"])
-    assert [by_form(row) for row in sorted(found.collect())] == [[], [], [], [("email", 0, 500_003)]]
+    assert list(map(by_form, sorted(found.collect()))) == [[], [], [], [("email", 0, 500_003)]]
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +112,8 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_query_digests_the_spans_by_form_and_adds_keys(spark, corpus_dir):
-    texts = dict(queries.read_table(spark, corpus_dir, "documents").select("doc_id", "text").collect())
+    given = queries.read_table(spark, corpus_dir, "documents")
+    texts = dict(given.select("doc_id", "text").collect())
     found, added = queries.personal_data_spans(spark, corpus_dir), []
     assert not runs_python(found)
     for row in found.collect():

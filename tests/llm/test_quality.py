@@ -33,7 +33,8 @@ def base_measures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
     counts = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     return (
         len(words),
         sum(map(len, words)),

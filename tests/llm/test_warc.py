@@ -32,7 +32,8 @@ def normalized(spark, folder: Path, **contents: bytes):
     for name, content in contents.items():
         (folder / name).write_bytes(content)
     sources = [{"archive": str(folder / name)} for name in contents] * 2 + [{"archive": None}]
-    return warc.normalize_archives(local_frame(spark, sources, "archive string"), str(folder / "out"))
+    archives = local_frame(spark, sources, "archive string")
+    return warc.normalize_archives(archives, str(folder / "out"))
 
 
 def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
@@ -48,7 +49,8 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
         assert b"".join(members) == content
 
     chosen = warc.read_records(index.where("record_id = '<urn:x:1>'")).collect()
-    assert [(row.fields["x-folded"], row.payload) for row in chosen] == [("a b", record(9, b"inner"))] * 2
+    assert [row.payload for row in chosen] == [record(9, b"inner")] * 2
+    assert chosen[0].fields["x-folded"] == "a b"
 
 
 def test_a_damaged_archive_is_reported_and_leaves_no_file(spark, tmp_path):
@@ -89,7 +91,8 @@ def test_equal_payloads_are_stored_once(shuffling_spark, tmp_path):
     for row in stored.values():
         assert "injected" not in row.fields
         if row.fields["warc-type"] == "revisit":
-            assert (row.payload, stored[row.fields["warc-refers-to"]].payload) == (b"", page.encode())
+            response = stored[row.fields["warc-refers-to"]]
+            assert (row.payload, response.payload) == (b"", page.encode())
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
