@@ -54,6 +54,7 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE) for tag in _RAW_TEXT}
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]+)")
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{10})0*([0-9]{1,9})[0-9]*")
 
 
 class Element:
@@ -199,20 +200,25 @@ class _TreeBuilder:
             depth = depth + 1 if brace == "{" else max(depth - 1, 0)
 
 
+def _decoded(text: str) -> str:
+    """Resolve entities. Python refuses very long numbers, of which nine digits say enough."""
+    return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def build_tree(html: str) -> tuple[Element, str | None]:
     """The displayed elements and visible text of a page, and its title."""
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
-            builder.text(unescape(html[position : markup.start()]))
+            builder.text(_decoded(html[position : markup.start()]))
         position, tag = markup.end(), (markup["tag"] or "").lower()
         if markup["slash"]:
             builder.end(tag)
         elif tag and builder.start(tag, markup["attributes"]) and tag in _RAW_TEXT:
             closing = _RAW_TEXT_END[tag].search(html, position)
             content = html[position : closing.start() if closing else None]
-            builder.text(unescape(content) if tag in ("title", "textarea") else content)
+            builder.text(_decoded(content) if tag in ("title", "textarea") else content)
             position += len(content)
-    builder.text(unescape(html[position:]))
+    builder.text(_decoded(html[position:]))
     return builder.root, builder.title

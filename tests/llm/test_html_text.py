@@ -16,6 +16,7 @@ RENDERINGS = {
     "blocks": ("<h1>A</h1><p>b <b>c</b>d</p><div>e</div><div>f</div>", "A\n\nb cd\n\ne\nf"),
     "white space": ("<p> a \n\t b </p>\n<p>c<br>d<br><br>e", "a b\n\nc\nd\n\ne"),
     "entities": ("a &amp; b &lt;i&gt; &#233;&nbsp;1 < 2", "a & b <i> é\xa01 < 2"),
+    "long numbers": (f"&#{'0' * 5000}97;&#{'9' * 5000};", "a\ufffd"),
     "preformatted": ("a<pre>\n x  y\n\n  z</pre>b", "a\n\n x  y\n\n  z\n\nb"),
     "implied ends": ("<p hidden>a<p>b<ul><li hidden>c<li>d</ul>e</p>f", "b\n\n- d\n\ne\n\nf"),
     "nested lists": (
