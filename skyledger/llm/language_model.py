@@ -107,16 +107,14 @@ def _request(
     batches: Iterable[pa.RecordBatch], length: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
     """Each block's distinct n-grams in hash order, with training counts, cut into the shards."""
-    bounds = np.arange(shards, dtype=np.uint64) * ((2**64 - 1) // shards)
     for batch in batches:
         for index in range(len(batch)):
             block = _Block.of_row(batch, index)
             hashes, _, owners = block.grams(length)
             keys, numbers = np.unique(hashes, return_inverse=True)
             counts = np.bincount(numbers[block.learns[owners]], minlength=len(keys))
-            cuts = np.append(np.searchsorted(keys, bounds), len(keys))
-            asked = np.flatnonzero(np.diff(cuts))
-            offsets = np.append(cuts[asked], len(keys)).astype(np.int32)
+            asked, cuts = np.unique((keys >> 32) * shards >> 32, return_index=True)
+            offsets = np.append(cuts, len(keys)).astype(np.int32)
             yield pa.record_batch(
                 {
                     "block": pa.repeat(batch["block"][index], len(asked)),
