@@ -16,7 +16,7 @@ from skyledger.errors import NoFilesDelivered
 from skyledger.functions import cleaning
 from skyledger.functions.expressions import literal
 from skyledger.operators.frames import local_frame
-from skyledger.operators.scratch import materialize_measuring
+from skyledger.operators.scratch import Scratch
 from skyledger.operators.sizing import is_lopsided_scan
 from skyledger.schemas import FLIGHT_HEADERS
 from skyledger.sources import file_tasks
@@ -45,11 +45,11 @@ class FlightFiles:
     folder_dates: list[date]
 
     @classmethod
-    def of(cls, listing: DataFrame) -> FlightFiles:
+    def of(cls, listing: DataFrame, scratch: Scratch | None = None) -> FlightFiles:
         """Store a listing, so that every later step sees the same files."""
-        rows, totals = materialize_measuring(
+        scratch = scratch or Scratch(listing.sparkSession, "flight_files")
+        rows, totals = scratch.store_measuring(
             listing.select("source_file", "folder_date", "size"),
-            "flight_files",
             count="count(*)",
             total_bytes="coalesce(sum(size), 0)",
             largest_bytes="coalesce(max(size), 0)",

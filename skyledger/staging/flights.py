@@ -84,9 +84,9 @@ class LoadReport:
         return next((folder.first_failure for folder in self.folders if folder.first_failure), None)
 
 
-def without_entry(files: FlightFiles, entries: DataFrame) -> FlightFiles:
+def without_entry(files: FlightFiles, entries: DataFrame) -> DataFrame:
     """The files that none of these ledger rows is about. The path decides, not the content."""
-    return FlightFiles.of(files.rows.join(files.near(entries), "source_file", "left_anti"))
+    return files.rows.join(files.near(entries), "source_file", "left_anti")
 
 
 def _outcomes(
@@ -250,11 +250,12 @@ def prepare_load(
     stop_folder_on_failure: bool = True,
 ) -> Iterator[Load]:
     """Decide every file's outcome. Files that the ledger shows as loaded are not read."""
-    pending = without_entry(files, ledger.successes(ledger.entries(warehouse)))
+    unlogged = without_entry(files, ledger.successes(ledger.entries(warehouse)))
     after = ledger.position(warehouse)
     if after.last_raw_id is None:
         after = after._replace(last_raw_id=staged.highest_adopted_id(warehouse))
     with Scratch(warehouse.spark, "typed_records") as scratch:
+        pending = FlightFiles.of(unlogged, scratch)
         typed = scratch.store(typed_records(landing.read(pending)))
         outcomes = _outcomes(files, verdicts(pending, typed), "loaded", stop_folder_on_failure)
         yield Load(warehouse, _report(outcomes), typed, after, layout.now())

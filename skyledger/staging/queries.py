@@ -106,7 +106,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = open_snapshot(spark, data_dir)
     landing = snapshot.land_flight_files()
     waiting = flights.without_entry(landing.all_files(), ledger.successes(snapshot.ledger))
-    checked = flights.check_files(landing, waiting)
+    checked = flights.check_files(landing, FlightFiles.of(waiting))
     sound = checked.results.where("outcome = 'checked'")
     files = with_running_total(sound, ["outcome"], ["source_file"], "folder_date", "1", "file_no")
     half = checked.files["checked"] // 2

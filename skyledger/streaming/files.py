@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.expressions import named
+from skyledger.operators.scratch import Scratch
 from skyledger.sources.landing import FlightFiles, LandingZone, leading_part
 from skyledger.sources.landing_stream import LandingZoneSource
-from skyledger.staging.flights import load_files, without_entry
+from skyledger.staging.flights import load_files
 from skyledger.streaming.sinks import for_each_batch
 from skyledger.warehouse import ledger, staged
 from skyledger.warehouse.layout import Warehouse
@@ -32,9 +33,11 @@ def stage_arrivals(warehouse: Warehouse, landing: LandingZone) -> DataStreamWrit
     """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        new = without_entry(FlightFiles.of(batch), ledger.attempts(ledger.entries(warehouse)))
-        if new.count:
-            load_files(warehouse, landing, new, stop_folder_on_failure=False)
+        attempts = ledger.attempts(ledger.entries(warehouse))
+        unlogged = batch.join(attempts, "source_file", "left_anti")
+        with Scratch(warehouse.spark, "arrivals") as scratch:
+            if (new := FlightFiles.of(unlogged, scratch)).count:
+                load_files(warehouse, landing, new, stop_folder_on_failure=False)
 
     writer = for_each_batch(warehouse, "flight_files", present_files(landing), write)
     return writer.trigger(processingTime=POLL_INTERVAL)

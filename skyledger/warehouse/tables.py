@@ -145,8 +145,11 @@ class Table(_Stored):
     def append(self, rows: DataFrame) -> None:
         """Add rows, which are written aside and then appear with the renaming of their folder."""
         added = WorkFolder(self.spark, self.folder.location, "added")
-        rows.selectExpr(*self.columns).hint("rebalance").write.parquet(added.location, "append")
-        self.folder.rename(added.name, f"{self._slot(self._state())}/{added.name}")
+        try:
+            rows.selectExpr(*self.columns).hint("rebalance").write.parquet(added.location, "append")
+            self.folder.rename(added.name, f"{self._slot(self._state())}/{added.name}")
+        finally:
+            added.discard()
         self.spark.catalog.refreshTable(self.name)
 
 
