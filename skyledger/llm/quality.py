@@ -21,12 +21,12 @@ from skyledger.llm.columns import WORD, column, let, packed, text_of, unpacked,
 from skyledger.operators.lookups import join_large_lookup
 from skyledger.operators.scratch import materialize
 
-# Lower-case and caseless letters with their marks, white space, sentence punctuation, capitals
-# and digits. All other characters make up a last class, the symbols.
+# Lower-case and caseless letters with their marks, the space, sentence punctuation with other
+# white space, capitals and digits. All other characters make up a last class, the symbols.
 CHARACTER_CLASSES = (
-    r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
-    r"[\s\p{Z}]",
-    "[.,;:'\"()’“”«»、。，-]",
+    r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
+    "[ ]",
+    r"""[\s\p{Z}.,;:'"()’“”«»、。，-]""",
     r"[\p{Lu}\p{Lt}]",
     r"\p{N}",
 )
@@ -63,17 +63,30 @@ def _with_words(rows: DataFrame) -> DataFrame:
 
 
 def _class_counts() -> str:
-    """Characters by class. Each class is removed in turn, so that later ones scan little."""
-    left = [f"left_{number}" for number in range(len(CHARACTER_CLASSES))]
+    """Characters by their first class. Each is removed in turn, so that later ones scan little.
+
+    Letters and spaces go together, which takes one match a sentence rather than one a word.
+    """
+    letters, _, *rarer = CHARACTER_CLASSES
+    removals = [f"[ {letters[1:]}", *rarer]
+    left = [f"left_{number}" for number in range(len(removals))]
     lengths = [f"length({name})" for name in ("text", *left)]
-    counts = [f"{before} - {after}" for before, after in zip(lengths, [*lengths[1:], "0"])]
-    expression = f"array({', '.join(counts)})"
-    for name, before, pattern in reversed(list(zip(left, ["text", *left], CHARACTER_CLASSES))):
+    both, *counts = (f"{before} - {after}" for before, after in zip(lengths, [*lengths[1:], "0"]))
+    spaces = "octet_length(text) - octet_length(replace(text, ' '))"
+    expression = let("spaces", spaces, f"array({both} - spaces, spaces, {', '.join(counts)})")
+    for name, before, pattern in reversed(list(zip(left, ["text", *left], removals))):
         without_class = f"regexp_replace({before}, {literal(pattern + '+')}, '')"
         expression = let(name, without_class, expression)
     return expression
 
 
+def _common_word_counts() -> str:
+    """With a space of its own on either side of each word, a search for bytes counts words."""
+    removed = "octet_length(spaced) - octet_length(replace(spaced, ' ' || word || ' '))"
+    counts = f"transform(common_words, word -> ({removed}) div (octet_length(word) + 2))"
+    return let("spaced", "' ' || concat_ws('  ', words) || ' '", counts)
+
+
 def _shares(counts: str) -> str:
     total = "greatest(aggregate(counts, 0L, (total, n) -> total + n), 1)"
     return let("counts", counts, let("whole", total, "transform(counts, n -> n / whole)"))
@@ -91,31 +104,39 @@ def _distance(shares: str, expected: str) -> str:
     return f"sqrt(abs(aggregate({terms}, 0D, (total, term) -> total + term) / 2))"
 
 
+def _with_windows(rows: DataFrame) -> DataFrame:
+    """Add the three-word ``windows``, sorted so that equal ones are neighbours.
+
+    This is a step of its own because Spark compiles no expression that has a lambda around it.
+    """
+    count = "greatest(size(words) - 2, 0)"
+    words = ", ".join(f"slice(words, {start}, {count})" for start in (1, 2, 3))
+    windows = f"arrays_zip({words}, slice(sequence(0, {count}), 1, {count}))"
+    return with_evaluated(rows, windows=f"sort_array({windows})")
+
+
 def _repeated_words() -> str:
-    """Words in three-word windows that recur. Sorting makes equal windows neighbours."""
-    columns = ", ".join(f"slice(words, {start}, size(words) - 2)" for start in (1, 2, 3))
-    windows = f"sort_array(arrays_zip({columns}, sequence(0, size(words) - 3)))"
-    typed = f"CAST({windows} AS array<struct<a: string, b: string, c: string, start: int>>)"
+    """Words in the ``windows`` that recur. A window's fields are its three words and its start."""
     recurs = " OR ".join(
-        " AND ".join(f"w.{word} = get(windows, i {side} 1).{word}" for word in "cba")
+        " AND ".join(f"w.`{word}` = get(windows, i {side} 1).`{word}`" for word in (2, 1, 0))
         for side in "-+"
     )
-    starts = let("windows", typed, f"filter(windows, (w, i) -> {recurs}).start")
-    covered = f"array_distinct(flatten(transform({starts}, i -> array(i, i + 1, i + 2))))"
-    return f"if(size(words) > 3, size({covered}), 0)"
+    starts = f"filter(windows, (w, i) -> {recurs}).`3`"
+    return f"size(array_distinct(flatten(transform({starts}, i -> array(i, i + 1, i + 2)))))"
 
 
 def _with_base_measures(rows: DataFrame, rules: QualityRules) -> DataFrame:
     lines = rf"filter(split(text, '\n'), line -> line RLIKE {literal(WORD)})"
     measures = (
         "size(words)",
-        "length(array_join(words, ''))",
+        "length(concat_ws('', words))",
         f"regexp_count(text, {literal(MARKUP_SYMBOL)})",
         let("worded", lines, "size(worded) - size(array_distinct(worded))"),
         _repeated_words(),
     )
     measured = with_evaluated(
-        rows, **{name: f"bigint({measure})" for name, measure in zip(BASE_MEASURES, measures)}
+        _with_windows(rows),
+        **{name: f"bigint({measure})" for name, measure in zip(BASE_MEASURES, measures)},
     )
     return measured.selectExpr(
         "*",
@@ -136,25 +157,31 @@ def fit_language_profiles(
     A class's share is its median over the documents, which junk in the minority does not move.
     Shares are rounded first, so the median needs a bounded table of counts. Words tie by spelling.
     """
-    rows = _with_words(_inputs(documents, text_column, language_column))
-    rows = rows.where(f"size(words) >= {max(rules.min_words, 1)}")
+    enough_words = literal(rf"\A\s*+(?:\S++\s*+){{{max(rules.min_words, 1)}}}+")
+    rows = _inputs(documents, text_column, language_column).where(f"text RLIKE {enough_words}")
     classes = range(len(CHARACTER_CLASSES) + 1)
     medians = ", ".join(f"bigint(median(int(shares[{number}] * 10000)))" for number in classes)
     characters = (
         with_evaluated(rows, shares=_shares(_class_counts()))
         .groupBy("language")
-        .agg(*named(documents="count(*)", words="sum(size(words))", medians=f"array({medians})"))
+        .agg(*named(documents="count(*)", medians=f"array({medians})"))
         .where(f"documents >= {rules.min_profile_documents}")
     )
+    # The empty word stands for all words, and so ranks first.
     commonest = (
-        rows.selectExpr("language.code", "explode(words) AS word")
+        _with_words(rows)
+        .selectExpr("language.code", "size(words) AS size", "explode(words || array('')) AS word")
         .groupBy("code", "word")
-        .agg(*named(uses="count(*)"))
+        .agg(*named(uses="sum(if(word = '', size, 1))"))
         .selectExpr("*", "row_number() OVER (PARTITION BY code ORDER BY uses DESC, word) AS rank")
-        .where(f"rank <= {rules.common_words}")
+        .where(f"rank <= {rules.common_words + 1}")
         .groupBy("code")
         .agg(*named(common="sort_array(collect_list(struct(rank, word, uses)))"))
-        .selectExpr("struct(code) AS language", "common")
+        .selectExpr(
+            "struct(code) AS language",
+            "common[0].uses AS words",
+            "slice(common, 2, size(common)) AS common",
+        )
     )
     profiles = characters.join(commonest, "language").selectExpr(
         "language",
@@ -181,12 +208,7 @@ def _judged(
         )
     rows = _inputs(documents, text, language)
     rows = join_large_lookup(rows, profiles, "language", uses=profiles, spread_by="text")
-    word_counts = let(
-        "found",
-        "filter(words, word -> array_contains(common_words, word))",
-        "transform(common_words, word -> size(found) - size(array_remove(found, word)))",
-    )
-    word_shares = _shares(_with_remainder(word_counts, "n_words"))
+    word_shares = _shares(_with_remainder(_common_word_counts(), "n_words"))
     class_shares = _shares(_class_counts())
     compared = with_evaluated(
         _with_base_measures(_with_words(rows), rules),

@@ -84,7 +84,8 @@ def test_distances_are_jensen_shannon_distances_to_the_own_language(judged, prof
     for row in judged:
         expected = (None, None)
         if (profile := by_language.get(row.lang)) and not row.base_failed:
-            classes = [len(regex.findall(kind, row.text)) for kind in quality.CHARACTER_CLASSES]
+            first_class = "|".join(f"({kind})" for kind in quality.CHARACTER_CLASSES)
+            classes = [sum(map(bool, own)) for own in zip(*regex.findall(first_class, row.text))]
             common = [words_of(row.text).count(word) for word in profile.common_words]
             expected = (
                 distance([*classes, len(row.text) - sum(classes)], profile.class_shares),
