@@ -37,11 +37,16 @@ def packed(rows: DataFrame, keep: Sequence[str] | None = None, /, **inputs: Colu
 
 
 def unpacked(rows: DataFrame, /, *results: str, **computed: str) -> DataFrame:
-    """The ``given`` columns, followed by result columns and ``name="SQL expression"`` results."""
+    """The ``given`` columns, followed by result columns and ``name="SQL expression"`` results.
+
+    The struct is opened whole. Spark would push reads of single fields down through every
+    generator below, and can leave a broken plan when there are many of both.
+    """
     outputs = {name: name for name in results} | computed
-    names = [name for name in rows.schema["given"].dataType.names if name.lower() not in outputs]
-    return rows.select(
-        *(F.col("given").getField(name).alias(name) for name in names),
+    fields = rows.schema["given"].dataType.names
+    names = {f"given_{number}": name for number, name in enumerate(fields)}
+    return rows.select("*", F.inline(F.array("given")).alias(*names)).select(
+        *(F.col(place).alias(name) for place, name in names.items() if name.lower() not in outputs),
         *(F.expr(expression).alias(name) for name, expression in outputs.items()),
     )
 

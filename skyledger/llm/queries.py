@@ -39,7 +39,8 @@ def tokenizer_path(folder: str | None = None) -> Path:
 
 def tokenized(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's packed token ids, with digests of them and of the text they decode to."""
-    return bpe.encode_and_decode(documents, tokenizer_path(tokenizer_folder)).selectExpr(
+    texts = documents.select("doc_id", "text")
+    return bpe.encode_and_decode(texts, tokenizer_path(tokenizer_folder)).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",
@@ -67,7 +68,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the training mix takes from each document."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
     weights = mixing.cyclic_weights(documents, SOURCE_WEIGHTS)
     return mixing.allot_copies(documents, weights, TRAINING_MIX).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
@@ -105,7 +106,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, its distances from its language, and whether it is kept."""
-    judged = quality.judge_quality(read_table(spark, folder, "documents"))
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    judged = quality.judge_quality(documents)
     return judged.select("doc_id", *quality.BASE_MEASURES, *quality.VERDICTS)
 
 
