@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.expressions import named
 from skyledger.llm.batches import Record, map_records
 from skyledger.llm.chat_template import Turn, parse, render, unescape
 from skyledger.llm.columns import column, text_of
+from skyledger.operators.lookups import join_large_lookup
+from skyledger.operators.scratch import materialize
 
 TRAINED_ROLE = "assistant"
 PART_TURNS = 4096
 PART_CHARS = 1024**2
 
 _PART_FIELDS = (
-    "part struct<turn_range: bigint, number: int>, formatted string,"
+    "part struct<turn_range: bigint, number: int>, is_whole boolean, formatted string,"
     " loss_spans array<struct<start: int, end: int>>"
 )
 _SUMMARY_FIELDS = (
@@ -39,32 +42,49 @@ def _keyed_schema(rows: DataFrame, fields: str) -> StructType:
     return StructType([rows.schema["conv_id"], *StructType.fromDDL(fields)]).toNullable()
 
 
-def _runs_of_turns(rows: Iterable[Record], max_chars: int) -> Iterator[list[Turn]]:
+def _runs_of_turns(rows: Iterable[Record], max_chars: int) -> Iterator[tuple[list[Turn], bool]]:
+    """Runs of bounded size, each with whether it is the last."""
     turns, chars = [], 0
     for row in rows:
         turn = Turn(row["role"], row["text"])
         size = len(turn.role) + len(turn.text) + 1
         if turns and chars + size > max_chars:
-            yield turns
+            yield turns, False
             turns, chars = [], 0
         turns.append(turn)
         chars += size
-    yield turns
+    yield turns, True
 
 
 def _format_parts(rows: Iterable[Record], max_chars: int) -> Iterator[Record]:
-    for (conv_id, turn_range), own in groupby(rows, itemgetter("conv_id", "turn_range")):
-        for number, turns in enumerate(_runs_of_turns(own, max_chars)):
+    by_range = groupby(rows, itemgetter("conv_id", "turn_range", "has_several_ranges"))
+    for (conv_id, turn_range, has_several_ranges), own in by_range:
+        for number, (turns, is_last) in enumerate(_runs_of_turns(own, max_chars)):
             formatted = render(turns)
             trained = (parsed for parsed in parse(formatted) if parsed.turn.role == TRAINED_ROLE)
             yield {
                 "conv_id": conv_id,
                 "part": (turn_range, number),
+                "is_whole": number == 0 and is_last and not has_several_ranges,
                 "formatted": formatted,
                 "loss_spans": [(parsed.start, parsed.end) for parsed in trained],
             }
 
 
+def _marking_long_conversations(rows: DataFrame) -> DataFrame:
+    """Add ``has_several_ranges``. Inside a struct, the null id joins like any other."""
+    long = materialize(
+        rows.groupBy("conv_id")
+        .agg(*named(uses="count(*)", has_several_ranges="min(turn_range) < max(turn_range)"))
+        .where("has_several_ranges")
+        .selectExpr("struct(conv_id) AS conversation", "uses", "has_several_ranges"),
+        "long_conversations",
+    )
+    keyed = rows.selectExpr("*", "struct(conv_id) AS conversation")
+    marked = join_large_lookup(keyed, long, "conversation", uses=long, spread_by="turn")
+    return marked.drop("conversation", "uses")
+
+
 def format_conversations(
     turns: DataFrame,
     *,
@@ -79,7 +99,7 @@ def format_conversations(
 
     The spans, in code points, cover the assistant's texts and nothing else. A new part starts at
     each multiple of ``part_turns`` in the turn numbers, and before a turn that would take it over
-    ``part_chars``; a single turn is never cut.
+    ``part_chars``; a single turn is never cut. A part ``is_whole`` if there is no other.
 
     A null role or text is empty, and the rows with a null id are one conversation. Null turn
     numbers come last, and ties go by role and text. Repeated rows are repeated turns. Other
@@ -91,43 +111,58 @@ def format_conversations(
         F.make_valid_utf8(text_of(role_column)).alias("role"),
         F.make_valid_utf8(text_of(text_column)).alias("text"),
     ).selectExpr("*", f"coalesce(turn div {part_turns}, {_AFTER_ALL_RANGES}) AS turn_range")
-    in_order = rows.repartition("conv_id", "turn_range").sortWithinPartitions(
-        "conv_id", "turn_range", F.asc_nulls_last("turn"), "role", "text"
+    in_order = (
+        _marking_long_conversations(rows)
+        .repartition("conv_id", "turn_range")
+        .sortWithinPartitions("conv_id", "turn_range", F.asc_nulls_last("turn"), "role", "text")
     )
     formatter = partial(_format_parts, max_chars=part_chars)
     return map_records(in_order, formatter, _keyed_schema(rows, _PART_FIELDS))
 
 
-def _summarize(parts: Iterable[Record]) -> Iterator[Record]:
-    for conv_id, own in groupby(parts, itemgetter("conv_id")):
-        turns_digest, loss_digest = sha256(), sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for part in own:
-            formatted = part["formatted"]
-            formatted_chars += len(formatted)
-            for parsed in parse(formatted):
-                n_turns += 1
-                turns_digest.update(f"{parsed.turn.role}\n{parsed.turn.text}\n".encode())
-            for span in part["loss_spans"]:
-                trained = unescape(formatted[span["start"] : span["end"]])
-                loss_chars += len(trained)
-                loss_digest.update(trained.encode())
-        yield {
-            "conv_id": conv_id,
-            "n_turns": n_turns,
-            "turns_sha256": turns_digest.hexdigest(),
-            "loss_chars": loss_chars,
-            "loss_sha256": loss_digest.hexdigest(),
-            "formatted_chars": formatted_chars,
-        }
+def _summary(conv_id: object, parts: Iterable[Record]) -> Record:
+    turns_digest, loss_digest = sha256(), sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        formatted = part["formatted"]
+        formatted_chars += len(formatted)
+        for parsed in parse(formatted):
+            n_turns += 1
+            turns_digest.update(f"{parsed.turn.role}\n{parsed.turn.text}\n".encode())
+        for span in part["loss_spans"]:
+            trained = unescape(formatted[span["start"] : span["end"]])
+            loss_chars += len(trained)
+            loss_digest.update(trained.encode())
+    return {
+        "conv_id": conv_id,
+        "n_turns": n_turns,
+        "turns_sha256": turns_digest.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss_digest.hexdigest(),
+        "formatted_chars": formatted_chars,
+    }
+
+
+def _summarize_whole(parts: Iterable[Record]) -> Iterator[Record]:
+    return (_summary(part["conv_id"], [part]) if part["is_whole"] else part for part in parts)
+
+
+def _summarize_rest(rows: Iterable[Record]) -> Iterator[Record]:
+    for (conv_id, is_summary), own in groupby(rows, lambda row: (row["conv_id"], not row["part"])):
+        yield from own if is_summary else [_summary(conv_id, own)]
 
 
 def summarize_conversations(parts: DataFrame) -> DataFrame:
     """Parse formatted conversations back into counts and digests, to audit them against a source.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a newline. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss mask. A digest is sequential, so a
-    conversation's parts stream through one task, which holds one at a time.
+    and ``loss_sha256`` cover the unescaped text under the loss mask. Whole conversations are read
+    where they lie. A digest is sequential, so the parts of a long one stream through one task.
     """
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_records(in_order, _summarize, _keyed_schema(parts, _SUMMARY_FIELDS))
+    either = _keyed_schema(parts, f"{_PART_FIELDS}, {_SUMMARY_FIELDS}")
+    in_order = (
+        map_records(parts, _summarize_whole, either)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part")
+    )
+    return map_records(in_order, _summarize_rest, _keyed_schema(parts, _SUMMARY_FIELDS))
