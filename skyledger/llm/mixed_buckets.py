@@ -1,0 +1,181 @@
+"""The pairs that could still link two classes of near copies that share a bucket.
+
+Three bounds narrow the search, and none of them can reject a true pair:
+
+1. A member leaves if too many of its shingles occur in no other class. That empties the buckets
+   that boilerplate has filled.
+2. A large class is first met as a whole, as the set of all its shingles. Only a text with enough
+   of these goes on to meet its members, so related families and their strays cost a test a member.
+3. Two members that do meet compare bitmaps, which spares most of them the fetching of texts.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.expressions import literal, named
+from skyledger.llm.columns import let
+from skyledger.llm.order_minhash import SLACK, Similarity, parity_bitmap, word_sequences
+from skyledger.operators.frames import stack
+from skyledger.operators.lookups import join_large_lookup, join_splitting_hot_keys
+from skyledger.operators.scratch import Scratch
+
+# Up to this many members in a bucket, their bitmaps are cheaper to meet than their shingles.
+SMALL_CLASS_MEMBERS = 32
+
+# The host under which all small classes of a bucket meet each other. No label is negative.
+_POOL = -1
+_MEMBER = "struct(node, label, size, shared, bitmap)"
+_LONGS = pa.list_(pa.int64())
+
+
+def _profile_of(text: str, similarity: Similarity) -> Column:
+    @F.arrow_udf("shingles array<bigint>, bitmap array<bigint>")
+    def profile(texts: pa.Array) -> pa.Array:
+        shingled = list(map(similarity.shingles, word_sequences(texts)))
+        shingles = pa.array([values.view(np.int64) for values in shingled], _LONGS)
+        bitmaps = pa.array(list(map(parity_bitmap, shingled)), _LONGS)
+        return pa.StructArray.from_arrays([shingles, bitmaps], ["shingles", "bitmap"])
+
+    return profile(text)
+
+
+def _in_mixed_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Those of the stored members whose bucket has several classes, stored in turn."""
+    mixed = scratch.store(
+        members.groupBy("key")
+        .agg(*named(uses="count(*)", is_mixed="min(label) < max(label)"))
+        .where("is_mixed")
+    )
+    return scratch.store(
+        join_large_lookup(members, mixed, "key", "left_semi", uses=mixed, spread_by="node")
+    )
+
+
+def _linkable(profiles: DataFrame, threshold: float) -> DataFrame:
+    """The nodes of which enough shingles may be ``shared`` with other classes to link to one.
+
+    A shingle that one class has to itself is held against the first and last node that has it,
+    which needs no join and is exact for classes of one or two.
+    """
+    private = (
+        profiles.selectExpr("node", "label", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(*named(is_private="min(label) = max(label)", holders="array(min(node), max(node))"))
+        .where("is_private")
+        .selectExpr("explode(array_distinct(holders)) AS node")
+        .groupBy("node")
+        .agg(*named(private="count(*)"))
+    )
+    return (
+        profiles.selectExpr("node", "bitmap", "size(shingles) AS size")
+        .join(private, "node", "left")
+        .selectExpr("node", "bitmap", "size", "size - coalesce(private, 0) AS shared")
+        .where(f"shared >= {literal(threshold)} * size")
+    )
+
+
+def _overlap_needed(size: str, other_size: str, threshold: float) -> str:
+    """How many shingles two texts of these sizes share if their Jaccard index is the threshold."""
+    return f"{literal(threshold / (1 + threshold))} * ({size} + {other_size})"
+
+
+def _overlaps(visits: DataFrame, profiles: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``node`` and ``host`` of the visits: how many of its shingles that class has."""
+    hosts = scratch.store(visits.selectExpr("host AS label").distinct())
+    offered = scratch.store(
+        join_large_lookup(profiles, hosts, "label", "left_semi", spread_by="node")
+        .selectExpr("label AS host", "explode(shingles) AS shingle")
+        .distinct()
+    )
+    sought = (
+        visits.select("node", "host")
+        .distinct()
+        .join(profiles, "node")
+        .selectExpr("node", "host", "explode(shingles) AS shingle")
+    )
+    found = join_large_lookup(sought, offered, ["host", "shingle"], "left_semi", spread_by="node")
+    return found.groupBy("node", "host").agg(*named(overlap="count(*)"))
+
+
+def _guests_of_large_classes(
+    members: DataFrame, large: DataFrame, profiles: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """Each member with every larger class of its bucket, as ``host``, that it could link to."""
+    hosts = large.selectExpr("key", "label AS host", "uses AS host_uses", "smallest")
+    visitors = members.selectExpr("key", "node", "label", "size", "coalesce(uses, 0) AS uses")
+    partner_size = f"greatest(smallest, {literal(threshold)} * size)"
+    visits = scratch.store(
+        join_large_lookup(visitors, hosts, "key", "inner", spread_by="node")
+        .where("uses < host_uses OR uses = host_uses AND label < host")
+        .selectExpr(
+            "key", "node", "host", f"{_overlap_needed('size', partner_size, threshold)} AS needed"
+        )
+    )
+    admitted = visits.join(_overlaps(visits, profiles, scratch), ["node", "host"])
+    return scratch.store(admitted.where("overlap >= needed").join(members, ["key", "node"]))
+
+
+def meetings(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """The members ``a`` and ``b`` of different classes that have to compare their bitmaps."""
+    threshold = similarity.threshold - SLACK
+    unsettled = _in_mixed_buckets(members, scratch)
+    profiles = scratch.store(
+        texts.join(unsettled.select("node", "label").distinct(), "node")
+        .select("node", "label", _profile_of("text", similarity).alias("profile"))
+        .select("node", "label", "profile.*")
+    )
+    remaining = scratch.store(unsettled.join(_linkable(profiles, threshold), "node"))
+    contenders = _in_mixed_buckets(remaining, scratch)
+    large, any_large = scratch.store_counting(
+        contenders.groupBy("key", "label")
+        .agg(*named(uses="count(*)", smallest="min(size)"))
+        .where(f"uses > {SMALL_CLASS_MEMBERS}")
+    )
+    sized = join_large_lookup(contenders, large, ["key", "label"], uses=large, spread_by="node")
+    guests = [sized.where("uses IS NULL").selectExpr("*", f"{_POOL}L AS host")]
+    if any_large:
+        guests.append(_guests_of_large_classes(sized, large, profiles, threshold, scratch))
+    return join_splitting_hot_keys(
+        sized.selectExpr("key", f"nvl2(uses, label, {_POOL}) AS host", f"{_MEMBER} AS a"),
+        stack(some.selectExpr("key", "host", f"{_MEMBER} AS b") for some in guests),
+        ["key", "host"],
+        "inner",
+        spread_by="a.node",
+    ).where(f"host <> {_POOL} OR a.label < b.label")
+
+
+def _may_be_near_copies(threshold: float) -> str:
+    """Bounds that nodes ``a`` and ``b`` meet if their Jaccard index reaches the threshold."""
+    folded = " ^ ".join(
+        f"{side}.bitmap[i] ^ coalesce(get({side}.bitmap, i + width), 0)" for side in "ab"
+    )
+    differing = let(
+        "width",
+        "least(size(a.bitmap), size(b.bitmap))",
+        f"aggregate(sequence(0, width - 1), 0, (bits, i) -> bits + bit_count({folded}))",
+    )
+    needed = _overlap_needed("a.size", "b.size", threshold)
+    allowed = f"{literal((1 - threshold) / (1 + threshold))} * (a.size + b.size)"
+    return f"if(least(a.shared, b.shared) >= {needed}, {differing} <= {allowed}, false)"
+
+
+def pairs_across_classes(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Every pair ``(src, dst)`` of nodes in one bucket that could still join two classes.
+
+    ``members`` is stored, and has the bucket's ``key``, a ``node`` and its class's ``label``.
+    ``texts`` has each node's ``text``.
+    """
+    return (
+        meetings(members, texts, similarity, scratch)
+        .where(_may_be_near_copies(similarity.threshold - SLACK))
+        .selectExpr("least(a.node, b.node) AS src", "greatest(a.node, b.node) AS dst")
+        .distinct()
+    )

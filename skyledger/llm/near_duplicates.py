@@ -6,10 +6,7 @@ are never listed:
 
 1. Each member of a bucket is compared with the bucket's most central one. That joins up a family
    of copies of any size with about one comparison a member.
-2. Buckets that still hold several classes are settled exactly. Members leave if too many of their
-   shingles occur in no other class, which empties the buckets that boilerplate has filled. Then
-   the members outside the largest class meet the others, and a bitmap bound spares most of these
-   meetings the fetching of texts. Neither test can reject a true pair.
+2. Buckets that still hold several classes are settled exactly, by the bounds of ``mixed_buckets``.
 """
 
 from __future__ import annotations
@@ -21,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.expressions import literal, named
-from skyledger.llm.columns import column, let, packed, text_of, unpacked
-from skyledger.llm.order_minhash import SLACK, Similarity, parity_bitmap, word_sequences
+from skyledger.functions.expressions import named
+from skyledger.llm.columns import column, packed, text_of, unpacked
+from skyledger.llm.mixed_buckets import pairs_across_classes
+from skyledger.llm.order_minhash import Similarity, word_sequences
 from skyledger.operators.frames import stack
 from skyledger.operators.graphs import component_labels
 from skyledger.operators.lookups import join_large_lookup, join_splitting_hot_keys
@@ -41,17 +39,6 @@ def _sketch_of(text: str, similarity: Similarity) -> Column:
     return sketch(text)
 
 
-def _profile_of(text: str, similarity: Similarity) -> Column:
-    @F.arrow_udf("shingles array<bigint>, bitmap array<bigint>")
-    def profile(texts: pa.Array) -> pa.Array:
-        shingled = list(map(similarity.shingles, word_sequences(texts)))
-        shingles = pa.array([values.view(np.int64) for values in shingled], _LONGS)
-        bitmaps = pa.array(list(map(parity_bitmap, shingled)), _LONGS)
-        return pa.StructArray.from_arrays([shingles, bitmaps], ["shingles", "bitmap"])
-
-    return profile(text)
-
-
 def _are_near_copies(text: str, other_text: str, similarity: Similarity) -> Column:
     @F.arrow_udf("boolean")
     def verify(texts: pa.Array, others: pa.Array) -> pa.Array:
@@ -115,81 +102,6 @@ def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
-def _in_mixed_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The stored members whose bucket has several classes, with the largest as ``main_label``."""
-    mixed = scratch.store(
-        members.groupBy("key", "label")
-        .agg(*named(members="count(*)"))
-        .groupBy("key")
-        .agg(*named(uses="sum(members)", main="max(struct(members, label))"))
-        .where("main.members < uses")
-        .selectExpr("key", "uses", "main.label AS main_label")
-    )
-    return join_large_lookup(members, mixed, "key", "inner", uses=mixed).drop("uses")
-
-
-def _linkable(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes of which enough shingles may be ``shared`` with other classes to link to one.
-
-    A shingle that one class has to itself is held against the first and last node that has it,
-    which needs no join and is exact for classes of one or two.
-    """
-    private = (
-        profiles.selectExpr("node", "label", "explode(shingles) AS shingle")
-        .groupBy("shingle")
-        .agg(*named(is_private="min(label) = max(label)", holders="array(min(node), max(node))"))
-        .where("is_private")
-        .selectExpr("explode(array_distinct(holders)) AS node")
-        .groupBy("node")
-        .agg(*named(private="count(*)"))
-    )
-    return (
-        profiles.selectExpr("node", "bitmap", "size(shingles) AS size")
-        .join(private, "node", "left")
-        .selectExpr("node", "bitmap", "size", "size - coalesce(private, 0) AS shared")
-        .where(f"shared >= {literal(similarity.threshold - SLACK)} * size")
-    )
-
-
-def _may_be_near_copies(similarity: Similarity) -> str:
-    """Bounds that nodes ``a`` and ``b`` meet if their Jaccard index reaches the threshold."""
-    threshold = similarity.threshold - SLACK
-    folded = " ^ ".join(
-        f"{side}.bitmap[i] ^ coalesce(get({side}.bitmap, i + width), 0)" for side in "ab"
-    )
-    differing = let(
-        "width",
-        "least(size(a.bitmap), size(b.bitmap))",
-        f"aggregate(sequence(0, width - 1), 0, (bits, i) -> bits + bit_count({folded}))",
-    )
-    needed = f"{literal(threshold / (1 + threshold))} * (a.size + b.size)"
-    allowed = f"{literal((1 - threshold) / (1 + threshold))} * (a.size + b.size)"
-    return f"if(least(a.shared, b.shared) >= {needed}, {differing} <= {allowed}, false)"
-
-
-def _pairs_across_classes(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Every pair of a bucket's labelled members that could still join two classes."""
-    unsettled = scratch.store(_in_mixed_buckets(members, scratch).drop("main_label"))
-    profiles = scratch.store(
-        texts.join(unsettled.select("node", "label").distinct(), "node")
-        .select("node", "label", _profile_of("text", similarity).alias("profile"))
-        .select("node", "label", "profile.*")
-    )
-    remaining = scratch.store(unsettled.join(_linkable(profiles, similarity), "node"))
-    contenders = scratch.store(_in_mixed_buckets(remaining, scratch))
-    member = "struct(node, label, size, shared, bitmap, label = main_label AS is_main)"
-    everyone = contenders.selectExpr("key", f"{member} AS a")
-    outsiders = contenders.where("label <> main_label").selectExpr("key", f"{member} AS b")
-    return (
-        join_splitting_hot_keys(everyone, outsiders, "key", "inner", spread_by="a.node")
-        .where(f"if(a.is_main OR a.label < b.label, {_may_be_near_copies(similarity)}, false)")
-        .selectExpr("least(a.node, b.node) AS src", "greatest(a.node, b.node) AS dst")
-        .distinct()
-    )
-
-
 def _class_labels(
     rows: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
@@ -200,7 +112,7 @@ def _class_labels(
     labels = component_labels(scratch.store(_verified(spokes, texts, similarity)), scratch)
 
     labelled = scratch.store(_with_labels(members.drop("pivot"), labels))
-    pairs = scratch.store(_pairs_across_classes(labelled, texts, similarity, scratch))
+    pairs = scratch.store(pairs_across_classes(labelled, texts, similarity, scratch))
     bridges, found = scratch.store_counting(_verified(pairs, texts, similarity))
     if not found:
         return labels

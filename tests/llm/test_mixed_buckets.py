@@ -1,0 +1,73 @@
+from __future__ import annotations
+
+import random
+from itertools import combinations
+
+import pyarrow as pa
+import pytest
+
+from skyledger.llm.mixed_buckets import SMALL_CLASS_MEMBERS, meetings, pairs_across_classes
+from skyledger.llm.order_minhash import Similarity, word_sequences
+from skyledger.operators.frames import local_frame
+from skyledger.operators.scratch import Scratch
+from tests.llm.corpus import prose
+
+ORIGINAL = prose(1, 300).split()
+LARGE = SMALL_CLASS_MEMBERS + 8
+
+
+def with_other_end(words: int, seed: int) -> list[str]:
+    return ORIGINAL[:-words] + prose(seed, words).split()
+
+
+def copies(words: list[str], count: int, edits: int, seed: int) -> list[str]:
+    """Texts in each of which some words, at least a shingle apart, are replaced by new ones."""
+    rng = random.Random(seed)
+    changes = (set(rng.sample(range(5, len(words) - 5, 5), edits)) for _ in range(count))
+    return [
+        " ".join(f"new{rng.random()}" if n in changed else word for n, word in enumerate(words))
+        for changed in changes
+    ]
+
+
+def settled(spark, search, classes: list[list[str]]) -> list:
+    """Search one bucket that holds all classes. Nodes are numbered in the order given."""
+    labelled = ((label, text) for label, texts in enumerate(classes) for text in texts)
+    rows = [
+        {"key": 7, "node": node, "label": label, "text": text}
+        for node, (label, text) in enumerate(labelled)
+    ]
+    nodes = local_frame(spark, rows, "key bigint, node bigint, label bigint, text string")
+    with Scratch(spark, "bucket") as scratch:
+        texts = nodes.select("node", "text")
+        return search(nodes.drop("text"), texts, Similarity(), scratch).collect()
+
+
+def test_related_families_and_their_strays_never_meet_member_by_member(spark):
+    related = with_other_end(50, seed=2)
+    families = [copies(ORIGINAL, 300, edits=1, seed=3), copies(related, 200, edits=1, seed=4)]
+    strays = copies(ORIGINAL, 10, edits=9, seed=5) + copies(related, 10, edits=9, seed=6)
+    met = settled(spark, meetings, [*families, *([text] for text in strays)])
+    assert 0 < len(met) <= len(strays) * (len(strays) - 1) // 2
+    assert all(min(row.a.label, row.b.label) >= len(families) for row in met)
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_no_link_is_lost_between_classes_of_any_sizes(request, session):
+    sizes = [LARGE, LARGE + 5, LARGE, 3, 2, 1, 1]
+    classes = [
+        [" ".join(words), *copies(words, size - 1, edits=1, seed=seed)]
+        for seed, size in enumerate(sizes, 10)
+        for words in [with_other_end(26, seed)]
+    ]
+    classes.append([" ".join(ORIGINAL[:245])])
+    labels = [label for label, texts in enumerate(classes) for _ in texts]
+    words = list(word_sequences(pa.array([text for texts in classes for text in texts])))
+    links = {
+        (a, b)
+        for a, b in combinations(range(len(words)), 2)
+        if labels[a] != labels[b] and Similarity().holds(words[a], words[b])
+    }
+    assert {(labels[a], labels[b]) for a, b in links} == set(combinations(range(len(classes)), 2))
+    found = settled(request.getfixturevalue(session), pairs_across_classes, classes)
+    assert links <= set(map(tuple, found))
