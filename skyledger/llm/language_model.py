@@ -6,7 +6,7 @@ with the counts of the whole corpus. A block then builds the part of the backoff
 texts can reach, and traverses it. No count is pruned and no model is broadcast. A block mentions
 even the commonest n-gram once, so no shard is hot.
 
-N-grams are told apart by 64-bit hashes.
+N-grams are told apart by 64-bit hashes, and two that share one count as the same.
 """
 
 from __future__ import annotations
@@ -158,14 +158,16 @@ def _counted_grams(block: _Block, length: int, answers: pa.Table) -> Grams:
 def _score(blocks: pa.Table, answers: pa.Table, shares: int, smoothing: Smoothing) -> pa.Table:
     block = _Block.of_row(blocks, 0)
     grams = [_counted_grams(block, length + 1, answers) for length in range(smoothing.order)]
-    automaton = BackoffAutomaton(block.tokens, grams, shares, smoothing)
+    # Words that share a hash must share a code, or one of them would fail for ever, lacking an arc.
+    tokens = block.tokens[grams[0].position][grams[0].ending_at]
+    automaton = BackoffAutomaton(tokens, grams, shares, smoothing)
     word_counts = grams[0].counts[grams[0].ending_at]
     is_scored = block.tokens != START
     per_token = {
         "n_tokens": is_scored,
         "n_known": is_scored & (word_counts > 0),
         "base_score": is_scored * np.log10((word_counts + 1) / shares),
-        "score": automaton.traverse(block.tokens),
+        "score": automaton.traverse(tokens),
     }
     sums = {name: np.add.reduceat(values, block.starts) for name, values in per_token.items()}
     return pa.table(sums | {"given": blocks["given"][0].values})

@@ -4,10 +4,11 @@ import random
 from collections import Counter
 from math import log10
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import queries
+from skyledger.llm import batches, language_model, queries
 from skyledger.llm.backoff_automaton import Smoothing
 from skyledger.llm.language_model import SCORE_COLUMNS, score_texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
@@ -80,6 +81,18 @@ def test_the_automaton_scores_as_the_plain_model_does(spark, rows, order, block_
         assert [row[name] for name in SCORE_COLUMNS] == pytest.approx(model.scores(row.text))
 
 
+def test_words_that_share_a_hash_are_scored_as_one_word(monkeypatch):
+    monkeypatch.setattr(batches, "xxh3_64_intdigest", len)
+    block = language_model._Block.of_texts(pa.array(["a b cc a"]), pa.array([True]))
+    blocks = pa.table(block.as_row() | {"block": [0], "given": [[1]]})
+    requests = pa.Table.from_batches(language_model._request(blocks.to_batches(), 1, shards=1))
+    answers = language_model._answer(requests).append_column("length", [[1]])
+    shares = answers["total"][0].as_py() + answers["kinds"][0].as_py() + 1
+    (row,) = language_model._score(blocks, answers, shares, Smoothing(1)).to_pylist()
+    merged = "a a cc a"
+    assert row["score"] == pytest.approx(PlainModel([merged], Smoothing(1)).scores(merged)[-1])
+
+
 def test_without_training_all_is_unknown_and_no_rows_give_no_rows(spark):
     (row,) = score_texts(documents(spark, [(1, "a b")]), learn_from=F.lit(False)).collect()
     assert [row[name] for name in SCORE_COLUMNS] == [3, 0, 0, 0, 0]
