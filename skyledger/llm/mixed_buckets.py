@@ -55,17 +55,38 @@ def _in_mixed_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _linkable(profiles: DataFrame, threshold: float) -> DataFrame:
+def _profiles(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Each member once, with its ``shingles``, its ``bitmap`` and whether its class is large."""
+    nodes = scratch.store(members.select("node", "label").distinct())
+    classes = nodes.groupBy("label").agg(*named(uses="count(*)"))
+    return scratch.store(
+        texts.join(join_large_lookup(nodes, classes, "label", uses=classes), "node")
+        .withColumn("profile", _profile_of("text", similarity))
+        .selectExpr("node", "label", f"uses > {SMALL_CLASS_MEMBERS} AS is_large", "profile.*")
+    )
+
+
+def _holdings(profiles: DataFrame) -> DataFrame:
+    """Each class's distinct shingles, with the first and the last of its nodes that has each."""
+    return (
+        profiles.selectExpr("node", "label", "is_large", "explode(shingles) AS shingle")
+        .groupBy("shingle", "label", "is_large")
+        .agg(*named(first_node="min(node)", last_node="max(node)"))
+    )
+
+
+def _linkable(profiles: DataFrame, holdings: DataFrame, threshold: float) -> DataFrame:
     """The nodes of which enough shingles may be ``shared`` with other classes to link to one.
 
     A shingle that one class has to itself is held against the first and last node that has it,
     which needs no join and is exact for classes of one or two.
     """
     private = (
-        profiles.selectExpr("node", "label", "explode(shingles) AS shingle")
-        .groupBy("shingle")
-        .agg(*named(is_private="min(label) = max(label)", holders="array(min(node), max(node))"))
-        .where("is_private")
+        holdings.groupBy("shingle")
+        .agg(*named(classes="count(*)", holders="array(min(first_node), max(last_node))"))
+        .where("classes = 1")
         .selectExpr("explode(array_distinct(holders)) AS node")
         .groupBy("node")
         .agg(*named(private="count(*)"))
@@ -83,14 +104,8 @@ def _overlap_needed(size: str, other_size: str, threshold: float) -> str:
     return f"{literal(threshold / (1 + threshold))} * ({size} + {other_size})"
 
 
-def _overlaps(visits: DataFrame, profiles: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each ``node`` and ``host`` of the visits: how many of its shingles that class has."""
-    hosts = scratch.store(visits.selectExpr("host AS label").distinct())
-    offered = scratch.store(
-        join_large_lookup(profiles, hosts, "label", "left_semi", spread_by="node")
-        .selectExpr("label AS host", "explode(shingles) AS shingle")
-        .distinct()
-    )
+def _overlaps(visits: DataFrame, profiles: DataFrame, offered: DataFrame) -> DataFrame:
+    """For each ``node`` and ``host`` of the visits: how many of its shingles that class offers."""
     sought = (
         visits.select("node", "host")
         .distinct()
@@ -101,22 +116,16 @@ def _overlaps(visits: DataFrame, profiles: DataFrame, scratch: Scratch) -> DataF
     return found.groupBy("node", "host").agg(*named(overlap="count(*)"))
 
 
-def _guests_of_large_classes(
-    members: DataFrame, large: DataFrame, profiles: DataFrame, threshold: float, scratch: Scratch
-) -> DataFrame:
-    """Each member with every larger class of its bucket, as ``host``, that it could link to."""
+def _visits(members: DataFrame, large: DataFrame, threshold: float) -> DataFrame:
+    """Each member with every larger class of its bucket as ``host``, and the overlap ``needed``."""
     hosts = large.selectExpr("key", "label AS host", "uses AS host_uses", "smallest")
     visitors = members.selectExpr("key", "node", "label", "size", "coalesce(uses, 0) AS uses")
-    partner_size = f"greatest(smallest, {literal(threshold)} * size)"
-    visits = scratch.store(
+    needed = _overlap_needed("size", f"greatest(smallest, {literal(threshold)} * size)", threshold)
+    return (
         join_large_lookup(visitors, hosts, "key", "inner", spread_by="node")
         .where("uses < host_uses OR uses = host_uses AND label < host")
-        .selectExpr(
-            "key", "node", "host", f"{_overlap_needed('size', partner_size, threshold)} AS needed"
-        )
+        .selectExpr("key", "node", "host", f"{needed} AS needed")
     )
-    admitted = visits.join(_overlaps(visits, profiles, scratch), ["node", "host"])
-    return scratch.store(admitted.where("overlap >= needed").join(members, ["key", "node"]))
 
 
 def meetings(
@@ -125,12 +134,9 @@ def meetings(
     """The members ``a`` and ``b`` of different classes that have to compare their bitmaps."""
     threshold = similarity.threshold - SLACK
     unsettled = _in_mixed_buckets(members, scratch)
-    profiles = scratch.store(
-        texts.join(unsettled.select("node", "label").distinct(), "node")
-        .select("node", "label", _profile_of("text", similarity).alias("profile"))
-        .select("node", "label", "profile.*")
-    )
-    remaining = scratch.store(unsettled.join(_linkable(profiles, threshold), "node"))
+    profiles = _profiles(unsettled, texts, similarity, scratch)
+    holdings = scratch.store(_holdings(profiles))
+    remaining = scratch.store(unsettled.join(_linkable(profiles, holdings, threshold), "node"))
     contenders = _in_mixed_buckets(remaining, scratch)
     large, any_large = scratch.store_counting(
         contenders.groupBy("key", "label")
@@ -140,7 +146,12 @@ def meetings(
     sized = join_large_lookup(contenders, large, ["key", "label"], uses=large, spread_by="node")
     guests = [sized.where("uses IS NULL").selectExpr("*", f"{_POOL}L AS host")]
     if any_large:
-        guests.append(_guests_of_large_classes(sized, large, profiles, threshold, scratch))
+        visits = scratch.store(_visits(sized, large, threshold))
+        offered = scratch.store(holdings.where("is_large").selectExpr("label AS host", "shingle"))
+        admitted = visits.join(_overlaps(visits, profiles, offered), ["node", "host"]).where(
+            "overlap >= needed"
+        )
+        guests.append(scratch.store(admitted.join(sized, ["key", "node"])))
     return join_splitting_hot_keys(
         sized.selectExpr("key", f"nvl2(uses, label, {_POOL}) AS host", f"{_MEMBER} AS a"),
         stack(some.selectExpr("key", "host", f"{_MEMBER} AS b") for some in guests),
