@@ -4,17 +4,22 @@ Equal texts collapse into one *node*. Nodes that share a key of their sketches s
 classes are the connected components of all near copies that share a bucket, but the buckets' pairs
 are never listed:
 
-1. Each member of a bucket is compared with the bucket's most central one. That joins up a family
-   of copies of any size with about one comparison a member.
-2. Buckets that still hold several classes are settled exactly. Members leave if too many of their
-   shingles occur in no other class, which empties the buckets that boilerplate has filled. Then
-   the members outside the largest class meet the others, and a bitmap bound spares most of these
-   meetings the fetching of texts. Neither test can reject a true pair.
+1. Each member of a bucket is compared with the bucket's most central one, its *pivot*. That joins
+   up a family of copies of any size with about one comparison a member.
+2. In buckets that still hold several classes, members leave if they can link to no other class.
+   Counting the shingles that no other class has empties the buckets that boilerplate has filled,
+   and the overlaps with the pivot part its family from related ones. Crowded buckets then get a
+   new pivot, and go through both steps again.
+3. The members that remain outside a bucket's largest class meet the others, and a bitmap bound
+   spares most of these meetings the fetching of texts.
+
+No bound can reject a true pair, so the classes do not depend on how often pivots are chosen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +29,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import literal, named
 from skyledger.llm.columns import column, let, packed, text_of, unpacked
 from skyledger.llm.order_minhash import SLACK, Similarity, parity_bitmap, word_sequences
-from skyledger.operators.frames import stack
+from skyledger.operators.frames import local_frame, stack
 from skyledger.operators.graphs import component_labels
 from skyledger.operators.lookups import join_large_lookup, join_splitting_hot_keys
 from skyledger.operators.scratch import Scratch, materialize
 
 _LONGS = pa.list_(pa.int64())
+_COMPARISON = pa.struct({"overlap": pa.int32(), "is_near": pa.bool_()})
+# Comparing two texts costs about as much as this many meetings of two bitmaps.
+_MEETINGS_PER_COMPARISON = 256
 
 
 def _sketch_of(text: str, similarity: Similarity) -> Column:
@@ -52,13 +60,13 @@ def _profile_of(text: str, similarity: Similarity) -> Column:
     return profile(text)
 
 
-def _are_near_copies(text: str, other_text: str, similarity: Similarity) -> Column:
-    @F.arrow_udf("boolean")
-    def verify(texts: pa.Array, others: pa.Array) -> pa.Array:
-        verdicts = map(similarity.holds, word_sequences(texts), word_sequences(others))
-        return pa.array(list(verdicts), pa.bool_())
+def _comparison_of(text: str, other_text: str, similarity: Similarity) -> Column:
+    @F.arrow_udf("overlap int, is_near boolean")
+    def compare(texts: pa.Array, others: pa.Array) -> pa.Array:
+        found = map(similarity.compare, word_sequences(texts), word_sequences(others))
+        return pa.array(list(found), _COMPARISON)
 
-    return verify(text, other_text)
+    return compare(text, other_text)
 
 
 def _nodes(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -71,10 +79,19 @@ def _nodes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _around_pivots(
+    members: DataFrame, scratch: Scratch, uses: DataFrame | None = None
+) -> DataFrame:
+    """Take each bucket's most central member out, and name it to the others as their ``pivot``."""
+    pivots = members.groupBy("key").agg(*named(pivot="max(struct(centrality, node)).node"))
+    with_pivots = join_large_lookup(members, pivots, "key", uses=uses)
+    return scratch.store(with_pivots.where("node <> pivot"))
+
+
 def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """``key``, ``node`` and ``pivot`` for the members of shared buckets other than their pivots.
 
-    The pivot is the member whose buckets are the fullest: in a family of copies, the original.
+    A member's ``centrality`` is how full its buckets are: in a family, the original has the most.
     """
     entries = nodes.selectExpr("node", "explode(sketch) AS key")
     buckets = scratch.store(entries.groupBy("key").agg(*named(uses="count(*)")).where("uses > 1"))
@@ -83,9 +100,7 @@ def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
             "key", "node", "sum(uses) OVER (PARTITION BY node) AS centrality"
         )
     )
-    pivots = members.groupBy("key").agg(*named(pivot="max(struct(centrality, node)).node"))
-    with_pivots = join_large_lookup(members, pivots, "key", uses=buckets)
-    return scratch.store(with_pivots.where("node <> pivot").drop("centrality"))
+    return _around_pivots(members, scratch, uses=buckets)
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -97,7 +112,7 @@ def _texts_of(members: DataFrame, nodes: DataFrame, rows: DataFrame, scratch: Sc
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of the stored pairs ``(src, dst)`` that are near copies."""
+    """The stored pairs ``(src, dst)``, with their ``overlap`` in shingles and ``is_near``."""
     loaded = pairs
     for end in ("src", "dst"):
         loaded = join_splitting_hot_keys(
@@ -107,7 +122,21 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             uses=pairs.selectExpr(end, "1 AS uses"),
             spread_by="src, dst",
         )
-    return loaded.where(_are_near_copies("src_text", "dst_text", similarity)).select("src", "dst")
+    comparison = _comparison_of("src_text", "dst_text", similarity).alias("comparison")
+    return loaded.select("src", "dst", comparison).select("src", "dst", "comparison.*")
+
+
+def _linking(
+    labels: DataFrame, pairs: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Verify pairs. Return the labels with the near copies' classes joined, and the verdicts."""
+    verdicts, found = scratch.store_measuring(
+        _verified(scratch.store(pairs), texts, similarity), links="count_if(is_near)"
+    )
+    if found["links"]:
+        links = [labels.toDF("src", "dst"), verdicts.where("is_near").select("src", "dst")]
+        labels = component_labels(stack(links), scratch)
+    return labels, verdicts
 
 
 def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -116,7 +145,10 @@ def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The stored members whose bucket has several classes, with the largest as ``main_label``."""
+    """The stored members of buckets with several classes, with ``bucket_size`` and ``is_main``.
+
+    A bucket's main class is its largest.
+    """
     mixed = scratch.store(
         members.groupBy("key", "label")
         .agg(*named(members="count(*)"))
@@ -125,32 +157,105 @@ def _in_mixed_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
         .where("main.members < uses")
         .selectExpr("key", "uses", "main.label AS main_label")
     )
-    return join_large_lookup(members, mixed, "key", "inner", uses=mixed).drop("uses")
+    return join_large_lookup(members, mixed, "key", "inner", uses=mixed).selectExpr(
+        "* EXCEPT (uses, main_label)", "uses AS bucket_size", "label = main_label AS is_main"
+    )
+
+
+def _profiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles and bitmap of each member and pivot. A node that is no member has no label."""
+    involved = (
+        members.selectExpr("stack(2, node, label, pivot, NULL) AS (node, label)")
+        .groupBy("node")
+        .agg(*named(label="max(label)"))
+    )
+    return (
+        texts.join(involved, "node")
+        .select("node", "label", _profile_of("text", similarity).alias("profile"))
+        .select("node", "label", "profile.*")
+    )
 
 
 def _linkable(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes of which enough shingles may be ``shared`` with other classes to link to one.
 
-    A shingle that one class has to itself is held against the first and last node that has it,
-    which needs no join and is exact for classes of one or two.
+    A shingle that one class has to itself is held against the first and last member that has it,
+    which needs no join and is exact for classes of one or two. A node's ``own`` shingles are those
+    that no other member or pivot has.
     """
     private = (
-        profiles.selectExpr("node", "label", "explode(shingles) AS shingle")
+        profiles.selectExpr("nvl2(label, node, NULL) AS node", "label", "explode(shingles) shingle")
         .groupBy("shingle")
-        .agg(*named(is_private="min(label) = max(label)", holders="array(min(node), max(node))"))
+        .agg(
+            *named(
+                is_private="min(label) = max(label)",
+                is_own="count(*) = 1",
+                holders="array(min(node), max(node))",
+            )
+        )
         .where("is_private")
-        .selectExpr("explode(array_distinct(holders)) AS node")
+        .selectExpr("explode(array_distinct(holders)) AS node", "is_own")
         .groupBy("node")
-        .agg(*named(private="count(*)"))
+        .agg(*named(private="count(*)", own="count_if(is_own)"))
     )
     return (
         profiles.selectExpr("node", "bitmap", "size(shingles) AS size")
         .join(private, "node", "left")
-        .selectExpr("node", "bitmap", "size", "size - coalesce(private, 0) AS shared")
+        .fillna(0, ["private", "own"])
+        .selectExpr("node", "bitmap", "size", "own", "size - private AS shared")
         .where(f"shared >= {literal(similarity.threshold - SLACK)} * size")
     )
 
 
+def _within_reach(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The stored members that could link to a rival with the best figures of their whole bucket.
+
+    Near copies overlap by at least the sum of their ``due``. They overlap by no more than what one
+    has in common with the pivot, plus what the other has beyond the pivot but not to itself. Each
+    term belongs to one text, so a maximum for each bucket stands in for all its pairs.
+    """
+    threshold = similarity.threshold - SLACK
+    margins = members.selectExpr(
+        "*",
+        f"{literal(threshold / (1 + threshold))} * size AS due",
+        "overlap - due AS inside",
+        "size - overlap - own - due AS beyond",
+    )
+    best = "struct(max(inside) {0} AS inside, max(beyond) {0} AS beyond, min(due) {0} AS due)"
+    rivals = scratch.store(
+        margins.groupBy("key").agg(
+            *named(
+                uses="count(*)",
+                anyone=best.format(""),
+                outsider=best.format("FILTER (WHERE NOT is_main)"),
+            )
+        )
+    )
+    return (
+        join_large_lookup(margins, rivals, "key", uses=rivals)
+        .selectExpr("*", "if(is_main, outsider, anyone) AS rival")
+        .where("inside + rival.beyond >= 0 AND beyond + rival.inside >= 0")
+        .where("shared >= due + rival.due")
+        .select("key", "node", "label", "centrality", "size", "shared", "bitmap")
+    )
+
+
+def _contenders(
+    members: DataFrame,
+    verdicts: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    scratch: Scratch,
+) -> DataFrame:
+    """The labelled members that could still join two classes, after meeting their pivots."""
+    unsettled = scratch.store(_in_mixed_buckets(members, scratch))
+    profiles = scratch.store(_profiles(unsettled, texts, similarity))
+    overlaps = verdicts.selectExpr("src AS node", "dst AS pivot", "overlap")
+    measures = _linkable(profiles, similarity).join(overlaps, "node")
+    linkable = scratch.store(unsettled.join(measures, ["node", "pivot"]))
+    return _in_mixed_buckets(scratch.store(_within_reach(linkable, similarity, scratch)), scratch)
+
+
 def _may_be_near_copies(similarity: Similarity) -> str:
     """Bounds that nodes ``a`` and ``b`` meet if their Jaccard index reaches the threshold."""
     threshold = similarity.threshold - SLACK
@@ -167,21 +272,11 @@ def _may_be_near_copies(similarity: Similarity) -> str:
     return f"if(least(a.shared, b.shared) >= {needed}, {differing} <= {allowed}, false)"
 
 
-def _pairs_across_classes(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Every pair of a bucket's labelled members that could still join two classes."""
-    unsettled = scratch.store(_in_mixed_buckets(members, scratch).drop("main_label"))
-    profiles = scratch.store(
-        texts.join(unsettled.select("node", "label").distinct(), "node")
-        .select("node", "label", _profile_of("text", similarity).alias("profile"))
-        .select("node", "label", "profile.*")
-    )
-    remaining = scratch.store(unsettled.join(_linkable(profiles, similarity), "node"))
-    contenders = scratch.store(_in_mixed_buckets(remaining, scratch))
-    member = "struct(node, label, size, shared, bitmap, label = main_label AS is_main)"
+def _pairs_across_classes(contenders: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of a bucket's contenders that their bitmaps do not rule out."""
+    member = "struct(node, label, size, shared, bitmap, is_main)"
     everyone = contenders.selectExpr("key", f"{member} AS a")
-    outsiders = contenders.where("label <> main_label").selectExpr("key", f"{member} AS b")
+    outsiders = contenders.where("NOT is_main").selectExpr("key", f"{member} AS b")
     return (
         join_splitting_hot_keys(everyone, outsiders, "key", "inner", spread_by="a.node")
         .where(f"if(a.is_main OR a.label < b.label, {_may_be_near_copies(similarity)}, false)")
@@ -196,15 +291,26 @@ def _class_labels(
     """``node`` and ``label`` for every node that has a near copy."""
     members = _bucket_members(nodes, scratch)
     texts = _texts_of(members, nodes, rows, scratch)
-    spokes = scratch.store(members.selectExpr("node AS src", "pivot AS dst").distinct())
-    labels = component_labels(scratch.store(_verified(spokes, texts, similarity)), scratch)
-
-    labelled = scratch.store(_with_labels(members.drop("pivot"), labels))
-    pairs = scratch.store(_pairs_across_classes(labelled, texts, similarity, scratch))
-    bridges, found = scratch.store_counting(_verified(pairs, texts, similarity))
-    if not found:
-        return labels
-    return component_labels(stack([labels.toDF("src", "dst"), bridges]), scratch)
+    labels = local_frame(rows.sparkSession, [], "node bigint, label bigint")
+    meetings_before = inf
+    while True:
+        spokes = members.selectExpr("node AS src", "pivot AS dst").distinct()
+        labels, verdicts = _linking(labels, spokes, texts, similarity, scratch)
+        labelled = scratch.store(_with_labels(members, labels))
+        contenders, left = scratch.store_measuring(
+            _contenders(labelled, verdicts, texts, similarity, scratch),
+            members="count(*)",
+            meetings="sum(if(is_main, 0D, bucket_size))",
+        )
+        if not left["members"]:
+            return labels
+        # New pivots can spare the meetings that are left, but hardly more than the last ones did.
+        gain = min(left["meetings"], meetings_before - left["meetings"])
+        if gain <= _MEETINGS_PER_COMPARISON * left["members"]:
+            pairs = _pairs_across_classes(contenders, similarity)
+            return _linking(labels, pairs, texts, similarity, scratch)[0]
+        ranked = contenders.selectExpr("key", "node", "if(is_main, centrality, 0) AS centrality")
+        members, meetings_before = _around_pivots(ranked, scratch), left["meetings"]
 
 
 def _classified(

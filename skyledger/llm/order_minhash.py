@@ -89,11 +89,11 @@ class Similarity:
         chosen = shingles[np.sort(positions)] + np.arange(taken, dtype=np.uint64)
         return (scrambled(chosen).sum(axis=1) + salts).view(np.int64)
 
-    def holds(self, words: np.ndarray, other_words: np.ndarray) -> bool:
-        """Whether two word sequences are near copies."""
+    def compare(self, words: np.ndarray, other_words: np.ndarray) -> tuple[int, bool]:
+        """How many shingles two word sequences have in common, and whether they are near copies."""
         shingles, others = self.shingles(words), self.shingles(other_words)
         shared = len(np.intersect1d(shingles, others, assume_unique=True))
         if shared + SLACK < self.threshold * (len(shingles) + len(others) - shared):
-            return False
+            return shared, False
         allowed = int((1 - self.threshold) * max(len(words), len(other_words)) + SLACK)
-        return banded_edit_distance(words, other_words, allowed) is not None
+        return shared, banded_edit_distance(words, other_words, allowed) is not None

@@ -103,6 +103,32 @@ def test_classes_are_those_of_comparing_all_pairs(shuffling_spark, rows, monkeyp
     assert compared[1] > 0 and sum(compared) < 10 * len(rows)
 
 
+def test_related_families_are_parted_without_meeting(spark, monkeypatch):
+    """Three families have 85% of their words in common: enough to share buckets, not to link."""
+    originals = [f"{prose(1, 170)} {prose(10 + family, 30)}" for family in range(3)]
+    rows = [(n, f"{originals[n % 3]} copy{n}") for n in range(4500)]
+    keys = [set(sketch_of(text, Similarity())) for text in originals]
+    assert set.intersection(*keys)
+
+    monkeypatch.delattr(near_duplicates, "_pairs_across_classes")
+    found = classify_near_duplicates(documents(spark, rows), keep=["doc_id"])
+    assert bag(found) == {(n, n % 3, 1500): 1 for n, _ in rows}
+
+
+def test_new_pivots_do_not_change_the_classes(spark, rows, monkeypatch):
+    choose, choices = near_duplicates._around_pivots, []
+
+    def count_and_choose(members, *others, **options):
+        choices.append(members)
+        return choose(members, *others, **options)
+
+    monkeypatch.setattr(near_duplicates, "_around_pivots", count_and_choose)
+    monkeypatch.setattr(near_duplicates, "_MEETINGS_PER_COMPARISON", 2)
+    found = classify_near_duplicates(documents(spark, rows), keep=["doc_id"])
+    assert bag(found) == classes_from_all_pairs(rows)
+    assert len(choices) > 1
+
+
 def test_dropping_leaves_one_unchanged_row_of_each_class(spark):
     long = prose(1, 200_000)
     rows = [(3, long), (2, f"{long} more"), (9, long[:600_000]), (7, None), (7, ""), (7, "")]
