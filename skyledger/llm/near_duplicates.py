@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import literal, named
-from skyledger.llm.columns import column, let, packed, text_of, unpacked
+from skyledger.llm.columns import column, let, packed, text_of, unpacked, with_evaluated
 from skyledger.llm.order_minhash import SLACK, Similarity, parity_bitmap, word_sequences
 from skyledger.operators.frames import local_frame, stack
 from skyledger.operators.graphs import component_labels
@@ -376,6 +376,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each class: that with the smallest id, or one of those tied."""
     classified = _classified(documents, similarity, id_column, text_column, None)
-    keepers = classified.where("digest = keeper.digest AND id <=> keeper.id")
-    alone = classified.where("keeper IS NULL")
-    return unpacked(alone.unionByName(keepers.dropDuplicates(["digest"])))
+    # Neither filter can sink below the evaluated column, so both halves share one join's shuffle.
+    is_keeper = "digest = keeper.digest AND id <=> keeper.id"
+    judged = with_evaluated(classified, is_keeper=f"nvl2(keeper, {is_keeper}, NULL)")
+    keepers = judged.where("is_keeper").select("given", "digest").dropDuplicates(["digest"])
+    alone = judged.where("is_keeper IS NULL").select("given", "digest")
+    return unpacked(alone.unionByName(keepers))
