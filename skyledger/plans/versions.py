@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import utc_date
 from skyledger.functions.expressions import all_matches, any_null, named
 from skyledger.operators.ordered import over, with_previous
+from skyledger.operators.scratch import materialize
+from skyledger.operators.sizing import fits_broadcast
 from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_IDENTITY
 
 # A report with a null in its identity is a flight of its own.
 LONE_REPORT_ID = f"if({any_null(FLIGHT_IDENTITY)}, flight_raw_id, NULL)"
+_FLIGHT_HASH = f"xxhash64({', '.join(FLIGHT_IDENTITY)}, {LONE_REPORT_ID}) AS flight_hash"
 
 # Row ids are unique, so this bounds the reports of one flight that a task has to order.
 _IDS_PER_SLICE = 100_000
@@ -33,9 +37,23 @@ def current_reports(flights: DataFrame, *columns: str, **history: str) -> DataFr
 
 
 def current_versions(flights: DataFrame) -> DataFrame:
-    """Every flight's current report in full, with ``reports`` and ``first_loaded_at``."""
-    return current_reports(
-        flights, *flights.columns, reports="count(*)", first_loaded_at="min(loaded_at)"
+    """Every flight's current report in full, with ``reports`` and ``first_loaded_at``.
+
+    A report whose identity has a hash of its own is its flight's only one. So where the repeated
+    hashes can be broadcast, just their reports are sorted and compared, by the identity itself.
+    """
+    history = {"reports": "count(*)", "first_loaded_at": "min(loaded_at)"}
+    hashed = flights.selectExpr("*", _FLIGHT_HASH)
+    counted = hashed.groupBy("flight_hash").count()
+    repeated = materialize(counted.where("count > 1").drop("count"), "repeated_flights")
+    if not fits_broadcast(repeated):
+        return current_reports(flights, *flights.columns, **history)
+    sole, contested = (
+        hashed.join(F.broadcast(repeated), "flight_hash", how).drop("flight_hash")
+        for how in ("left_anti", "left_semi")
+    )
+    return current_reports(contested, *flights.columns, **history).unionByName(
+        sole.selectExpr("*", "1L AS reports", "loaded_at AS first_loaded_at")
     )
 
 
