@@ -81,9 +81,14 @@ def leading_part(prefix: str) -> str:
 
 def folder_date_of(path: str, prefix: str = DEFAULT_PREFIX) -> str:
     """SQL for the folder date in a flight file's path; null for any other path."""
-    start, end = re.escape(leading_part(prefix)), re.escape(FLIGHT_FILE_SUFFIX)
-    pattern = literal(rf"(?s)\A{start}(?!0000)({FOLDER_NAME})/.*{end}\z")
-    return f"try_cast({cleaning.text(f'regexp_extract({path}, {pattern})')} AS date)"
+    start = leading_part(prefix)
+    folder = f"substr({path}, {len(start) + 1}, {len('yyyy-mm-dd')})"
+    folder_and_slash = f"substr({path}, {len(start) + 1}, {len('yyyy-mm-dd/')})"
+    is_flight_file = (
+        f"startswith({path}, {literal(start)}) AND endswith({path}, {literal(FLIGHT_FILE_SUFFIX)}) "
+        f"AND {folder_and_slash} RLIKE '^(?!0000){FOLDER_NAME}/'"
+    )
+    return f"try_cast(if({is_flight_file}, {folder}, NULL) AS date)"
 
 
 def csv_fields(line: str) -> str:

@@ -135,3 +135,15 @@ def test_literals_survive_quotes_and_nulls(evaluate):
 def test_the_delay_reason_is_the_first_positive_cause(spark, delay, causes, reason):
     rows = staged_frame(spark, [flight(dep_delay_min=delay, **dict(zip(CAUSES.values(), causes)))])
     assert rows.selectExpr(labels.delay_reason()).first()[0] == reason
+
+
+def test_a_folder_date_is_found_without_matching_a_pattern_against_the_whole_path(evaluate):
+    expected = {
+        "flights/2026-03-01/.csv.gz": date(2026, 3, 1),
+        "flights/2026-03-01/a\nb/c.csv.gz": date(2026, 3, 1),
+        "flights/2026-03-01.csv.gz": None,
+        "flights/2026-03-011/a.csv.gz": None,
+        "flights/2026-03-01/a.csv.gz\n": None,
+    }
+    assert evaluate(folder_date_of("x"), expected) == expected
+    assert "regexp_extract" not in folder_date_of("x")
