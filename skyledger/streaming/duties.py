@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions.clocks import plus_minutes, time_slot, utc_date
 from skyledger.functions.expressions import is_one_of, named
 from skyledger.functions.labels import IS_DELAYED
-from skyledger.operators.frames import cached, distinct_values, stack
+from skyledger.operators.frames import distinct_values, stack
 from skyledger.operators.ordered import collapse_runs
+from skyledger.operators.scratch import Scratch
 from skyledger.plans.timelines import with_departures
 from skyledger.streaming.sinks import for_each_batch, has_batch
 from skyledger.warehouse.layout import Warehouse
@@ -54,26 +55,31 @@ def _joined_up(stints: DataFrame) -> DataFrame:
             "miles": "cast(sum(miles) AS decimal(22,2))",
             "delayed_flights": "sum(delayed_flights)",
             "has_changed": "count(slot) > 0",
-            "periods": "collect_set(period)",
+            "first_period": "min(period)",
+            "last_period": "max(period)",
         },
     )
 
 
-def _absorb(table: DatedTable, stints: DataFrame, batch_id: int) -> None:
-    """Join stints to the stored duties in their reach, and rewrite the periods that change."""
+def _absorb(table: DatedTable, departures: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    """Join departures to the stored duties in their reach, and rewrite the periods that change."""
     reaches_back_to = utc_date(plus_minutes("min(first_departure)", str(-REST_MINUTES)))
     reaches_up_to = f"unix_micros({plus_minutes('max(last_departure)', str(REST_MINUTES))})"
-    earliest, latest = stints.selectExpr(table.period(reaches_back_to), reaches_up_to).first()
-    if earliest is None:
+    stints, reach = scratch.store_measuring(
+        _stints(departures), earliest=table.period(reaches_back_to), latest=reaches_up_to
+    )
+    if (earliest := reach["earliest"]) is None:
         return
-    in_reach = f"first_departure <= timestamp_micros({latest})"
+    in_reach = f"first_departure <= timestamp_micros({reach['latest']})"
     nearby = table.read(period for period in table.periods() if period >= earliest).where(in_reach)
     pieces = stack([nearby, stints]).selectExpr("*", f"{table.period()} AS period")
-    with cached(_joined_up(pieces)) as duties:
-        periods = distinct_values(duties.where("has_changed"), "explode(periods)")
-        beyond_reach = table.read(periods).where(f"NOT {in_reach}")
-        rewritten = duties.where(is_one_of(table.period(), periods))
-        table.rewrite(stack([beyond_reach, rewritten]), periods, progress=batch_id)
+    # A cache would not last: Spark drops those that derive from a table when it is refreshed.
+    duties = scratch.store(_joined_up(pieces))
+    days = "explode(sequence(first_period, last_period)) AS day"
+    periods = distinct_values(duties.where("has_changed").selectExpr(days), table.period("day"))
+    beyond_reach = table.read(periods).where(f"NOT {in_reach}")
+    rewritten = duties.where(is_one_of(table.period(), periods))
+    table.rewrite(stack([beyond_reach, rewritten]), periods, progress=batch_id)
 
 
 def maintain_duty_periods(
@@ -81,7 +87,7 @@ def maintain_duty_periods(
 ) -> DataStreamWriter:
     """Join each batch's departures to the stored duties. A late one can merge two of them.
 
-    Only the periods that gain, lose or change a duty are rewritten.
+    Only the periods that a new or changed duty reaches into are rewritten.
     """
     table = warehouse.table(DUTY_PERIODS)
     departures = (
@@ -92,7 +98,7 @@ def maintain_duty_periods(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not has_batch(table, batch_id):
-            with cached(_stints(batch)) as stints:
-                _absorb(table, stints, batch_id)
+            with Scratch(warehouse.spark, "duties") as scratch:
+                _absorb(table, batch, batch_id, scratch)
 
     return for_each_batch(warehouse, DUTY_PERIODS.name, departures, write)

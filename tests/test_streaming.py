@@ -19,6 +19,7 @@ from skyledger.warehouse.tables import TableSpec
 from tests.awkward import write_awkward_snapshot
 from tests.builders import LOADED_AT, flight, record, staged_frame, zone_frame
 from tests.comparison import assert_same_rows, bag, run_sql
+from tests.executions import executed_plans, steps
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +133,11 @@ def test_late_cancellations_raise_an_alert_across_midnight_without_stream_state(
         (1, False), (1, False), (3, True), (2, False), (2, False)
     ]
     assert "state" not in warehouse.root.names("streams/cancellation_periods")
+
+
+def test_a_batch_is_joined_up_into_duties_once(spark, warehouse):
+    job = partial(duties.maintain_duty_periods, warehouse, zone_frame(spark))
+    with executed_plans(spark) as plans:
+        replay.replay(job, staged_frame(spark, [flight(), late(scheduled_dep_tm="1100")]), waves=2)
+    assert sum(bool(steps([plan], "Window")) for plan in plans) == 2
+    assert bag(warehouse.read(duties.DUTY_PERIODS).select("flights")) == {(2,): 1}
