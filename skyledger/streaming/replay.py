@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.expressions import named
-from skyledger.operators.scratch import scratch_folder
+from skyledger.operators.scratch import save_measuring, scratch_folder
+from skyledger.session import side_by_side
 
 WAVES = 3
 ARRIVAL_ORDER = "unix_seconds(loaded_at)"
@@ -23,7 +24,14 @@ class Feed:
         self._folder = scratch_folder(self._spark, "feed")
         first, last = rows.selectExpr(f"min({ARRIVAL_ORDER})", f"max({ARRIVAL_ORDER})").first()
         wave = f"width_bucket({ARRIVAL_ORDER}, {first or 0}, {(last or 0) + 1}, {waves}) - 1"
-        rows.select("*", *named(wave=wave)).write.partitionBy("wave").parquet(self._folder / "held")
+        numbered = rows.select("*", *named(wave=wave))
+
+        # One write per wave: a partitioned write would make each task sort all the rows it reads.
+        def hold(number: int) -> int:
+            own = numbered.where(f"wave = {number}").drop("wave")
+            return save_measuring(own, self._folder / f"held/{number}", rows="count(*)")["rows"]
+
+        self._sizes = dict(enumerate(side_by_side(self._spark, hold, range(waves))))
         self._folder.make("arrived")
 
     def stream(self) -> DataFrame:
@@ -33,8 +41,8 @@ class Feed:
 
     def release(self, wave: int) -> None:
         """Let a wave arrive, all at once."""
-        if self._folder.has(f"held/wave={wave}"):
-            self._folder.rename(f"held/wave={wave}", f"arrived/{wave}")
+        if self._sizes.pop(wave, 0):
+            self._folder.rename(f"held/{wave}", f"arrived/{wave}")
 
     def close(self) -> None:
         """Remove this feed's copy of the rows."""

@@ -141,3 +141,17 @@ def test_a_batch_is_joined_up_into_duties_once(spark, warehouse):
         replay.replay(job, staged_frame(spark, [flight(), late(scheduled_dep_tm="1100")]), waves=2)
     assert sum(bool(steps([plan], "Window")) for plan in plans) == 2
     assert bag(warehouse.read(duties.DUTY_PERIODS).select("flights")) == {(2,): 1}
+
+
+def replay_without_sorting_whole_rows(spark, job, *tables):
+    with executed_plans(spark) as plans:
+        replay.replay(job, *tables)
+    sorts = steps(plans, "Sort")
+    assert sorts and not [sort for sort in sorts if "wheels_on_tm" in sort or "updated_at" in sort]
+
+
+def test_days_are_counted_without_sorting_the_fed_flights(spark, warehouse):
+    job = partial(days.count_flight_days, warehouse)
+    replay_without_sorting_whole_rows(spark, job, staged_frame(spark, [flight(), late()]))
+    assert bag(days.flight_days(warehouse).select("flights")) == {(2,): 1}
+    assert warehouse.table(days.DAY_COUNTS).progress == 1, "an empty wave makes no batch"
