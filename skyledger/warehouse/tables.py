@@ -17,17 +17,22 @@ from operator import attrgetter
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.functions.clocks import within_calendar
 from skyledger.functions.expressions import any_of, is_one_of, literal, named
 from skyledger.operators.frames import cached, distinct_values, parse_schema
 from skyledger.operators.keys import without_keys_of
+from skyledger.operators.scratch import Scratch
+from skyledger.operators.sizing import fits_broadcast
 from skyledger.sources.filesystem import Folder, WorkFolder
 
 Grain = Literal["day", "month"]
 Period = date | None
 
 PERIOD = "period"
+# What a column takes at least in a row in memory, however well Parquet has packed it.
+_FIELD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -288,6 +293,16 @@ class DatedTable(_Stored):
         self._commit(state)
         self._show(state)
 
+    def _rival_keys(self, batch: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+        """A batch's keys in the periods that have rows already; no others can replace any.
+
+        They are mostly few enough to broadcast, which spares the stored rows a shuffle and a sort.
+        """
+        late = batch.where(is_one_of(self.period(), self.periods())).selectExpr(*keys)
+        rivals, count = scratch.store_counting(late)
+        is_small = fits_broadcast(rivals, count * len(keys) * _FIELD_BYTES)
+        return F.broadcast(rivals) if is_small and fits_broadcast(rivals) else rivals
+
     def upsert(
         self, batch: DataFrame, keys: Sequence[str], superseded: str = "false"
     ) -> set[Period]:
@@ -300,10 +315,11 @@ class DatedTable(_Stored):
         if not self.is_built:
             self.replace(batch)
             return self.periods()
-        with cached(batch.selectExpr(*self.columns)) as new:
+        with cached(batch.selectExpr(*self.columns)) as new, Scratch(self.spark, "keys") as scratch:
             if periods := distinct_values(new, self.period()):
-                stored = self.read(periods).where(f"({superseded}) IS NOT TRUE")
-                kept = without_keys_of(stored, new, keys) if keys else stored
+                kept = self.read(periods).where(f"({superseded}) IS NOT TRUE")
+                if keys and periods & self.periods():
+                    kept = without_keys_of(kept, self._rival_keys(new, keys, scratch), keys)
                 self.rewrite(kept.unionByName(new), periods)
         return periods
 

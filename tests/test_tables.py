@@ -6,9 +6,11 @@ from datetime import date
 import pytest
 
 from skyledger.operators.frames import local_frame
+from skyledger.operators.sizing import BROADCAST_LIMIT_SETTING
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.tables import DatedTable, TableSpec
 from tests.comparison import bag
+from tests.executions import executed_plans, steps
 
 SPEC = TableSpec("dds", "things", "day date, key string, version int", dated_by="day")
 KEY = ["day", "key"]
@@ -155,3 +157,16 @@ def test_monthly_periods_in_a_folder_with_an_odd_name(spark, tmp_path):
     assert [table.neighbour(march, step) for step in (-1, 1)] == [
         date(2024, 2, 1), date(2024, 4, 1)
     ]
+
+
+def test_an_upsert_broadcasts_its_few_late_keys_however_large_the_batch(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_LIMIT_SETTING, "10000")
+    table = Warehouse.scratch(session).table(SPEC)
+    table.replace(things(session, *STORED))
+    batch = [(MONDAY, "a", 2), *((date(2024, 3, 6), str(key), 2) for key in range(2000))]
+    with executed_plans(session) as plans:
+        table.upsert(things(session, *batch), KEY)
+    assert steps(plans, "BroadcastHashJoin") and not steps(plans, "SortMergeJoin")
+    assert bag(table.read()) == Counter([*STORED[1:], *batch])
