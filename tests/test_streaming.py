@@ -155,3 +155,10 @@ def test_days_are_counted_without_sorting_the_fed_flights(spark, warehouse):
     replay_without_sorting_whole_rows(spark, job, staged_frame(spark, [flight(), late()]))
     assert bag(days.flight_days(warehouse).select("flights")) == {(2,): 1}
     assert warehouse.table(days.DAY_COUNTS).progress == 1, "an empty wave makes no batch"
+
+
+def test_cancellations_are_followed_without_sorting_the_fed_flights(spark, warehouse):
+    job = partial(cancellations.maintain_standing_cancellations, warehouse)
+    replay_without_sorting_whole_rows(spark, job, staged_frame(spark, [flight(cancelled=True)] * 2))
+    standing = warehouse.read(cancellations.STANDING_CANCELLATIONS)
+    assert bag(standing.select("flight_raw_id", "reports")) == {(2, 2): 1}
