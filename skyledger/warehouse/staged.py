@@ -36,7 +36,9 @@ def adopt_flights(warehouse: Warehouse, flights: DataFrame, prefix: str = DEFAUL
     rows = flights.selectExpr(
         "*", "bigint(NULL) AS record_no", f"{folder_date_of('source_file', prefix)} AS folder_date"
     )
-    warehouse.table(layout.STAGED_FLIGHTS).overwrite_partition(rows, ADOPTED_LOAD_NO)
+    # The write sorts each task's rows by folder. Rebalancing bounds them, whatever the input files.
+    by_folder = rows.hint("rebalance", "folder_date")
+    warehouse.table(layout.STAGED_FLIGHTS).overwrite_partition(by_folder, ADOPTED_LOAD_NO)
 
 
 def highest_adopted_id(warehouse: Warehouse) -> int:

@@ -24,6 +24,7 @@ from skyledger.warehouse import layout, ledger, staged
 from skyledger.warehouse.tables import PartitionedTable
 from tests.builders import airport_frame, attempt, flight, record, staged_frame, zone_frame
 from tests.comparison import bag
+from tests.executions import executed_plans, steps
 
 
 def published_flights(warehouse):
@@ -271,3 +272,12 @@ def test_a_query_can_be_written_from_the_command_line(spark, data_root, tmp_path
     snapshot, output = str(data_root / "sf0.001"), str(tmp_path / "routes")
     assert cli.main(["query", "top_routes", "--snapshot", snapshot, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 10
+
+
+def test_adopted_flights_are_rebalanced_before_tasks_sort_them_by_folder(spark, warehouse):
+    flights = staged_frame(spark, [flight(), flight(), flight(source_file="by hand")])
+    with executed_plans(spark) as plans:
+        staged.adopt_flights(warehouse, flights)
+    assert any("folder_date" in step and "REBALANCE" in step for step in steps(plans, "Exchange"))
+    adopted = staged.committed_flights(warehouse)
+    assert bag(adopted.select("folder_date")) == {(date(2026, 1, 5),): 2, (None,): 1}
