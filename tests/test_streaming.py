@@ -162,3 +162,9 @@ def test_cancellations_are_followed_without_sorting_the_fed_flights(spark, wareh
     replay_without_sorting_whole_rows(spark, job, staged_frame(spark, [flight(cancelled=True)] * 2))
     standing = warehouse.read(cancellations.STANDING_CANCELLATIONS)
     assert bag(standing.select("flight_raw_id", "reports")) == {(2, 2): 1}
+
+
+def test_bursts_are_found_without_sorting_the_fed_flights(spark, warehouse):
+    job = partial(cancellations.watch_cancellation_bursts, warehouse, zone_frame(spark))
+    replay_without_sorting_whole_rows(spark, job, staged_frame(spark, [flight(cancelled=True)] * 3))
+    assert bag(warehouse.read(cancellations.CANCELLATION_PERIODS).select("alert")) == {(True,): 3}
