@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.expressions import literal, named
+from skyledger.functions.expressions import literal
 from skyledger.sources import file_tasks
 from skyledger.sources.filesystem import Folder
 from skyledger.sources.landing import LandingZone, folder_date_of
@@ -19,23 +19,22 @@ def restore_files(lines: DataFrame, root: Folder) -> None:
     """Write ``(source_file, line_no, line_text)`` as files under ``root``, gzipped by name.
 
     Gzip members can be concatenated, so a large file is sorted and compressed in parallel chunks
-    and only its compressed bytes pass through the task that writes it.
+    and only its compressed bytes pass through the task that writes it. A Python worker holds the
+    text of one chunk at a time.
     """
     refusal = "raise_error('path leaves the landing zone: ' || source_file)"
-    in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
     chunks = (
         lines.selectExpr(
             f"if({_LEAVES_THE_ROOT}, {refusal}, source_file) AS source_file",
             f"line_no div {LINES_PER_CHUNK} AS chunk_no",
             "line_no",
-            "line_text",
+            "binary(line_text) AS line",
         )
         .groupBy("source_file", "chunk_no")
-        .agg(*named(content=rf"binary(array_join({in_order}, '\n') || '\n')"))
+        .applyInArrow(file_tasks.pack_chunk, "source_file string, chunk_no bigint, content binary")
     )
     (
-        chunks.mapInArrow(file_tasks.compress_chunks, chunks.schema)
-        .repartition("source_file")
+        chunks.repartition("source_file")
         .sortWithinPartitions("source_file", "chunk_no")
         .mapInArrow(partial(file_tasks.write_chunks, root=root.location), "source_file string")
         .write.format("noop")

@@ -228,24 +228,25 @@ def read_files(
             yield _record_batch(1, {**file, "damage": "bad_gzip"})
 
 
-def compress_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gzip the ``content`` of the chunks whose ``source_file`` ends in ``.gz``."""
-    for batch in batches:
-        contents = [
-            gzip.compress(row["content"], compresslevel=1, mtime=0)
-            if row["source_file"].endswith(".gz")
-            else row["content"]
-            for row in batch.to_pylist()
-        ]
-        compressed = pa.array(contents, pa.binary())
-        yield batch.drop_columns("content").append_column("content", compressed)
+def pack_chunk(lines: pa.Table) -> pa.Table:
+    """Join one chunk's lines in order into its ``content``, gzipped if the name ends in ``.gz``."""
+    in_order = lines.sort_by([("line_no", "ascending"), ("line", "ascending")])["line"]
+    content = b"\n".join(in_order.drop_null().to_numpy()) + b"\n"
+    if lines["source_file"][0].as_py().endswith(".gz"):
+        content = gzip.compress(content, compresslevel=1, mtime=0)
+    chunk = lines.select(["source_file", "chunk_no"]).take([0])
+    return chunk.append_column("content", pa.array([content], pa.binary()))
 
 
 def write_chunks(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Write each file's chunks, which arrive in order, under its own name, and yield that name."""
-    chunks = (row for batch in batches for row in batch.to_pylist())
-    for source_file, own_chunks in groupby(chunks, key=itemgetter("source_file")):
+    chunks = (
+        chunk
+        for batch in batches
+        for chunk in zip(batch["source_file"].to_pylist(), batch["content"])
+    )
+    for source_file, own_chunks in groupby(chunks, key=itemgetter(0)):
         with create_file(f"{root}/{source_file}") as stream:
-            for chunk in own_chunks:
-                stream.write(chunk["content"])
+            for _, content in own_chunks:
+                stream.write(content.as_buffer())
         yield pa.record_batch({"source_file": [source_file]})

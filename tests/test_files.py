@@ -139,3 +139,17 @@ def test_the_zone_file_binds_by_position(spark, sender):
     assert set(bag(read_zone_file(spark, path))) == {
         ("AAA", "UTC"), (None, None), (" b ", "nowhere")
     }
+
+
+def test_a_worker_is_handed_one_chunk_of_a_file_at_a_time(spark, tmp_path, monkeypatch):
+    pack_chunk = file_tasks.pack_chunk
+
+    def note_size(lines):
+        size = pa.array([f"{len(lines)} ".encode()])
+        return pack_chunk(lines).drop_columns("content").append_column("content", size)
+
+    monkeypatch.setattr(file_tasks, "pack_chunk", note_size)
+    lines = spark.range(2 * archive.LINES_PER_CHUNK + 1).selectExpr("id line_no", "'a' line_text")
+    archive.restore_file(lines, Folder(spark, str(tmp_path)), "sizes.txt")
+    sizes = map(int, (tmp_path / "sizes.txt").read_text().split())
+    assert list(sizes) == [archive.LINES_PER_CHUNK, archive.LINES_PER_CHUNK, 1]
