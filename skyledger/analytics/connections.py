@@ -16,25 +16,42 @@ from pyspark.sql import DataFrame
 from skyledger.functions.clocks import MINUTES_PER_DAY, time_slot
 from skyledger.functions.expressions import named
 from skyledger.operators.ordered import over
+from skyledger.operators.sizing import estimated_bytes, shuffle_partitions
 from skyledger.plans.timelines import TIMING_COLUMNS, with_departures_and_arrivals
 from skyledger.plans.versions import current_reports
 
 MIN_CONNECTION_MINUTES, MAX_CONNECTION_MINUTES = 30, 180
 _REACH = MAX_CONNECTION_MINUTES - MIN_CONNECTION_MINUTES
 
-_LINE = ("airport_code", "carrier_code", "arrival_day", "far_end")
+_TIMETABLE = ("airport_code", "carrier_code", "arrival_day")
+_LINE = (*_TIMETABLE, "far_end")
 # Lengths, in minutes, of the aligned blocks from which any range of minutes is pieced together.
 _BLOCK_SIZES = (1, 4, 16, 64)
 _UP_TO = "RANGE BETWEEN UNBOUNDED PRECEDING AND"
 
+# In the windows, stops take some 200 times the bytes of the stored flights that they stem from.
+_STORED_BYTES_PER_TASK = 2 * 1024**2
+# Spark's estimate of a table of unknown size is vast.
+_MOST_TASKS_PER_PARTITION = 100
 
-def _stops(flights: DataFrame) -> DataFrame:
+
+def _tasks(flights: DataFrame) -> int:
+    """How many tasks share the stops. Adaptive execution sees only their small, shuffled size."""
+    usual = shuffle_partitions(flights.sparkSession)
+    by_size = estimated_bytes(flights) // _STORED_BYTES_PER_TASK
+    return min(max(usual, by_size), usual * _MOST_TASKS_PER_PARTITION)
+
+
+def _stops(flights: DataFrame, tasks: int) -> DataFrame:
     """The number of ``flights`` that share a line, a direction, a ``minute`` and an ``actual``.
 
     For an outbound flight those are its scheduled and real departure. For an inbound one they are
     the earliest departure that its passengers could catch, as scheduled and as flown. ``actual``
     is null for a cancelled flight. A line covers one arrival date, and an outbound flight joins
     the line of each date that it can serve.
+
+    One shuffle by carrier, airport and day, before the stops are entered twice, serves this
+    grouping and all the windows after it.
     """
     transfer = MIN_CONNECTION_MINUTES
     inbound = (
@@ -54,8 +71,10 @@ def _stops(flights: DataFrame) -> DataFrame:
             f"stack(2, {inbound}, {outbound}) AS (is_inbound, airport_code, other, minute, flown)",
         )
         .selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS arrival_day")
+        .selectExpr("* EXCEPT (cancelled, flown)", "if(cancelled, NULL, flown) AS actual")
+        .repartition(tasks, *_TIMETABLE)
         .selectExpr("*", "explode(array(NULL, other)) AS far_end")
-        .groupBy(*_LINE, "is_inbound", "minute", *named(actual="if(cancelled, NULL, flown)"))
+        .groupBy(*_LINE, "is_inbound", "minute", "actual")
         .agg(*named(flights="count(*)"))
     )
 
@@ -131,7 +150,7 @@ def connection_losses(flights: DataFrame, zones: DataFrame) -> DataFrame:
         subset=["cancelled", "carrier_code", "origin_code", "dest_code"]
     )
     timed = with_departures_and_arrivals(current, zones).where("scheduled_arrival IS NOT NULL")
-    inbound = _with_departed(_with_offers(_stops(timed))).where("is_inbound")
+    inbound = _with_departed(_with_offers(_stops(timed, _tasks(flights)))).where("is_inbound")
     weight = "if(far_end IS NULL, flights, -flights)"
     cancelled = "if(actual IS NULL, offered, offered - operated)"
     return (

@@ -135,3 +135,10 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(
 ):
     expected = run_sql(sql_for(QUERIES[name]), snapshot.folder)
     assert_same_rows(QUERIES[name](spark, snapshot.folder).toArrow(), expected)
+
+
+def test_stops_are_shuffled_once_and_before_they_are_entered_twice(spark, snapshot):
+    plan = plan_of(QUERIES["missed_connections"](spark, snapshot.folder))
+    (shuffle,) = (line for line in plan.splitlines() if re.search("Exchange.*arrival_day", line))
+    assert "far_end" not in shuffle
+    assert "REPARTITION_BY_NUM" in shuffle, "merged partitions would outgrow a task's memory"
