@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,10 +18,14 @@ from skyledger.warehouse.layout import Warehouse
 
 POLL_INTERVAL = "1 minute"
 
+# Spark lets a source be registered again, but not by two threads at once.
+_REGISTRATION = Lock()
+
 
 def present_files(landing: LandingZone) -> DataFrame:
     """A stream of listings: each batch has the flight files that the zone holds by then."""
-    landing.spark.dataSource.register(LandingZoneSource)
+    with _REGISTRATION:
+        landing.spark.dataSource.register(LandingZoneSource)
     reader = landing.spark.readStream.format(LandingZoneSource.name())
     return reader.load(root=landing.root.location, leading_part=leading_part(landing.prefix))
 
