@@ -12,7 +12,7 @@ from skyledger.sources.filesystem import Folder
 from skyledger.sources.landing import LandingZone, folder_date_of
 
 LINES_PER_CHUNK = 4096
-_LEAVES_THE_ROOT = r"source_file RLIKE r'(?:\A|/)\.\.(?:/|\z)'"
+_LEAVES_THE_ROOT = r"contains(source_file, '..') AND source_file RLIKE r'(?:\A|/)\.\.(?:/|\z)'"
 
 
 def restore_files(lines: DataFrame, root: Folder) -> None:

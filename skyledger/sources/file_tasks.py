@@ -31,6 +31,10 @@ _QUOTED_TEXT = '"[^"]*+(?:""[^"]*+)*+'
 # A comma and the field after it, quotes included. Python and Java read this pattern alike.
 FIELD_PATTERN = f',({_QUOTED_TEXT}"[^,]*+|[^,]*+)'
 _ENDS_INSIDE_QUOTES = f'(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}'.encode()
+# The same fields for Arrow, whose patterns cannot be possessive: each with the comma after it.
+_FIELD_AND_COMMA = '("(?:[^"]|"")*"(?:[^,"][^,]*)?|[^,]*),'
+# No UTF-8 text holds this byte.
+_FIELD_END = b"\xff"
 
 FOLDER_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 FLIGHT_FILE_SUFFIX = ".csv.gz"
@@ -52,6 +56,7 @@ RECORD_SCHEMA = pa.schema(
 _FIRST_READ_BYTES, _LARGEST_READ_BYTES = 16 * 1024, 4 * 1024**2
 # A quote that stays open for longer than this is taken to be broken, and ends with its line.
 LONGEST_QUOTE_BYTES = 64 * 1024**2
+_ROWS_SPLIT_AT_ONCE = 8192
 
 
 def dated_folders(root: str, leading_part: str) -> list[date]:
@@ -228,6 +233,55 @@ def read_files(
             yield _record_batch(1, {**file, "damage": "bad_gzip"})
 
 
+def split_fields(lines: pa.Array) -> pa.ListArray:
+    """The unquoted fields of CSV rows, however many there are."""
+    has_quotes = pc.match_substring(lines, '"').fill_null(False)
+    if not has_quotes.true_count:
+        return pc.split_pattern(lines, ",")
+    ended = pc.binary_join_element_wise(lines.filter(has_quotes), "", ",").cast(pa.binary())
+    parted = pc.replace_substring_regex(ended, _FIELD_AND_COMMA, rb"\1" + _FIELD_END)
+    plain = pc.replace_substring(lines.cast(pa.binary()), ",", _FIELD_END)
+    marked = pc.replace_with_mask(plain, has_quotes, pc.binary_slice(parted, 0, -1))
+    fields = pc.split_pattern(marked, _FIELD_END)
+    written = fields.values
+    is_quoted = pc.and_(pc.starts_with(written, '"'), pc.ends_with(written, '"'))
+    is_quoted = pc.and_(is_quoted, pc.not_equal(written, b'"'))
+    unquoted = pc.replace_substring(pc.binary_slice(written, 1, -1), '""', '"')
+    values = pc.if_else(is_quoted, unquoted, written).cast(pa.string())
+    return pa.ListArray.from_arrays(fields.offsets, values, mask=lines.is_null())
+
+
+def bound_schema(required: Sequence[str]) -> pa.Schema:
+    """The columns that ``bind_fields`` gives."""
+    kept = [field for field in RECORD_SCHEMA if field.name != "positions"]
+    raw = [(f"raw_{header}", pa.string()) for header in required]
+    return pa.schema([*kept, ("has_extra_fields", pa.bool_()), *raw])
+
+
+def _bound_columns(rows: pa.RecordBatch, width: int) -> Iterator[pa.Array]:
+    fields = split_fields(rows["line"])
+    yield from rows.drop_columns("positions").columns
+    yield pc.greater(pc.list_value_length(fields), rows["header_columns"])
+    offsets = fields.offsets.to_numpy()
+    is_empty = np.append(pc.binary_length(fields.values).to_numpy() == 0, True)
+    positions = rows["positions"].fill_null([None] * width).flatten().fill_null(-1).to_numpy()
+    for position in positions.reshape(-1, width).T:
+        index = offsets[:-1] + position
+        is_absent = (position < 0) | (index >= offsets[1:]) | is_empty.take(index, mode="clip")
+        yield fields.values.take(pa.array(index, mask=is_absent))
+
+
+def bind_fields(
+    batches: Iterable[pa.RecordBatch], required: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each numbered row's ``positions`` by the fields there; null if empty or absent."""
+    schema = bound_schema(required)
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_SPLIT_AT_ONCE):
+            columns = _bound_columns(batch.slice(start, _ROWS_SPLIT_AT_ONCE), len(required))
+            yield pa.record_batch(list(columns), schema=schema)
+
+
 def pack_chunk(lines: pa.Table) -> pa.Table:
     """Join one chunk's lines in order into its ``content``, gzipped if the name ends in ``.gz``."""
     in_order = lines.sort_by([("line_no", "ascending"), ("line", "ascending")])["line"]

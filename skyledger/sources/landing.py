@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.errors import NoFilesDelivered
-from skyledger.functions import cleaning
 from skyledger.functions.expressions import literal
 from skyledger.operators.frames import local_frame
 from skyledger.operators.scratch import Scratch
@@ -28,6 +28,8 @@ DEFAULT_PREFIX = "flights"
 _PACKED_BYTES_PER_TASK = 32 * 1024**2
 _RECORDS_PER_BLOCK = 2000
 
+_BatchStep = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class FlightFiles:
@@ -134,42 +136,41 @@ class LandingZone:
         """The dates of the folders that hold flight files, ascending."""
         return self.all_files().folder_dates
 
-    def read_lines(self, files: FlightFiles, records: int | None = None) -> DataFrame:
-        """The files' CSV rows with ``record_no``, which is 0 for the header, in one scan.
-
-        With ``records``, each file is closed after so many. A damaged file ends in a row that has
-        its ``damage`` and no number.
-
-        Spark's CSV source binds all files to one header by position, cannot tell a short record
-        from a long one and knows no record positions. So the listing is dealt out to tasks, which
-        unpack their files and add what a line cannot know by itself. Spark then does the parsing.
-        """
+    def _scan(
+        self, files: FlightFiles, records: int | None, finish: _BatchStep, schema: pa.Schema
+    ) -> DataFrame:
+        """Unpack the files into numbered rows, which ``finish`` turns into those of ``schema``."""
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(files.count, max(cores, ceil(files.total_bytes / _PACKED_BYTES_PER_TASK)))
         reader = partial(
             file_tasks.read_files, root=self.root.location, required=FLIGHT_HEADERS, records=records
         )
         dealt = files.rows.repartition(tasks) if tasks > 1 else files.rows
-        lines = dealt.mapInArrow(reader, from_arrow_schema(file_tasks.RECORD_SCHEMA))
+        finished = from_arrow_schema(schema)
         is_lopsided = is_lopsided_scan(cores, files.total_bytes, files.largest_bytes)
         if records is not None or not is_lopsided:
-            return lines
+            return dealt.mapInArrow(lambda listing: finish(reader(listing)), finished)
         # Only one task can unpack a gzip file, but all can share the much dearer parsing.
+        lines = dealt.mapInArrow(reader, from_arrow_schema(file_tasks.RECORD_SCHEMA))
         blocks = lines.selectExpr("*", f"record_no div {_RECORDS_PER_BLOCK} AS block")
-        return blocks.repartition("source_file", "block").drop("block")
+        return blocks.repartition("source_file", "block").drop("block").mapInArrow(finish, finished)
+
+    def read_lines(self, files: FlightFiles, records: int | None = None) -> DataFrame:
+        """The files' CSV rows with ``record_no``, which is 0 for the header, in one scan.
+
+        With ``records``, each file is closed after so many. A damaged file ends in a row that has
+        its ``damage`` and no number.
+
+        Spark's CSV source binds all files to one header by position, cannot tell a short record
+        from a long one and knows no record positions. So the listing is dealt out to tasks, which
+        unpack their files and add what a line cannot know by itself.
+        """
+        return self._scan(files, records, lambda rows: rows, file_tasks.RECORD_SCHEMA)
 
     def read(self, files: FlightFiles, records: int | None = None) -> DataFrame:
         """``read_lines`` plus ``has_extra_fields`` and the text ``raw_<header>`` of each field.
 
         Every file binds by its own header. Empty and absent fields are null.
         """
-        bound = f"transform(positions, position -> {cleaning.text('get(fields, position)')})"
-        return (
-            self.read_lines(files, records)
-            .selectExpr("*", f"{csv_fields('line')} AS fields", f"{bound} AS bound")
-            .selectExpr(
-                "* EXCEPT (positions, fields, bound)",
-                "size(fields) > header_columns AS has_extra_fields",
-                *(f"bound[{index}] AS raw_{header}" for index, header in enumerate(FLIGHT_HEADERS)),
-            )
-        )
+        bind = partial(file_tasks.bind_fields, required=FLIGHT_HEADERS)
+        return self._scan(files, records, bind, file_tasks.bound_schema(FLIGHT_HEADERS))

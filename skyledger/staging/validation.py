@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skyledger.functions import cleaning
-from skyledger.functions.expressions import any_of, first_match, named
+from skyledger.functions.expressions import any_of, first_match, named, unfused
 from skyledger.operators.frames import stack
-from skyledger.schemas import AMOUNT, FLIGHT_COLUMNS, FLIGHT_FIELDS, Field
+from skyledger.schemas import FLIGHT_COLUMNS, FLIGHT_FIELDS, Field
 from skyledger.sources.landing import FlightFiles
 
 # How many leading records stand for a file in previews and in the folder-date warning.
@@ -16,7 +16,6 @@ SAMPLE_DATE = f"if(record_no BETWEEN 1 AND {SAMPLE_RECORDS}, raw_flightdate, NUL
 SAMPLE_DRIFTS = "coalesce(every(sample_date <> string(folder_date)), false)"
 
 CHECKED_FIELDS = tuple(field for field in FLIGHT_FIELDS if field.type != "string")
-_AMOUNT_FIELDS = tuple(field for field in FLIGHT_FIELDS if field.type == AMOUNT)
 
 # The faults of a file in order of precedence, each with its test and a message for the sender.
 _FAULTS = {
@@ -49,22 +48,15 @@ def is_malformed(field: Field) -> str:
 
 
 def _value(field: Field) -> str:
-    if field in _AMOUNT_FIELDS:
-        return f"amounts[{_AMOUNT_FIELDS.index(field)}]"
     raw = f"raw_{field.header}"
     return cleaning.typed(raw, field.type) if field in CHECKED_FIELDS else raw
 
 
 def with_typed_fields(records: DataFrame) -> DataFrame:
-    """Add the staged columns beside the ``raw_`` text that they are converted from.
-
-    The amounts are converted in a loop. Written out one by one they make a generated method too
-    long for the JVM to compile, so it would be interpreted for every record.
-    """
-    raw_amounts = ", ".join(f"raw_{field.header}" for field in _AMOUNT_FIELDS)
-    amounts = f"transform(array({raw_amounts}), raw -> {cleaning.decimal('raw', AMOUNT)})"
-    return records.selectExpr("*", f"{amounts} AS amounts").selectExpr(
-        "* EXCEPT (amounts)", *(f"{_value(field)} AS {field.column}" for field in FLIGHT_FIELDS)
+    """Add the staged columns beside the ``raw_`` text that they are converted from."""
+    carried = (unfused(name) if name == "record_no" else name for name in records.columns)
+    return records.selectExpr(
+        *carried, *(f"{_value(field)} AS {field.column}" for field in FLIGHT_FIELDS)
     )
 
 

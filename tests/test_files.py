@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gzip
 from datetime import date
-from itertools import batched, chain, islice, repeat
+from itertools import batched, chain, islice, product, repeat
 
 import pyarrow as pa
 import pytest
@@ -153,3 +153,30 @@ def test_a_worker_is_handed_one_chunk_of_a_file_at_a_time(spark, tmp_path, monke
     archive.restore_file(lines, Folder(spark, str(tmp_path)), "sizes.txt")
     sizes = map(int, (tmp_path / "sizes.txt").read_text().split())
     assert list(sizes) == [archive.LINES_PER_CHUNK, archive.LINES_PER_CHUNK, 1]
+
+
+def test_tasks_split_every_short_row_as_sql_does_however_broken_its_quotes(spark):
+    texts = [None, *("".join(row) for size in range(8) for row in product('é,"\n', repeat=size))]
+    for chosen in (texts, [text for text in texts if '"' not in (text or "")]):
+        lines = local_frame(spark, [{"line": text} for text in chosen], "line string")
+        expected = lines.selectExpr(landing.csv_fields("line")).toArrow()[0].to_pylist()
+        assert file_tasks.split_fields(pa.array(chosen)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("is_lopsided", [False, True])
+def test_short_long_and_damaged_rows_take_no_field_of_another(sender, monkeypatch, is_lopsided):
+    monkeypatch.setattr(landing, "is_lopsided_scan", lambda *_: is_lopsided)
+    sender.send(f"flights/{DAY}/a.csv.gz", ["dest,origin", "a", '"","b,""c"', "d,e,f", ",g", "h"])
+    (sender.root / f"flights/{DAY}/b.csv.gz").write_text("not gzip at all")
+    read = sender.landing.read(sender.landing.files(DAY))
+    shown = read.select("record_no", "raw_dest", "raw_origin", "raw_distance", "has_extra_fields")
+    assert bag(shown) == {
+        (0, "dest", "origin", None, False): 1,
+        (1, "a", None, None, False): 1,
+        (2, None, 'b,"c', None, False): 1,
+        (3, "d", "e", None, True): 1,
+        (4, None, "g", None, False): 1,
+        (5, "h", None, None, False): 1,
+        (None, None, None, None, None): 1,
+    }
+    assert sender.landing.read_lines(sender.landing.files(DAY)).count() == 7

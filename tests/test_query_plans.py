@@ -80,6 +80,12 @@ def test_the_per_record_code_is_short_enough_for_the_jvm_to_compile(spark, sende
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 8000
 
 
+def test_no_field_is_bound_or_converted_in_an_interpreted_loop(sender):
+    sender.flights("2026-03-01/a", record())
+    typed = typed_records(sender.landing.read(sender.landing.all_files()))
+    assert re.findall(r"transform\((?:array\()?(\w+)", plan_of(typed)) == ["record_no"]
+
+
 @pytest.mark.parametrize(
     "join",
     [
