@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.errors import JobFailed
 from skyledger.functions.expressions import is_one_of, named
-from skyledger.operators.frames import cached, distinct_values
+from skyledger.operators.frames import cached
+from skyledger.operators.sizing import tasks_for
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.tables import DatedTable, Period
 
@@ -51,9 +52,13 @@ def accumulate(
     """
     keys = [column for column in totals.columns if column not in folds]
     with cached(totals):
-        periods = distinct_values(totals, table.period())
+        new_rows = dict(totals.groupBy(*named(period=table.period())).count().collect())
+        periods = set(new_rows)
         if periods and not has_batch(table, batch_id):
-            combined = table.read(periods).selectExpr(*totals.columns).union(totals)
+            stored = table.read(periods).selectExpr(*totals.columns)
+            # Both sides are totals already, so grouping them before the shuffle only costs memory.
+            tasks = tasks_for(table.spark, stored.count() + sum(new_rows.values()))
+            combined = stored.union(totals).repartition(tasks, *keys)
             folded = combined.groupBy(*keys).agg(*named(**folds))
             table.rewrite(folded.selectExpr("*", *derived), periods, progress=batch_id)
     return periods
