@@ -10,7 +10,7 @@ from skyledger.functions.expressions import named
 from skyledger.plans.timelines import with_departures
 from skyledger.plans.versions import LONE_REPORT_ID
 from skyledger.schemas import FLIGHT_IDENTITY
-from skyledger.streaming.sinks import accumulate, derive_looking_ahead, for_each_batch
+from skyledger.streaming.sinks import accumulate, derive_looking_ahead, for_each_batch, subtotals
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.tables import TableSpec
 
@@ -64,7 +64,7 @@ def maintain_standing_cancellations(warehouse: Warehouse, flights: DataFrame) ->
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(*FLIGHT_IDENTITY, "lone_report_id").agg(*named(**folds))
+        totals = subtotals(batch, [*FLIGHT_IDENTITY, "lone_report_id"], folds)
         periods = accumulate(latest_reports, totals, batch_id, folds)
         cancelled = latest_reports.read(periods).where("latest.cancelled")
         standing.rewrite(cancelled.select(*FLIGHT_IDENTITY, "reports", "latest.*"), periods)

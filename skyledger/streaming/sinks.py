@@ -38,6 +38,23 @@ def has_batch(table: DatedTable, batch_id: int) -> bool:
     return last_batch == batch_id
 
 
+def subtotals(batch: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """Aggregate a batch for ``accumulate``, in bounded memory however many keys it has.
+
+    A plain grouping has each scan task hold all the keys that it reads. Here the rows are first
+    dealt out, to more tasks the more there are. Their content picks one of a key's lanes, so a hot
+    key is spread too, and may have several subtotals.
+    """
+    tasks = tasks_for(batch.sparkSession, batch.count())
+    return (
+        batch.selectExpr("*", f"pmod(xxhash64(*), {tasks}) AS _lane")
+        .repartition(tasks, *keys, "_lane")
+        .groupBy(*keys, "_lane")
+        .agg(*named(**totals))
+        .drop("_lane")
+    )
+
+
 def accumulate(
     table: DatedTable,
     totals: DataFrame,

@@ -17,7 +17,7 @@ from skyledger.operators.frames import local_frame
 from skyledger.snapshot import open_snapshot
 from skyledger.specifications import sql_for
 from skyledger.streaming import cancellations, confirmations, days, duties, files, queries, replay
-from skyledger.streaming.sinks import has_batch
+from skyledger.streaming.sinks import has_batch, subtotals
 from skyledger.warehouse import staged
 from skyledger.warehouse.tables import TableSpec
 from tests.awkward import write_awkward_snapshot
@@ -199,3 +199,34 @@ def test_more_stored_counts_are_folded_by_more_tasks(spark, warehouse, monkeypat
     assert {tasks, 2 * tasks} <= shuffle_sizes(plans, "hour_no")
     periods = warehouse.read(cancellations.CANCELLATION_PERIODS)
     assert bag(periods.select("cancelled_flights")) == {(2,): 3 * len(origins)}
+
+
+def first_steps_on_batches(plans):
+    """The first operators to hold or move a batch's rows. A plain count does neither."""
+    pattern = r"\) Scan ExistingRDD.*?\n\(\d+\) (Sort|Exchange|\w+Aggregate)\b"
+    keyed = (plan for plan in plans if "Keys: []" not in plan)
+    return {step for plan in keyed for step in re.findall(pattern, plan, re.DOTALL)}
+
+
+def test_reports_are_dealt_out_by_their_number_before_any_sort(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 3)
+    tasks = spark.sparkContext.defaultParallelism + 1
+    rows = [
+        flight(carrier_flight_number=str(number), cancelled=cancelled)
+        for cancelled in (True, False, True)
+        for number in range(tasks)
+    ]
+    job = partial(cancellations.maintain_standing_cancellations, warehouse)
+    with executed_plans(spark) as plans:
+        replay.replay(job, staged_frame(spark, rows))
+    assert first_steps_on_batches(plans) == {"Exchange"}
+    assert tasks in shuffle_sizes(plans, "carrier_flight_number")
+    standing = warehouse.read(cancellations.STANDING_CANCELLATIONS)
+    assert bag(standing.select("reports")) == {(3,): tasks}
+
+
+def test_the_subtotals_of_a_hot_key_are_spread_and_add_up(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    rows = spark.range(10_000, numPartitions=1).selectExpr("'hot' AS key", "id")
+    sizes = [row.size for row in subtotals(rows, ["key"], {"size": "count(*)"}).collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 600
